@@ -109,6 +109,7 @@ _WKT_NAMES = {
     "x_0": "false.easting|easting at false origin",
     "y_0": "false.northing|northing at false origin",
 }
+_PROJ_NAMES = {"lat_1": "lat_(?:1|ts)", "k_0": "k(?:_0)?"}
 _PROJ_UNITS = {"m": 1, "km": 1000, "ft": 0.3048, "us-ft": 1200 / 3937}
 
 _NUMBER = r"[-+]?(?:\d+\.?\d*|\.\d+)(?:e[-+]?\d+)?"
@@ -128,7 +129,7 @@ def any_crs(column: str) -> Column:
     Angles must be in degrees from Greenwich.
     """
     forms = {
-        _matches(r'primem\[\s*"(?!greenwich)|unit\[\s*"(?:grad|gon|radian)'): "NULL",
+        _matches(r'primem\[\s*"(?!greenwich)|unit\[\s*"(?:grad|gon|radian)|\+pm=(?!greenwich)|\+axis=(?!enu)'): "NULL",
         _matches(r"pseudo.mercator|mercator.auxiliary.sphere"): _crs(f"'{MERCATOR}'", WEB_SPHERE),
         _matches(r"\A\s*geo(?:gcs|gcrs)\["): _crs(f"'{GEOGRAPHIC}'", {}),
         _matches(r"\A\s*proj(?:cs|crs)\["): _projected_wkt(),
@@ -206,7 +207,7 @@ def _proj_measures() -> dict[str, str]:
         WHEN {_matches(r"\+b=")} THEN coalesce(try_divide({axis}, {axis} - {minor_axis}), 0)
         WHEN {_matches(r"\+(?:a|r)=")} THEN 0
         WHEN {_matches(r"\+(?:ellps=grs80|datum=nad83)")} THEN {GRS80["inverse_flattening"]}
-        WHEN NOT {_matches(r"\+(?:ellps|datum)=(?!wgs84)|\+pm=")} THEN {WGS84["inverse_flattening"]}
+        WHEN NOT {_matches(r"\+(?:ellps|datum)=(?!wgs84)")} THEN {WGS84["inverse_flattening"]}
     END"""
     units = " ".join(f"WHEN '{name}' THEN {metres}" for name, metres in _PROJ_UNITS.items())
     named_unit = rf"CASE regexp_extract(text, r'\+units=(\S+)') WHEN '' THEN 1 {units} END"
@@ -223,5 +224,5 @@ def _proj_utm() -> str:
 
 
 def _proj_string() -> str:
-    given = {name: _proj_parameter("k(?:_0)?" if name == "k_0" else name) for name in _WKT_NAMES}
+    given = {name: _proj_parameter(_PROJ_NAMES.get(name, name)) for name in _WKT_NAMES}
     return _crs(_method(r"\+proj=(?:{})\b", _PROJ_METHODS), {**_proj_measures(), **_with_defaults(given)})

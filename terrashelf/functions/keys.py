@@ -21,7 +21,17 @@ def file_name(key: Column) -> Column:
 
 def folder_of(key: Column) -> Column:
     """The text before the last slash, empty without one."""
-    return F.left(key, F.length(key) - F.length(file_name(key)) - 1)
+    return _without_last_bytes(key, F.octet_length(file_name(key)) + 1)
+
+
+def folder_with_slash(key: Column) -> Column:
+    """The text up to and including the last slash, empty without one."""
+    return _without_last_bytes(key, F.octet_length(file_name(key)))
+
+
+def _without_last_bytes(key: Column, count: Column | int) -> Column:
+    """Cutting by bytes spares the two scans of the key that counting characters takes."""
+    return F.substring(key.cast("binary"), 1, F.octet_length(key) - count).cast("string")
 
 
 def first_segment(key: Column) -> Column:
@@ -65,7 +75,7 @@ def metadata_key_of(item_key: Column) -> Column:
 
 
 def _with_ending(key: Column, old: str, new: str) -> Column:
-    return F.concat(F.left(key, F.length(key) - len(old)), F.lit(new))
+    return F.concat(_without_last_bytes(key, len(old)), F.lit(new))
 
 
 def catalog_key_in(folder: Column) -> Column:

@@ -101,14 +101,15 @@ def is_product_metadata(key: Column, products: Sequence[Product]) -> Column:
 def skip_reason(key: Column, products: Sequence[Product]) -> Column:
     """Why the converter passes over a key (``not_yaml`` or ``no_product``), or null."""
     has_stem = keys.is_metadata(key) & (keys.file_name(key) != keys.METADATA_ENDING)
-    in_product = any_match(keys.folder_of(key), products, strictly_contains)
+    # The lambda names the folder, which would otherwise be cut from the key for every product.
+    in_product = F.exists(F.array(keys.folder_of(key)), lambda folder: any_match(folder, products, strictly_contains))
     return F.when(~has_stem, "not_yaml").when(~in_product, "no_product")
 
 
 def catalog_folders(key: Column, products: Sequence[Product]) -> Column:
     """One folder per template of the key's product, top level first.
 
-    A template that fails gives a null element; a key without a product gives null.
+    A template that fails gives an empty element; a key without a product gives null.
     """
     return _by_layout(
         key,
@@ -123,7 +124,7 @@ def parent_catalog_key(key: Column, products: Sequence[Product]) -> Column:
     folder = _by_layout(
         key, products, lambda product: product.templates[-1], lambda template: template_prefix(key, template)
     )
-    return keys.catalog_key_in(folder.cast("string"))
+    return keys.catalog_key_in(F.nullif(folder.cast("string"), F.lit("")))
 
 
 def _by_layout(

@@ -13,12 +13,12 @@ _FIELD = re.compile(r"\{\w*(?::(\d+))?\}")
 
 
 def template_prefix(key: Column, template: str) -> Column:
-    """The catalog folder that a template gives a key, in the key's spelling, or null.
+    """The catalog folder that a template gives a key, in the key's spelling; empty if it fails.
 
     It is the shortest beginning of the key that is followed by a slash and more text and that
     reads as some text, a slash and the template; failing that, as the template alone.
     """
-    return F.regexp_substr(key, F.lit(prefix_pattern(template)))
+    return F.regexp_extract(key, prefix_pattern(template), 0)
 
 
 def prefix_pattern(template: str) -> str:

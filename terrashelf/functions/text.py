@@ -9,11 +9,6 @@ def trimmed(text: Column | str) -> Column:
     return F.btrim(text, F.lit(" \t\r\n"))
 
 
-def first_group(text: Column | str, pattern: str) -> Column:
-    """What the pattern's first group captures; null if that is nothing."""
-    return F.nullif(F.regexp_extract(text, pattern, 1), F.lit(""))
-
-
 def two_decimals(value: Column) -> Column:
     """A double printed like C's ``%.2f``: from its exact binary value, ties going to even.
 

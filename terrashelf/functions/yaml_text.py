@@ -18,6 +18,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _NULLS = frozenset({"", "~", "null", "Null", "NULL"})
 _MERGE_KEY = "<<"
+# Documents go back to Arrow a few at a time, so their Python objects never pile up.
+_SLICE = 64
 
 
 class YamlField(NamedTuple):
@@ -56,7 +58,8 @@ def from_yaml(text: Column | str, fields: Sequence[YamlField]) -> Column:
 
     @F.arrow_udf(result_type)
     def read_yaml(documents: pa.Array) -> pa.Array:
-        return pa.array([read_document(document.as_py()) for document in documents], arrow_type)
+        slices = (documents[start : start + _SLICE].to_pylist() for start in range(0, len(documents) + 1, _SLICE))
+        return pa.concat_arrays([pa.array(list(map(read_document, texts)), arrow_type) for texts in slices])
 
     return read_yaml(text)
 

@@ -12,13 +12,13 @@ from pyspark.sql import functions as F
 from terrashelf.config import ArchiveConfig
 from terrashelf.functions.times import parse_time_argument
 from terrashelf.operators.sequences import assign_batches
-from terrashelf.plans.catalogs import changes, rendering
+from terrashelf.plans.catalogs.rendering import member_links
 from terrashelf.plans.catalogs.tree import CatalogTree
 from terrashelf.plans.inventory import key_lists, objects
 from terrashelf.sinks.catalog_store import CatalogStore
 from terrashelf.sinks.files import quarantine, read_back, write_table
 from terrashelf.sources.files import lines_from_keys, read_line_files
-from terrashelf.workspace import checkpointed, run_together
+from terrashelf.workspace import run_together
 
 # The most keys that an object store deletes in one request.
 DELETES_PER_BATCH = 1000
@@ -68,15 +68,15 @@ def _publish(
     tree: CatalogTree, config: ArchiveConfig, store: CatalogStore, merge: bool = False, **set_aside: DataFrame
 ) -> None:
     def write() -> None:
-        catalogs, listed = tree.catalogs(), rendering.member_links(tree.members(), config)
         if merge:
-            listed = checkpointed(changes.merged_links(store.links(config), tree, config.base_url))
-            sizes = listed.groupBy("catalog_key").agg(F.count("*").alias("child_count"))
-            catalogs = catalogs.drop("child_count").join(sizes, "catalog_key")
-        store.write(catalogs, listed, config)
+            store.merge(tree.catalogs(), tree.members(), config)
+        else:
+            store.write(tree.catalogs(), member_links(tree.members(), config), config)
 
     set_aside |= {"catalog_keys": tree.rejected_keys(), "catalog_conflicts": tree.conflicts()}
-    run_together(store.spark, write, *(partial(quarantine, rows, store.target, name) for name, rows in set_aside.items()))
+    run_together(
+        store.spark, write, *(partial(quarantine, rows, store.target, name) for name, rows in set_aside.items())
+    )
 
 
 def purge_catalogs(inventory: DataFrame, store: CatalogStore, product_prefix: str) -> DataFrame:
@@ -95,7 +95,9 @@ def purge_catalogs(inventory: DataFrame, store: CatalogStore, product_prefix: st
     return batches
 
 
-def rebuild_product(inventory: DataFrame, config: ArchiveConfig, store: CatalogStore, product_prefix: str) -> CatalogTree:
+def rebuild_product(
+    inventory: DataFrame, config: ArchiveConfig, store: CatalogStore, product_prefix: str
+) -> CatalogTree:
     """Purge one product's catalogs and build them anew from the keys that start with its prefix."""
     own_keys = objects.dataset_keys(inventory, config).where(F.col("object_key").startswith(product_prefix))
     _, tree = run_together(

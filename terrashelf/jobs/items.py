@@ -34,7 +34,7 @@ def convert_all(uploads: DataFrame, config: ArchiveConfig, target: str) -> DataF
     converted = checkpointed(documents.convert(datasets.current_datasets(uploads), config))
     run_together(
         store.spark,
-        lambda: store.write_unannounced(documents.items_of(converted)),
+        lambda: store.write_unannounced(documents.items_of(converted), one_per_key=True),
         lambda: quarantine(documents.failures_of(converted), target, "datasets"),
     )
     return store.items.read()

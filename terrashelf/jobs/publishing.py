@@ -14,7 +14,7 @@ from terrashelf.jobs.catalogs import build_catalogs
 from terrashelf.jobs.replay import Replay, replay_datasets, replay_keys
 from terrashelf.plans.inventory.objects import sync_status
 from terrashelf.sinks.catalog_store import CatalogStore
-from terrashelf.sinks.inbox import Inbox
+from terrashelf.sinks.inbox import INBOX, Inbox
 from terrashelf.sinks.item_store import ItemStore
 from terrashelf.streaming.conversion import convert_messages
 from terrashelf.workspace import checkpointed
@@ -33,7 +33,9 @@ def _outcomes(replay: Replay, store: ItemStore) -> DataFrame:
     )
 
 
-def backfill_items(inventory: DataFrame, uploads: DataFrame, config: ArchiveConfig, target: str, run_id: str) -> DataFrame:
+def backfill_items(
+    inventory: DataFrame, uploads: DataFrame, config: ArchiveConfig, target: str, run_id: str
+) -> DataFrame:
     """Replay and convert every dataset whose item is missing or stale, and say how each one fared."""
     inbox = Inbox(inventory.sparkSession, target)
     wanting = checkpointed(
@@ -42,7 +44,7 @@ def backfill_items(inventory: DataFrame, uploads: DataFrame, config: ArchiveConf
         .selectExpr("dataset_key AS object_key", "status AS sync_status")
     )
     replay = replay_keys(wanting, config.bucket, inbox, replay_id=run_id)
-    store = convert_messages(inbox.stream(), uploads, config, target)
+    store = convert_messages(inbox.stream(), uploads, config, target, INBOX)
     return (
         _outcomes(replay, store)
         .join(wanting, "object_key")
@@ -58,7 +60,9 @@ def backfill_items(inventory: DataFrame, uploads: DataFrame, config: ArchiveConf
     )
 
 
-def publish_archive(inventory: DataFrame, uploads: DataFrame, config: ArchiveConfig, target: str, run_id: str) -> DataFrame:
+def publish_archive(
+    inventory: DataFrame, uploads: DataFrame, config: ArchiveConfig, target: str, run_id: str
+) -> DataFrame:
     """Replay the whole inventory, convert it, build all catalogs, and reconcile the three by product.
 
     ``dangling_count`` counts the datasets that a catalog lists without there being an item, and
@@ -67,7 +71,7 @@ def publish_archive(inventory: DataFrame, uploads: DataFrame, config: ArchiveCon
     spark = inventory.sparkSession
     inbox, catalogs = Inbox(spark, target), CatalogStore(spark, target)
     replay = replay_datasets(config, inbox, inventory=inventory, replay_id=run_id)
-    store = convert_messages(inbox.stream(), uploads, config, target)
+    store = convert_messages(inbox.stream(), uploads, config, target, INBOX)
     build_catalogs(config, catalogs, inventory=inventory)
 
     item_links = catalogs.links(config).where(F.col("rel") == "item")

@@ -10,14 +10,18 @@ def compute_once(rows: DataFrame, **columns: Column) -> DataFrame:
     With ``withColumns`` the optimizer copies an expression into every later filter that mentions
     it, which parses a document many times over. The output of a generator is never copied.
     """
+    # Computing in a projection first lets the columns share common subexpressions.
     values = F.struct(*(column.alias(name) for name, column in columns.items()))
-    return rows.select("*", F.inline(F.array(values)))
+    return rows.withColumn("_values", values).selectExpr("* EXCEPT (_values)", "inline(array(_values))")
 
 
-def spread(rows: DataFrame, *row_id: str) -> DataFrame:
-    """Shuffle a scan that has fewer splits than the cluster has cores, ahead of costly parsing.
+def spread(scan: DataFrame) -> DataFrame:
+    """Deal the rows of a small scan out to all cores, ahead of costly parsing.
 
-    A scan that already fills the cluster is returned as it is.
+    A scan that fills the cluster by itself is returned as it is. Pass only plain scans: asking a
+    plan with shuffles for its splits would run them.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows if rows.rdd.getNumPartitions() >= cores else rows.repartition(cores, *row_id)
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    # A small Parquet file is cut into splits too, but its one row group falls to just one of them.
+    is_small = scan.rdd.getNumPartitions() <= cores and len(scan.inputFiles()) < cores
+    return scan.repartition(cores) if is_small else scan

@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+BROADCAST_BYTES = 10 * 2**20
+
 _KEY_HASH = "_key_hash"
 
 
@@ -21,3 +23,13 @@ def lookup(facts: DataFrame, known: DataFrame, on: str | Sequence[str], how: str
     key_hash = F.xxhash64(*names)
     left, right = facts.withColumn(_KEY_HASH, key_hash), known.withColumn(_KEY_HASH, key_hash)
     return left.join(right, [_KEY_HASH, *names], how).drop(_KEY_HASH)
+
+
+def broadcast_if_small(rows: DataFrame, max_bytes: int = BROADCAST_BYTES) -> DataFrame:
+    """Measure ``rows`` and mark them for broadcast if they fit; otherwise joins shuffle them.
+
+    Spark cannot foresee that a filter leaves only a few rows, and shuffles the large side of the
+    join before it finds out. Measuring runs the plan once more, so ``rows`` should be cheap.
+    """
+    size = rows.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
+    return F.broadcast(rows) if (size or 0) <= max_bytes else rows

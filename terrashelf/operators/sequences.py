@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from terrashelf.functions.times import floor_div
+from terrashelf.operators.joins import broadcast_if_small
 from terrashelf.workspace import checkpointed
 
 # An aggregate that can be applied to its own results, such as F.sum, F.min or F.max.
@@ -32,21 +33,16 @@ def _earlier_rows(by: Sequence[str], order: str) -> Window:
 
 
 def number_rows(rows: DataFrame, order: Sequence[Column | str], by: Sequence[str] = ()) -> DataFrame:
-    """Add ``row_no``, counting from 0 in ``order`` within each group, and the group's ``row_total``.
+    """Add ``row_no``, counting from 0 in ``order`` within each group.
 
     ``by`` must hold no nulls. Without it all rows form one group.
     """
     ranged = _in_ranges(rows, [*by, *order])
     sizes = ranged.groupBy(*by, "_range").agg(F.count("*").alias("size"), F.min("_position").alias("first"))
     rows_before = F.coalesce(F.sum("size").over(_earlier_rows(by, "_range")), F.lit(0))
-    shifts = sizes.select(
-        *by,
-        "_range",
-        (rows_before - F.col("first")).alias("_shift"),
-        F.sum("size").over(Window.partitionBy(*by)).alias("row_total"),
-    )
+    shifts = sizes.select(*by, "_range", (rows_before - F.col("first")).alias("_shift"))
     row_no = F.col("_position") + F.col("_shift")
-    return ranged.join(shifts, [*by, "_range"]).select(*rows.columns, row_no.alias("row_no"), "row_total")
+    return ranged.join(broadcast_if_small(shifts), [*by, "_range"]).select(*rows.columns, row_no.alias("row_no"))
 
 
 def check_batch_size(size: int) -> None:

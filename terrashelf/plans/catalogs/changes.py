@@ -107,14 +107,14 @@ def merge_report(before: DataFrame, after: DataFrame, tree: CatalogTree) -> Data
     return seen.where("kept").select(*link, origin.alias("origin"))
 
 
-def merged_links(stored: DataFrame, tree: CatalogTree, base_url: str) -> DataFrame:
-    """What the tree's catalogs list once their ``stored`` links are added to their new ones.
+def merged_links(catalogs: DataFrame, stored: DataFrame, members: DataFrame, base_url: str) -> DataFrame:
+    """What the ``catalogs`` list once their new ``members`` are added to their ``stored`` links.
 
     Members count once however their link was spelled. Other links, such as those to a license or
-    to another site, stay as they were written. Self, parent and root links are left to the tree.
+    to another site, stay as they were written. Self, parent and root links are rendered afresh.
     """
-    touched = lookup(stored.drop("level"), tree.catalogs().select("catalog_key", "level"), "catalog_key", "inner")
-    is_placing = F.coalesce(F.col("rel").isin(*PLACING_RELS), F.lit(False))
-    kept = touched.where(F.col("href").isNotNull() & ~is_placing)
+    is_placing = F.col("rel").isin(*PLACING_RELS).eqNullSafe(True)
+    kept = stored.where(F.col("href").isNotNull() & ~is_placing)
     href = F.when(is_member(), href_of("target_key", base_url)).otherwise(F.col("href"))
-    return kept.unionByName(tree.members(), allowMissingColumns=True).withColumn("href", href).distinct()
+    links = kept.unionByName(members, allowMissingColumns=True).withColumn("href", href).drop("level")
+    return lookup(links, catalogs.select("catalog_key", "level"), "catalog_key", "inner").distinct()

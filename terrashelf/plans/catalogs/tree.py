@@ -15,7 +15,7 @@ from terrashelf.config import ArchiveConfig
 from terrashelf.functions.keys import catalog_key_in, folder_of, item_key_of
 from terrashelf.functions.products import catalog_folders, product_name
 from terrashelf.operators.evaluation import compute_once
-from terrashelf.operators.joins import lookup
+from terrashelf.operators.joins import broadcast_if_small, lookup
 from terrashelf.workspace import checkpointed
 
 STEP = ("catalog_key", "level", "parent_key", "target_key")
@@ -24,7 +24,7 @@ STEP = ("catalog_key", "level", "parent_key", "target_key")
 def place_keys(keys: DataFrame, config: ArchiveConfig) -> DataFrame:
     """Add each ``object_key``'s catalog ``folders`` and its ``problem``: no_product, no_template or null."""
     folders = F.col("folders")
-    problem = F.when(folders.isNull(), "no_product").when(F.exists(folders, F.isnull), "no_template")
+    problem = F.when(folders.isNull(), "no_product").when(F.array_contains(folders, ""), "no_template")
     placed = compute_once(keys, folders=catalog_folders(F.col("object_key"), config.products))
     return placed.withColumn("problem", problem)
 
@@ -37,8 +37,8 @@ def template_results(keys: DataFrame, config: ArchiveConfig) -> DataFrame:
         product_name(F.col("object_key"), config.products).alias("product_name"),
         F.col("problem").isNotNull().alias("rejected"),
     )
-    return placed.select("*", F.posexplode("folders").alias("template_no", "prefix")).select(
-        "object_key", "template_no", "product_name", "prefix", "rejected"
+    return placed.select("*", F.posexplode("folders").alias("template_no", "prefix")).selectExpr(
+        "object_key", "template_no", "product_name", "nullif(prefix, '') AS prefix", "rejected"
     )
 
 
@@ -99,12 +99,14 @@ class CatalogTree:
 
     steps: DataFrame
     summary: DataFrame
+    conflicting_keys: DataFrame
 
     @classmethod
     def build(cls, keys: DataFrame, config: ArchiveConfig) -> "CatalogTree":
         """The tree for a column ``object_key`` of metadata keys, which may repeat."""
         steps = checkpointed(chain_steps(keys.select("object_key"), config).select(*STEP, "problem").distinct())
-        return cls(steps, checkpointed(summarise_catalogs(steps.where(F.col("problem").isNull()))))
+        summary = checkpointed(summarise_catalogs(steps.where(F.col("problem").isNull())))
+        return cls(steps, summary, broadcast_if_small(summary.where("conflicting").select("catalog_key")))
 
     def catalogs(self) -> DataFrame:
         """``catalog_key, level, parent_key, child_count, first_child, last_child``."""
@@ -112,22 +114,21 @@ class CatalogTree:
 
     def members(self) -> DataFrame:
         """``catalog_key, level, rel, target_key`` for each child and item that a catalog lists."""
-        steps = lookup(self.steps.where(F.col("problem").isNull()), self._conflicting(), "catalog_key", "left_anti")
+        steps = lookup(self.steps.where(F.col("problem").isNull()), self.conflicting_keys, "catalog_key", "left_anti")
         return steps.select("catalog_key", "level", member_rel().alias("rel"), "target_key")
 
     def conflicts(self) -> DataFrame:
         """Each place that a conflicting catalog was given, with what it would list there."""
-        steps = lookup(self.steps, self._conflicting(), "catalog_key", "left_semi")
+        steps = lookup(self.steps, self.conflicting_keys, "catalog_key", "left_semi")
         return steps.groupBy("catalog_key", "level", "parent_key").agg(
             F.count("*").alias("child_count"), F.min("target_key").alias("first_child")
         )
 
     def rejected_keys(self) -> DataFrame:
         """``object_key, reason`` for the keys that have no chain."""
-        return self.steps.where(F.col("problem").isNotNull()).selectExpr("target_key AS object_key", "problem AS reason")
-
-    def _conflicting(self) -> DataFrame:
-        return self.summary.where("conflicting").select("catalog_key")
+        return self.steps.where(F.col("problem").isNotNull()).selectExpr(
+            "target_key AS object_key", "problem AS reason"
+        )
 
 
 def parent_conflicts(keys: DataFrame, config: ArchiveConfig) -> DataFrame:

@@ -34,8 +34,12 @@ def object_table(inventory: DataFrame) -> DataFrame:
     versions = with_modified_at(inventory).select("object_key", *NEWEST_VERSION, "size_bytes", "etag").distinct()
     return (
         versions.groupBy("object_key")
-        .agg(F.max(F.struct(*NEWEST_VERSION, "size_bytes", "etag")).alias("latest"), F.count("*").alias("version_count"))
-        .select("object_key", "latest.version_id", "latest.size_bytes", "latest.etag", "latest.modified_at", "version_count")
+        .agg(
+            F.max(F.struct(*NEWEST_VERSION, "size_bytes", "etag")).alias("latest"), F.count("*").alias("version_count")
+        )
+        .select(
+            "object_key", "latest.version_id", "latest.size_bytes", "latest.etag", "latest.modified_at", "version_count"
+        )
     )
 
 

@@ -21,10 +21,9 @@ def storage_by_folder(inventory: DataFrame) -> DataFrame:
     Objects are totalled in their own folder first, and only those totals go to the folders above.
     """
     key = F.col("object_key")
-    own_folder = F.left(key, F.length(key) - F.length(keys.file_name(key)))
     leaves = (
         current_objects(inventory)
-        .groupBy(own_folder.alias("leaf"))
+        .groupBy(keys.folder_with_slash(key).alias("leaf"))
         .agg(
             F.count("*").alias("object_count"),
             F.count_if(keys.is_metadata(key)).alias("yaml_count"),
@@ -54,7 +53,12 @@ def duplicate_images(inventory: DataFrame, config: ArchiveConfig) -> DataFrame:
         F.size(F.collect_set(product_name(F.col("object_key"), config.products))).cast("bigint").alias("product_count"),
     )
     return groups.where(F.col("object_count") > 1).selectExpr(
-        "etag", "size_bytes", "object_count", "first_key", "size_bytes * (object_count - 1) AS spare_bytes", "product_count"
+        "etag",
+        "size_bytes",
+        "object_count",
+        "first_key",
+        "size_bytes * (object_count - 1) AS spare_bytes",
+        "product_count",
     )
 
 
@@ -86,6 +90,6 @@ def crowded_tiles(inventory: DataFrame, one_in: int = 500) -> DataFrame:
     The grid bounds the number of tile folders, so each task's counters are as small as a sketch
     would be, and the estimate comes out exact.
     """
-    rows = compute_once(inventory, tile_folder=F.regexp_substr("object_key", F.lit(_TILE_FOLDER)))
-    counts = rows.where(F.col("tile_folder").isNotNull()).groupBy("tile_folder").agg(F.count("*").alias("row_estimate"))
+    rows = compute_once(inventory, tile_folder=F.regexp_extract("object_key", _TILE_FOLDER, 0))
+    counts = rows.where(F.col("tile_folder") != "").groupBy("tile_folder").agg(F.count("*").alias("row_estimate"))
     return counts.where(F.col("row_estimate") * one_in >= counts.select(F.sum("row_estimate")).scalar())

@@ -15,7 +15,7 @@ from terrashelf.functions.crs import standard_crs
 from terrashelf.functions.keys import folder_of
 from terrashelf.functions.times import instant, whole_seconds, zoned_seconds
 from terrashelf.functions.yaml_text import YamlField, from_yaml
-from terrashelf.operators.evaluation import compute_once, spread
+from terrashelf.operators.evaluation import compute_once
 from terrashelf.operators.ranking import latest_per_key
 
 # The media type that items give every band.
@@ -55,7 +55,7 @@ FIELDS = (
 def parse_uploads(uploads: DataFrame) -> DataFrame:
     """``upload_id, object_key, uploaded_at``, all ``FIELDS`` and ``parse_error`` of every upload."""
     fields = F.inline(F.array(from_yaml("yaml_text", FIELDS)))
-    return spread(uploads, "upload_id").select("upload_id", "object_key", "uploaded_at", fields)
+    return uploads.select("upload_id", "object_key", "uploaded_at", fields)
 
 
 def metadata_table(uploads: DataFrame) -> DataFrame:

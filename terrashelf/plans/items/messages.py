@@ -43,7 +43,9 @@ def triage(deliveries: DataFrame, config: ArchiveConfig) -> DataFrame:
         .when(~names_object, "no_key")
         .otherwise(F.coalesce(skip_reason(key, config.products), F.lit("accepted")))
     )
-    decoded = compute_once(rows, bucket=F.when(names_object, bucket), object_key=F.when(names_object, key), outcome=outcome)
+    decoded = compute_once(
+        rows, bucket=F.when(names_object, bucket), object_key=F.when(names_object, key), outcome=outcome
+    )
     return decoded.drop("message", "record")
 
 
@@ -82,7 +84,13 @@ def all_records(deliveries: DataFrame) -> DataFrame:
     )
     records = checkpointed(
         compute_once(listed, record=F.from_json("text", _RECORD))
-        .selectExpr("delivery_id", "record_no", "message_id", "record.s3.bucket.name AS bucket", "record.s3.object.key AS object_key")
+        .selectExpr(
+            "delivery_id",
+            "record_no",
+            "message_id",
+            "record.s3.bucket.name AS bucket",
+            "record.s3.object.key AS object_key",
+        )
         .distinct()
     )
     # Few records come second or later, so only those take part in the join.

@@ -60,7 +60,9 @@ def observed_extents(datasets: DataFrame, config: ArchiveConfig) -> DataFrame:
     rows = compute_once(with_box_and_time(datasets), product=product_details(F.col("object_key"), config.products))
     west, south, east, north = (F.get("product.extent.spatial", place) for place in range(4))
     start, end = (instant(F.get("product.extent.temporal", place)) for place in range(2))
-    outside_space = (F.col("west") < west) | (F.col("south") < south) | (F.col("east") > east) | (F.col("north") > north)
+    outside_space = (F.col("west") < west) | (
+        F.col("south") < south
+    ) | (F.col("east") > east) | (F.col("north") > north)
     observed = rows.groupBy(F.col("product.ord").alias("ord")).agg(
         F.count("*").alias("dataset_count"),
         F.min("west").alias("west"),
@@ -82,7 +84,9 @@ def observed_extents(datasets: DataFrame, config: ArchiveConfig) -> DataFrame:
 
 def time_coverage(datasets: DataFrame, config: ArchiveConfig) -> DataFrame:
     """Per item catalog, the span of its acquisition days and the longest gap between two."""
-    placed = compute_once(with_box_and_time(datasets), parent_key=parent_catalog_key(F.col("object_key"), config.products))
+    placed = compute_once(
+        with_box_and_time(datasets), parent_key=parent_catalog_key(F.col("object_key"), config.products)
+    )
     days = (
         placed.where(F.col("parent_key").isNotNull())
         .groupBy("parent_key", utc_date("center_at").alias("day"))

@@ -41,7 +41,9 @@ def _dollars(nanodollars: Column) -> Column:
 def run_costs(calls: DataFrame) -> DataFrame:
     """Mean duration and price per million calls for each priced memory size of each timing run."""
     timed = calls.where(F.col("run_id").isNotNull() & F.col("memory_mb").isin(*STEP_PRICES) & (F.col("status") == "ok"))
-    sizes = timed.groupBy("run_id", "memory_mb").agg(F.count("*").alias("call_count"), F.sum("exact_ms").alias("total_ms"))
+    sizes = timed.groupBy("run_id", "memory_mb").agg(
+        F.count("*").alias("call_count"), F.sum("exact_ms").alias("total_ms")
+    )
     total, count = F.col("total_ms"), F.col("call_count")
     return sizes.select(
         "run_id",
@@ -56,7 +58,9 @@ def run_costs(calls: DataFrame) -> DataFrame:
 def run_cost_sheets(costs: DataFrame) -> DataFrame:
     """``run_costs`` as report text, each run's few rows together and in ascending memory."""
     cells = (F.col("memory_size"), two_decimals(F.col("mean_ms")), two_decimals(F.col("price_per_million")))
-    in_order = costs.repartition("run_id").sortWithinPartitions("run_id", "memory_mb")
+    # The work is in the number of files and not in their bytes, so Spark must not merge the tasks.
+    tasks = costs.sparkSession.sparkContext.defaultParallelism
+    in_order = costs.repartition(tasks, "run_id").sortWithinPartitions("run_id", "memory_mb")
     return in_order.select("run_id", *(cell.alias(heading) for cell, heading in zip(cells, RUN_HEADINGS, strict=True)))
 
 

@@ -8,7 +8,7 @@ from terrashelf.functions.products import product_name
 from terrashelf.functions.text import trimmed
 from terrashelf.functions.times import SECONDS_PER_DAY, instant, seconds_between, whole_seconds
 from terrashelf.functions.xml_layers import layer_tree
-from terrashelf.operators.evaluation import compute_once, spread
+from terrashelf.operators.evaluation import compute_once
 from terrashelf.operators.joins import lookup
 from terrashelf.operators.ranking import latest_per_key
 from terrashelf.operators.sequences import totals_as_of, totals_before
@@ -24,10 +24,6 @@ SERIES = ("service_url", "layer_name")
 
 def parse_snapshots(snapshots: DataFrame) -> DataFrame:
     """Replace ``xml_text`` by ``layers``, which is null for ill-formed XML."""
-    return _parse(spread(snapshots, "snapshot_id"))
-
-
-def _parse(snapshots: DataFrame) -> DataFrame:
     return compute_once(snapshots, layers=layer_tree("xml_text")).drop("xml_text")
 
 
@@ -72,9 +68,9 @@ def latest_readable(snapshots: DataFrame) -> DataFrame:
     Older snapshots are only parsed for the few services whose latest one is ill-formed.
     """
     is_readable = F.col("layers").isNotNull()
-    newest = checkpointed(_parse(latest_per_key(snapshots, ["service_url"], NEWEST_SNAPSHOT)))
+    newest = checkpointed(parse_snapshots(latest_per_key(snapshots, ["service_url"], NEWEST_SNAPSHOT)))
     older = lookup(snapshots, newest.where(~is_readable).select("service_url"), "service_url", "left_semi")
-    fallback = latest_per_key(_parse(older).where(is_readable), ["service_url"], NEWEST_SNAPSHOT)
+    fallback = latest_per_key(parse_snapshots(older).where(is_readable), ["service_url"], NEWEST_SNAPSHOT)
     return newest.where(is_readable).unionByName(fallback)
 
 
@@ -83,7 +79,9 @@ def date_gaps(snapshots: DataFrame) -> DataFrame:
 
     A layer's times all come from one document, which bounds the windows.
     """
-    values = _named_layers(latest_readable(snapshots)).select(*SERIES, F.explode(F.split("dimension", ",")).alias("value"))
+    values = _named_layers(latest_readable(snapshots)).select(
+        *SERIES, F.explode(F.split("dimension", ",")).alias("value")
+    )
     times = compute_once(values, gap_start=whole_seconds(instant(trimmed("value")))).drop("value").dropna()
     layer, length = Window.partitionBy(*SERIES), F.col("gap_seconds")
     return (
@@ -111,7 +109,11 @@ def archive_lag(layers: DataFrame, uploads: DataFrame, config: ArchiveConfig) ->
         F.col("center_at").alias("archive_latest"),
     )
     return totals_as_of(served, held, ["layer_name"], "at", {"archive_latest": F.max}).select(
-        "snapshot_id", "layer_name", "latest", "archive_latest", seconds_between("latest", "archive_latest").alias("lag_seconds")
+        "snapshot_id",
+        "layer_name",
+        "latest",
+        "archive_latest",
+        seconds_between("latest", "archive_latest").alias("lag_seconds"),
     )
 
 
@@ -127,4 +129,6 @@ def with_alert(observed: DataFrame, stale_after_seconds: int = STALE_AFTER_SECON
     states = observed.withColumn("previous", F.struct(*NEWEST_SNAPSHOT, is_stale.alias("is_stale")))
     was_stale = F.col("previous.is_stale").eqNullSafe(True)
     event = F.when(is_stale & ~was_stale, "raised").when(was_stale & ~is_stale, "cleared")
-    return totals_before(states, SERIES, NEWEST_SNAPSHOT, {"previous": F.max}).withColumn("event", event).drop("previous")
+    return totals_before(
+        states, SERIES, NEWEST_SNAPSHOT, {"previous": F.max}
+    ).withColumn("event", event).drop("previous")

@@ -33,7 +33,13 @@ def timeout_risks(calls: DataFrame, deliveries: DataFrame, train_before: datetim
     examples = checkpointed(
         calls.where(has_outcome)
         .join(batch_sizes(deliveries), "invocation_id")
-        .select("invocation_id", "memory_mb", "batch_size", "timed_out", (F.col("invoked_at") < train_before).alias("trains"))
+        .select(
+            "invocation_id",
+            "memory_mb",
+            "batch_size",
+            "timed_out",
+            (F.col("invoked_at") < train_before).alias("trains"),
+        )
     )
     risk = _fit_risk(examples.where("trains"))
     return examples.where(~F.col("trains")).drop("trains").withColumn("risk", risk)
@@ -54,5 +60,8 @@ def _fit_risk(training: DataFrame) -> Column:
         array_to_vector(F.array(*features)).alias("features"), F.col("timed_out").cast("double").alias("label"), "count"
     )
     model = LogisticRegression(weightCol="count", regParam=_RIDGE, tol=1e-5).fit(weighted)
-    log_odds = sum((feature * float(weight) for feature, weight in zip(features, model.coefficients, strict=True)), F.lit(model.intercept))
+    log_odds = sum(
+        (feature * float(weight) for feature, weight in zip(features, model.coefficients, strict=True)),
+        F.lit(model.intercept),
+    )
     return 1 / (1 + F.exp(-log_odds))

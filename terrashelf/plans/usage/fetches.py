@@ -4,7 +4,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from terrashelf.functions.times import month_key, utc_date, week_key, week_year
-from terrashelf.operators.ranking import latest_per_key
 
 HTTP_OK = 200
 # Which version of a file wins: the later one, then a fetch over a stored file, then the later fetch.
@@ -22,8 +21,8 @@ def _with_period(fetches: DataFrame, calendar_year_weeks: bool = False) -> DataF
 
 
 def files_to_land(fetches: DataFrame, calendar_year_weeks: bool = False) -> DataFrame:
-    """The newest successful fetch of each feed and period, under the key of its file."""
-    files = _with_period(fetches.where(_succeeded()), calendar_year_weeks).select(
+    """The successful fetches, each as a version of the file of its feed and period."""
+    return _with_period(fetches.where(_succeeded()), calendar_year_weeks).select(
         "feed_id",
         F.concat(F.lit("stats/"), "period_kind", F.lit("/"), "period", F.lit(".json")).alias("file_key"),
         F.col("fetched_at").alias("landed_at"),
@@ -32,7 +31,6 @@ def files_to_land(fetches: DataFrame, calendar_year_weeks: bool = False) -> Data
         "period_kind",
         "period",
     )
-    return latest_per_key(files, ["feed_id", "file_key"], NEWEST_FILE)
 
 
 def fetch_summary(fetches: DataFrame) -> DataFrame:

@@ -28,7 +28,9 @@ def product_rollup(entries: DataFrame) -> DataFrame:
         )
         .agg(*sums())
     )
-    at_all_levels = members.withColumn("product", _itself_and_all("product")).withColumn("month", _itself_and_all("month"))
+    at_all_levels = members.withColumn("product", _itself_and_all("product")).withColumn(
+        "month", _itself_and_all("month")
+    )
     is_feed = F.col("feed_id").isNotNull()
     return (
         at_all_levels.groupBy("product", "month", "folder", "feed_id")

@@ -50,7 +50,9 @@ def catalog_update_since(
     parse_time_argument(from_date)
     store = _store_of_published(archive, target)
     before = store.links(archive.config)
-    built = catalog_jobs.build_catalogs(archive.config, store, inventory=archive.table("object_inventory"), from_date=from_date)
+    built = catalog_jobs.build_catalogs(
+        archive.config, store, inventory=archive.table("object_inventory"), from_date=from_date
+    )
     return changes.update_report(before, store.links(archive.config), built)
 
 

@@ -22,7 +22,9 @@ def _sound(spark: SparkSession, folder: str) -> DataFrame:
 
 def dataset_metadata_table(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Parse every metadata upload once into a typed table, and show its plain columns."""
-    table = item_jobs.build_metadata_table(Archive(spark, folder).table("dataset_docs"), target_or_scratch(spark, target))
+    table = item_jobs.build_metadata_table(
+        Archive(spark, folder).table("dataset_docs"), target_or_scratch(spark, target)
+    )
     return table.select(
         "upload_id",
         "object_key",
@@ -47,7 +49,9 @@ def dataset_validation(spark: SparkSession, folder: str) -> DataFrame:
 
 def item_bbox_datetime(spark: SparkSession, folder: str) -> DataFrame:
     """The bounding box and the zoned centre time of each sound dataset."""
-    return datasets.with_box_and_time(_sound(spark, folder)).select("object_key", *documents.BOX, "datetime", "center_at")
+    return datasets.with_box_and_time(_sound(spark, folder)).select(
+        "object_key", *documents.BOX, "datetime", "center_at"
+    )
 
 
 def item_footprints(spark: SparkSession, folder: str) -> DataFrame:
@@ -75,7 +79,10 @@ def item_documents(spark: SparkSession, folder: str, target: str | None = None)
 def _convert_queue(spark: SparkSession, folder: str, target: str | None) -> ItemStore:
     archive = Archive(spark, folder)
     return conversion.convert_messages(
-        archive.stream("queue_messages"), archive.table("dataset_docs"), archive.config, target_or_scratch(spark, target)
+        archive.stream("queue_messages"),
+        archive.table("dataset_docs"),
+        archive.config,
+        target_or_scratch(spark, target),
     )
 
 
@@ -106,7 +113,9 @@ def item_backfill(spark: SparkSession, folder: str, target: str | None = None, r
     return publishing.backfill_items(inventory, uploads, archive.config, target_or_scratch(spark, target), run_id)
 
 
-def archive_publish_all(spark: SparkSession, folder: str, target: str | None = None, run_id: str = "publish") -> DataFrame:
+def archive_publish_all(
+    spark: SparkSession, folder: str, target: str | None = None, run_id: str = "publish"
+) -> DataFrame:
     """Publish all items and catalogs from scratch, and reconcile them by product."""
     archive = Archive(spark, folder)
     inventory, uploads = archive.table("object_inventory"), archive.table("dataset_docs")
@@ -148,7 +157,9 @@ def dataset_lineage(spark: SparkSession, folder: str) -> DataFrame:
 
 def missing_assets(spark: SparkSession, folder: str) -> DataFrame:
     """The band images that metadata promises but the bucket lacks or holds empty."""
-    return quality.missing_assets(_sound(spark, folder), current_objects(Archive(spark, folder).table("object_inventory")))
+    return quality.missing_assets(
+        _sound(spark, folder), current_objects(Archive(spark, folder).table("object_inventory"))
+    )
 
 
 def collection_observed_extents(spark: SparkSession, folder: str) -> DataFrame:

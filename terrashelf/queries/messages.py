@@ -29,7 +29,9 @@ def replay_from_inventory(
 ) -> DataFrame:
     """Announce again the datasets modified after a date, in batches of ten."""
     archive, inbox = Archive(spark, folder), Inbox(spark, target_or_scratch(spark, target))
-    sent = replay.replay_datasets(archive.config, inbox, inventory=archive.table("object_inventory"), from_date=from_date)
+    sent = replay.replay_datasets(
+        archive.config, inbox, inventory=archive.table("object_inventory"), from_date=from_date
+    )
     return sent.messages.select(
         "object_key",
         F.lit(archive.config.bucket).alias("bucket"),
@@ -49,7 +51,9 @@ def replay_from_url_dumps(spark: SparkSession, folder: str, target: str | None =
 
 def redelivery_stream(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """One record per message, with its retries and its waiting time."""
-    return monitors.track_redeliveries(Archive(spark, folder).stream("queue_messages"), target_or_scratch(spark, target))
+    return monitors.track_redeliveries(
+        Archive(spark, folder).stream("queue_messages"), target_or_scratch(spark, target)
+    )
 
 
 def queue_load_stream(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:

@@ -120,11 +120,15 @@ def stats_fetch_summary(spark: SparkSession, folder: str) -> DataFrame:
 def stats_landing_stream(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Land fetched statistics under their period keys, each newer fetch replacing the stored file."""
     archive = Archive(spark, folder)
-    landed = landing.land_fetches(archive.stream("stats_fetches"), target_or_scratch(spark, target), archive.table("usage_files"))
+    landed = landing.land_fetches(
+        archive.stream("stats_fetches"), target_or_scratch(spark, target), archive.table("usage_files")
+    )
     return landed.drop("period_kind", "period")
 
 
 def usage_totals_stream(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Keep weekly and monthly totals per product current as fetched files replace earlier ones."""
     archive = Archive(spark, folder)
-    return landing.keep_usage_totals(archive.stream("stats_fetches"), target_or_scratch(spark, target), archive.table("usage_files"))
+    return landing.keep_usage_totals(
+        archive.stream("stats_fetches"), target_or_scratch(spark, target), archive.table("usage_files")
+    )

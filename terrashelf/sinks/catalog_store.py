@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 
 from terrashelf.config import ArchiveConfig
 from terrashelf.operators.ranking import latest_per_key
-from terrashelf.plans.catalogs import published, rendering
+from terrashelf.plans.catalogs import changes, published, rendering
 from terrashelf.sinks.keyed_table import KeyedTable
-from terrashelf.workspace import run_together
+from terrashelf.workspace import checkpointed, run_together
 
 # write_id and written_at tell adopted versions apart and are null in rendered documents.
 _DOCUMENTS = "catalog_key string, write_id bigint, written_at timestamp, part_no int, part_count int, body string"
@@ -36,6 +36,11 @@ class CatalogStore:
         """The links of each catalog's current document."""
         return KeyedTable(self.spark, f"{self.target}/catalogs/links", _LINKS, ["catalog_key"])
 
+    @property
+    def tables(self) -> tuple[KeyedTable, ...]:
+        """Both tables."""
+        return self.document_table, self.link_table
+
     def adopt(self, versions: DataFrame) -> None:
         """Start an empty store from documents that were published before, shaped like ``catalog_docs``."""
         self.document_table.seed(versions.withColumns({"part_no": F.lit(0), "part_count": F.lit(1)}))
@@ -59,10 +64,15 @@ class CatalogStore:
             lambda: self.link_table.upsert(rendering.all_links(catalogs, listed, config)),
         )
 
+    def merge(self, catalogs: DataFrame, members: DataFrame, config: ArchiveConfig) -> None:
+        """Rewrite the ``catalogs`` with new ``members`` added to all that they list already."""
+        listed = checkpointed(changes.merged_links(catalogs, self.links(config), members, config.base_url))
+        sizes = listed.groupBy("catalog_key").agg(F.count("*").alias("child_count"))
+        self.write(checkpointed(catalogs.drop("child_count").join(sizes, "catalog_key")), listed, config)
+
     def delete(self, catalog_keys: DataFrame) -> None:
         """Take catalogs out of the store, with all their versions."""
-        tables = [table for table in (self.document_table, self.link_table) if table.exists()]
-        run_together(self.spark, *(partial(table.delete, catalog_keys) for table in tables))
+        run_together(self.spark, *(partial(table.delete, catalog_keys) for table in self.tables if table.exists()))
 
     def _index_adopted_links(self, config: ArchiveConfig) -> None:
         if self.document_table.exists() and not self.link_table.exists():

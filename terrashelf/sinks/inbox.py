@@ -10,6 +10,8 @@ from terrashelf.sources.archive import stream_table
 from terrashelf.sources.filesystem import is_complete
 from terrashelf.sources.schemas import QUEUE_MESSAGES
 
+INBOX = "inbox"
+
 _SENT = f"{QUEUE_MESSAGES}, list_id bigint, line_no bigint, object_key string, batch_no bigint, entry_id string"
 
 
@@ -22,7 +24,7 @@ class Inbox:
 
     def stream(self, files_per_batch: int | None = None) -> DataFrame:
         """The messages of all replays, as they arrive."""
-        return stream_table(self.spark, "queue_messages", f"{self.target}/inbox", files_per_batch)
+        return stream_table(self.spark, "queue_messages", f"{self.target}/{INBOX}", files_per_batch)
 
     def has_sent(self, replay_id: str) -> bool:
         """Whether a replay was sent in full."""
@@ -56,4 +58,4 @@ class Inbox:
         return self.spark.read.schema(_SENT).parquet(self._folder(replay_id))
 
     def _folder(self, replay_id: str) -> str:
-        return f"{self.target}/inbox/replay-{quote(replay_id, safe='')}"
+        return f"{self.target}/{INBOX}/replay-{quote(replay_id, safe='')}"

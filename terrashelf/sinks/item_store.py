@@ -18,7 +18,7 @@ _DEAD_LETTERS = """
     delivery_id bigint, message_id bigint, object_key string, upload_id bigint, reason string,
     exhausted boolean, received_at timestamp, body string
 """
-_BATCHES = "batch_id bigint, received bigint, converted bigint, skipped bigint, failed bigint"
+_BATCHES = "source string, batch_id bigint, received bigint, converted bigint, skipped bigint, failed bigint"
 
 
 @dataclass(frozen=True)
@@ -31,7 +31,9 @@ class ItemStore:
     @property
     def items(self) -> KeyedTable:
         """One item per key. That of the latest upload wins, whichever job wrote it and when."""
-        return KeyedTable(self.spark, f"{self.target}/items", _ITEMS, ["item_key"], [*NEWEST_UPLOAD, "last_received_at"])
+        return KeyedTable(
+            self.spark, f"{self.target}/items", _ITEMS, ["item_key"], [*NEWEST_UPLOAD, "last_received_at"]
+        )
 
     @property
     def dead_letters(self) -> KeyedTable:
@@ -41,12 +43,14 @@ class ItemStore:
     @property
     def batches(self) -> KeyedTable:
         """How many deliveries each batch of the converter received, converted, skipped and failed."""
-        return KeyedTable(self.spark, f"{self.target}/conversion_batches", _BATCHES, ["batch_id"])
+        return KeyedTable(self.spark, f"{self.target}/conversion_batches", _BATCHES, ["source", "batch_id"])
 
     @property
     def good_uploads(self) -> KeyedTable:
         """The streamed uploads that gave an item, whether or not it is the current one."""
-        return KeyedTable(self.spark, f"{self.target}/item_versions", "upload_id bigint, item_key string", ["upload_id"])
+        return KeyedTable(
+            self.spark, f"{self.target}/item_versions", "upload_id bigint, item_key string", ["upload_id"]
+        )
 
     @property
     def faulty_uploads(self) -> KeyedTable:
@@ -54,6 +58,11 @@ class ItemStore:
         schema = "upload_id bigint, object_key string, reason string"
         return KeyedTable(self.spark, f"{self.target}/quarantine/uploads", schema, ["upload_id"])
 
-    def write_unannounced(self, items: DataFrame) -> None:
+    @property
+    def tables(self) -> tuple[KeyedTable, ...]:
+        """All of the store's tables."""
+        return self.items, self.dead_letters, self.batches, self.good_uploads, self.faulty_uploads
+
+    def write_unannounced(self, items: DataFrame, one_per_key: bool = False) -> None:
         """Store items that no message asked for."""
-        self.items.upsert(items.withColumn("last_received_at", F.lit(None)))
+        self.items.upsert(items.withColumn("last_received_at", F.lit(None)), one_per_key=one_per_key)

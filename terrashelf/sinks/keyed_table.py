@@ -1,23 +1,20 @@
 """Upserts and deletes on plain Parquet.
 
-Every change is written to a new ``commit=`` folder and resolved when the table is read. A write
-therefore costs only as much as the change, never touches earlier files, and stays invisible unless
-it finishes. Repeating a change, as a restarted job will, leaves the table's content as it was.
+Changes are appended and only resolved when the table is read. A write therefore costs as much as
+the change and never touches earlier files. Repeating a change, as a restarted job will, leaves the
+table's content as it was.
 """
 
-import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from terrashelf.operators.joins import lookup
 from terrashelf.operators.ranking import latest_per_key
-from terrashelf.sources.filesystem import SUCCESS_MARK, escape_glob, matching_paths
+from terrashelf.sinks.append_log import AppendLog, conformed
 
-_CHANGE = "change"
 _SNAPSHOT = "snapshot"
 
 
@@ -27,7 +24,7 @@ class KeyedTable:
 
     By default the latest commit that mentions a key supplies all of that key's rows; such keys
     hold no nulls. With ``newest_by`` a key has one row, the greatest by those columns, in whatever
-    order the commits came; such a table has no deletes.
+    order the rows came; such a table has no deletes.
     """
 
     spark: SparkSession
@@ -37,83 +34,60 @@ class KeyedTable:
     newest_by: Sequence[str] = ()
     partition_by: Sequence[str] = ()
 
+    @property
+    def log(self) -> AppendLog:
+        """All changes ever made. A row that is marked ``_cleared`` only retires its key's older rows."""
+        return AppendLog(self.spark, self.path, f"{self.schema}, _cleared boolean", self.partition_by)
+
     def exists(self) -> bool:
         """Whether anything was ever committed."""
-        return bool(self.commits())
+        return bool(self.log.commits())
 
-    def seed(self, rows: DataFrame) -> None:
+    def seed(self, rows: DataFrame, one_per_key: bool = False) -> None:
         """Give the table its first rows, unless an earlier run has done so."""
         if not self.exists():
-            self.upsert(rows)
+            self.upsert(rows, one_per_key=one_per_key)
+
+    def upsert(self, rows: DataFrame, clearing: DataFrame | None = None, one_per_key: bool = False) -> None:
+        """Store ``rows``. Keys in ``clearing`` lose their old rows even if they get no new ones.
 
-    def upsert(self, rows: DataFrame, clearing: DataFrame | None = None) -> None:
-        """Store ``rows``. Keys in ``clearing`` lose their old rows even if they get no new ones."""
-        change = rows.select(*self._typed_columns())
+        ``one_per_key`` promises that no key repeats, which spares the shuffle to find the newest.
+        """
+        if self.newest_by and clearing is not None:
+            raise ValueError("a table that is resolved by newest_by has no deletes")
+        if self.newest_by and not one_per_key:
+            rows = latest_per_key(rows, self.key, self.newest_by)
+        change = conformed(rows, self.schema).withColumn("_cleared", F.lit(False))
         if clearing is not None:
-            if self.newest_by:
-                raise ValueError("a table that is resolved by newest_by has no deletes")
             cleared = clearing.select(*self.key, F.lit(True).alias("_cleared"))
             change = change.unionByName(cleared, allowMissingColumns=True)
-        self._commit(change, _CHANGE)
+        self.log.append(change)
 
     def delete(self, keys: DataFrame) -> None:
         """Take all rows with these keys out of the table."""
-        self.upsert(self._scan([]), clearing=keys)
+        self.upsert(self.log.scan([]), clearing=keys)
 
     def read(self) -> DataFrame:
         """The current rows. The result is pinned to the commits that exist now."""
-        commits = self.commits()
-        rows = self._scan(commits)
+        commits = self.live_commits()
+        rows = self.log.scan(commits)
         if len(commits) > 1 and self.newest_by:
             rows = latest_per_key(rows, self.key, [*self.newest_by, "commit"])
         elif len(commits) > 1:
             # The first commit overrides nothing, and it is usually by far the largest.
-            changed = self._scan(commits[1:]).groupBy(*self.key).agg(F.max("commit").alias("_latest"))
+            changed = self.log.scan(commits[1:]).groupBy(*self.key).agg(F.max("commit").alias("_latest"))
             rows = lookup(rows, changed, self.key).where(F.coalesce("_latest", "commit") == F.col("commit"))
-        return rows.where(F.col("_cleared").isNull()).select(*self._fields().names)
-
-    def history(self, after: str | None = None) -> DataFrame:
-        """Every row written, or written after the named commit, whether or not it is still current.
-
-        This is a plain scan, for readers to which repeated rows make no difference.
-        """
-        rows = self._scan([name for name in self.commits() if after is None or name > after])
-        return rows.where(F.col("_cleared").isNull()).select(*self._fields().names)
+        return conformed(rows.where(~F.col("_cleared")), self.schema)
 
     def compact(self) -> None:
         """Rewrite the current rows as one commit. Run it while nothing else writes to the table.
 
         Later reads skip all earlier folders, which can then be expired.
         """
-        if len(self.commits()) > 1:
-            self._commit(self.read(), _SNAPSHOT)
-
-    def commits(self) -> list[str]:
-        """The names of the finished commits that a read needs, oldest first."""
-        marks = matching_paths(self.spark, self.path, f"commit=*/{SUCCESS_MARK}")
-        names = [_commit_name(mark.removesuffix(f"/{SUCCESS_MARK}")) for mark in marks]
-        snapshots = [place for place, name in enumerate(names) if name.endswith(_SNAPSHOT)]
-        return names[max(snapshots, default=0) :]
-
-    def _commit(self, rows: DataFrame, kind: str) -> None:
-        begun = [_commit_name(folder) for folder in matching_paths(self.spark, self.path, "commit=*")]
-        number = max((int(name.partition("-")[0]) for name in begun), default=0) + 1
-        folder = f"{self.path}/commit={number:010d}-{uuid.uuid4().hex[:8]}-{kind}"
-        rows.write.partitionBy(*self.partition_by).parquet(folder)
-
-    def _scan(self, commits: Sequence[str]) -> DataFrame:
-        reader = self.spark.read.schema(f"{self.schema}, _cleared boolean, commit string")
-        if not commits:
-            return reader.parquet()
-        folders = [escape_glob(f"{self.path}/commit={name}") for name in commits]
-        return reader.option("basePath", self.path).parquet(*folders)
-
-    def _fields(self) -> T.StructType:
-        return T.StructType.fromDDL(self.schema)
-
-    def _typed_columns(self) -> list[Column]:
-        return [F.col(field.name).cast(field.dataType) for field in self._fields()]
-
-
-def _commit_name(folder: str) -> str:
-    return folder.rpartition("/commit=")[2]
+        if len(self.live_commits()) > 1:
+            self.log.append(self.read().withColumn("_cleared", F.lit(False)), _SNAPSHOT)
+
+    def live_commits(self) -> list[str]:
+        """The commits that a read needs: those from the last compaction on."""
+        names = self.log.commits()
+        return names[max((place for place, name in enumerate(names) if name.endswith(_SNAPSHOT)), default=0) :]

@@ -6,9 +6,13 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from terrashelf.config import ArchiveConfig
+from terrashelf.operators.evaluation import spread
 from terrashelf.sources.filesystem import escape_glob
 from terrashelf.sources.schemas import TABLES
 
+# Parsing a row of these tables costs far more than shuffling it.
+_COSTLY_TO_PARSE = {"dataset_docs", "capability_docs", "usage_files", "queue_messages"}
+
 
 @dataclass(frozen=True)
 class Archive:
@@ -37,14 +41,13 @@ class Archive:
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """The table's files as they arrive."""
-        # A stream refuses a plain path to a single file, but takes a pattern that matches it.
-        pattern = f"{escape_glob(self.folder)}/{{{name}.parquet}}"
-        return stream_table(self.spark, name, pattern, files_per_batch)
+        return stream_table(self.spark, name, self.path(name), files_per_batch)
 
 
 def read_table(spark: SparkSession, name: str, path: str) -> DataFrame:
     """Parquet files that have the schema of the named table."""
-    return spark.read.schema(TABLES[name]).parquet(path)
+    scan = spark.read.schema(TABLES[name]).parquet(path)
+    return spread(scan) if name in _COSTLY_TO_PARSE else scan
 
 
 def stream_table(spark: SparkSession, name: str, path: str, files_per_batch: int | None = None) -> DataFrame:
@@ -52,4 +55,6 @@ def stream_table(spark: SparkSession, name: str, path: str, files_per_batch: int
     reader = spark.readStream.schema(TABLES[name]).option("recursiveFileLookup", True)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(path)
+    # A stream refuses a plain path to a single file, but takes a pattern that matches it.
+    folder, slash, last = escape_glob(path.rstrip("/")).rpartition("/")
+    return reader.parquet(f"{folder}{slash}{{{last}}}")

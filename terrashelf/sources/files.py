@@ -130,7 +130,12 @@ def read_inventory_csv(spark: SparkSession, path: str) -> DataFrame:
     """``object_inventory`` from headerless, quoted CSV files. A bad value never costs its row."""
     rows = spark.read.csv(path, _INVENTORY_CSV, escape='"', multiLine=True)
     return rows.fillna("", ["object_key", "version_id", "bucket"]).select(
-        "object_key", "version_id", "bucket", F.col("size").try_cast("bigint").alias("size_bytes"), "last_modified", "etag"
+        "object_key",
+        "version_id",
+        "bucket",
+        F.col("size").try_cast("bigint").alias("size_bytes"),
+        "last_modified",
+        "etag",
     )
 
 

@@ -11,7 +11,7 @@ SUCCESS_MARK = "_SUCCESS"
 
 def escape_glob(path: str) -> str:
     """The path as a pattern that matches only itself."""
-    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
+    return re.sub(r"([\\*?\[\]{},])", r"\\\1", path)
 
 
 def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:

@@ -1,11 +1,13 @@
 """Reading a table from wherever a job is pointed: at Parquet, or at the raw files."""
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from terrashelf.config import ArchiveConfig
 from terrashelf.sources import files
-from terrashelf.sources.archive import read_table
+from terrashelf.sources.archive import Archive, read_table, stream_table
 from terrashelf.sources.filesystem import matching_paths
 
 
@@ -27,10 +29,32 @@ RAW_READERS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "function_logs": files.read_log_files,
     "capability_docs": files.read_capability_files,
 }
+RAW_STREAM_READERS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
+    "usage_files": partial(files.read_stats_files, streaming=True),
+    "queue_messages": partial(files.read_queue_events, streaming=True),
+}
+
+
+def _is_parquet(location: str) -> bool:
+    return location.rstrip("/").endswith(".parquet")
 
 
 def read_location(spark: SparkSession, table: str, location: str) -> DataFrame:
     """The named table from Parquet if ``location`` ends in ``.parquet``, and else from raw files."""
-    if location.rstrip("/").endswith(".parquet") or table not in RAW_READERS:
+    if _is_parquet(location) or table not in RAW_READERS:
         return read_table(spark, table, location)
     return RAW_READERS[table](spark, location)
+
+
+def stream_location(spark: SparkSession, table: str, location: str) -> DataFrame:
+    """``read_location`` as a stream of the files that arrive."""
+    if _is_parquet(location) or table not in RAW_STREAM_READERS:
+        return stream_table(spark, table, location)
+    return RAW_STREAM_READERS[table](spark, location)
+
+
+def read_config(spark: SparkSession, location: str) -> ArchiveConfig:
+    """The configuration in a YAML file, or in the tables of an archive folder."""
+    if location.endswith((".yaml", ".yml")):
+        return ArchiveConfig.from_yaml(spark.read.text(location, wholetext=True).first()[0])
+    return Archive(spark, location).config

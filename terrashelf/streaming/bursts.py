@@ -12,6 +12,7 @@ from terrashelf.config import ArchiveConfig
 from terrashelf.functions.products import product_name
 from terrashelf.functions.times import MICROS_PER_SECOND, floor_div
 from terrashelf.operators.joins import lookup
+from terrashelf.sinks.append_log import AppendLog
 from terrashelf.sinks.keyed_table import KeyedTable
 from terrashelf.streaming.runner import run_stream
 from terrashelf.workspace import checkpointed, run_together
@@ -27,11 +28,17 @@ def track_bursts(uploads: DataFrame, config: ArchiveConfig, target: str) -> Data
     """Keep the table ``upload_bursts``. A batch rewrites the bursts that it starts, extends or joins."""
     spark = uploads.sparkSession
     slots = KeyedTable(
-        spark, f"{target}/upload_slots", f"batch_id bigint, product_name string, slot bigint, {_SPAN_COLUMNS}", ["batch_id"]
+        spark,
+        f"{target}/upload_slots",
+        f"batch_id bigint, product_name string, slot bigint, {_SPAN_COLUMNS}",
+        ["batch_id"],
     )
-    keys = KeyedTable(spark, f"{target}/upload_keys", "product_name string, slot bigint, object_key string", [*_SLOT, "object_key"])
+    keys = AppendLog(spark, f"{target}/upload_keys", "product_name string, slot bigint, object_key string")
     bursts = KeyedTable(
-        spark, f"{target}/upload_bursts", f"product_name string, first_slot bigint, {_SPAN_COLUMNS}, key_count bigint", _BURST
+        spark,
+        f"{target}/upload_bursts",
+        f"product_name string, first_slot bigint, {_SPAN_COLUMNS}, key_count bigint",
+        _BURST,
     )
 
     def update(batch: DataFrame, batch_id: int) -> None:
@@ -39,12 +46,12 @@ def track_bursts(uploads: DataFrame, config: ArchiveConfig, target: str) -> Data
         run_together(
             spark,
             lambda: slots.upsert(slotted.groupBy(*_SLOT).agg(F.lit(batch_id).alias("batch_id"), *_span())),
-            lambda: keys.upsert(slotted.select(*_SLOT, "object_key").distinct()),
+            lambda: keys.append(slotted.select(*_SLOT, "object_key").distinct()),
         )
         touched = checkpointed(_slots_of_touched_bursts(slots.read(), batch_id))
         earliest = touched.agg(F.min("slot")).first()[0]
         if earliest is not None:
-            totals = _burst_totals(touched, keys.history().where(F.col("slot") >= earliest))
+            totals = _burst_totals(touched, keys.read().where(F.col("slot") >= earliest))
             bursts.upsert(totals, clearing=touched.select("product_name", F.col("slot").alias("first_slot")))
 
     run_stream(uploads.select("object_key", "uploaded_at"), target, "upload_bursts", update)
@@ -63,7 +70,11 @@ def _slotted(uploads: DataFrame, config: ArchiveConfig) -> DataFrame:
 
 
 def _span() -> list[Column]:
-    return [F.min("first_at").alias("first_at"), F.max("last_at").alias("last_at"), F.sum("upload_count").alias("upload_count")]
+    return [
+        F.min("first_at").alias("first_at"),
+        F.max("last_at").alias("last_at"),
+        F.sum("upload_count").alias("upload_count"),
+    ]
 
 
 def _slots_of_touched_bursts(slots: DataFrame, batch_id: int) -> DataFrame:

@@ -4,43 +4,42 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from terrashelf.config import ArchiveConfig
-from terrashelf.operators.joins import lookup
-from terrashelf.plans.catalogs.rendering import member_links
+from terrashelf.operators.evaluation import spread
 from terrashelf.plans.catalogs.tree import STEP, chain_steps, member_rel, summarise_catalogs
 from terrashelf.plans.items.messages import announced_datasets, triage
+from terrashelf.sinks.append_log import AppendLog
 from terrashelf.sinks.catalog_store import CatalogStore
-from terrashelf.sinks.keyed_table import KeyedTable
 from terrashelf.streaming.runner import run_stream
 from terrashelf.workspace import checkpointed, run_together
 
 
-def refresh_catalogs(deliveries: DataFrame, config: ArchiveConfig, target: str) -> DataFrame:
+def refresh_catalogs(deliveries: DataFrame, config: ArchiveConfig, target: str, source: str = "queue") -> DataFrame:
     """Collect the links of the datasets announced so far, then write each touched catalog once.
 
-    The links of earlier runs are kept. Returns, per catalog and level, its ``child_count``, its
-    ``dataset_count`` and ``updated_at``, the time of the latest announcement beneath it.
+    All links that the store already holds are kept. Returns, per catalog and level, the announced
+    ``child_count`` and ``dataset_count``, and ``updated_at``, the time of the latest announcement.
+    Each ``source`` of deliveries has its own name and its own progress.
     """
     spark = deliveries.sparkSession
-    steps = KeyedTable(spark, f"{target}/refresh/links", ", ".join(f"{name} string" for name in STEP), STEP, STEP)
-    datasets = KeyedTable(
-        spark, f"{target}/refresh/datasets", "object_key string, last_received_at timestamp", ["object_key"], ["last_received_at"]
-    )
-    rendered = KeyedTable(spark, f"{target}/refresh/rendered", "through string", ["through"])
+    steps = AppendLog(spark, f"{target}/refresh/links", ", ".join(f"{name} string" for name in STEP))
+    datasets = AppendLog(spark, f"{target}/refresh/datasets", "object_key string, last_received_at timestamp")
+    rendered = AppendLog(spark, f"{target}/refresh/rendered", "through_commit string")
 
     def collect_links(batch: DataFrame, _: int) -> None:
-        announced = checkpointed(announced_datasets(triage(batch, config), config))
+        announced = checkpointed(announced_datasets(triage(spread(batch), config), config))
         links = _chains(announced, config).select(*STEP).distinct()
-        run_together(spark, lambda: steps.upsert(links), lambda: datasets.upsert(announced))
+        run_together(spark, lambda: steps.append(links), lambda: datasets.append(announced))
 
-    run_stream(deliveries, target, "catalog_refresh", collect_links)
+    run_stream(deliveries, target, f"refresh-{source}", collect_links)
 
     # The mark moves only after the documents are written, so a stopped run leaves them to the next.
-    done = rendered.history().agg(F.max("through")).first()[0] if rendered.exists() else None
+    done = rendered.read().agg(F.max("through_commit")).first()[0] if rendered.commits() else None
     newest = max(steps.commits(), default=None)
     if newest != done:
-        touched = steps.history(after=done).select("catalog_key").distinct()
-        _write_documents(lookup(steps.history(), touched, "catalog_key", "left_semi"), config, CatalogStore(spark, target))
-        rendered.upsert(spark.range(1, numPartitions=1).select(F.lit(newest).alias("through")))
+        new = steps.read(after=done)
+        members = new.select("catalog_key", member_rel().alias("rel"), "target_key")
+        CatalogStore(spark, target).merge(checkpointed(summarise_catalogs(new)), members, config)
+        rendered.append(spark.range(1, numPartitions=1).select(F.lit(newest).alias("through_commit")))
     return _summary(steps.read(), datasets.read(), config)
 
 
@@ -48,13 +47,6 @@ def _chains(datasets: DataFrame, config: ArchiveConfig) -> DataFrame:
     return chain_steps(datasets, config).where(F.col("problem").isNull())
 
 
-def _write_documents(steps: DataFrame, config: ArchiveConfig, store: CatalogStore) -> None:
-    steps = checkpointed(steps.distinct())
-    # Chains that disagree about a catalog's place may both name one child; it is listed once.
-    members = steps.groupBy("catalog_key", member_rel().alias("rel"), "target_key").agg(F.min("level").alias("level"))
-    store.write(summarise_catalogs(steps), member_links(members, config), config)
-
-
 def _summary(steps: DataFrame, datasets: DataFrame, config: ArchiveConfig) -> DataFrame:
     catalog = ["catalog_key", "level"]
     children = steps.groupBy(*catalog).agg(F.count_distinct("target_key").alias("child_count"))

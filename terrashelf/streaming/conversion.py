@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from terrashelf.config import ArchiveConfig
+from terrashelf.operators.evaluation import spread
 from terrashelf.operators.joins import lookup
-from terrashelf.operators.ranking import latest_per_key
 from terrashelf.plans.items import datasets, documents, messages
 from terrashelf.sinks.item_store import ItemStore
 from terrashelf.streaming.runner import run_stream
@@ -13,13 +13,19 @@ from terrashelf.workspace import checkpointed, run_together
 
 
 def convert_messages(
-    deliveries: DataFrame, uploads: DataFrame, config: ArchiveConfig, target: str, every: str | None = None
+    deliveries: DataFrame,
+    uploads: DataFrame,
+    config: ArchiveConfig,
+    target: str,
+    source: str = "queue",
+    every: str | None = None,
 ) -> ItemStore:
     """Convert the current upload of each dataset that a stream of deliveries announces.
 
     Messages without records and keys that are no dataset metadata are skipped. A delivery that
     fails goes to the dead letters with its reason and holds back no other. Every batch reports its
-    counts. Each batch scans ``uploads`` once, so a few large batches are cheapest.
+    counts. Each batch scans ``uploads`` once, so a few large batches are cheapest. Each ``source``
+    of deliveries has its own name and its own progress.
     """
     store = ItemStore(deliveries.sparkSession, target)
 
@@ -31,17 +37,18 @@ def convert_messages(
         routed = messages.with_failure(triaged, converted, config)
         run_together(
             store.spark,
-            lambda: store.items.upsert(documents.items_of(converted).join(announced, "object_key")),
+            lambda: store.items.upsert(documents.items_of(converted).join(announced, "object_key"), one_per_key=True),
             lambda: store.dead_letters.upsert(routed.where(F.col("reason").isNotNull())),
-            lambda: store.batches.upsert(_batch_report(routed, batch_id)),
+            lambda: store.batches.upsert(_batch_report(routed, source, batch_id)),
         )
 
-    run_stream(deliveries, target, "conversion", convert_batch, every)
+    run_stream(deliveries, target, f"conversion-{source}", convert_batch, every)
     return store
 
 
-def _batch_report(routed: DataFrame, batch_id: int) -> DataFrame:
+def _batch_report(routed: DataFrame, source: str, batch_id: int) -> DataFrame:
     return routed.agg(
+        F.lit(source).alias("source"),
         F.lit(batch_id).alias("batch_id"),
         F.count("*").alias("received"),
         F.count_if((F.col("outcome") == "accepted") & F.col("reason").isNull()).alias("converted"),
@@ -60,11 +67,11 @@ def convert_uploads(uploads: DataFrame, config: ArchiveConfig, target: str) -> D
     store = ItemStore(spark, target)
 
     def convert_batch(batch: DataFrame, _: int) -> None:
-        converted = checkpointed(documents.convert(datasets.validated_uploads(batch), config))
+        converted = checkpointed(documents.convert(datasets.validated_uploads(spread(batch)), config))
         items = documents.items_of(converted)
         run_together(
             spark,
-            lambda: store.write_unannounced(latest_per_key(items, ["item_key"], datasets.NEWEST_UPLOAD)),
+            lambda: store.write_unannounced(items),
             lambda: store.good_uploads.upsert(items),
             lambda: store.faulty_uploads.upsert(documents.failures_of(converted)),
         )

@@ -28,32 +28,21 @@ def _as_landed(files: DataFrame) -> DataFrame:
     return entries.with_period(files).withColumn("fetch_id", F.lit(None).cast("bigint"))
 
 
-def _by_period(files: DataFrame) -> DataFrame:
-    """Write each period from few tasks, so that it gets few files. A large period is still split."""
-    return files.hint("rebalance", *_PERIOD)
-
-
 def land_fetches(
     fetches: DataFrame, target: str, existing: DataFrame | None = None, calendar_year_weeks: bool = False
 ) -> DataFrame:
     """Land a stream of fetches, unparsed, in a store that starts as the ``existing`` files."""
     store = landed_files(fetches.sparkSession, target)
     if existing is not None:
-        store.seed(_by_period(_as_landed(existing)))
-    run_stream(
-        fetches, target, "landing", lambda batch, _: store.upsert(_by_period(files_to_land(batch, calendar_year_weeks)))
-    )
+        store.seed(_as_landed(existing), one_per_key=True)
+    run_stream(fetches, target, "landing", lambda batch, _: store.upsert(files_to_land(batch, calendar_year_weeks)))
     return store.read()
 
 
 def land_files(files: DataFrame, target: str) -> DataFrame:
     """Land a stream of files that already carry their period keys."""
     store = landed_files(files.sparkSession, target)
-
-    def land(batch: DataFrame, _: int) -> None:
-        store.upsert(_by_period(latest_per_key(_as_landed(batch), _FILE, NEWEST_FILE)))
-
-    run_stream(files, target, "file_landing", land)
+    run_stream(files, target, "file_landing", lambda batch, _: store.upsert(_as_landed(batch)))
     return store.read()
 
 
@@ -72,19 +61,24 @@ def keep_usage_totals(fetches: DataFrame, target: str, existing: DataFrame) -> D
     def land(files: DataFrame) -> None:
         _, _, touched = run_together(
             spark,
-            lambda: store.upsert(_by_period(files)),
+            lambda: store.upsert(files, one_per_key=True),
             lambda: subtotals.upsert(_subtotals(files)),
             # The calendar bounds this list. As literals, the periods prune the store's folders.
             lambda: files.agg(F.collect_set("period")).first()[0],
         )
         current = store.read().where(F.col("period").isin(touched)).select(*_PERIOD, _version())
-        counted = subtotals.read().where(F.col("period").isin(touched)).join(current, [*_PERIOD, "version"], "left_semi")
+        counted = subtotals.read().where(F.col("period").isin(touched)).join(
+            current, [*_PERIOD, "version"], "left_semi"
+        )
         summed = (F.sum(name).alias(name) for name in ("entry_count", "feed_count", "hits", "bytes"))
         totals.upsert(counted.groupBy(*_PERIOD, "product").agg(*summed), clearing=current.select(*_PERIOD).distinct())
 
+    def land_batch(batch: DataFrame, _: int) -> None:
+        land(checkpointed(latest_per_key(files_to_land(batch), _FILE, NEWEST_FILE)))
+
     if not totals.exists():
         land(_as_landed(existing))
-    run_stream(fetches, target, "usage_totals", lambda batch, _: land(checkpointed(files_to_land(batch))))
+    run_stream(fetches, target, "usage_totals", land_batch)
     return totals.read()
 
 

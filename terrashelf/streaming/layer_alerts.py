@@ -3,8 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from terrashelf.operators.evaluation import spread
 from terrashelf.operators.ranking import latest_per_key
 from terrashelf.plans.operations import layers
+from terrashelf.sinks.append_log import AppendLog
 from terrashelf.sinks.keyed_table import KeyedTable
 from terrashelf.streaming.runner import run_stream
 from terrashelf.workspace import checkpointed, run_together
@@ -23,20 +25,22 @@ def track_layer_alerts(
     tells its state.
     """
     spark = snapshots.sparkSession
-    observed = KeyedTable(spark, f"{target}/layer_observations", _OBSERVATIONS, _KEY)
+    observed = AppendLog(spark, f"{target}/layer_observations", _OBSERVATIONS)
     alerts = KeyedTable(spark, f"{target}/layer_alerts", f"{_OBSERVATIONS}, event string", _KEY)
 
     def update(batch: DataFrame, _: int) -> None:
-        new = checkpointed(layers.observations(layers.parse_snapshots(batch)))
+        new = checkpointed(layers.observations(layers.parse_snapshots(spread(batch))))
         earliest = new.agg(F.unix_micros(F.min("fetched_at"))).first()[0]
         if earliest is None:
             return
         is_reopened = F.col("fetched_at") >= F.timestamp_micros(F.lit(earliest))
         raised = alerts.read()
         settled = latest_per_key(raised.where(~is_reopened), layers.SERIES, layers.NEWEST_SNAPSHOT).drop("event")
-        timeline = observed.history().where(is_reopened).unionByName(new).distinct().unionByName(settled)
+        timeline = observed.read().where(is_reopened).unionByName(new).distinct().unionByName(settled)
         changes = layers.with_alert(timeline, stale_after_seconds).where(is_reopened & F.col("event").isNotNull())
-        run_together(spark, lambda: observed.upsert(new), lambda: alerts.upsert(changes, clearing=raised.where(is_reopened)))
+        run_together(
+            spark, lambda: observed.append(new), lambda: alerts.upsert(changes, clearing=raised.where(is_reopened))
+        )
 
     run_stream(snapshots, target, "layer_alerts", update)
     return alerts.read()

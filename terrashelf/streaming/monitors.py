@@ -31,7 +31,12 @@ def track_redeliveries(deliveries: DataFrame, target: str) -> DataFrame:
             F.bool_or(F.col("receive_count") >= MAX_RECEIVES).alias("exhausted"),
         )
         .selectExpr(
-            "message_id", "first.delivery_id AS first_delivery_id", "first.wait_ms", "delivery_count", "last_received_at", "exhausted"
+            "message_id",
+            "first.delivery_id AS first_delivery_id",
+            "first.wait_ms",
+            "delivery_count",
+            "last_received_at",
+            "exhausted",
         )
     )
     return keep_updated(per_message, target, "redeliveries", ["message_id"])

@@ -13,6 +13,7 @@ from terrashelf.functions.times import MICROS_PER_SECOND, floor_div, millis_betw
 from terrashelf.operators.joins import lookup
 from terrashelf.operators.sequences import totals_as_of
 from terrashelf.plans.items.messages import triage
+from terrashelf.sinks.append_log import AppendLog
 from terrashelf.sinks.keyed_table import KeyedTable
 from terrashelf.streaming.runner import run_stream
 from terrashelf.workspace import checkpointed, run_together
@@ -28,13 +29,13 @@ _DELAYS = "upload_id bigint, object_key string, message_count bigint, first_rece
 def track_notifications(uploads: DataFrame, deliveries: DataFrame, config: ArchiveConfig, target: str) -> DataFrame:
     """Keep the table ``notification_delays``, with a row for every upload, announced or not."""
     spark = uploads.sparkSession
-    log = KeyedTable(spark, f"{target}/notification_events", _EVENTS, ["object_key", "at", "upload_id", "message_id", "received_at"], ["at"])
+    log = AppendLog(spark, f"{target}/notification_events", _EVENTS)
     delays = KeyedTable(spark, f"{target}/notification_delays", _DELAYS, ["upload_id"])
 
     def update(batch: DataFrame, _: int) -> None:
         new = checkpointed(batch.distinct())
-        relevant = _around(new, log.history()) if log.exists() else new
-        run_together(spark, lambda: log.upsert(new), lambda: delays.upsert(notification_delays(relevant)))
+        relevant = _around(new, log.read()) if log.commits() else new
+        run_together(spark, lambda: log.append(new), lambda: delays.upsert(notification_delays(relevant)))
 
     run_stream(events(uploads, deliveries, config), target, "notification_delays", update)
     return delays.read()
@@ -95,10 +96,15 @@ def notification_delays(distinct_events: DataFrame) -> DataFrame:
     counted = nearest.select("object_key", "hour", first_reached, F.lit(1).alias("message_count")).dropna()
     facts = sent.drop("message_id").unionByName(counted, allowMissingColumns=True)
 
-    sides = totals_as_of(probes, facts, ["object_key", "hour", "later"], "reach", {"message_count": F.sum, "received_at": F.min})
+    sides = totals_as_of(
+        probes, facts, ["object_key", "hour", "later"], "reach", {"message_count": F.sum, "received_at": F.min}
+    )
     return (
         sides.groupBy("upload_id", "object_key", "at")
-        .agg(F.coalesce(F.sum("message_count"), F.lit(0)).alias("message_count"), F.min("received_at").alias("first_received_at"))
+        .agg(
+            F.coalesce(F.sum("message_count"), F.lit(0)).alias("message_count"),
+            F.min("received_at").alias("first_received_at"),
+        )
         .withColumn("delay_ms", millis_between(F.timestamp_micros("at"), "first_received_at"))
         .drop("at")
     )

@@ -67,14 +67,18 @@ def document(tables, catalog, built):
     if built.level == "collection":
         extent = product and {part: common.extent_of(tables, product, part) for part in ("spatial", "temporal")}
         fields |= {"id": product and product.name, "license": tables.site.license["short_name"], "extent": extent}
-        fields |= {name: value for name in ("keywords", "version", "providers") if (value := getattr(product, name, None))}
+        fields |= {
+            name: value for name in ("keywords", "version", "providers") if (value := getattr(product, name, None))
+        }
     return fields | {"links": [{"href": url, "rel": rel} for rel, url in built_links(tables, catalog, built)]}
 
 
 def catalog_prefixes(tables):
     for key in dataset_keys(tables):
         folders = prefixes(tables, key)
-        yield from ((key, at, common.product_name(tables, key), folder, None in folders) for at, folder in enumerate(folders))
+        yield from (
+            (key, at, common.product_name(tables, key), folder, None in folders) for at, folder in enumerate(folders)
+        )
 
 
 def catalog_parent_conflicts(tables):
@@ -86,7 +90,11 @@ def catalog_parent_conflicts(tables):
 
 
 def catalog_tree_build(tables):
-    return [(key, built.level, *link) for key, built in full_tree(tables).items() for link in built_links(tables, key, built)]
+    return [
+        (key, built.level, *link)
+        for key, built in full_tree(tables).items()
+        for link in built_links(tables, key, built)
+    ]
 
 
 def catalog_build_from_key_lists(tables):
@@ -127,7 +135,13 @@ def resolve(tables, catalog, url):
 def links_of(tables, row):
     listed = dig(json_object(row.body), "links")
     return [
-        Link(row.catalog_key, at, dig(link, "rel"), dig(link, "href"), resolve(tables, row.catalog_key, dig(link, "href")))
+        Link(
+            row.catalog_key,
+            at,
+            dig(link, "rel"),
+            dig(link, "href"),
+            resolve(tables, row.catalog_key, dig(link, "href")),
+        )
         for at, link in enumerate(listed if isinstance(listed, list) else [])
     ]
 
@@ -161,7 +175,9 @@ def suite_catalog_links(tables):
             suite = suite_key(tables, key)
             needed.update([(ROOT, suite), (suite, key)] if suite else [(ROOT, key)])
     stored = stored_links(tables)
-    return [(key, child, count, child in targets(stored.get(key, []), "child")) for (key, child), count in needed.items()]
+    return [
+        (key, child, count, child in targets(stored.get(key, []), "child")) for (key, child), count in needed.items()
+    ]
 
 
 def catalog_dry_run(tables):
@@ -257,7 +273,9 @@ def catalog_lost_links(tables):
 
 
 def uncatalogued_items(tables):
-    for item in {key for key in current_objects(tables) if key.endswith("_STAC.json")} - targets(catalog_links(tables), "item"):
+    for item in {key for key in current_objects(tables) if key.endswith("_STAC.json")} - targets(
+        catalog_links(tables), "item"
+    ):
         key = item.removesuffix("_STAC.json") + ".yaml"
         parent = common.parent_key(tables, key)
         yield item, common.product_name(tables, key), parent, parent in current_rows(tables)

@@ -68,7 +68,9 @@ class Upload:
             return "missing_field"
         if self.centre is None:
             return "bad_time"
-        if not is_list_of(self.rings, lambda ring: is_list_of(ring, lambda p: is_list_of(p, is_number) and len(p) == 2)):
+        if not is_list_of(
+            self.rings, lambda ring: is_list_of(ring, lambda p: is_list_of(p, is_number) and len(p) == 2)
+        ):
             return "bad_geometry"
         return "ok" if geometry.standard_inverse(self.system) else "unsupported_crs"
 

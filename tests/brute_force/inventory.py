@@ -62,7 +62,9 @@ def item_sync_status(tables):
     expected = {item_key(key): key for key in objects if common.key_rule_fault(tables, key) is None}
     for item in set(expected) | {key for key in objects if key.endswith("_STAC.json")}:
         dataset = expected.get(item)
-        dataset_at, item_at = (read_time(objects[key].last_modified) if key in objects else None for key in (dataset, item))
+        dataset_at, item_at = (
+            read_time(objects[key].last_modified) if key in objects else None for key in (dataset, item)
+        )
         if item not in objects:
             status = "missing"
         elif dataset is None:
@@ -138,4 +140,6 @@ def rows_by_product_and_kind(tables):
         }
         return next((name for name, applies in kinds.items() if applies), "other")
 
-    return grouped(tables.object_inventory, lambda r: (product_name(tables, r.object_key, "(none)"), kind(r.object_key)))
+    return grouped(
+        tables.object_inventory, lambda r: (product_name(tables, r.object_key, "(none)"), kind(r.object_key))
+    )

@@ -88,7 +88,9 @@ def invocation_batch_counts(tables):
 
 def conversion_cost_by_product(tables):
     sizes, costs = batch_sizes(tables), {key: cost(call) for key, call in calls(tables).items()}
-    groups = grouped(deliveries(tables), lambda row: (product_name(tables, row.key, "(none)"), f"{row.received_at:%Y%m}"))
+    groups = grouped(
+        deliveries(tables), lambda row: (product_name(tables, row.key, "(none)"), f"{row.received_at:%Y%m}")
+    )
     for group, rows in groups.items():
         priced = [row for row in rows if costs.get(row.invocation_id) is not None]
         shares = [(row.receive_count > 1, costs[row.invocation_id] / sizes[row.invocation_id]) for row in priced]
@@ -113,7 +115,9 @@ def duration_model(tables):
 
 
 def function_cost_stream(tables):
-    for group, own in grouped(calls(tables).values(), lambda call: (call.invoked_at.date(), call.function_name)).items():
+    for group, own in grouped(
+        calls(tables).values(), lambda call: (call.invoked_at.date(), call.function_name)
+    ).items():
         billed = sum(math.ceil(call.duration / 100) * 100 for call in own if call.duration is not None)
         costs = [cost(call) for call in own]
         yield *group, len(own), sum(call.timed_out for call in own), billed, sum(filter(None, costs)), costs.count(None)

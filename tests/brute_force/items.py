@@ -75,7 +75,11 @@ def item_json(tables, upload):
 
 
 def item_documents(tables):
-    return [(item_key(u.key), u.id, *item_hrefs(tables, u), item_json(tables, u)) for u in sound(tables) if converts(tables, u)]
+    return [
+        (item_key(u.key), u.id, *item_hrefs(tables, u), item_json(tables, u))
+        for u in sound(tables)
+        if converts(tables, u)
+    ]
 
 
 def failure(tables, bucket, key):
@@ -106,7 +110,9 @@ def dead_letter_stream(tables):
 def item_upsert_stream(tables):
     for key, versions in grouped([u for u in uploads(tables) if converts(tables, u)], lambda u: u.key).items():
         u = max(versions, key=lambda version: version.order)
-        yield item_key(key), u.upload_id, u.uploaded_at, u.id, u.centre.isoformat(), u.box[0], len(u.bands), len(versions)
+        yield item_key(key), u.upload_id, u.uploaded_at, u.id, u.centre.isoformat(), u.box[0], len(u.bands), len(
+            versions
+        )
 
 
 def item_backfill(tables):
@@ -119,7 +125,9 @@ def item_backfill(tables):
 
 def archive_publish_all(tables):
     announced = inventory.dataset_keys(tables)
-    listed = {key for built in catalogs.build(tables, announced).values() if built.level == "item" for key in built.members}
+    listed = {
+        key for built in catalogs.build(tables, announced).values() if built.level == "item" for key in built.members
+    }
     for name, keys in grouped(announced, lambda key: product_name(tables, key)).items():
         skipped = {key for key in keys if common.key_rule_fault(tables, key)}
         failed = {key for key in set(keys) - skipped if failure(tables, tables.site.bucket, key)}

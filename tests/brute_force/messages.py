@@ -69,7 +69,9 @@ def replay_from_url_dumps(tables):
     start = f"s3://{tables.site.bucket}/"
     for list_id, rows in grouped(tables.key_lists, lambda row: row.list_id).items():
         urls = sorted((row.line_no, common.trim(row.line or "")) for row in rows if row.list_kind == "urls")
-        kept = [(line_no, url[len(start) :]) for line_no, url in urls if url.startswith(start) and url.endswith(".yaml")]
+        kept = [
+            (line_no, url[len(start) :]) for line_no, url in urls if url.startswith(start) and url.endswith(".yaml")
+        ]
         for at, (line_no, key) in enumerate(kept):
             yield list_id, line_no, key, at // 10, str(at % 10), body_of(tables.site.bucket, key)
 

@@ -21,7 +21,9 @@ def period_of(key):
 
 def counts_of(value):
     texts = [str(element) for element in value[:2]] if isinstance(value, list) else []
-    return [int(text) for text in texts] if len(texts) == 2 and all(re.fullmatch("[0-9]{1,15}", t) for t in texts) else None
+    return [int(text) for text in texts] if len(texts) == 2 and all(
+        re.fullmatch("[0-9]{1,15}", t) for t in texts
+    ) else None
 
 
 def members_of(body):
@@ -31,7 +33,11 @@ def members_of(body):
 
 def entries_of(feed_id, period, body):
     members = (members_of(body) or {}).items()
-    return [Entry(feed_id, period, path, *counts_of(value)) for path, value in members if is_image(path) and counts_of(value)]
+    return [
+        Entry(feed_id, period, path, *counts_of(value))
+        for path, value in members
+        if is_image(path) and counts_of(value)
+    ]
 
 
 def monthly_files(tables):
@@ -153,7 +159,9 @@ def exact_distinct_files(tables):
     return {
         group: (len(entries), len({entry.folder for entry in entries}))
         for length in (6, 4, 0)
-        for group, entries in grouped(usage_entries(tables), lambda e: (product(e), e.month[:length] or "(all)")).items()
+        for group, entries in grouped(
+            usage_entries(tables), lambda e: (product(e), e.month[:length] or "(all)")
+        ).items()
     }
 
 

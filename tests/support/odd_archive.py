@@ -74,10 +74,14 @@ DOCUMENTS = {
     f"{TILE}/2015/b.yaml": derived("b", "c", "b", extent__center_dt="2019-03-04 11:20:30.9999999+10:00"),
     f"{TILE}/2016/c.yaml": derived("c", "a", extent__center_dt="2019-12-31T20:00:00-05:00"),
     f"{TILE}/2016/shared-id.yaml": derived("c", "d", product_type="other", extent__center_dt="2010-01-01"),
-    f'{TILE}/ré 水😀, "q"\\/d.yaml': metadata("d", area=polygon(square(1.21e6, -3.29e6, 5e4), square(1.22e6, -3.28e6, 1))),
+    f'{TILE}/ré 水😀, "q"\\/d.yaml': metadata(
+        "d", area=polygon(square(1.21e6, -3.29e6, 5e4), square(1.22e6, -3.28e6, 1))
+    ),
     f"{TILE}/line\nbreak.yaml": metadata("e", area={}, image__bands={}, lineage=...),
     f"{TILE}/.yaml": metadata("no stem"),
-    f"{TILE}/twice.yaml.yaml": metadata("f", image__bands={"x": {"path": "https://far.example/x.tif"}, 1: {"path": "1.tif"}}),
+    f"{TILE}/twice.yaml.yaml": metadata(
+        "f", image__bands={"x": {"path": "https://far.example/x.tif"}, 1: {"path": "1.tif"}}
+    ),
     f"{TILE}/draft/g.yaml": metadata("g", system="epsg:4326", area=polygon(square(145, -30, 2)[:-1])),
     f"{K9}/X_1/Y_2/h.yaml": metadata("h", system="EPSG:32755", area=polygon(square(300_000, 6_700_000, 100_000))),
     f"{K9}/x_1/no-y.yaml": metadata("i"),
@@ -88,7 +92,9 @@ DOCUMENTS = {
     f"{K7}/x_3/y_5/point.yaml": metadata("m", system="EPSG:4326", area=polygon([[145.2, -29.3]])),
     f"{K7}/x_3/y_5/styles.yaml": "---\r\n# é\r\n" + metadata("n").replace("'", "").replace("\n", "\r\n"),
     f"{K7}/x_3/y_5/merged.yaml": "base: &b {id: o, product_type: unused}\n<<: *b\n" + metadata(id=...),
-    f"{K7}b/x_3/y_4/p.yaml": metadata("p", extent__coord={"ll": {"lon": 120, "lat": -20}, "ur": {"lon": 121, "lat": -19}}),
+    f"{K7}b/x_3/y_4/p.yaml": metadata(
+        "p", extent__coord={"ll": {"lon": 120, "lat": -20}, "ur": {"lon": 121, "lat": -19}}
+    ),
     f"staging/{K7}/x_3/y_4/q.yaml": metadata("a"),
     "bare-earth/m/x_1/y_2/2015/r.yaml": metadata("r"),
     "bare-earth/m/x_1/y_2/15/06/s.yaml": metadata("s"),
@@ -140,8 +146,13 @@ BUSY_KEY = f"{TILE}/2015/a.yaml"
 
 def dataset_docs():
     chance = random.Random(1)
-    uploads = [(key, START + timedelta(minutes=30 * (n % 7) + 3 * (n // 20)), text) for n, (key, text) in enumerate(DOCUMENTS.items())]
-    earlier = [(BUSY_KEY, START - timedelta(minutes=10 * chance.randrange(30)), metadata(f"old-{n}")) for n in range(12)]
+    uploads = [
+        (key, START + timedelta(minutes=30 * (n % 7) + 3 * (n // 20)), text)
+        for n, (key, text) in enumerate(DOCUMENTS.items())
+    ]
+    earlier = [
+        (BUSY_KEY, START - timedelta(minutes=10 * chance.randrange(30)), metadata(f"old-{n}")) for n in range(12)
+    ]
     earlier += [
         (f"{K9}/x_5/y_5/faulty-4.yaml", at("2019-01-01"), metadata("good once", extent__center_dt="2020-12-01")),
         (f"{K7}/x_3/y_4/wkt.yaml", at("2019-01-01 00:00:00"), "id: [broken"),
@@ -181,8 +192,12 @@ def object_inventory():
         ("", "v1", 0, "", None),
     ]
     catalogs = [f"{TILE}/catalog.json", f"old/{K9}/catalog.json", f"{K9}/mycatalog.json", f"{K7}/catalog.json"]
-    objects += [(key, "v1", 9, OLD, "doc") for key in [*catalogs, f"{K7}/gone/catalog.json", f"{K7}/never/catalog.json"]]
-    return [(key, version, BUCKET, size, modified, etag) for key, version, size, modified, etag in objects + objects[::4]]
+    objects += [
+        (key, "v1", 9, OLD, "doc") for key in [*catalogs, f"{K7}/gone/catalog.json", f"{K7}/never/catalog.json"]
+    ]
+    return [
+        (key, version, BUCKET, size, modified, etag) for key, version, size, modified, etag in objects + objects[::4]
+    ]
 
 
 def catalog_docs():
@@ -196,19 +211,44 @@ def catalog_docs():
             ("item", "/shared_STAC.json"),
         )
 
-    tile_items = [("item", "2015/a_STAC.json"), ("item", url(f"{TILE}/2015/a_STAC.json")), ("item", "./2016/c_STAC.json")]
+    tile_items = [
+        ("item", "2015/a_STAC.json"), ("item", url(f"{TILE}/2015/a_STAC.json")), ("item", "./2016/c_STAC.json")
+    ]
     root_links = [("self", "catalog.json"), ("parent", "ring-a/catalog.json"), ("child", "catalog.json")]
-    root_links += [("child", f"{name}/catalog.json") for name in ("fractional-cover", "../../mangrove_cover", "tail", "cut", "no")]
+    root_links += [
+        ("child", f"{name}/catalog.json") for name in ("fractional-cover", "../../mangrove_cover", "tail", "cut", "no")
+    ]
     current = [
-        ("catalog.json", catalog(*root_links, license="MUT-1", providers=[{}, {}], extent={"spatial": [1, 2.5, -3, 4, 5]})),
+        (
+            "catalog.json",
+            catalog(*root_links, license="MUT-1", providers=[{}, {}], extent={"spatial": [1, 2.5, -3, 4, 5]}),
+        ),
         ("fractional-cover/catalog.json", catalog(("child", url(f"{K9}/catalog.json")), ("parent", "/catalog.json"))),
         (f"{K9}/catalog.json", catalog(("child", "x_12/y_-33/catalog.json"), ("parent", "../../../catalog.json"))),
-        (f"{K7}/catalog.json", catalog(("child", "x_3/catalog.json"), ("license", "https://terms.example/"), providers={})),
-        (f"{K7}/gone/catalog.json", catalog(("item", "gone_STAC.json"), ("parent", "https://far.example/catalog.json"))),
-        (f"{K7}/unlisted/catalog.json", catalog(("parent", ""), ("parent", "/catalog.json"), ("root", None), (None, "a//b/"))),
-        (f"{K7}/x_3/y_5/catalog.json", catalog(("item", "line_STAC.json"), ("item", "old_STAC.json"), ("item", "s3://far/x"))),
-        (f"{TILE}/catalog.json", catalog(*tile_items, ("child", "2016/c_STAC.json"), ("parent", url(f"{K9}/catalog.json")))),
-        ("mangrove_cover/catalog.json", catalog(("self", f"{BASE_URL}.org/x"), ("root", url("")), extent={"spatial": [1]})),
+        (
+            f"{K7}/catalog.json",
+            catalog(("child", "x_3/catalog.json"), ("license", "https://terms.example/"), providers={}),
+        ),
+        (
+            f"{K7}/gone/catalog.json",
+            catalog(("item", "gone_STAC.json"), ("parent", "https://far.example/catalog.json")),
+        ),
+        (
+            f"{K7}/unlisted/catalog.json",
+            catalog(("parent", ""), ("parent", "/catalog.json"), ("root", None), (None, "a//b/")),
+        ),
+        (
+            f"{K7}/x_3/y_5/catalog.json",
+            catalog(("item", "line_STAC.json"), ("item", "old_STAC.json"), ("item", "s3://far/x")),
+        ),
+        (
+            f"{TILE}/catalog.json",
+            catalog(*tile_items, ("child", "2016/c_STAC.json"), ("parent", url(f"{K9}/catalog.json"))),
+        ),
+        (
+            "mangrove_cover/catalog.json",
+            catalog(("self", f"{BASE_URL}.org/x"), ("root", url("")), extent={"spatial": [1]}),
+        ),
         ("cut/catalog.json", catalog(("child", "/catalog.json"))[:-2]),
         ("trailing/catalog.json", catalog(("child", "/catalog.json")) + "}"),
         ("null/catalog.json", None),
@@ -235,11 +275,15 @@ def catalog_docs():
 
 
 def key_lists():
-    keys = [*DOCUMENTS, f" \t{BUSY_KEY}\r\n", None, "", " \t", "# remark", f"s3://{BUCKET}/{BUSY_KEY}", "\u00a0a.yaml\u00a0"]
+    keys = [
+        *DOCUMENTS, f" \t{BUSY_KEY}\r\n", None, "", " \t", "# remark", f"s3://{BUCKET}/{BUSY_KEY}", "\u00a0a.yaml\u00a0"
+    ]
     urls = [f"s3://{BUCKET}/{key}" for key in [*DOCUMENTS, BUSY_KEY, "image.tif", " padded.yaml \r"]]
     urls[3:3] = [None, BUSY_KEY, f"s3://{BUCKET}-old/{BUSY_KEY}", f"S3://{BUCKET}/{BUSY_KEY}"]
     lists = [("keys", keys), ("keys", keys[:3] * 2), ("urls", urls), ("urls", urls[:14]), ("other", urls[:2])]
-    return [(list_id, kind, 7 * n - 20, line) for list_id, (kind, lines) in enumerate(lists) for n, line in enumerate(lines)]
+    return [
+        (list_id, kind, 7 * n - 20, line) for list_id, (kind, lines) in enumerate(lists) for n, line in enumerate(lines)
+    ]
 
 
 def queue_messages():
@@ -297,10 +341,14 @@ def function_logs():
     calls += [(None, "writer", [128, 256, None][n % 3], log(report_line(90 + 7 * n))) for n in range(20)]
     calls += [(None, "writer", 1024, log(report_line(50)))]
     # The first mean is exactly 100, though not in floating point. The next two tie.
-    timings = {128: ["99.7", "100.1", "100.2"], 256: ["0.1", "0.2"], 512: ["0.15"], 1024: ["250"], 768: ["1"], None: ["1"]}
+    timings = {
+        128: ["99.7", "100.1", "100.2"], 256: ["0.1", "0.2"], 512: ["0.15"], 1024: ["250"], 768: ["1"], None: ["1"]
+    }
     calls += [(1, "timer", memory, log(report_line(ms))) for memory, durations in timings.items() for ms in durations]
     calls += [(1, "timer", 128, None), (2, "timer", 3008, log(report_line("100.000001"))), (3, "timer", 128, "")]
-    rows = [(n, run, name, memory, START - timedelta(days=5 * n), text) for n, (run, name, memory, text) in enumerate(calls)]
+    rows = [
+        (n, run, name, memory, START - timedelta(days=5 * n), text) for n, (run, name, memory, text) in enumerate(calls)
+    ]
     return rows + rows[::3]
 
 
@@ -371,12 +419,14 @@ REQUESTED_PATHS = [
 
 def usage_files():
     sizes = [5_000_000, 15_000_000, 125_000_000, 1_005_000_000, 2_675_000_000, 0]
-    values = [None, [], [1], 7, {"a": 1}, [1, None], ["n/a", 1], [1, ""], [-1, 1], [1.0, 1], [True, 1], [[1], 1], ["1,2", 3]]
+    values = [
+        None, [], [1], 7, {"a": 1}, [1, None], ["n/a", 1], [1, ""], [-1, 1], [1.0, 1], [True, 1], [[1], 1], ["1,2", 3]
+    ]
     values += [[10**15, 1], [" 1", 1], ["٣", 1], [10**15 - 1, "007"], ["3", 4, "more"], [0, 0]]
     bodies = {
         "stats/month/201911.json": stats({path: [n, sizes[n % 6]] for n, path in enumerate(REQUESTED_PATHS)}),
         "stats/month/201912.json": stats({f"odd/values/{n}.tif": value for n, value in enumerate(values)}),
-        "stats/month/202002.json": '{"Files": {"a/b.tif": [1, 1], "c/d.tif": [2, 2], "a\\/b.tif": [3, 3], "c/d.tif": null}}',
+        "stats/month/202002.json": '{"Files": {"a/b.tif": [1, 1], "c.tif": [2, 2], "a\\/b.tif": [3, 3], "c.tif": null}}',
         "stats/month/202003.json": stats({f"{TILE}/2015/red.tif": [1, 1]}) + "x",
         "stats/month/202004.json": None,
         "stats/month/202005.json": '{"Files": ["a.tif"]}',
@@ -432,11 +482,17 @@ def capability_docs():
         layer("<![CDATA[a & b]]><!-- remark --> &amp; c", "2020-01-01/2020-02-01/P1D"),
         layer(" ", "2020-01-01"),
         layer(None, None, layer("hidden", ""), title="near real-time"),
-        layer("group", None, realtime(layer("quick", "2020-11-30", layer("below", "2020-01-01")), layer("quick", "2020-01-01"))),
+        layer(
+            "group",
+            None,
+            realtime(layer("quick", "2020-11-30", layer("below", "2020-01-01")), layer("quick", "2020-01-01")),
+        ),
         realtime(layer("second group", "2020-01-01")),
     )
     prefixed = varied.replace("<Layer", "<m:Layer").replace("</Layer", "</m:Layer").replace("xmlns=", "xmlns:m=")
-    snapshots = [("a", START, varied), ("a", START + timedelta(hours=1), varied[:-9]), ("b", at("2018-01-01"), prefixed)]
+    snapshots = [
+        ("a", START, varied), ("a", START + timedelta(hours=1), varied[:-9]), ("b", at("2018-01-01"), prefixed)
+    ]
     snapshots += [("c", START, None), ("c", START, ""), ("d", START, capabilities()), ("e", START, "<Maps/>")]
     ages = [4, 3, 3.1, 5, None, 0, 1, 9, 9, 0, 7]
     for day, age in enumerate(ages):

@@ -1,20 +1,28 @@
 """All queries of the library and their brute-force versions, by name."""
 
-import importlib
-import inspect
+from pathlib import Path
 
-DOMAINS = ("usage", "items", "catalogs", "inventory", "messages", "invocations", "layers")
+import duckdb
 
+from terrashelf.queries.registry import all_queries
+from terrashelf.sources.schemas import TABLES
+from tests.brute_force import catalogs, inventory, invocations, items, layers, messages, usage
 
-def _functions(package: str) -> dict:
-    modules = [importlib.import_module(f"{package}.{domain}") for domain in DOMAINS]
-    return {
-        name: function
-        for module in modules
-        for name, function in inspect.getmembers(module, callable)
-        if function.__module__ == module.__name__ and not name.startswith("_")
-    }
+QUERIES = all_queries()
+BRUTE_FORCE = {
+    name: getattr(domain, name)
+    for domain in (usage, items, catalogs, inventory, messages, invocations, layers)
+    for name in QUERIES
+    if hasattr(domain, name)
+}
 
 
-QUERIES = _functions("terrashelf.queries")
-BRUTE_FORCE = {name: function for name, function in _functions("tests.brute_force").items() if name in QUERIES}
+def run_sql(sql: str, folder: str, columns: list[str]) -> list[tuple]:
+    """The rows that DuckDB gives for an archive folder, after checking the names of the columns."""
+    with duckdb.connect() as database:
+        for table in TABLES:
+            path = Path(folder) / f"{table}.parquet"
+            database.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(table)
+        result = database.sql(sql)
+        assert result.columns == columns
+        return result.fetchall()

@@ -64,7 +64,9 @@ def metadata(dataset_id: str = "made-up", **changes) -> str:
         "image": {"bands": {"red": {"path": "red.tif"}, "NIR": {"path": "sub/nir.TIF"}}},
         "lineage": {"source_datasets": {}},
     }
-    shortcuts = {"system": "grid_spatial__projection__spatial_reference", "area": "grid_spatial__projection__valid_data"}
+    shortcuts = {
+        "system": "grid_spatial__projection__spatial_reference", "area": "grid_spatial__projection__valid_data"
+    }
     for path, value in changes.items():
         *outer, last = shortcuts.get(path, path).split("__")
         holder = document

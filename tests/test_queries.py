@@ -1,16 +1,24 @@
-"""Every query with an exact answer, against its brute-force version."""
+"""Every query with an exact answer, against its brute-force version and its SQL."""
 
 import pytest
 
+from terrashelf.queries.registry import equivalent_sql
 from tests.support.comparison import assert_same_rows
-from tests.support.queries import BRUTE_FORCE, QUERIES
+from tests.support.queries import BRUTE_FORCE, QUERIES, run_sql
+
+SQL = equivalent_sql()
 
 
 @pytest.mark.parametrize("name", BRUTE_FORCE)
 @pytest.mark.parametrize("source", ["odd", "sample"])
-def test_query_matches_brute_force(spark, request, source, name):
+def test_query_matches_brute_force_and_sql(spark, request, source, name):
     tables = request.getfixturevalue(source)
-    assert_same_rows(QUERIES[name](spark, tables.folder), BRUTE_FORCE[name](tables))
+    result = QUERIES[name](spark, tables.folder)
+    expected = list(BRUTE_FORCE[name](tables))
+    assert expected, "the archive does not exercise this query"
+    assert_same_rows(result, expected)
+    if name in SQL:
+        assert_same_rows(result, run_sql(SQL[name], tables.folder, result.columns))
 
 
 @pytest.mark.parametrize("name", [name for name in QUERIES if name != "usage_report_publish"])
