@@ -1,8 +1,17 @@
-"""``from_yaml``: typed fields from YAML text. Spark has no YAML reader, so this one is Python."""
+"""``from_yaml``: typed fields from YAML text.
 
+Spark has no YAML reader, so Python turns each document into JSON of the wanted fields. Documents
+that a program wrote differ in their values but share a few *layouts*. A task therefore blanks out
+the plain values, has PyYAML read each layout once, and fills each document's values into the result.
+A document for which that could give another answer is read on its own.
+"""
+
+import json
 import math
+import re
 import sys
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from functools import lru_cache
 from typing import Any, NamedTuple
 
 import pyarrow as pa
@@ -11,15 +20,24 @@ from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.pandas.types import to_arrow_type
 
 # Executors get this module's code with the task and need only PyYAML installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _NULLS = frozenset({"", "~", "null", "Null", "NULL"})
 _MERGE_KEY = "<<"
-# Documents go back to Arrow a few at a time, so their Python objects never pile up.
-_SLICE = 64
+
+# What leads up to a value, and the value: a number, name, path or time, free of YAML's punctuation.
+_REST = r"[\w.:/+-]*+(?<!:)"
+_VALUE = re.compile(rf"""([:,\[-] ?+['"]?+)(?!null|Null|NULL)(-?\w{_REST}(?: \d{_REST})?+)(?!['"]:)""", re.ASCII)
+# YAML allows these two private-use characters only in scalars and comments.
+_BLANK, _NUMERIC = chr(0xE000), chr(0xE001)
+_JSON_NUMBERS = re.compile(r"(?:-?(?:0|[1-9]\d{0,99})(?:\.\d{1,99})?(?:[eE][-+]?\d\d?)?\0)*+", re.ASCII)
+# These bound the memory of a task's layouts.
+_LAYOUTS_KEPT, _LONGEST_KEPT = 4096, 20_000
+
+_quoted = json.JSONEncoder(ensure_ascii=False).encode
+_ToJson = Callable[[Any], str]
 
 
 class YamlField(NamedTuple):
@@ -44,27 +62,58 @@ def from_yaml(text: Column | str, fields: Sequence[YamlField]) -> Column:
     The last two are null if the text holds a mapping, and the fields are null if it does not.
     Scalars keep their spelling, so a time reads the same with and without quotes.
     """
-    result_type = T.StructType([T.StructField(field.name, field.type) for field in fields])
-    result_type.add("parse_error", T.StringType()).add("unparsed_text", T.StringType())
-    arrow_type = to_arrow_type(result_type)
-    readers = [(field.path.split("."), _reader(field.type)) for field in fields]
 
-    def read_document(document: str | None) -> tuple:
-        try:
-            root = _load_mapping(document or "")
-        except yaml.YAMLError as error:
-            return (*[None] * len(readers), " ".join(str(error).split()), document)
-        return (*(read(_find(root, path)) for path, read in readers), None, None)
+    @F.arrow_udf(T.StringType())
+    def yaml_to_json(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        convert = json_converter(fields)
+        for documents in batches:
+            yield pa.array(list(map(convert, documents.to_pylist())), pa.string())
 
-    @F.arrow_udf(result_type)
-    def read_yaml(documents: pa.Array) -> pa.Array:
-        slices = (documents[start : start + _SLICE].to_pylist() for start in range(0, len(documents) + 1, _SLICE))
-        return pa.concat_arrays([pa.array(list(map(read_document, texts)), arrow_type) for texts in slices])
+    schema = T.StructType([T.StructField(field.name, field.type) for field in fields])
+    schema.add("parse_error", T.StringType()).add("unparsed_text", T.StringType())
+    return F.from_json(yaml_to_json(text), schema, {"maxStringLen": str(2**31 - 1)})
 
-    return read_yaml(text)
 
+def json_converter(fields: Sequence[YamlField], reuse_layouts: bool = True) -> Callable[[str | None], str]:
+    """A function from a YAML document to the JSON of its ``fields``."""
+    with_values, with_blanks = _object_writer(fields, _number), _object_writer(fields, _number_or_blank)
 
-def _load_mapping(text: str) -> dict:
+    def on_its_own(document: str | None) -> str:
+        try:
+            return with_values(_load(document or "", _mapping))
+        except yaml.YAMLError as error:
+            return _quoted({"parse_error": " ".join(str(error).split()), "unparsed_text": document})
+
+    @lru_cache(_LAYOUTS_KEPT)
+    def templates(layout: str) -> tuple[str, str] | None:
+        """Format strings for the layout's JSON, and for the scalars that it takes for numbers."""
+        first, *others = layout.split(_BLANK)
+        numbered = first + "".join(f"{_BLANK}{place}{_BLANK}{piece}" for place, piece in enumerate(others))
+        try:
+            text = with_blanks(_load(numbered, _mapping_with_fixed_keys))
+        except yaml.YAMLError:
+            return None
+        pieces = text.replace("{", "{{").replace("}", "}}").split(_BLANK)
+        pieces[1::2] = [f"{{{place}}}" for place in pieces[1::2]]
+        pieces = "".join(pieces).split(_NUMERIC)
+        return "".join(pieces), "".join(f"{number}\0" for number in pieces[1::2])
+
+    def by_layout(document: str | None) -> str:
+        # An escape could spell one of the two marks.
+        if not document or len(document) > _LONGEST_KEPT or any(mark in document for mark in ("\\", _BLANK, _NUMERIC)):
+            return on_its_own(document)
+        pieces = _VALUE.split(document)
+        values = pieces[2::3]
+        pieces[2::3] = [_BLANK] * len(values)
+        match templates("".join(pieces)):
+            case whole, numbers if _JSON_NUMBERS.fullmatch(numbers.format(*values)):
+                return whole.format(*values)
+        return on_its_own(document)
+
+    return by_layout if reuse_layouts else on_its_own
+
+
+def _load(text: str, mapping: Callable[[list], dict]) -> dict:
     """Assemble the parser's events into dicts, lists and strings.
 
     This is nearly three times as fast as ``yaml.safe_load``. It also needs no recursion, so a
@@ -82,7 +131,7 @@ def _load_mapping(text: str) -> dict:
             values = []
             continue
         elif kind is yaml.MappingEndEvent or kind is yaml.SequenceEndEvent:
-            value = _mapping(values) if kind is yaml.MappingEndEvent else values
+            value = mapping(values) if kind is yaml.MappingEndEvent else values
             values, anchor = enclosing.pop()
         elif kind is yaml.AliasEvent:
             if event.anchor not in anchors:
@@ -112,44 +161,60 @@ def _mapping(keys_and_values: list) -> dict:
     return members
 
 
+def _mapping_with_fixed_keys(keys_and_values: list) -> dict:
+    members = _mapping(keys_and_values)
+    if _BLANK in "".join(filter(None, members)):
+        raise yaml.YAMLError("a key was blanked out")
+    return members
+
+
+def _object_writer(fields: Sequence[YamlField], number: _ToJson) -> _ToJson:
+    members = [(f"{_quoted(name)}:", path.split("."), _writer(wanted, number)) for name, path, wanted in fields]
+    return lambda value: "{" + ",".join([name + write(_find(value, path)) for name, path, write in members]) + "}"
+
+
 def _find(value: Any, path: list[str]) -> Any:
     for name in path:
         value = value.get(name) if isinstance(value, dict) else None
     return value
 
 
-def _reader(wanted: T.DataType) -> Callable[[Any], Any]:
-    """A function that gives a loaded value the wanted type, or None."""
+def _writer(wanted: T.DataType, number: _ToJson) -> _ToJson:
+    """A function that writes a loaded value as JSON of the wanted type, or as null."""
+
+    def if_it_is(kind: type, write: _ToJson) -> _ToJson:
+        return lambda value: write(value) if isinstance(value, kind) else "null"
+
     match wanted:
         case T.StringType():
-            return lambda value: value if isinstance(value, str) else None
+            return if_it_is(str, _quoted)
         case T.DoubleType():
-            return _finite_number
+            return lambda value: number(value) if type(value) is str else "null"
         case T.BooleanType():
-            return bool
+            return lambda value: "true" if value else "false"
         case T.ArrayType():
-            read = _reader(wanted.elementType)
-            return lambda value: [read(element) for element in value] if isinstance(value, list) else None
+            element = _writer(wanted.elementType, number)
+            return if_it_is(list, lambda value: "[" + ",".join(map(element, value)) + "]")
         case T.MapType():
-            read = _reader(wanted.valueType)
-            return lambda value: (
-                [("null" if name is None else name, read(member)) for name, member in value.items()]
-                if isinstance(value, dict)
-                else None
-            )
+            member = _writer(wanted.valueType, number)
+
+            def entry(name: str | None, value: Any) -> str:
+                return f"{_quoted('null' if name is None else name)}:{member(value)}"
+
+            return if_it_is(dict, lambda value: "{" + ",".join(map(entry, value, value.values())) + "}")
         case T.StructType():
-            parts = [(field.name, _reader(field.dataType)) for field in wanted]
-            return lambda value: (
-                {name: read(value.get(name)) for name, read in parts} if isinstance(value, dict) else None
-            )
+            parts = [YamlField(part.name, part.name, part.dataType) for part in wanted]
+            return if_it_is(dict, _object_writer(parts, number))
     raise TypeError(f"cannot read {wanted.simpleString()} from YAML")
 
 
-def _finite_number(value: Any) -> float | None:
-    if type(value) is not str:
-        return None
+def _number(scalar: str) -> str:
     try:
-        number = float(value)
+        number = float(scalar)
     except ValueError:
-        return None
-    return number if math.isfinite(number) else None
+        return "null"
+    return repr(number) if math.isfinite(number) else "null"
+
+
+def _number_or_blank(scalar: str) -> str:
+    return f"{_NUMERIC}{scalar}{_NUMERIC}" if _BLANK in scalar else _number(scalar)
