@@ -1,7 +1,7 @@
 """The command line: a command per job, and ``query`` for any report by name."""
 
 import argparse
-import inspect
+import json
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
@@ -10,16 +10,17 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from terrashelf.config import ArchiveConfig
-from terrashelf.functions.times import parse_time_argument
+from terrashelf.functions.times import as_time_text
 from terrashelf.jobs import catalogs, export, inventory, items, layers, publishing, replay, run_costs, usage_report
 from terrashelf.plans.items.messages import MESSAGES_PER_BATCH
-from terrashelf.queries.registry import all_queries
+from terrashelf.queries.registry import all_queries, option_defaults
 from terrashelf.session import build_session
 from terrashelf.sinks.catalog_store import CatalogStore
-from terrashelf.sinks.files import read_back, write_table
+from terrashelf.sinks.files import saved
 from terrashelf.sinks.inbox import INBOX, Inbox
 from terrashelf.sinks.item_store import ItemStore
 from terrashelf.sources import locations
+from terrashelf.sources.uploads import UploadSource
 from terrashelf.streaming import catalog_refresh, conversion, landing
 
 _ROWS_SHOWN = 20
@@ -27,17 +28,16 @@ _ROWS_SHOWN = 20
 
 def _time_text(text: str) -> str:
     try:
-        parse_time_argument(text)
+        return as_time_text(text)
     except ValueError as error:
         raise argparse.ArgumentTypeError(str(error)) from error
-    return text
 
 
 _ARGUMENTS = {
     "--target": {"help": "the folder that the job keeps its tables and reports in"},
     "--config": {"help": "a YAML file, or a folder that holds the two configuration tables"},
-    "--inventory": {"help": "the listing of the bucket: a .parquet table or CSV files"},
-    "--uploads": {"help": "dataset metadata: a .parquet table or a bucket of YAML files"},
+    "--inventory": {"help": "the listing of the bucket: a .parquet table, an inventory report or CSV files"},
+    "--uploads": {"help": "dataset metadata: a .parquet table, a bucket of YAML files, or what parse-metadata wrote"},
     "--published": {"help": "the catalogs that an empty store starts from: a .parquet table or a bucket"},
     "--messages": {"help": "queue deliveries: a .parquet table or JSON event files (default: the target's inbox)"},
     "--stats": {"help": "download statistics: a .parquet table or a folder of JSON files"},
@@ -49,13 +49,18 @@ _ARGUMENTS = {
     "--url-dumps": {"help": "text files with an object URL per line"},
     "--archive": {"help": "the folder that holds the archive's tables"},
     "--bucket-root": {"help": "where the objects go, such as s3a://bucket or a shared folder"},
-    "--bucket": {"help": "the bucket that messages name (default: the archive's)"},
+    "--bucket": {"help": "the archive's bucket, in place of the one in the configuration"},
     "--prefix": {"help": "the product's key prefix"},
     "--run-id": {"help": "names the run; give the same id again to resume it"},
     "--from-date": {"type": _time_text, "help": "only datasets modified after this time"},
+    "--as-of": {"type": _time_text, "help": "measure ages at this time and not when each snapshot was fetched"},
     "--batch-size": {"type": int, "default": MESSAGES_PER_BATCH, "help": "messages per batch"},
     "--every": {"help": "keep running and poll at this interval, such as '5 minutes'"},
     "--merge": {"action": "store_true", "help": "keep the links that stored catalogs already hold"},
+    "--strict": {"action": "store_true", "help": "stop at an unusable key or a conflict, and quarantine nothing"},
+    "--all-records": {"action": "store_true", "help": "convert every record of a message, not only the first"},
+    "--everything": {"action": "store_true", "help": "also write what earlier exports have written"},
+    "--option": {"action": "append", "default": [], "metavar": "NAME=VALUE", "help": "set an option of the query"},
     "--dry-run": {"action": "store_true", "help": "compute everything and write nothing"},
     "--realtime-only": {"action": "store_true", "help": "only the near-real-time group"},
     "--calendar-year-weeks": {"action": "store_true", "help": "name weeks by calendar year, not by ISO week-year"},
@@ -73,15 +78,15 @@ class _Call:
 
     @cached_property
     def config(self) -> ArchiveConfig:
-        return locations.read_config(self.spark, self.options.config)
+        return locations.read_config(self.spark, self.options.config, self.options.bucket)
 
     @property
     def inventory(self) -> DataFrame | None:
         return self.read("object_inventory", self.options.inventory)
 
     @property
-    def uploads(self) -> DataFrame:
-        return self.read("dataset_docs", self.options.uploads)
+    def uploads(self) -> UploadSource:
+        return locations.upload_source(self.spark, self.options.uploads)
 
     @property
     def inbox(self) -> Inbox:
@@ -112,7 +117,8 @@ _COMMANDS: dict[str, tuple[_Handler, list[str], list[str]]] = {}
 
 def _command(name: str, required: str, optional: str = "") -> Callable[[_Handler], _Handler]:
     def register(handler: _Handler) -> _Handler:
-        _COMMANDS[name] = (handler, required.split(), optional.split())
+        with_config = ["--bucket"] if "--config" in required else []
+        _COMMANDS[name] = (handler, required.split(), [*optional.split(), *with_config])
         return handler
 
     return register
@@ -139,23 +145,39 @@ def _land_files(call: _Call) -> DataFrame:
     return landing.land_files(files, call.options.target).drop("body")
 
 
+@_command("parse-metadata", "--uploads --target")
+def _parse_metadata(call: _Call) -> DataFrame:
+    """Parse all dataset metadata into the table dataset_metadata, which other commands take as --uploads."""
+    table = items.build_metadata_table(call.read("dataset_docs", call.options.uploads), call.options.target)
+    return table.groupBy("parsed").count()
+
+
 @_command("convert-all", "--config --uploads --target")
 def _convert_all(call: _Call) -> DataFrame:
     """Convert all current dataset metadata to STAC items."""
-    return items.convert_all(call.uploads, call.config, call.options.target).select("item_key", "dataset_id")
+    uploads = call.read("dataset_docs", call.options.uploads)
+    return items.convert_all(uploads, call.config, call.options.target).select("item_key", "dataset_id")
 
 
-@_command("convert", "--config --uploads --target", "--messages --every")
+@_command("convert", "--config --uploads --target", "--messages --all-records --every")
 def _convert(call: _Call) -> DataFrame:
     """Convert the datasets that new messages announce."""
     store = conversion.convert_messages(
-        call.deliveries(), call.uploads, call.config, call.options.target, call.source, call.options.every
+        call.deliveries(),
+        call.uploads,
+        call.config,
+        call.options.target,
+        call.source,
+        all_records=call.options.all_records,
+        every=call.options.every,
     )
     return store.batches.read().orderBy("batch_id", ascending=False)
 
 
 @_command(
-    "build-catalogs", "--config --target", "--inventory --key-file --from-date --published --merge --dry-run keys"
+    "build-catalogs",
+    "--config --target",
+    "--inventory --key-file --from-date --published --merge --strict --dry-run keys",
 )
 def _build_catalogs(call: _Call) -> DataFrame:
     """Build the catalogs of the datasets in a key file, on the command line or in the inventory."""
@@ -168,6 +190,7 @@ def _build_catalogs(call: _Call) -> DataFrame:
         inventory=call.inventory,
         from_date=options.from_date,
         merge=options.merge,
+        strict=options.strict,
         dry_run=options.dry_run,
     ).catalogs()
 
@@ -190,7 +213,7 @@ def _rebuild_product(call: _Call) -> DataFrame:
     return catalogs.rebuild_product(call.inventory, call.config, call.open_catalogs(), call.options.prefix).catalogs()
 
 
-@_command("replay", "--config --target", "--inventory --from-date --bucket --batch-size --run-id keys")
+@_command("replay", "--config --target", "--inventory --from-date --batch-size --run-id keys")
 def _replay(call: _Call) -> str:
     """Announce existing datasets to the converter again."""
     options = call.options
@@ -200,17 +223,16 @@ def _replay(call: _Call) -> str:
         keys=options.keys,
         inventory=call.inventory,
         from_date=options.from_date,
-        bucket=options.bucket,
         batch_size=options.batch_size,
         replay_id=options.run_id,
     )
     return f"sent {sent.message_count} messages"
 
 
-@_command("replay-urls", "--config --url-dumps --target", "--bucket --batch-size --run-id")
+@_command("replay-urls", "--config --url-dumps --target", "--batch-size --run-id")
 def _replay_urls(call: _Call) -> str:
     """Announce the datasets in dumps of object URLs."""
-    options, bucket = call.options, call.options.bucket or call.config.bucket
+    options, bucket = call.options, call.config.bucket
     sent = replay.replay_url_dumps(options.url_dumps, bucket, call.inbox, options.batch_size, options.run_id)
     return f"sent {sent.message_count} messages"
 
@@ -224,6 +246,14 @@ def _backfill(call: _Call) -> DataFrame:
     return outcomes.groupBy("sync_status", "outcome").count()
 
 
+@_command("redrive", "--config --uploads --target --run-id")
+def _redrive(call: _Call) -> DataFrame:
+    """Try the datasets in the dead letters again."""
+    store = ItemStore(call.spark, call.options.target)
+    report = publishing.redrive_dead_letters(store, call.uploads, call.config, call.options.run_id)
+    return report.groupBy("outcome").count()
+
+
 @_command("publish-all", "--config --inventory --uploads --target --run-id")
 def _publish_all(call: _Call) -> DataFrame:
     """Replay, convert and catalog a whole archive."""
@@ -232,61 +262,60 @@ def _publish_all(call: _Call) -> DataFrame:
     )
 
 
-@_command("export", "--target --bucket-root")
+@_command("export", "--target --bucket-root", "--everything")
 def _export(call: _Call) -> str:
-    """Write the stored items and catalogs as JSON objects under their keys."""
-    return f"wrote {export.export_documents(call.spark, call.options.target, call.options.bucket_root)} objects"
+    """Write the new and changed items and catalogs as JSON objects under their keys."""
+    options = call.options
+    written = export.export_documents(call.spark, options.target, options.bucket_root, options.everything)
+    return f"wrote {written.count()} objects"
 
 
 @_command("load-inventory", "--inventory --target")
 def _load_inventory(call: _Call) -> DataFrame:
-    """Load CSV inventory files into a table of current objects."""
+    """Load an inventory report or CSV files into a table of current objects."""
     return inventory.load_inventory(call.spark, call.options.inventory, call.options.target)
 
 
 @_command("run-costs", "--logs --target")
 def _run_costs(call: _Call) -> DataFrame:
     """Publish duration and price per memory size for each timing run."""
-    return run_costs.publish_run_costs(
-        call.spark, call.options.logs, call.options.target
-    ).orderBy("run_id", "memory_mb")
+    figures = run_costs.publish_run_costs(call.spark, call.options.logs, call.options.target)
+    return figures.orderBy("run_id", "memory_mb")
 
 
-@_command("layer-freshness", "--snapshots --target", "--realtime-only")
+@_command("layer-freshness", "--snapshots --target", "--realtime-only --as-of")
 def _layer_freshness(call: _Call) -> DataFrame:
     """Report the latest date and the age of each map layer."""
-    snapshots = call.read("capability_docs", call.options.snapshots)
-    report = layers.report_freshness(snapshots, call.options.target, call.options.realtime_only)
-    return _saved(
-        report, call.options.target, "realtime_freshness" if call.options.realtime_only else "layer_freshness"
-    )
+    options = call.options
+    snapshots = call.read("capability_docs", options.snapshots)
+    report = layers.report_freshness(snapshots, options.target, options.realtime_only, options.as_of)
+    name = "realtime_freshness" if options.realtime_only else "layer_freshness"
+    return saved(report, options.target, f"results/{name}")
 
 
 @_command("compact", "--target")
 def _compact(call: _Call) -> str:
     """Merge the commits of the item, catalog and statistics stores, while no job is running."""
-    item_store, catalog_store = ItemStore(call.spark, call.options.target), CatalogStore(
-        call.spark, call.options.target
-    )
-    landed = landing.landed_files(call.spark, call.options.target)
-    for table in (*item_store.tables, *catalog_store.tables, landed):
+    spark, target = call.spark, call.options.target
+    landed = landing.landed_files(spark, target)
+    for table in (*ItemStore(spark, target).tables, *CatalogStore(spark, target).tables, landed):
         table.compact()
     return "compacted"
 
 
-@_command("query", "name --archive", "--target")
+@_command("query", "name --archive", "--target --option")
 def _query(call: _Call) -> DataFrame:
     """Run any query by name. With a target, its result is kept there as results/NAME."""
     name, target = call.options.name, call.options.target
     query = all_queries()[name]
-    extra = {"target": target} if "target" in inspect.signature(query).parameters else {}
-    result = query(call.spark, call.options.archive, **extra)
-    return result if target is None else _saved(result, target, name)
-
-
-def _saved(result: DataFrame, target: str, name: str) -> DataFrame:
-    write_table(result, target, f"results/{name}")
-    return read_back(result.sparkSession, target, f"results/{name}", like=result)
+    defaults = option_defaults(query)
+    given = {"target": target} if "target" in defaults else {}
+    for option, _, text in (setting.partition("=") for setting in call.options.option):
+        if option not in defaults:
+            raise SystemExit(f"{name} has no option {option!r}; it has {', '.join(defaults) or 'none'}")
+        given[option] = text if isinstance(defaults[option], str | None) else json.loads(text)
+    result = query(call.spark, call.options.archive, **given)
+    return result if target is None else saved(result, target, f"results/{name}")
 
 
 def build_parser() -> argparse.ArgumentParser:

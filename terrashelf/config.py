@@ -17,6 +17,10 @@ from pyspark.sql import functions as F
 
 # The product list becomes part of every query plan, so a longer one is refused.
 MAX_PRODUCTS = 2000
+# The order in which a tile's corners make a ring that does not cross itself.
+AROUND_THE_TILE = ("ll", "lr", "ur", "ul")
+# Other names that configuration files may give to settings.
+_ALIASES = {"aws-domain": "base_url", "root-catalog": "root_catalog", "aus-extent": "extent"}
 
 
 @dataclass(frozen=True)
@@ -66,7 +70,10 @@ class Product:
 
 @dataclass(frozen=True)
 class ArchiveConfig:
-    """All that the jobs know about one archive. Where several products match, the first wins."""
+    """All that the jobs know about one archive. Where several products match, the first wins.
+
+    ``corner_order`` is that of the footprint of a dataset that states no valid area.
+    """
 
     bucket: str
     base_url: str
@@ -76,6 +83,7 @@ class ArchiveConfig:
     license: License
     extent: Extent
     products: tuple[Product, ...]
+    corner_order: tuple[str, ...] = AROUND_THE_TILE
 
     @classmethod
     def from_mapping(cls, site: Mapping[str, Any]) -> ArchiveConfig:
@@ -84,6 +92,9 @@ class ArchiveConfig:
         products = [_product(given, place, extent) for place, given in enumerate(site["products"], 1)]
         if len(products) > MAX_PRODUCTS:
             raise ValueError(f"an archive may configure at most {MAX_PRODUCTS} products")
+        corner_order = tuple(site.get("corner_order", AROUND_THE_TILE))
+        if sorted(corner_order) != sorted(AROUND_THE_TILE):
+            raise ValueError(f"corner_order must name each of {', '.join(AROUND_THE_TILE)} once")
         terms = site["license"]
         return cls(
             bucket=site["bucket"],
@@ -94,12 +105,19 @@ class ArchiveConfig:
             license=License(terms.get("name"), terms.get("short_name"), terms.get("copyright")),
             extent=extent,
             products=tuple(sorted(products, key=lambda product: product.ord)),
+            corner_order=corner_order,
         )
 
     @classmethod
-    def from_yaml(cls, text: str) -> ArchiveConfig:
-        """Build from the text of a configuration file."""
-        return cls.from_mapping(yaml.safe_load(text))
+    def from_yaml(cls, text: str, bucket: str | None = None) -> ArchiveConfig:
+        """Build from the text of a configuration file. A given ``bucket`` replaces the file's own."""
+        site = {_ALIASES.get(name, name): value for name, value in yaml.safe_load(text).items()}
+        if "contact" in site:
+            site["contact_name"] = site["contact"]["name"]
+        try:
+            return cls.from_mapping(site | {"bucket": bucket} if bucket else site)
+        except KeyError as missing:
+            raise ValueError(f"the configuration lacks the setting {missing}") from None
 
     @classmethod
     def from_tables(cls, site_config: DataFrame, product_config: DataFrame | None = None) -> ArchiveConfig:

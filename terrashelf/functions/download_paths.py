@@ -1,7 +1,8 @@
 """What the path of a downloaded image says about its product, tile and position.
 
 Each family of products lays out its folders in its own way, and a path's first segment names the
-family. Some families are only recognised in *deep* paths, those of more than two segments.
+family. Some families are only recognised in *deep* paths, those of more than two segments. The
+functions take paths that have been through ``clean_path``.
 """
 
 from typing import NamedTuple
@@ -9,6 +10,8 @@ from typing import NamedTuple
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from terrashelf.functions.keys import file_name, first_segment
+
 # What the usage report prints for a place that is not known, and for products without tiles.
 UNKNOWN = "<none>"
 UNTILED = " "
@@ -20,10 +23,10 @@ class Family(NamedTuple):
     always: tuple[str, ...] = ()
     when_deep: tuple[str, ...] = ()
 
-    def holds(self, segments: Column) -> Column:
-        """Whether a path with these segments is of this family."""
-        first = F.get(segments, 0)
-        return first.isin(*self.always) | (first.isin(*self.when_deep) & (F.size(segments) > 2))
+    def holds(self, path: Column) -> Column:
+        """Whether the path is of this family."""
+        first = first_segment(path)
+        return first.isin(*self.always) | (first.isin(*self.when_deep) & (_first_two_segments(path) != path))
 
 
 # The folder names by which the families are recognised.
@@ -36,59 +39,64 @@ GRIDDED = Family(always=("geomedian-australia", "WOfS", "fractional-cover"), whe
 CONTINENTAL = Family(always=("weathering-intensity",), when_deep=("projects", "multi-scale-topographic-position"))
 
 
-def path_segments(path: Column | str) -> Column:
-    """The path split at slashes, without empty and ``.`` segments."""
-    return F.array_remove(F.array_remove(F.split(path, "/"), ""), ".")
+def clean_path(path: Column) -> Column:
+    """An image's path without empty and ``.`` segments. Only the few that have any are taken apart."""
+    is_odd = path.startswith("/") | path.startswith("./") | path.contains("//") | path.contains("/./")
+    segments = F.array_remove(F.array_remove(F.split(path, "/"), ""), ".")
+    return F.when(is_odd, F.array_join(segments, "/")).otherwise(path)
 
 
-def path_product(segments: Column) -> Column:
+def path_product(path: Column) -> Column:
     """The product: the first two segments, or the first alone for a single-segment product."""
-    length = F.when(F.get(segments, 0) == SINGLE_SEGMENT_PRODUCT, 1).otherwise(2)
-    return F.array_join(F.slice(segments, 1, length), "/")
+    stands_alone = path.startswith(f"{SINGLE_SEGMENT_PRODUCT}/")
+    return F.when(stands_alone, SINGLE_SEGMENT_PRODUCT).otherwise(_first_two_segments(path))
 
 
-def path_tile(segments: Column) -> Column:
+def path_tile(path: Column) -> Column:
     """The tile or coastal polygon that the file covers, spelled like the labels of the grids."""
-    tokens = _tokens(_from_end(segments, 1))
-    is_scene = (path_product(segments) == SCENE_PRODUCT) & _from_end(segments, 2).isin(*SCENE_BAND_FOLDERS)
-    scene_square = F.substr(_from_end(_tokens(_from_end(segments, 3)), 2), F.lit(2))
-    grid_cell = F.concat(_last_marked(segments, "x_"), F.lit(","), _last_marked(segments, "y_"))
+    tokens = _tokens(file_name(path))
+    is_scene = path.startswith(f"{SCENE_PRODUCT}/") & _segment_from_end(path, 2).isin(*SCENE_BAND_FOLDERS)
+    scene_square = F.substr(F.try_element_at(_tokens(_segment_from_end(path, 3)), F.lit(-2)), F.lit(2))
+    grid_cell = F.concat(_last_marked(path, "x_"), F.lit(","), _last_marked(path, "y_"))
     return (
-        F.when(GRIDDED.holds(segments), grid_cell)
+        F.when(GRIDDED.holds(path), grid_cell)
         .when(is_scene, F.coalesce(scene_square, F.lit(UNKNOWN)))
-        .when(TIDAL.holds(segments), F.coalesce(F.get(tokens, 2), F.lit(UNKNOWN)))
-        .when(ELEVATION.holds(segments), F.get(tokens, 1))
-        .otherwise(_placeholder(segments))
+        .when(TIDAL.holds(path), F.coalesce(F.get(tokens, 2), F.lit(UNKNOWN)))
+        .when(ELEVATION.holds(path), F.get(tokens, 1))
+        .otherwise(_placeholder(path))
     )
 
 
-def path_position(segments: Column) -> tuple[Column, Column]:
+def path_position(path: Column) -> tuple[Column, Column]:
     """Latitude and longitude as the names of coastal files spell them, unchecked.
 
     The latitude of an elevation file keeps the file's extension, as the published report has it.
     """
-    name = _from_end(segments, 1)
+    name = file_name(path)
     tokens, stem_tokens = _tokens(name), _tokens(F.substring_index(name, ".tif", 1))
-    is_tidal, is_elevation, other = TIDAL.holds(segments), ELEVATION.holds(segments), _placeholder(segments)
+    is_tidal, is_elevation, other = TIDAL.holds(path), ELEVATION.holds(path), _placeholder(path)
     return (
         F.when(is_tidal, F.get(stem_tokens, 4)).when(is_elevation, F.get(tokens, 3)).otherwise(other),
         F.when(is_tidal, F.get(tokens, 3)).when(is_elevation, F.get(tokens, 2)).otherwise(other),
     )
 
 
-def _placeholder(segments: Column) -> Column:
-    return F.when(CONTINENTAL.holds(segments), UNTILED).otherwise(UNKNOWN)
+def _placeholder(path: Column) -> Column:
+    return F.when(CONTINENTAL.holds(path), UNTILED).otherwise(UNKNOWN)
 
 
 def _tokens(segment: Column) -> Column:
     return F.split(segment, "_")
 
 
-def _from_end(elements: Column, place: int) -> Column:
-    return F.try_element_at(elements, F.lit(-place))
+def _first_two_segments(path: Column) -> Column:
+    return F.substring_index(path, "/", 2)
+
+
+def _segment_from_end(path: Column, place: int) -> Column:
+    return first_segment(F.substring_index(path, "/", -place))
 
 
-def _last_marked(segments: Column, mark: str) -> Column:
+def _last_marked(path: Column, mark: str) -> Column:
     """What follows ``mark`` in the last segment that starts with it, the first one aside."""
-    path = F.array_join(segments, "/")
-    return F.when(path.contains(f"/{mark}"), F.substring_index(F.substring_index(path, f"/{mark}", -1), "/", 1))
+    return F.when(path.contains(f"/{mark}"), first_segment(F.substring_index(path, f"/{mark}", -1)))

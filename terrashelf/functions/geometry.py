@@ -3,6 +3,9 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# The sides of a box, in the order in which GeoJSON lists them.
+BOX = ("west", "south", "east", "north")
+
 # Below this ratio of area to length a ring is a line whose area is only floating-point noise.
 _FLAT = 1e-12
 

@@ -17,6 +17,7 @@ def whole_object(text: Column, members: str) -> Column:
     null. Declare lists as ``array<string>`` and objects as ``map<string, string>``: any value fits
     a string, so one odd element cannot cost its neighbours.
     """
+
     def checked(parsed: Column) -> Column:
         # A member of an unexpected type is flagged like broken syntax. Only then is the text read
         # again, without members, to tell the two apart.

@@ -6,6 +6,7 @@ No clock means midnight and no zone means UTC.
 """
 
 import re
+from contextlib import suppress
 from datetime import UTC, datetime
 
 from pyspark.sql import Column
@@ -19,6 +20,9 @@ _DATE = r"(?!0000)\d{4}-\d\d-\d\d"
 _CLOCK = r"(?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d"
 _TIME_TEXT = rf"{_DATE}(?:[T ]{_CLOCK}(?:\.\d+)?(?:Z|[+-]\d\d:\d\d)?)?"
 _DATE_LENGTH = len("YYYY-MM-DD")
+# Further ways in which people type a time. None can be taken for another day, as 01/02/2020 could.
+_TYPED_DATES = ("%Y-%m-%d", "%Y/%m/%d", "%d %b %Y", "%d %B %Y", "%b %d %Y", "%B %d %Y", "%d-%b-%Y", "%d-%B-%Y")
+_TYPED_CLOCKS = ("", " %H:%M", " %H:%M:%S")
 
 
 def instant(text: Column) -> Column:
@@ -56,6 +60,17 @@ def parse_time_argument(text: str) -> datetime:
     return parsed.astimezone(UTC) if parsed.tzinfo else parsed.replace(tzinfo=UTC)
 
 
+def as_time_text(typed: str) -> str:
+    """Readable time text for a time as a person types it, such as ``1 Oct 2020``, or ValueError."""
+    tidied = " ".join(typed.replace(", ", " ").split())
+    with suppress(ValueError):
+        return datetime.fromisoformat(tidied).isoformat()
+    for form in (day + clock for day in _TYPED_DATES for clock in _TYPED_CLOCKS):
+        with suppress(ValueError):
+            return datetime.strptime(tidied, form).isoformat()
+    raise ValueError(f"unreadable time {typed!r}: expected a form like 2020-10-01 or 1 Oct 2020 14:30")
+
+
 def floor_div(amount: Column, unit: int) -> Column:
     """Exact integer division towards minus infinity."""
     return F.call_function("div", amount - F.pmod(amount, F.lit(unit)), F.lit(unit))

@@ -16,7 +16,7 @@ from terrashelf.plans.catalogs.rendering import member_links
 from terrashelf.plans.catalogs.tree import CatalogTree
 from terrashelf.plans.inventory import key_lists, objects
 from terrashelf.sinks.catalog_store import CatalogStore
-from terrashelf.sinks.files import quarantine, read_back, write_table
+from terrashelf.sinks.files import quarantine, saved
 from terrashelf.sources.files import lines_from_keys, read_line_files
 from terrashelf.workspace import run_together
 
@@ -33,6 +33,7 @@ def build_catalogs(
     inventory: DataFrame | None = None,
     from_date: str | None = None,
     merge: bool = False,
+    strict: bool = False,
     dry_run: bool = False,
 ) -> CatalogTree:
     """Build the catalogs of some datasets and write them to the store.
@@ -43,8 +44,8 @@ def build_catalogs(
 
     A built catalog replaces the stored one whole, which drops the links of datasets that are not
     part of this run. With ``merge`` it keeps them, as incremental runs should. Unusable lines,
-    keys that fail a template and conflicting catalogs are quarantined. With ``dry_run`` nothing is
-    written to the target at all.
+    keys that fail a template and conflicting catalogs are quarantined; with ``strict`` the first of
+    them stops the job before it writes. With ``dry_run`` nothing is written to the target at all.
     """
     modified_after = None if from_date is None else parse_time_argument(from_date)
     lines = read_line_files(store.spark, key_files, "keys") if isinstance(key_files, str) else key_files
@@ -59,6 +60,10 @@ def build_catalogs(
         set_aside = {}
     else:
         raise ValueError("give key files, keys or an inventory")
+    if strict:
+        if lines is not None and (line := set_aside["key_lines"].first()):
+            raise ValueError(f"no catalog can be built for {line.object_key!r}: {line.reason}")
+        tree.check()
     if not dry_run:
         _publish(tree, config, store, merge, **set_aside)
     return tree
@@ -88,9 +93,8 @@ def purge_catalogs(inventory: DataFrame, store: CatalogStore, product_prefix: st
     if not product_prefix or not product_prefix.strip("/ "):
         raise ValueError("a product prefix is required; an empty one would purge every catalog")
     listed = objects.catalog_keys(inventory, product_prefix)
-    batches = assign_batches(listed, DELETES_PER_BATCH, ["object_key"]).select("object_key", "batch_no")
-    write_table(batches, store.target, "delete_batches")
-    batches = read_back(store.spark, store.target, "delete_batches", like=batches)
+    numbered = assign_batches(listed, DELETES_PER_BATCH, ["object_key"])
+    batches = saved(numbered.select("object_key", "batch_no"), store.target, "delete_batches")
     store.delete(batches.select(F.col("object_key").alias("catalog_key")))
     return batches
 

@@ -1,24 +1,50 @@
 """Putting the stored items and catalogs into a bucket as JSON objects."""
 
-from pyspark.sql import SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from terrashelf.operators.joins import lookup
 from terrashelf.plans.catalogs.rendering import ordered_texts
+from terrashelf.sinks.append_log import Bookmark
 from terrashelf.sinks.catalog_store import CatalogStore
-from terrashelf.sinks.files import quarantine
+from terrashelf.sinks.files import quarantine, saved
 from terrashelf.sinks.item_store import ItemStore
-from terrashelf.sinks.objects import is_safe_key, write_json_objects
+from terrashelf.sinks.keyed_table import KeyedTable
+from terrashelf.sinks.objects import put_json_objects
+from terrashelf.sources.filesystem import qualified
 
 
-def export_documents(spark: SparkSession, target: str, bucket_root: str) -> int:
-    """Write every item and catalog in ``target`` below ``bucket_root``, and return their number.
+def export_documents(spark: SparkSession, target: str, bucket_root: str, everything: bool = False) -> DataFrame:
+    """Write the target's items and catalogs below ``bucket_root``; returns their ``key, size_bytes``.
 
-    Items go first, so that no new catalog links to an item that is not there yet. Keys that would
-    lead out of the root are quarantined. Nothing is ever deleted from the bucket.
+    Only what was stored since the last export to that root is written, unless ``everything`` is
+    asked for. Items go first, so that no new catalog links to an item that is not there yet. Keys
+    that would lead out of the root or are too long for it are quarantined. Nothing is ever deleted
+    from the bucket.
     """
-    items = ItemStore(spark, target).items.read().selectExpr("item_key AS key", "item_json AS text")
-    parts = CatalogStore(spark, target).parts().where(F.col("body").isNotNull())
-    catalogs = ordered_texts(parts).withColumnRenamed("catalog_key", "key")
-    keys = items.select("key").union(parts.where(F.col("part_no") == 0).select("catalog_key"))
-    quarantine(keys.where(~is_safe_key(F.col("key"))), target, "unsafe_keys")
-    return write_json_objects(items, bucket_root) + write_json_objects(catalogs, bucket_root)
+
+    def export(name: str, table: KeyedTable, read: Callable[[], DataFrame], as_pieces: Callable) -> DataFrame:
+        bookmark = Bookmark(table.log, f"{target}/exports/progress", f"{name} to {qualified(spark, bucket_root)}")
+        unread = bookmark.unread()
+        documents = read()
+        if not everything and unread != table.log.commits():
+            documents = lookup(documents, table.log.scan(unread).select(*table.key), table.key, "left_semi")
+        receipts = saved(put_json_objects(as_pieces(documents), bucket_root), target, f"exports/{name}")
+        bookmark.mark_read(unread)
+        return receipts
+
+    items, catalogs = ItemStore(spark, target).items, CatalogStore(spark, target)
+    receipts = export("items", items, items.read, _item_pieces)
+    receipts = receipts.union(export("catalogs", catalogs.document_table, catalogs.parts, _catalog_pieces))
+    quarantine(receipts.where(F.col("size_bytes").isNull()).select("key"), target, "unsafe_keys")
+    return receipts.where(F.col("size_bytes").isNotNull())
+
+
+def _item_pieces(items: DataFrame) -> DataFrame:
+    return items.selectExpr("item_key AS key", "item_json AS text")
+
+
+def _catalog_pieces(parts: DataFrame) -> DataFrame:
+    return ordered_texts(parts.where(F.col("body").isNotNull())).withColumnRenamed("catalog_key", "key")

@@ -3,23 +3,22 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from terrashelf.plans.inventory import objects
-from terrashelf.sinks.files import quarantine, read_back, write_table
-from terrashelf.sources.files import read_inventory_csv
+from terrashelf.sinks.files import quarantine, saved
+from terrashelf.sources.inventory import read_inventory
 from terrashelf.workspace import run_together
 
 TABLE = "objects"
 
 
-def load_inventory(spark: SparkSession, csv_location: str, target: str) -> DataFrame:
-    """Replace ``objects`` in ``target`` by the current version of every key in the CSV files.
+def load_inventory(spark: SparkSession, location: str, target: str) -> DataFrame:
+    """Replace ``objects`` in ``target`` by the current version of every key in CSV files or a report.
 
     Versions with unreadable times are loaded as the oldest, and are listed in the quarantine.
     """
-    inventory = read_inventory_csv(spark, csv_location)
-    table = objects.object_table(inventory)
-    run_together(
+    inventory = read_inventory(spark, location)
+    table, _ = run_together(
         spark,
-        lambda: write_table(table, target, TABLE),
+        lambda: saved(objects.object_table(inventory), target, TABLE),
         lambda: quarantine(objects.unreadable_times(inventory), target, "inventory_times"),
     )
-    return read_back(spark, target, TABLE, like=table)
+    return table

@@ -5,21 +5,18 @@ from pyspark.sql import functions as F
 
 from terrashelf.config import ArchiveConfig
 from terrashelf.plans.items import datasets, documents
-from terrashelf.sinks.files import quarantine, read_back, write_table
+from terrashelf.sinks.files import quarantine, saved
 from terrashelf.sinks.item_store import ItemStore
-from terrashelf.workspace import checkpointed, run_together
-
-METADATA_TABLE = "dataset_metadata"
+from terrashelf.sources.locations import METADATA_TABLE
 
 
 def build_metadata_table(uploads: DataFrame, target: str) -> DataFrame:
     """Replace ``dataset_metadata`` in ``target`` by all uploads, parsed once and typed.
 
-    Unparsable texts are quarantined with their error.
+    Other jobs can read that table in place of the uploads. Unparsable texts are quarantined with
+    their error.
     """
-    parsed = datasets.metadata_table(uploads)
-    write_table(parsed, target, METADATA_TABLE)
-    table = read_back(uploads.sparkSession, target, METADATA_TABLE, like=parsed)
+    table = saved(datasets.metadata_table(uploads), target, METADATA_TABLE)
     unparsable = table.where(~F.col("parsed")).select("upload_id", "object_key", "parse_error", "unparsed_text")
     quarantine(unparsable, target, "metadata_texts")
     return table
@@ -31,10 +28,6 @@ def convert_all(uploads: DataFrame, config: ArchiveConfig, target: str) -> DataF
     Datasets that cannot be converted are quarantined with the reason.
     """
     store = ItemStore(uploads.sparkSession, target)
-    converted = checkpointed(documents.convert(datasets.current_datasets(uploads), config))
-    run_together(
-        store.spark,
-        lambda: store.write_unannounced(documents.items_of(converted), one_per_key=True),
-        lambda: quarantine(documents.failures_of(converted), target, "datasets"),
-    )
+    attempts = store.write(documents.convert(datasets.current_datasets(uploads), config))
+    quarantine(documents.failures_of(attempts), target, "datasets")
     return store.items.read()

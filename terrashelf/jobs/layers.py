@@ -2,14 +2,21 @@
 
 from pyspark.sql import DataFrame
 
+from terrashelf.functions.times import parse_time_argument
 from terrashelf.plans.operations import layers
 from terrashelf.sinks.files import quarantine
 from terrashelf.workspace import checkpointed
 
 
-def report_freshness(snapshots: DataFrame, target: str, realtime_only: bool = False) -> DataFrame:
-    """The latest time and age of each layer. Snapshots that give no report are quarantined."""
+def report_freshness(
+    snapshots: DataFrame, target: str, realtime_only: bool = False, as_of: str | None = None
+) -> DataFrame:
+    """The latest time of each layer, and its age when it was fetched or at the time ``as_of``.
+
+    Snapshots that give no report are quarantined.
+    """
+    moment = None if as_of is None else parse_time_argument(as_of)
     parsed = checkpointed(layers.parse_snapshots(snapshots))
     name = "realtime_snapshots" if realtime_only else "snapshots"
     quarantine(layers.unusable_snapshots(parsed, realtime_only), target, name)
-    return layers.freshness(parsed, realtime_only)
+    return layers.freshness(parsed, realtime_only, moment)

@@ -12,10 +12,12 @@ from terrashelf.functions.keys import item_key_of
 from terrashelf.functions.products import product_name, skip_reason
 from terrashelf.jobs.catalogs import build_catalogs
 from terrashelf.jobs.replay import Replay, replay_datasets, replay_keys
+from terrashelf.operators.joins import lookup
 from terrashelf.plans.inventory.objects import sync_status
 from terrashelf.sinks.catalog_store import CatalogStore
 from terrashelf.sinks.inbox import INBOX, Inbox
 from terrashelf.sinks.item_store import ItemStore
+from terrashelf.sources.uploads import UploadSource
 from terrashelf.streaming.conversion import convert_messages
 from terrashelf.workspace import checkpointed
 
@@ -34,7 +36,7 @@ def _outcomes(replay: Replay, store: ItemStore) -> DataFrame:
 
 
 def backfill_items(
-    inventory: DataFrame, uploads: DataFrame, config: ArchiveConfig, target: str, run_id: str
+    inventory: DataFrame, uploads: UploadSource, config: ArchiveConfig, target: str, run_id: str
 ) -> DataFrame:
     """Replay and convert every dataset whose item is missing or stale, and say how each one fared."""
     inbox = Inbox(inventory.sparkSession, target)
@@ -60,8 +62,34 @@ def backfill_items(
     )
 
 
+def redrive_dead_letters(store: ItemStore, uploads: UploadSource, config: ArchiveConfig, run_id: str) -> DataFrame:
+    """Try the datasets in the dead letters again: ``object_key, retried_key, outcome``.
+
+    Their metadata may have arrived or been mended since. Object stores also URL-encode the keys in
+    their messages, so a key is tried both as it was written and decoded. The dead letters of a key
+    that now gives an item are removed.
+    """
+    key, is_own = F.col("object_key"), F.col("bucket") == config.bucket
+    spellings = F.array_distinct(F.array_compact(F.array(key, F.try_url_decode(key))))
+    failed = store.dead_letters.read().where(is_own).select(key).distinct()
+    retries = checkpointed(failed.select(key.alias("failed_key"), F.explode(spellings).alias("object_key")))
+
+    inbox = Inbox(store.spark, store.target)
+    replay = replay_keys(retries, config.bucket, inbox, replay_id=run_id)
+    convert_messages(inbox.stream(), uploads, config, store.target, INBOX)
+    outcome = "if(item IS NULL, coalesce(failure.reason, 'skipped'), 'written') AS outcome"
+    report = checkpointed(
+        lookup(retries, _outcomes(replay, store), "object_key", "inner").selectExpr(
+            "failed_key AS object_key", "object_key AS retried_key", outcome
+        )
+    )
+    recovered = report.where(F.col("outcome") == "written")
+    store.dead_letters.delete(lookup(store.dead_letters.read().where(is_own), recovered, "object_key", "left_semi"))
+    return report
+
+
 def publish_archive(
-    inventory: DataFrame, uploads: DataFrame, config: ArchiveConfig, target: str, run_id: str
+    inventory: DataFrame, uploads: UploadSource, config: ArchiveConfig, target: str, run_id: str
 ) -> DataFrame:
     """Replay the whole inventory, convert it, build all catalogs, and reconcile the three by product.
 

@@ -61,9 +61,8 @@ def replay_keys(
     keys: DataFrame, bucket: str, inbox: Inbox, batch_size: int = MESSAGES_PER_BATCH, replay_id: str | None = None
 ) -> Replay:
     """Announce each distinct ``object_key`` once, in key order."""
-    rows = keys.select("object_key").distinct().withColumns(
-        dict.fromkeys(("list_id", "line_no"), F.lit(None).cast("bigint"))
-    )
+    unlisted = F.lit(None).cast("bigint")
+    rows = keys.select("object_key").distinct().withColumns({"list_id": unlisted, "line_no": unlisted})
     return _send(rows, bucket, inbox, batch_size, replay_id, order=["object_key"], by=[])
 
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from terrashelf.operators.evaluation import spread
 from terrashelf.plans.operations import costs, invocations
 from terrashelf.sinks.files import quarantine, write_csv
 from terrashelf.sources.locations import read_location
@@ -16,7 +17,7 @@ def publish_run_costs(spark: SparkSession, log_location: str, target: str) -> Da
 
     Calls of timing runs whose log gives no duration are quarantined.
     """
-    logs = read_location(spark, "function_logs", log_location)
+    logs = spread(read_location(spark, "function_logs", log_location))
     calls = checkpointed(invocations.calls(logs.where(F.col("run_id").isNotNull())))
     figures = costs.run_costs(calls)
     untimed = calls.where(F.col("status") != "ok").select("invocation_id", "run_id", "memory_mb", "status")

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from terrashelf.operators.evaluation import spread
 from terrashelf.plans import grids
 from terrashelf.plans.usage import entries, report
 from terrashelf.sinks.files import quarantine, read_csv, write_csv
@@ -23,7 +24,7 @@ def publish_usage_report(spark: SparkSession, stats_location: str, grid_location
     if first_month == open_month:
         raise ValueError(f"{stats_location} holds fewer than two months, so none is finished yet")
 
-    tallies = checkpointed(report.tally_entries(entries.finished_files(files, open_month)))
+    tallies = checkpointed(report.tally_entries(entries.finished_files(spread(files), open_month)))
     rows = report.report_rows(tallies, grids.grid_tiles(features))
     run_together(
         spark,

@@ -18,12 +18,14 @@ from terrashelf.workspace import checkpointed
 Combine = Callable[[str], Column]
 
 
-def _in_ranges(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
-    """Add ``_range`` and ``_position``, which ascend with ``order``.
+def _in_ranges(rows: DataFrame, by: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
+    """Add ``_range`` and ``_position``, which ascend with ``order`` within each group.
 
     The checkpoint fixes both, so that every reader and every retried task sees the same values.
     """
-    ranges = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    # Groups only need to lie together, and their hashes sort much faster than long keys.
+    hashed, keys = (rows.withColumn("_group", F.xxhash64(*by)), ["_group", *by, *order]) if by else (rows, order)
+    ranges = hashed.repartitionByRange(*keys).sortWithinPartitions(*keys).drop("_group")
     marks = {"_range": F.spark_partition_id(), "_position": F.monotonically_increasing_id()}
     return checkpointed(ranges.withColumns(marks))
 
@@ -37,7 +39,7 @@ def number_rows(rows: DataFrame, order: Sequence[Column | str], by: Sequence[str
 
     ``by`` must hold no nulls. Without it all rows form one group.
     """
-    ranged = _in_ranges(rows, [*by, *order])
+    ranged = _in_ranges(rows, by, order)
     sizes = ranged.groupBy(*by, "_range").agg(F.count("*").alias("size"), F.min("_position").alias("first"))
     rows_before = F.coalesce(F.sum("size").over(_earlier_rows(by, "_range")), F.lit(0))
     shifts = sizes.select(*by, "_range", (rows_before - F.col("first")).alias("_shift"))
@@ -71,7 +73,7 @@ def totals_before(
 
     ``order`` must tell all rows of a group apart. The first row of a group gets null.
     """
-    ranged = _in_ranges(rows, [*by, *order])
+    ranged = _in_ranges(rows, by, order)
     per_range = ranged.groupBy(*by, "_range").agg(*(combine(name).alias(name) for name, combine in totals.items()))
 
     def running(window: Window) -> dict[str, Column]:

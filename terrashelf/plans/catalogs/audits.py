@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from terrashelf.config import ArchiveConfig
+from terrashelf.functions.geometry import BOX
 from terrashelf.functions.keys import is_item, metadata_key_of
 from terrashelf.functions.products import parent_catalog_key, product_name
 from terrashelf.operators.evaluation import compute_once
@@ -36,10 +37,7 @@ def audit_documents(versions: DataFrame, base_url: str) -> DataFrame:
         "document.license",
         F.array_size("document.links").cast("bigint").alias("link_count"),
         F.array_size("document.providers").cast("bigint").alias("provider_count"),
-        *(
-            F.get(spatial, at).try_cast("double").alias(name)
-            for at, name in enumerate(("west", "south", "east", "north"))
-        ),
+        *(F.get(spatial, at).try_cast("double").alias(name) for at, name in enumerate(BOX)),
     )
     links = published.explode_links(compute_once(parsed, fields=fields), base_url, keep_empty=True)
     # The documents are already partitioned by key, so this needs no further shuffle.
@@ -48,19 +46,17 @@ def audit_documents(versions: DataFrame, base_url: str) -> DataFrame:
         F.bool_or((F.col("rel") == "self") & (F.col("target_key") == F.col("catalog_key"))).alias("has_self"),
     )
     link_status = F.when(F.col("has_bad_link"), "bad_link").when(F.col("has_self"), "ok").otherwise("no_self")
-    return checked.select(
-        "catalog_key", F.coalesce("fields.fault", link_status).alias("status"), "fields.*"
-    ).drop("fault")
+    status = F.coalesce("fields.fault", link_status).alias("status")
+    return checked.select("catalog_key", status, "fields.*").drop("fault")
 
 
 def broken_links(versions: DataFrame, inventory: DataFrame, base_url: str) -> DataFrame:
     """The parent, root, child and item links that lead nowhere. Other sites are not checked."""
     parsed = checkpointed(published.with_document(published.current_documents(versions).select("catalog_key", "body")))
+    is_foreign = F.col("target_key").isNull() & ~_is_blank("href")
     links = (
         published.explode_links(parsed, base_url)
-        .where(
-            F.col("rel").isin("parent", "root", "child", "item") & (F.col("target_key").isNotNull() | _is_blank("href"))
-        )
+        .where(F.col("rel").isin("parent", "root", "child", "item") & ~is_foreign)
         .withColumn("to_item", F.col("rel") == "item")
     )
     catalogs = parsed.selectExpr("false AS to_item", "catalog_key AS target_key", "document IS NOT NULL AS readable")

@@ -126,9 +126,15 @@ class CatalogTree:
 
     def rejected_keys(self) -> DataFrame:
         """``object_key, reason`` for the keys that have no chain."""
-        return self.steps.where(F.col("problem").isNotNull()).selectExpr(
-            "target_key AS object_key", "problem AS reason"
-        )
+        rejected = self.steps.where(F.col("problem").isNotNull())
+        return rejected.selectExpr("target_key AS object_key", "problem AS reason")
+
+    def check(self) -> None:
+        """Raise ValueError if any key has no chain or any catalog is conflicting."""
+        if rejected := self.rejected_keys().first():
+            raise ValueError(f"no catalog can be built for {rejected.object_key!r}: {rejected.reason}")
+        if conflicting := self.conflicting_keys.first():
+            raise ValueError(f"datasets give {conflicting.catalog_key!r} different parents or levels")
 
 
 def parent_conflicts(keys: DataFrame, config: ArchiveConfig) -> DataFrame:

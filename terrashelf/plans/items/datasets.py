@@ -53,9 +53,13 @@ FIELDS = (
 
 
 def parse_uploads(uploads: DataFrame) -> DataFrame:
-    """``upload_id, object_key, uploaded_at``, all ``FIELDS`` and ``parse_error`` of every upload."""
-    fields = F.inline(F.array(from_yaml("yaml_text", FIELDS)))
-    return uploads.select("upload_id", "object_key", "uploaded_at", fields)
+    """Replace ``yaml_text`` by all ``FIELDS``, ``parse_error`` and ``unparsed_text``.
+
+    Rows of a stored ``metadata_table`` pass through, so that it can stand in for the uploads anywhere.
+    """
+    if "parse_error" in uploads.columns:
+        return uploads
+    return uploads.select("*", F.inline(F.array(from_yaml("yaml_text", FIELDS)))).drop("yaml_text")
 
 
 def metadata_table(uploads: DataFrame) -> DataFrame:
@@ -111,8 +115,8 @@ def validation_report(uploads: DataFrame) -> DataFrame:
 
 
 def current_datasets(uploads: DataFrame) -> DataFrame:
-    """Each key's current upload, validated. Parsing comes first, so no text is shuffled."""
-    return latest_per_key(validated_uploads(uploads), ["object_key"], NEWEST_UPLOAD)
+    """Each key's current upload, validated. Older ones are never parsed."""
+    return validated_uploads(latest_per_key(uploads, ["object_key"], NEWEST_UPLOAD))
 
 
 def sound_datasets(uploads: DataFrame) -> DataFrame:

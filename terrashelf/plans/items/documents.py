@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from terrashelf.config import ArchiveConfig
-from terrashelf.functions.geometry import boxes_meet
+from terrashelf.functions.geometry import BOX, boxes_meet
 from terrashelf.functions.keys import href_of, item_key_of
 from terrashelf.functions.products import parent_catalog_key, product_name, skip_reason
 from terrashelf.functions.stac import link
@@ -16,8 +16,6 @@ from terrashelf.operators.sequences import number_rows
 from terrashelf.plans.items.datasets import ASSET_MEDIA_TYPE, with_box_and_time
 from terrashelf.plans.items.footprints import polygon, with_footprint
 
-BOX = ("west", "south", "east", "north")
-
 
 def with_item_links(datasets: DataFrame, config: ArchiveConfig) -> DataFrame:
     """Add ``item_key``, ``self_href``, ``parent_href`` and ``problem`` to validated uploads.
@@ -40,36 +38,31 @@ def with_item_links(datasets: DataFrame, config: ArchiveConfig) -> DataFrame:
     ).drop("_skipped", "_parent")
 
 
-def convert(datasets: DataFrame, config: ArchiveConfig) -> DataFrame:
-    """Each validated upload's item as ``item_json`` with columns to search by, or its ``problem``."""
-    rows = with_footprint(with_box_and_time(with_item_links(datasets, config)))
-    return rows.select(
-        "item_key",
-        "object_key",
-        "upload_id",
-        "uploaded_at",
-        "problem",
-        "dataset_id",
-        "product_type",
-        "datetime",
-        *BOX,
-        F.array_size(F.flatten("footprint")).alias("vertex_count"),
-        _outer_mean(0).alias("outer_mean_lon"),
-        _outer_mean(1).alias("outer_mean_lat"),
-        "self_href",
-        "parent_href",
-        F.size("bands").alias("asset_count"),
-        F.when(F.col("problem").isNull(), _item_json(config)).alias("item_json"),
+def with_item(linked: DataFrame, config: ArchiveConfig) -> DataFrame:
+    """Add ``item_json``, and columns to search it by, to the rows of ``with_item_links``."""
+    return with_footprint(with_box_and_time(linked), corner_order=config.corner_order).withColumns(
+        {
+            "vertex_count": F.array_size(F.flatten("footprint")),
+            "outer_mean_lon": _outer_mean(0),
+            "outer_mean_lat": _outer_mean(1),
+            "asset_count": F.size("bands"),
+            "item_json": F.when(F.col("problem").isNull(), _item_json(config)),
+        }
     )
 
 
+def convert(datasets: DataFrame, config: ArchiveConfig) -> DataFrame:
+    """Give each validated upload its item, or the ``problem`` that rules one out."""
+    return with_item(with_item_links(datasets, config), config)
+
+
 def items_of(converted: DataFrame) -> DataFrame:
-    """The rows of ``convert`` that hold an item."""
-    return converted.where(F.col("problem").isNull()).drop("problem")
+    """The rows that have no ``problem``."""
+    return converted.where(F.col("problem").isNull())
 
 
 def failures_of(converted: DataFrame) -> DataFrame:
-    """``upload_id, object_key, reason`` for the rows of ``convert`` that hold no item."""
+    """``upload_id, object_key, reason`` for the rows that have a ``problem``."""
     return converted.where(F.col("problem").isNotNull()).selectExpr("upload_id", "object_key", "problem AS reason")
 
 

@@ -29,12 +29,15 @@ def _with_message(deliveries: DataFrame) -> DataFrame:
     return compute_once(deliveries, message=whole_object(F.col("body"), "Records array<string>"))
 
 
-def triage(deliveries: DataFrame, config: ArchiveConfig) -> DataFrame:
+def triage(deliveries: DataFrame, config: ArchiveConfig, all_records: bool = False) -> DataFrame:
     """Add the ``bucket`` and ``object_key`` of the first record, and the delivery's ``outcome``.
 
-    The outcome is one of ``BROKEN_OUTCOMES`` or ``SKIPPED_OUTCOMES``, or ``accepted``.
+    The outcome is one of ``BROKEN_OUTCOMES`` or ``SKIPPED_OUTCOMES``, or ``accepted``. With
+    ``all_records`` a delivery gives such a row for each of its records, by ``record_no``.
     """
-    rows = compute_once(_with_message(deliveries), record=F.from_json(F.get("message.Records", 0), _RECORD))
+    places = F.explode(F.sequence(F.lit(0), F.greatest(F.array_size("message.Records") - 1, F.lit(0))))
+    numbered = _with_message(deliveries).withColumn("record_no", places if all_records else F.lit(0))
+    rows = compute_once(numbered, record=F.from_json(F.get("message.Records", "record_no"), _RECORD))
     bucket, key = F.col("record.s3.bucket.name"), F.col("record.s3.object.key")
     names_object = bucket.isNotNull() & key.isNotNull()
     outcome = (
@@ -77,7 +80,7 @@ def with_failure(triaged: DataFrame, converted: DataFrame, config: ArchiveConfig
     return rows.withColumns({"reason": reason, "upload_id": upload_id, "exhausted": exhausted}).drop("problem")
 
 
-def all_records(deliveries: DataFrame) -> DataFrame:
+def listed_records(deliveries: DataFrame) -> DataFrame:
     """Every record of every delivery. One is ``overlooked`` if no first record names its key."""
     listed = _with_message(deliveries).select(
         "delivery_id", "message_id", F.posexplode("message.Records").alias("record_no", "text")

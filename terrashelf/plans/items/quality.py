@@ -1,13 +1,13 @@
 """Checks across datasets, and of datasets against the configuration and the bucket.
 
-All take the rows of ``datasets.sound_datasets``.
+Unless they say otherwise, they take the rows of ``datasets.sound_datasets``.
 """
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from terrashelf.config import ArchiveConfig
-from terrashelf.functions.products import parent_catalog_key, product_details, product_list
+from terrashelf.functions.products import parent_catalog_key, product_details, product_list, product_name
 from terrashelf.functions.times import instant, utc_date
 from terrashelf.operators.evaluation import compute_once
 from terrashelf.operators.graphs import shortest_distances
@@ -55,14 +55,20 @@ def missing_assets(datasets: DataFrame, objects: DataFrame) -> DataFrame:
     )
 
 
+def orphan_images(datasets: DataFrame, images: DataFrame, config: ArchiveConfig) -> DataFrame:
+    """The current ``images`` that no band of any current upload names, be that upload sound or faulty."""
+    claimed = assets(datasets).select(F.col("asset_key").alias("object_key")).distinct()
+    product = product_name(F.col("object_key"), config.products).alias("product_name")
+    return images.join(claimed, "object_key", "left_anti").select("object_key", product, "size_bytes", "modified_at")
+
+
 def observed_extents(datasets: DataFrame, config: ArchiveConfig) -> DataFrame:
     """Per product, what its datasets cover and how many lie outside its configured extent."""
     rows = compute_once(with_box_and_time(datasets), product=product_details(F.col("object_key"), config.products))
     west, south, east, north = (F.get("product.extent.spatial", place) for place in range(4))
     start, end = (instant(F.get("product.extent.temporal", place)) for place in range(2))
-    outside_space = (F.col("west") < west) | (
-        F.col("south") < south
-    ) | (F.col("east") > east) | (F.col("north") > north)
+    below = (F.col("west") < west) | (F.col("south") < south)
+    above = (F.col("east") > east) | (F.col("north") > north)
     observed = rows.groupBy(F.col("product.ord").alias("ord")).agg(
         F.count("*").alias("dataset_count"),
         F.min("west").alias("west"),
@@ -71,7 +77,7 @@ def observed_extents(datasets: DataFrame, config: ArchiveConfig) -> DataFrame:
         F.max("north").alias("north"),
         F.min("center_at").alias("first_at"),
         F.max("center_at").alias("last_at"),
-        F.count_if(outside_space).alias("outside_space"),
+        F.count_if(below | above).alias("outside_space"),
         F.count_if((F.col("center_at") < start) | (F.col("center_at") > end)).alias("outside_time"),
     )
     products = datasets.sparkSession.range(1, numPartitions=1).select(F.inline(product_list(config.products)))

@@ -123,10 +123,11 @@ def cost_by_product(deliveries: DataFrame, calls: DataFrame, config: ArchiveConf
 
 def daily_costs(calls: DataFrame) -> DataFrame:
     """Calls, timeouts, billed time and cost per day and function. Works on streams too."""
-    return calls.groupBy(utc_date("invoked_at").alias("day"), "function_name").agg(
+    totals = calls.groupBy(F.window("invoked_at", "1 day").alias("day"), "function_name").agg(
         F.count("*").alias("call_count"),
         F.count_if("timed_out").alias("timeout_count"),
         F.coalesce(F.sum(_billed_steps(F.col("exact_ms")) * BILLING_STEP_MS), F.lit(0)).alias("billed_ms"),
         _dollars(_call_cost()).alias("cost"),
         F.count_if(_call_cost().isNull()).alias("unpriced_count"),
     )
+    return totals.withColumn("day", utc_date("day.start"))

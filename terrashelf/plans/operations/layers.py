@@ -1,5 +1,7 @@
 """How fresh the layers of map services are, from snapshots of their capability documents."""
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -52,14 +54,14 @@ def _named_layers(parsed: DataFrame, realtime_only: bool = False) -> DataFrame:
     )
 
 
-def freshness(parsed: DataFrame, realtime_only: bool = False) -> DataFrame:
-    """Each nested layer's last listed time, ``latest``, and its ``age_seconds`` when fetched.
+def freshness(parsed: DataFrame, realtime_only: bool = False, as_of: datetime | None = None) -> DataFrame:
+    """Each nested layer's last listed time, ``latest``, and its ``age_seconds`` when fetched or at ``as_of``.
 
     ``realtime_only`` keeps the layers that lie directly in the near-real-time group.
     """
     latest = instant(trimmed(F.substring_index("dimension", ",", -1)))
     dated = compute_once(_named_layers(parsed, realtime_only), latest=latest).drop("dimension")
-    return dated.withColumn("age_seconds", seconds_between("latest", "fetched_at"))
+    return dated.withColumn("age_seconds", seconds_between("latest", "fetched_at" if as_of is None else F.lit(as_of)))
 
 
 def latest_readable(snapshots: DataFrame) -> DataFrame:
@@ -129,6 +131,5 @@ def with_alert(observed: DataFrame, stale_after_seconds: int = STALE_AFTER_SECON
     states = observed.withColumn("previous", F.struct(*NEWEST_SNAPSHOT, is_stale.alias("is_stale")))
     was_stale = F.col("previous.is_stale").eqNullSafe(True)
     event = F.when(is_stale & ~was_stale, "raised").when(was_stale & ~is_stale, "cleared")
-    return totals_before(
-        states, SERIES, NEWEST_SNAPSHOT, {"previous": F.max}
-    ).withColumn("event", event).drop("previous")
+    compared = totals_before(states, SERIES, NEWEST_SNAPSHOT, {"previous": F.max})
+    return compared.withColumn("event", event).drop("previous")

@@ -7,7 +7,7 @@ path to ``[hits, bytes, ...]``. The published report calls that path ``folder``,
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from terrashelf.functions.download_paths import path_position, path_product, path_segments, path_tile
+from terrashelf.functions.download_paths import clean_path, path_position, path_product, path_tile
 from terrashelf.functions.json_text import whole_object
 from terrashelf.functions.keys import is_image
 from terrashelf.operators.evaluation import compute_once
@@ -111,17 +111,28 @@ def monthly_entries(files: DataFrame) -> DataFrame:
     return valid_entries(monthly_files(files).select("feed_id", "month", "body"))
 
 
-def with_path_facts(rows: DataFrame, path: str = "folder") -> DataFrame:
-    """Add the ``product``, ``spatial_id``, ``lat`` and ``lon`` that a path spells out."""
-    segments = F.col("_segments")
-    lat, lon = path_position(segments)
-    facts = {"product": path_product(segments), "spatial_id": path_tile(segments), "lat": lat, "lon": lon}
-    return compute_once(rows, _segments=path_segments(path)).withColumns(facts).drop("_segments")
+def with_path_facts(rows: DataFrame) -> DataFrame:
+    """Add the ``product``, ``spatial_id``, ``lat`` and ``lon`` that each ``folder`` spells out."""
+    path = F.col("_path")
+    lat, lon = path_position(path)
+    return _with_tile(rows).withColumns({"lat": lat, "lon": lon}).drop("_path")
+
+
+def with_tile(rows: DataFrame) -> DataFrame:
+    """Add only the ``product`` and the ``spatial_id``."""
+    return _with_tile(rows).drop("_path")
+
+
+def _with_tile(rows: DataFrame) -> DataFrame:
+    path = F.col("_path")
+    cleaned = compute_once(rows, _path=clean_path(F.col("folder")))
+    return compute_once(cleaned, spatial_id=path_tile(path)).withColumn("product", path_product(path))
 
 
 def with_product(rows: DataFrame, path: str = "folder") -> DataFrame:
     """Add only the ``product`` of a path."""
-    return rows.withColumn("product", path_product(path_segments(path)))
+    cleaned = compute_once(rows, _path=clean_path(F.col(path)))
+    return cleaned.withColumn("product", path_product(F.col("_path"))).drop("_path")
 
 
 def audit_files(files: DataFrame, open_month: str | None) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from terrashelf.operators.evaluation import compute_once
 from terrashelf.operators.graphs import connected_components
 from terrashelf.operators.joins import lookup
-from terrashelf.plans.usage.entries import with_path_facts
+from terrashelf.plans.usage.entries import with_tile
 from terrashelf.plans.usage.totals import sums
 from terrashelf.workspace import checkpointed
 
@@ -21,7 +21,7 @@ _PROFILES_PER_TASK = 200_000
 
 def tile_map(entries: DataFrame, tiles: DataFrame) -> DataFrame:
     """Monthly downloads per grid tile, with its centre, leading product and share of the bytes."""
-    files = with_path_facts(entries.groupBy("month", "folder").agg(*sums()))
+    files = with_tile(entries.groupBy("month", "folder").agg(*sums()))
     per_product = files.groupBy("month", "spatial_id", "product").agg(*sums(), F.count("*").alias("file_count"))
     per_tile = per_product.groupBy("month", "spatial_id").agg(
         *sums(),
@@ -38,7 +38,7 @@ def tile_map(entries: DataFrame, tiles: DataFrame) -> DataFrame:
 
 def busy_tiles(entries: DataFrame) -> DataFrame:
     """``month, x, y, hits`` of the numbered tiles with at least the mean hits of their month."""
-    labelled = with_path_facts(entries).groupBy("month", "spatial_id").agg(F.sum("hits").alias("hits"))
+    labelled = with_tile(entries).groupBy("month", "spatial_id").agg(F.sum("hits").alias("hits"))
     cell = F.when(F.col("spatial_id").rlike(_GRID_CELL), F.split("spatial_id", ",").cast("array<int>"))
     tiles = (
         compute_once(labelled, cell=cell)
@@ -82,7 +82,7 @@ def seasonal_profiles(entries: DataFrame, tiles: DataFrame, min_hits: int = 50)
         F.try_divide(F.sum(F.when(quarter == number, F.col("hits")).otherwise(0)), F.sum("hits")).alias(name)
         for number, name in enumerate(QUARTERS, 1)
     )
-    profiles = with_path_facts(entries).groupBy("spatial_id").agg(F.sum("hits").alias("hits"), *shares)
+    profiles = with_tile(entries).groupBy("spatial_id").agg(F.sum("hits").alias("hits"), *shares)
     labels = tiles.select(F.col("label").alias("spatial_id"))
     return profiles.where(F.col("hits") >= min_hits).join(labels, "spatial_id")
 

@@ -3,7 +3,10 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from terrashelf.functions.download_paths import clean_path
+from terrashelf.functions.keys import is_image
 from terrashelf.functions.sketches import distinct_sketch
+from terrashelf.operators.joins import lookup
 from terrashelf.operators.ranking import top_per_group
 from terrashelf.plans.usage.entries import with_product
 
@@ -98,3 +101,18 @@ def cold_storage(images: DataFrame, entries: DataFrame, since_month: str) -> Dat
             F.count_if(never).alias("never_count"),
         )
     )
+
+
+def unknown_paths(entries: DataFrame, inventory: DataFrame) -> DataFrame:
+    """The requested image paths that are no key in the inventory, with their downloads.
+
+    ``stored_key`` is the key that a path names once its empty and ``.`` segments are dropped, if
+    the inventory lists that. Such a path comes from a sloppy link; the others, from a dead one.
+    """
+    images = inventory.where(is_image(F.col("object_key"))).select(F.col("object_key").alias("stored_key")).distinct()
+    paths = entries.groupBy("folder").agg(*sums(), F.max(F.col("month").cast("int")).alias("last_month"))
+    unknown = paths.join(images, F.col("folder") == F.col("stored_key"), "left_anti")
+    meant = unknown.withColumn("meant", clean_path(F.col("folder")))
+    return lookup(meant, images.withColumn("meant", F.col("stored_key")), "meant").selectExpr(
+        "folder", "hits", "bytes", "lpad(last_month, 6, '0') AS last_month", "stored_key"
+    )

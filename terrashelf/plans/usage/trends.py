@@ -28,9 +28,8 @@ def product_trend(entries: DataFrame, months: list[str]) -> DataFrame:
     ``entries`` are those of the listed ``months``.
     """
     by_month = F.map_from_entries(F.collect_list(F.struct("month", F.struct("hits", "bytes"))))
-    products = with_product(entries).groupBy("product", "month").agg(*sums()).groupBy("product").agg(
-        by_month.alias("totals")
-    )
+    monthly = with_product(entries).groupBy("product", "month").agg(*sums())
+    products = monthly.groupBy("product").agg(by_month.alias("totals"))
     totals = F.col("totals")[F.col("month")]
     filled = products.withColumn("month", F.explode(F.lit(months).cast("array<string>"))).select(
         "product", "month", *(F.coalesce(totals[name], F.lit(0)).alias(name) for name in ("hits", "bytes"))

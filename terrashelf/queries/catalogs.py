@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from terrashelf.functions.times import parse_time_argument
 from terrashelf.jobs import catalogs as catalog_jobs
+from terrashelf.jobs.export import export_documents
 from terrashelf.plans.catalogs import audits, changes, published, reachability, rendering, tree
 from terrashelf.plans.inventory.objects import dataset_keys
 from terrashelf.sinks.catalog_store import CatalogStore
@@ -36,6 +37,15 @@ def catalog_tree_build(spark: SparkSession, folder: str, target: str | None = No
     return store.links(archive.config).drop("target_key")
 
 
+def catalog_export(
+    spark: SparkSession, folder: str, target: str | None = None, bucket_root: str | None = None
+) -> DataFrame:
+    """Build all catalogs and write each as a JSON object under its key, by default in the target's ``bucket``."""
+    archive, store = Archive(spark, folder), CatalogStore(spark, target_or_scratch(spark, target))
+    catalog_jobs.build_catalogs(archive.config, store, inventory=archive.table("object_inventory"))
+    return export_documents(spark, store.target, bucket_root or f"{store.target}/bucket")
+
+
 def catalog_build_from_key_lists(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Build and publish the catalogs of the datasets that operators' key files name."""
     archive, store = Archive(spark, folder), CatalogStore(spark, target_or_scratch(spark, target))
@@ -163,7 +173,8 @@ def catalog_broken_links(spark: SparkSession, folder: str) -> DataFrame:
 def catalog_lost_links(spark: SparkSession, folder: str) -> DataFrame:
     """The links that small runs dropped when they overwrote fuller catalogs."""
     archive = Archive(spark, folder)
-    return audits.lost_links(archive.table("catalog_docs"), archive.table("object_inventory"), archive.site.base_url)
+    versions = archive.spread_table("catalog_docs")
+    return audits.lost_links(versions, archive.table("object_inventory"), archive.site.base_url)
 
 
 def uncatalogued_items(spark: SparkSession, folder: str) -> DataFrame:

@@ -11,7 +11,7 @@ from terrashelf.workspace import target_or_scratch
 
 
 def _calls(archive: Archive) -> DataFrame:
-    return invocations.calls(archive.table("function_logs"))
+    return invocations.calls(archive.spread_table("function_logs"))
 
 
 def run_cost_report(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
@@ -32,18 +32,19 @@ def invocation_durations(spark: SparkSession, folder: str) -> DataFrame:
 def invocation_batch_counts(spark: SparkSession, folder: str) -> DataFrame:
     """The records that each converter call received, against those worth converting."""
     archive = Archive(spark, folder)
-    return invocations.batch_counts(archive.table("queue_messages"), archive.table("function_logs"), archive.config)
+    deliveries, logs = archive.spread_table("queue_messages"), archive.spread_table("function_logs")
+    return invocations.batch_counts(deliveries, logs, archive.config)
 
 
 def conversion_cost_by_product(spark: SparkSession, folder: str) -> DataFrame:
     """The converter's cost by product and month, and how much of it redeliveries cause."""
     archive = Archive(spark, folder)
-    return costs.cost_by_product(archive.table("queue_messages"), _calls(archive), archive.config)
+    return costs.cost_by_product(archive.spread_table("queue_messages"), _calls(archive), archive.config)
 
 
 def duration_percentiles_approx(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated median and tail durations per function and memory size."""
-    return invocations.duration_percentiles(Archive(spark, folder).table("function_logs"))
+    return invocations.duration_percentiles(Archive(spark, folder).spread_table("function_logs"))
 
 
 def duration_model(spark: SparkSession, folder: str) -> DataFrame:
@@ -58,6 +59,9 @@ def timeout_risk_model(spark: SparkSession, folder: str, train_before: str = "20
     return models.timeout_risks(_calls(archive), archive.table("queue_messages"), parse_time_argument(train_before))
 
 
-def function_cost_stream(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+def function_cost_stream(
+    spark: SparkSession, folder: str, target: str | None = None, max_lateness: str | None = None
+) -> DataFrame:
     """Keep daily calls, timeouts, billed time and cost per function from the stream of logs."""
-    return track_function_costs(Archive(spark, folder).stream("function_logs"), target_or_scratch(spark, target))
+    logs = Archive(spark, folder).stream("function_logs")
+    return track_function_costs(logs, target_or_scratch(spark, target), max_lateness)

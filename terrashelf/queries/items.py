@@ -4,14 +4,17 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from terrashelf.functions.geometry import BOX
 from terrashelf.functions.times import parse_time_argument
 from terrashelf.jobs import items as item_jobs
 from terrashelf.jobs import publishing
 from terrashelf.plans.grids import grid_tiles
-from terrashelf.plans.inventory.objects import current_objects
+from terrashelf.plans.inventory.objects import current_images, current_objects
 from terrashelf.plans.items import datasets, documents, footprints, quality
 from terrashelf.sinks.item_store import ItemStore
 from terrashelf.sources.archive import Archive
+from terrashelf.sources.locations import upload_source
+from terrashelf.sources.uploads import UploadSource
 from terrashelf.streaming import bursts, conversion
 from terrashelf.workspace import target_or_scratch
 
@@ -22,10 +25,8 @@ def _sound(spark: SparkSession, folder: str) -> DataFrame:
 
 def dataset_metadata_table(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Parse every metadata upload once into a typed table, and show its plain columns."""
-    table = item_jobs.build_metadata_table(
-        Archive(spark, folder).table("dataset_docs"), target_or_scratch(spark, target)
-    )
-    return table.select(
+    uploads = Archive(spark, folder).spread_table("dataset_docs")
+    return item_jobs.build_metadata_table(uploads, target_or_scratch(spark, target)).select(
         "upload_id",
         "object_key",
         "parsed",
@@ -44,14 +45,12 @@ def dataset_metadata_table(spark: SparkSession, folder: str, target: str | None
 
 def dataset_validation(spark: SparkSession, folder: str) -> DataFrame:
     """The first fault of every metadata upload, and whether it is its key's current one."""
-    return datasets.validation_report(Archive(spark, folder).table("dataset_docs"))
+    return datasets.validation_report(Archive(spark, folder).spread_table("dataset_docs"))
 
 
 def item_bbox_datetime(spark: SparkSession, folder: str) -> DataFrame:
     """The bounding box and the zoned centre time of each sound dataset."""
-    return datasets.with_box_and_time(_sound(spark, folder)).select(
-        "object_key", *documents.BOX, "datetime", "center_at"
-    )
+    return datasets.with_box_and_time(_sound(spark, folder)).select("object_key", *BOX, "datetime", "center_at")
 
 
 def item_footprints(spark: SparkSession, folder: str) -> DataFrame:
@@ -76,27 +75,37 @@ def item_documents(spark: SparkSession, folder: str, target: str | None = None)
     return items.select("item_key", "dataset_id", "self_href", "parent_href", "item_json")
 
 
-def _convert_queue(spark: SparkSession, folder: str, target: str | None) -> ItemStore:
-    archive = Archive(spark, folder)
-    return conversion.convert_messages(
-        archive.stream("queue_messages"),
-        archive.table("dataset_docs"),
-        archive.config,
-        target_or_scratch(spark, target),
-    )
+def _uploads(archive: Archive) -> UploadSource:
+    return upload_source(archive.spark, archive.path("dataset_docs"))
 
 
-def item_conversion_stream(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+def _convert_queue(archive: Archive, target: str | None, all_records: bool = False) -> ItemStore:
+    deliveries, target = archive.stream("queue_messages"), target_or_scratch(archive.spark, target)
+    return conversion.convert_messages(deliveries, _uploads(archive), archive.config, target, all_records=all_records)
+
+
+def item_conversion_stream(
+    spark: SparkSession, folder: str, target: str | None = None, all_records: bool = False
+) -> DataFrame:
     """Convert each dataset that the queue announces, keeping one current item per key."""
-    return _convert_queue(spark, folder, target).items.read().drop("object_key", "uploaded_at", "item_json")
+    items = _convert_queue(Archive(spark, folder), target, all_records).items.read()
+    return items.drop("object_key", "uploaded_at", "item_json", "problem")
 
 
 def dead_letter_stream(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Convert what the queue announces, and show the deliveries that failed with their reasons."""
-    failed = _convert_queue(spark, folder, target).dead_letters.read()
+    failed = _convert_queue(Archive(spark, folder), target).dead_letters.read()
     return failed.select("delivery_id", "message_id", "object_key", "reason", "exhausted")
 
 
+def dead_letter_redrive(
+    spark: SparkSession, folder: str, target: str | None = None, run_id: str = "redrive"
+) -> DataFrame:
+    """Convert what the queue announces, then try the failed keys again, also with their escapes decoded."""
+    archive = Archive(spark, folder)
+    return publishing.redrive_dead_letters(_convert_queue(archive, target), _uploads(archive), archive.config, run_id)
+
+
 def item_upsert_stream(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Keep items current from the uploads, so that late or faulty ones never replace good items."""
     archive = Archive(spark, folder)
@@ -109,7 +118,7 @@ def item_upsert_stream(spark: SparkSession, folder: str, target: str | None = No
 def item_backfill(spark: SparkSession, folder: str, target: str | None = None, run_id: str = "backfill") -> DataFrame:
     """Replay and convert the datasets whose items are missing or stale."""
     archive = Archive(spark, folder)
-    inventory, uploads = archive.table("object_inventory"), archive.table("dataset_docs")
+    inventory, uploads = archive.table("object_inventory"), _uploads(archive)
     return publishing.backfill_items(inventory, uploads, archive.config, target_or_scratch(spark, target), run_id)
 
 
@@ -118,7 +127,7 @@ def archive_publish_all(
 ) -> DataFrame:
     """Publish all items and catalogs from scratch, and reconcile them by product."""
     archive = Archive(spark, folder)
-    inventory, uploads = archive.table("object_inventory"), archive.table("dataset_docs")
+    inventory, uploads = archive.table("object_inventory"), _uploads(archive)
     return publishing.publish_archive(inventory, uploads, archive.config, target_or_scratch(spark, target), run_id)
 
 
@@ -157,9 +166,15 @@ def dataset_lineage(spark: SparkSession, folder: str) -> DataFrame:
 
 def missing_assets(spark: SparkSession, folder: str) -> DataFrame:
     """The band images that metadata promises but the bucket lacks or holds empty."""
-    return quality.missing_assets(
-        _sound(spark, folder), current_objects(Archive(spark, folder).table("object_inventory"))
-    )
+    objects = current_objects(Archive(spark, folder).table("object_inventory"))
+    return quality.missing_assets(_sound(spark, folder), objects)
+
+
+def orphan_images(spark: SparkSession, folder: str) -> DataFrame:
+    """The images in the bucket that no dataset's metadata names, and that no item will ever lead to."""
+    archive = Archive(spark, folder)
+    images = current_images(archive.table("object_inventory"))
+    return quality.orphan_images(datasets.current_datasets(archive.table("dataset_docs")), images, archive.config)
 
 
 def collection_observed_extents(spark: SparkSession, folder: str) -> DataFrame:

@@ -12,13 +12,13 @@ from terrashelf.workspace import target_or_scratch
 
 def layer_freshness_report(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """The latest date and the age of every nested layer in every snapshot of a service."""
-    snapshots = Archive(spark, folder).table("capability_docs")
+    snapshots = Archive(spark, folder).spread_table("capability_docs")
     return report_freshness(snapshots, target_or_scratch(spark, target)).drop("fetched_at")
 
 
 def realtime_layer_freshness(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """The latest date and the age of the layers in each snapshot's near-real-time group."""
-    snapshots = Archive(spark, folder).table("capability_docs")
+    snapshots = Archive(spark, folder).spread_table("capability_docs")
     return report_freshness(snapshots, target_or_scratch(spark, target), realtime_only=True)
 
 
@@ -30,8 +30,8 @@ def layer_date_gaps(spark: SparkSession, folder: str) -> DataFrame:
 def layer_archive_lag(spark: SparkSession, folder: str) -> DataFrame:
     """How far each product's layer lay behind the data that the archive held at that moment."""
     archive = Archive(spark, folder)
-    served = layers.freshness(layers.parse_snapshots(archive.table("capability_docs")))
-    return layers.archive_lag(served, validated_uploads(archive.table("dataset_docs")), archive.config)
+    served = layers.freshness(layers.parse_snapshots(archive.spread_table("capability_docs")))
+    return layers.archive_lag(served, validated_uploads(archive.spread_table("dataset_docs")), archive.config)
 
 
 def layer_alert_stream(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:

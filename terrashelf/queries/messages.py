@@ -15,13 +15,13 @@ from terrashelf.workspace import target_or_scratch
 def message_triage(spark: SparkSession, folder: str) -> DataFrame:
     """The object that each delivery names, and whether it is a dataset to convert."""
     archive = Archive(spark, folder)
-    triaged = messages.triage(archive.table("queue_messages"), archive.config)
+    triaged = messages.triage(archive.spread_table("queue_messages"), archive.config)
     return triaged.select("delivery_id", "bucket", "object_key", "outcome").distinct()
 
 
 def message_records(spark: SparkSession, folder: str) -> DataFrame:
     """Every record of every delivery, marking the objects that reading first records misses."""
-    return messages.all_records(Archive(spark, folder).table("queue_messages"))
+    return messages.listed_records(Archive(spark, folder).spread_table("queue_messages"))
 
 
 def replay_from_inventory(
@@ -49,17 +49,21 @@ def replay_from_url_dumps(spark: SparkSession, folder: str, target: str | None =
     return sent.messages.select("list_id", "line_no", "object_key", "batch_no", "entry_id", "body")
 
 
-def redelivery_stream(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+def redelivery_stream(
+    spark: SparkSession, folder: str, target: str | None = None, max_lateness: str | None = None
+) -> DataFrame:
     """One record per message, with its retries and its waiting time."""
-    return monitors.track_redeliveries(
-        Archive(spark, folder).stream("queue_messages"), target_or_scratch(spark, target)
-    )
+    deliveries = Archive(spark, folder).stream("queue_messages")
+    return monitors.track_redeliveries(deliveries, target_or_scratch(spark, target), max_lateness)
 
 
-def queue_load_stream(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+def queue_load_stream(
+    spark: SparkSession, folder: str, target: str | None = None, max_lateness: str | None = None
+) -> DataFrame:
     """The queue's load and delay per product, in sliding one-hour windows."""
     archive = Archive(spark, folder)
-    return monitors.track_queue_load(archive.stream("queue_messages"), archive.config, target_or_scratch(spark, target))
+    deliveries = archive.stream("queue_messages")
+    return monitors.track_queue_load(deliveries, archive.config, target_or_scratch(spark, target), max_lateness)
 
 
 def notification_delay_stream(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:

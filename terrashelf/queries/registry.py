@@ -5,6 +5,7 @@ import re
 from collections.abc import Callable
 from functools import cache
 from importlib import resources
+from typing import Any
 
 from pyspark.sql import DataFrame
 
@@ -23,6 +24,12 @@ def all_queries() -> dict[str, Callable[..., DataFrame]]:
     }
 
 
+def option_defaults(query: Callable[..., DataFrame]) -> dict[str, Any]:
+    """The options that a query takes after the session and the folder, with their defaults."""
+    _, _, *options = inspect.signature(query).parameters.values()
+    return {option.name: option.default for option in options}
+
+
 def equivalent_sql() -> dict[str, str]:
     """DuckDB SQL over views named like the archive's tables, by the name of the query it checks."""
     return {name: with_relations(f"SELECT * FROM {name}") for name in all_queries() if name in _relations()}

@@ -22,14 +22,14 @@ def usage_report_publish(spark: SparkSession, folder: str, target: str | None =
 
 def usage_entries(spark: SparkSession, folder: str) -> DataFrame:
     """The hits and bytes of every image in every monthly statistics file."""
-    return entries.monthly_entries(Archive(spark, folder).table("usage_files"))
+    return entries.monthly_entries(Archive(spark, folder).spread_table("usage_files"))
 
 
 def usage_file_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each landed statistics file is readable, and whether the usage report counts it."""
-    files = Archive(spark, folder).table("usage_files")
-    _, open_month = entries.month_span(files)
-    return entries.audit_files(files, open_month)
+    archive = Archive(spark, folder)
+    _, open_month = entries.month_span(archive.table("usage_files"))
+    return entries.audit_files(archive.spread_table("usage_files"), open_month)
 
 
 def _requested_paths(spark: SparkSession, folder: str) -> DataFrame:
@@ -67,12 +67,15 @@ def usage_distinct_files_approx(spark: SparkSession, folder: str) -> DataFrame:
     return totals.distinct_file_estimates(usage_entries(spark, folder))
 
 
+def _entries_before(archive: Archive, open_month: str | None) -> DataFrame:
+    return entries.monthly_entries(entries.finished_files(archive.spread_table("usage_files"), open_month))
+
+
 def usage_product_trend(spark: SparkSession, folder: str) -> DataFrame:
     """Each product's downloads in every finished month, with change, moving mean and running total."""
-    files = Archive(spark, folder).table("usage_files")
-    first_month, open_month = entries.month_span(files)
-    finished = entries.monthly_entries(entries.finished_files(files, open_month))
-    return trends.product_trend(finished, trends.calendar(first_month, open_month))
+    archive = Archive(spark, folder)
+    first_month, open_month = entries.month_span(archive.table("usage_files"))
+    return trends.product_trend(_entries_before(archive, open_month), trends.calendar(first_month, open_month))
 
 
 def usage_forecast(spark: SparkSession, folder: str) -> DataFrame:
@@ -93,11 +96,9 @@ def usage_hotspots(spark: SparkSession, folder: str) -> DataFrame:
 def tile_demand_clusters(spark: SparkSession, folder: str, cluster_count: int = 4) -> DataFrame:
     """Grid tiles grouped by how their downloads spread over the quarters of the year."""
     archive = Archive(spark, folder)
-    files = archive.table("usage_files")
-    _, open_month = entries.month_span(files)
-    finished = entries.monthly_entries(entries.finished_files(files, open_month))
-    profiles = places.seasonal_profiles(finished, grid_tiles(archive.table("grid_features")))
-    return places.cluster_profiles(profiles, cluster_count)
+    _, open_month = entries.month_span(archive.table("usage_files"))
+    tiles = grid_tiles(archive.table("grid_features"))
+    return places.cluster_profiles(places.seasonal_profiles(_entries_before(archive, open_month), tiles), cluster_count)
 
 
 def usage_by_band_and_year(spark: SparkSession, folder: str) -> DataFrame:
@@ -112,6 +113,11 @@ def cold_storage_by_product(spark: SparkSession, folder: str, since_month: str =
     return totals.cold_storage(images, usage_entries(spark, folder), since_month)
 
 
+def usage_unknown_paths(spark: SparkSession, folder: str) -> DataFrame:
+    """The requested image paths that have no object behind them, to find dead and sloppy links."""
+    return totals.unknown_paths(usage_entries(spark, folder), Archive(spark, folder).table("object_inventory"))
+
+
 def stats_fetch_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each feed's statistics were fetched in each week and month."""
     return fetches.fetch_summary(Archive(spark, folder).table("stats_fetches"))
@@ -130,5 +136,5 @@ def usage_totals_stream(spark: SparkSession, folder: str, target: str | None = N
     """Keep weekly and monthly totals per product current as fetched files replace earlier ones."""
     archive = Archive(spark, folder)
     return landing.keep_usage_totals(
-        archive.stream("stats_fetches"), target_or_scratch(spark, target), archive.table("usage_files")
+        archive.stream("stats_fetches"), target_or_scratch(spark, target), archive.spread_table("usage_files")
     )

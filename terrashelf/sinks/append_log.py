@@ -3,8 +3,10 @@
 import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from terrashelf.sources.filesystem import SUCCESS_MARK, escape_glob, matching_paths
@@ -22,25 +24,31 @@ class AppendLog:
     schema: str
     partition_by: Sequence[str] = ()
 
+    @property
+    def columns(self) -> list[str]:
+        """The names in the schema."""
+        return _parsed(self.schema).fieldNames()
+
     def commits(self) -> list[str]:
         """The names of the finished commits, oldest first."""
         marks = matching_paths(self.spark, self.path, f"commit=*/{SUCCESS_MARK}")
         return [_commit_name(mark.removesuffix(f"/{SUCCESS_MARK}")) for mark in marks]
 
-    def append(self, rows: DataFrame, label: str = "change") -> None:
-        """Commit the schema's columns of ``rows``, under a name that ends in ``label``."""
+    def append(self, rows: DataFrame, label: str = "change") -> str:
+        """Commit the schema's columns of ``rows``. Returns the commit's name, which ends in ``label``."""
         begun = [_commit_name(folder) for folder in matching_paths(self.spark, self.path, "commit=*")]
         number = max((int(name.partition("-")[0]) for name in begun), default=0) + 1
-        typed = conformed(rows, self.schema)
+        typed = _conformed(rows, self.schema)
         if self.partition_by:
             # Few tasks write each folder, so it gets few files. A large one is still split.
             typed = typed.hint("rebalance", *self.partition_by)
         name = f"{number:010d}-{uuid.uuid4().hex[:8]}-{label}"
         typed.write.partitionBy(*self.partition_by).parquet(f"{self.path}/commit={name}")
+        return name
 
-    def read(self, after: str | None = None) -> DataFrame:
-        """The rows of the commits that exist now, or of those after the named one."""
-        return self.scan([name for name in self.commits() if after is None or name > after]).drop("commit")
+    def read(self) -> DataFrame:
+        """The rows of the commits that exist now."""
+        return self.scan(self.commits()).drop("commit")
 
     def scan(self, commits: Sequence[str]) -> DataFrame:
         """The rows of some commits, each with the name of its ``commit``."""
@@ -48,13 +56,44 @@ class AppendLog:
         reader = self.spark.read.schema(schema)
         if commits:
             reader = reader.option("basePath", self.path)
-        return conformed(reader.parquet(*(escape_glob(f"{self.path}/commit={name}") for name in commits)), schema)
+        return _conformed(reader.parquet(*(escape_glob(f"{self.path}/commit={name}") for name in commits)), schema)
+
+
+@dataclass(frozen=True)
+class Bookmark:
+    """Which commits of a log a named reader has dealt with, kept in a table at ``path``."""
+
+    log: AppendLog
+    path: str
+    reader: str
+
+    def unread(self) -> list[str]:
+        """The names of the commits that were not marked yet, oldest first."""
+        read = set()
+        if self._marks.commits():
+            # These are one name per folder of the log, no more than its listing holds.
+            read = {row.name for row in self._marks.read().where(F.col("reader") == self.reader).collect()}
+        return [name for name in self.log.commits() if name not in read]
+
+    def mark_read(self, names: Sequence[str]) -> None:
+        """Call this after the work on these commits is stored, so that a stopped run leaves them to the next."""
+        if names:
+            marks = F.lit(self.reader).alias("reader"), F.explode(F.lit(list(names))).alias("name")
+            self._marks.append(self.log.spark.range(1, numPartitions=1).select(*marks))
+
+    @property
+    def _marks(self) -> AppendLog:
+        return AppendLog(self.log.spark, self.path, "reader string, name string")
+
+
+@cache
+def _parsed(schema: str) -> T.StructType:
+    return T.StructType.fromDDL(schema)
 
 
-def conformed(rows: DataFrame, schema: str) -> DataFrame:
+def _conformed(rows: DataFrame, schema: str) -> DataFrame:
     """The schema's columns, in its order and with its types."""
-    fields = T.StructType.fromDDL(schema)
-    return rows.selectExpr(*(f"cast(`{field.name}` AS {field.dataType.simpleString()})" for field in fields))
+    return rows.selectExpr(*(f"cast(`{field.name}` AS {field.dataType.simpleString()})" for field in _parsed(schema)))
 
 
 def _commit_name(folder: str) -> str:

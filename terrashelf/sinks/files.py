@@ -22,9 +22,10 @@ def write_table(rows: DataFrame, target: str, name: str) -> None:
     rows.write.mode("overwrite").parquet(f"{target}/{name}")
 
 
-def read_back(spark: SparkSession, target: str, name: str, like: DataFrame) -> DataFrame:
-    """The table that ``write_table`` made of ``like``."""
-    return spark.read.schema(like.schema).parquet(f"{target}/{name}")
+def saved(rows: DataFrame, target: str, name: str) -> DataFrame:
+    """``write_table``, and the rows as they are read back from there."""
+    write_table(rows, target, name)
+    return rows.sparkSession.read.schema(rows.schema).parquet(f"{target}/{name}")
 
 
 def quarantine(rows: DataFrame, target: str, name: str) -> None:

@@ -6,9 +6,9 @@ from urllib.parse import quote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from terrashelf.sources.archive import stream_table
 from terrashelf.sources.filesystem import is_complete
 from terrashelf.sources.schemas import QUEUE_MESSAGES
+from terrashelf.sources.tables import stream_table
 
 INBOX = "inbox"
 

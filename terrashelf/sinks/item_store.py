@@ -12,11 +12,11 @@ _ITEMS = """
     item_key string, object_key string, upload_id bigint, uploaded_at timestamp, dataset_id string,
     product_type string, datetime string, west double, south double, east double, north double,
     vertex_count int, outer_mean_lon double, outer_mean_lat double, self_href string, parent_href string,
-    asset_count int, last_received_at timestamp, item_json string
+    asset_count int, last_received_at timestamp, item_json string, problem string
 """
 _DEAD_LETTERS = """
-    delivery_id bigint, message_id bigint, object_key string, upload_id bigint, reason string,
-    exhausted boolean, received_at timestamp, body string
+    delivery_id bigint, record_no int, message_id bigint, bucket string, object_key string, upload_id bigint,
+    reason string, exhausted boolean, received_at timestamp, body string
 """
 _BATCHES = "source string, batch_id bigint, received bigint, converted bigint, skipped bigint, failed bigint"
 
@@ -31,14 +31,13 @@ class ItemStore:
     @property
     def items(self) -> KeyedTable:
         """One item per key. That of the latest upload wins, whichever job wrote it and when."""
-        return KeyedTable(
-            self.spark, f"{self.target}/items", _ITEMS, ["item_key"], [*NEWEST_UPLOAD, "last_received_at"]
-        )
+        newest = [*NEWEST_UPLOAD, "last_received_at"]
+        return KeyedTable(self.spark, f"{self.target}/items", _ITEMS, ["item_key"], newest, admits="problem IS NULL")
 
     @property
     def dead_letters(self) -> KeyedTable:
-        """Each failed delivery once, with its reason and its original body."""
-        return KeyedTable(self.spark, f"{self.target}/dead_letters", _DEAD_LETTERS, ["delivery_id"])
+        """Each failed record of a delivery once, with its reason and the original body."""
+        return KeyedTable(self.spark, f"{self.target}/dead_letters", _DEAD_LETTERS, ["delivery_id", "record_no"])
 
     @property
     def batches(self) -> KeyedTable:
@@ -48,9 +47,8 @@ class ItemStore:
     @property
     def good_uploads(self) -> KeyedTable:
         """The streamed uploads that gave an item, whether or not it is the current one."""
-        return KeyedTable(
-            self.spark, f"{self.target}/item_versions", "upload_id bigint, item_key string", ["upload_id"]
-        )
+        schema = "upload_id bigint, item_key string"
+        return KeyedTable(self.spark, f"{self.target}/item_versions", schema, ["upload_id"])
 
     @property
     def faulty_uploads(self) -> KeyedTable:
@@ -63,6 +61,12 @@ class ItemStore:
         """All of the store's tables."""
         return self.items, self.dead_letters, self.batches, self.good_uploads, self.faulty_uploads
 
-    def write_unannounced(self, items: DataFrame, one_per_key: bool = False) -> None:
-        """Store items that no message asked for."""
-        self.items.upsert(items.withColumn("last_received_at", F.lit(None)), one_per_key=one_per_key)
+    def write(self, converted: DataFrame) -> DataFrame:
+        """Store the items among the conversions, one per dataset, and read all conversions back.
+
+        Those that failed come back with their ``problem``, so nothing is converted or written twice.
+        """
+        if "last_received_at" not in converted.columns:
+            converted = converted.withColumn("last_received_at", F.lit(None))
+        commit = self.items.upsert(converted, one_per_key=True)
+        return self.items.log.scan([commit])

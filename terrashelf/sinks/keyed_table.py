@@ -13,18 +13,19 @@ from pyspark.sql import functions as F
 
 from terrashelf.operators.joins import lookup
 from terrashelf.operators.ranking import latest_per_key
-from terrashelf.sinks.append_log import AppendLog, conformed
+from terrashelf.sinks.append_log import AppendLog
 
 _SNAPSHOT = "snapshot"
 
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """A table whose rows are replaced by ``key``.
+    """A table whose rows are replaced by ``key``, which must hold no nulls.
 
-    By default the latest commit that mentions a key supplies all of that key's rows; such keys
-    hold no nulls. With ``newest_by`` a key has one row, the greatest by those columns, in whatever
-    order the rows came; such a table has no deletes.
+    By default the latest commit that mentions a key supplies all of that key's rows. With
+    ``newest_by`` a key has one row, the greatest by those columns, in whatever order the rows came;
+    such a table has no deletes. Rows that fail the condition ``admits`` stay in their commit for
+    the writer to read back, but are no part of the table.
     """
 
     spark: SparkSession
@@ -33,6 +34,7 @@ class KeyedTable:
     key: Sequence[str]
     newest_by: Sequence[str] = ()
     partition_by: Sequence[str] = ()
+    admits: str = "true"
 
     @property
     def log(self) -> AppendLog:
@@ -48,36 +50,40 @@ class KeyedTable:
         if not self.exists():
             self.upsert(rows, one_per_key=one_per_key)
 
-    def upsert(self, rows: DataFrame, clearing: DataFrame | None = None, one_per_key: bool = False) -> None:
-        """Store ``rows``. Keys in ``clearing`` lose their old rows even if they get no new ones.
+    def upsert(self, rows: DataFrame, clearing: DataFrame | None = None, one_per_key: bool = False) -> str:
+        """Store ``rows``, and return the name of the commit.
 
-        ``one_per_key`` promises that no key repeats, which spares the shuffle to find the newest.
+        Keys in ``clearing`` lose their old rows even if they get no new ones. ``one_per_key``
+        promises that no key repeats, which spares the shuffle to find the newest.
         """
         if self.newest_by and clearing is not None:
             raise ValueError("a table that is resolved by newest_by has no deletes")
         if self.newest_by and not one_per_key:
-            rows = latest_per_key(rows, self.key, self.newest_by)
-        change = conformed(rows, self.schema).withColumn("_cleared", F.lit(False))
+            rows = latest_per_key(rows.where(self.admits), self.key, self.newest_by)
+        change = rows.withColumn("_cleared", F.lit(False))
         if clearing is not None:
             cleared = clearing.select(*self.key, F.lit(True).alias("_cleared"))
             change = change.unionByName(cleared, allowMissingColumns=True)
-        self.log.append(change)
+        return self.log.append(change)
 
     def delete(self, keys: DataFrame) -> None:
         """Take all rows with these keys out of the table."""
         self.upsert(self.log.scan([]), clearing=keys)
 
     def read(self) -> DataFrame:
-        """The current rows. The result is pinned to the commits that exist now."""
+        """The current rows. The result is pinned to the commits that exist now.
+
+        The first commit is usually by far the largest. It only meets the keys of the later ones,
+        so its rows are not shuffled while those keys are few enough for Spark to broadcast.
+        """
         commits = self.live_commits()
-        rows = self.log.scan(commits)
+        rows = self._scan(commits)
         if len(commits) > 1 and self.newest_by:
-            rows = latest_per_key(rows, self.key, [*self.newest_by, "commit"])
+            first, later = self._scan(commits[:1]), self._scan(commits[1:])
+            rows = self._unbeaten(first, rivals=later).unionByName(self._unbeaten(later, rivals=rows))
         elif len(commits) > 1:
-            # The first commit overrides nothing, and it is usually by far the largest.
-            changed = self.log.scan(commits[1:]).groupBy(*self.key).agg(F.max("commit").alias("_latest"))
-            rows = lookup(rows, changed, self.key).where(F.coalesce("_latest", "commit") == F.col("commit"))
-        return conformed(rows.where(~F.col("_cleared")), self.schema)
+            rows = self._unbeaten(rows, rivals=self._scan(commits[1:]))
+        return rows.where("NOT _cleared").select(*(name for name in self.log.columns if name != "_cleared"))
 
     def compact(self) -> None:
         """Rewrite the current rows as one commit. Run it while nothing else writes to the table.
@@ -91,3 +97,12 @@ class KeyedTable:
         """The commits that a read needs: those from the last compaction on."""
         names = self.log.commits()
         return names[max((place for place, name in enumerate(names) if name.endswith(_SNAPSHOT)), default=0) :]
+
+    def _scan(self, commits: Sequence[str]) -> DataFrame:
+        return self.log.scan(commits).where(self.admits)
+
+    def _unbeaten(self, rows: DataFrame, rivals: DataFrame) -> DataFrame:
+        """The rows for whose key the rivals hold nothing newer."""
+        version = F.struct(*self.newest_by, "commit")
+        newest = rivals.groupBy(*self.key).agg(F.max(version).alias("_newest"))
+        return lookup(rows, newest, self.key).where(F.col("_newest").isNull() | (version >= F.col("_newest")))

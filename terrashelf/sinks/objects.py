@@ -5,49 +5,50 @@ Spark's writers name their files themselves, so here the tasks write through Arr
 
 import sys
 from collections.abc import Iterator
-from itertools import groupby
+from itertools import batched, groupby
 from operator import itemgetter
 
 import pyarrow as pa
 from pyarrow import fs
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from terrashelf.sources.filesystem import qualified
+from terrashelf.sources.filesystem import arrow_location, is_storable
 
 # Executors get this module's code with the task and need nothing installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _JSON = {"Content-Type": "application/json"}
+_RECEIPTS = pa.schema({"key": pa.string(), "size_bytes": pa.int64()})
+_RECEIPTS_PER_BATCH = 10_000
 
 
-def is_safe_key(key: Column) -> Column:
-    """Whether a key names a file below the root: no segment is empty, ``.`` or ``..``."""
-    return ~key.rlike(r"(\A|/)\.{0,2}(/|\z)|\x00")
-
-
-def write_json_objects(pieces: DataFrame, root: str) -> int:
-    """Write an object below ``root`` for each safe ``key``, and return how many were written.
+def put_json_objects(pieces: DataFrame, root: str) -> DataFrame:
+    """Put an object below ``root`` for each ``key``, as the returned ``key, size_bytes`` are computed.
 
     An object is the ``text`` of its rows, which must be neighbours within one partition. They are
-    streamed out one by one, so an object may be larger than memory. A retried task writes the same
-    bytes again.
+    streamed out one by one, so an object may be larger than memory. A key that cannot be stored
+    below the root gets no object and no size. A retried task writes the same bytes again.
     """
-    scheme, _, path = qualified(pieces.sparkSession, root).partition(":")
-    location = path if scheme == "file" else f"{'s3' if scheme == 's3a' else scheme}:{path}"
+    location = arrow_location(pieces.sparkSession, root)
 
-    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def put_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         filesystem, base = fs.FileSystem.from_uri(location)
-        written = 0
-        for key, rows in groupby((row for batch in batches for row in batch.to_pylist()), itemgetter("key")):
-            if isinstance(filesystem, fs.LocalFileSystem):
-                filesystem.create_dir(f"{base}/{key}".rpartition("/")[0])
-            with filesystem.open_output_stream(f"{base}/{key}", compression=None, metadata=_JSON) as stream:
-                for row in rows:
-                    stream.write(row["text"].encode())
-            written += 1
-        yield pa.record_batch({"written": [written]})
-
-    counts = pieces.where(is_safe_key(F.col("key"))).select("key", "text").mapInArrow(write, "written bigint")
-    return counts.agg(F.sum("written")).first()[0] or 0
+        objects = groupby((row for batch in batches for row in batch.to_pylist()), itemgetter("key", "is_storable"))
+        receipts = (
+            {"key": key, "size_bytes": _put(filesystem, f"{base}/{key}", rows) if storable else None}
+            for (key, storable), rows in objects
+        )
+        for some in batched(receipts, _RECEIPTS_PER_BATCH):
+            yield pa.RecordBatch.from_pylist(list(some), _RECEIPTS)
+
+    checked = pieces.select("key", "text", is_storable(F.col("key"), location).alias("is_storable"))
+    return checked.mapInArrow(put_all, "key string, size_bytes bigint")
+
+
+def _put(filesystem: fs.FileSystem, path: str, rows: Iterator[dict]) -> int:
+    if isinstance(filesystem, fs.LocalFileSystem):
+        filesystem.create_dir(path.rpartition("/")[0])
+    with filesystem.open_output_stream(path, compression=None, metadata=_JSON) as stream:
+        return sum(stream.write(row["text"].encode()) for row in rows)

@@ -7,11 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from terrashelf.config import ArchiveConfig
 from terrashelf.operators.evaluation import spread
-from terrashelf.sources.filesystem import escape_glob
-from terrashelf.sources.schemas import TABLES
-
-# Parsing a row of these tables costs far more than shuffling it.
-_COSTLY_TO_PARSE = {"dataset_docs", "capability_docs", "usage_files", "queue_messages"}
+from terrashelf.sources.tables import read_table, stream_table
 
 
 @dataclass(frozen=True)
@@ -39,22 +35,10 @@ class Archive:
         """The whole table."""
         return read_table(self.spark, name, self.path(name))
 
+    def spread_table(self, name: str) -> DataFrame:
+        """The whole table on all cores, however few its files, for work that parses every row."""
+        return spread(self.table(name))
+
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """The table's files as they arrive."""
         return stream_table(self.spark, name, self.path(name), files_per_batch)
-
-
-def read_table(spark: SparkSession, name: str, path: str) -> DataFrame:
-    """Parquet files that have the schema of the named table."""
-    scan = spark.read.schema(TABLES[name]).parquet(path)
-    return spread(scan) if name in _COSTLY_TO_PARSE else scan
-
-
-def stream_table(spark: SparkSession, name: str, path: str, files_per_batch: int | None = None) -> DataFrame:
-    """Parquet files of the named table as they arrive, at any depth below ``path``."""
-    reader = spark.readStream.schema(TABLES[name]).option("recursiveFileLookup", True)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    # A stream refuses a plain path to a single file, but takes a pattern that matches it.
-    folder, slash, last = escape_glob(path.rstrip("/")).rpartition("/")
-    return reader.parquet(f"{folder}{slash}{{{last}}}")

@@ -14,7 +14,6 @@ from terrashelf.functions.keys import CATALOG_NAME, METADATA_ENDING, folder_of,
 from terrashelf.operators.sequences import number_rows
 from terrashelf.sources.filesystem import qualified
 
-_INVENTORY_CSV = "object_key string, version_id string, bucket string, size string, last_modified string, etag string"
 _FEATURE_COLLECTION = """features array<struct<
     properties: struct<label: string, MGRS: string>, geometry: struct<type: string, coordinates: string>
 >>"""
@@ -126,19 +125,6 @@ def read_grid_files(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:
     return reduce(DataFrame.unionByName, (features(place, *named) for place, named in enumerate(paths.items())))
 
 
-def read_inventory_csv(spark: SparkSession, path: str) -> DataFrame:
-    """``object_inventory`` from headerless, quoted CSV files. A bad value never costs its row."""
-    rows = spark.read.csv(path, _INVENTORY_CSV, escape='"', multiLine=True)
-    return rows.fillna("", ["object_key", "version_id", "bucket"]).select(
-        "object_key",
-        "version_id",
-        "bucket",
-        F.col("size").try_cast("bigint").alias("size_bytes"),
-        "last_modified",
-        "etag",
-    )
-
-
 def read_line_files(spark: SparkSession, path: str, list_kind: str) -> DataFrame:
     """``key_lists`` from text files of ``keys`` or ``urls``. Large files are read in parallel."""
     lines = spark.read.text(path).select(

@@ -3,10 +3,13 @@
 import re
 from typing import Any
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, SparkSession
+from pyspark.sql import functions as F
 
 # Spark leaves this file in a folder as the last step of a successful write.
 SUCCESS_MARK = "_SUCCESS"
+# The bytes that object stores allow in a key, and file systems in one name.
+_LONGEST_KEY, _LONGEST_NAME = 1024, 255
 
 
 def escape_glob(path: str) -> str:
@@ -34,3 +37,17 @@ def matching_paths(spark: SparkSession, folder: str, pattern: str) -> list[str]:
 def is_complete(spark: SparkSession, folder: str) -> bool:
     """Whether a write to the folder has finished."""
     return bool(matching_paths(spark, folder, SUCCESS_MARK))
+
+
+def arrow_location(spark: SparkSession, path: str) -> str:
+    """The path as Arrow's file systems spell it, for tasks that get or put objects by key."""
+    scheme, _, rest = qualified(spark, path).partition(":")
+    return rest if scheme == "file" else f"{'s3' if scheme == 's3a' else scheme}:{rest}"
+
+
+def is_storable(key: Column, location: str) -> Column:
+    """Whether a key can name an object below the location: it stays inside and is not too long."""
+    stays_inside = ~key.rlike(r"(\A|/)\.{0,2}(/|\z)|\x00")
+    if location.startswith(("s3:", "gs:")):
+        return stays_inside & (F.octet_length(key) <= _LONGEST_KEY)
+    return stays_inside & F.forall(F.split(key, "/"), lambda name: F.octet_length(name) <= _LONGEST_NAME)

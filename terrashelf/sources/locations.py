@@ -1,14 +1,21 @@
 """Reading a table from wherever a job is pointed: at Parquet, or at the raw files."""
 
 from collections.abc import Callable
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from terrashelf.config import ArchiveConfig
 from terrashelf.sources import files
-from terrashelf.sources.archive import Archive, read_table, stream_table
+from terrashelf.sources.archive import Archive
 from terrashelf.sources.filesystem import matching_paths
+from terrashelf.sources.inventory import read_inventory
+from terrashelf.sources.tables import read_table, stream_table
+from terrashelf.sources.uploads import UploadBucket, UploadSource, UploadTable
+
+# The name of the table of parsed uploads, which can stand in for ``dataset_docs``.
+METADATA_TABLE = "dataset_metadata"
 
 
 def _read_grid_folder(spark: SparkSession, folder: str) -> DataFrame:
@@ -22,7 +29,7 @@ def _read_grid_folder(spark: SparkSession, folder: str) -> DataFrame:
 RAW_READERS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "usage_files": files.read_stats_files,
     "grid_features": _read_grid_folder,
-    "object_inventory": files.read_inventory_csv,
+    "object_inventory": read_inventory,
     "dataset_docs": files.read_dataset_files,
     "catalog_docs": files.read_catalog_files,
     "queue_messages": files.read_queue_events,
@@ -39,8 +46,14 @@ def _is_parquet(location: str) -> bool:
     return location.rstrip("/").endswith(".parquet")
 
 
+def _is_metadata_table(location: str) -> bool:
+    return location.rstrip("/").endswith(f"/{METADATA_TABLE}")
+
+
 def read_location(spark: SparkSession, table: str, location: str) -> DataFrame:
     """The named table from Parquet if ``location`` ends in ``.parquet``, and else from raw files."""
+    if table == "dataset_docs" and _is_metadata_table(location):
+        return spark.read.parquet(location)
     if _is_parquet(location) or table not in RAW_READERS:
         return read_table(spark, table, location)
     return RAW_READERS[table](spark, location)
@@ -53,8 +66,16 @@ def stream_location(spark: SparkSession, table: str, location: str) -> DataFrame
     return RAW_STREAM_READERS[table](spark, location)
 
 
-def read_config(spark: SparkSession, location: str) -> ArchiveConfig:
-    """The configuration in a YAML file, or in the tables of an archive folder."""
+def upload_source(spark: SparkSession, location: str) -> UploadSource:
+    """``dataset_docs`` for fetching by key, from a Parquet table or straight from a bucket."""
+    if _is_parquet(location) or _is_metadata_table(location):
+        return UploadTable(partial(read_location, spark, "dataset_docs", location))
+    return UploadBucket(spark, location)
+
+
+def read_config(spark: SparkSession, location: str, bucket: str | None = None) -> ArchiveConfig:
+    """The configuration in a YAML file or in the tables of an archive folder, for its own or another bucket."""
     if location.endswith((".yaml", ".yml")):
-        return ArchiveConfig.from_yaml(spark.read.text(location, wholetext=True).first()[0])
-    return Archive(spark, location).config
+        return ArchiveConfig.from_yaml(spark.read.text(location, wholetext=True).first()[0], bucket)
+    config = Archive(spark, location).config
+    return replace(config, bucket=bucket or config.bucket)

@@ -7,7 +7,7 @@ from terrashelf.config import ArchiveConfig
 from terrashelf.operators.evaluation import spread
 from terrashelf.plans.catalogs.tree import STEP, chain_steps, member_rel, summarise_catalogs
 from terrashelf.plans.items.messages import announced_datasets, triage
-from terrashelf.sinks.append_log import AppendLog
+from terrashelf.sinks.append_log import AppendLog, Bookmark
 from terrashelf.sinks.catalog_store import CatalogStore
 from terrashelf.streaming.runner import run_stream
 from terrashelf.workspace import checkpointed, run_together
@@ -23,7 +23,6 @@ def refresh_catalogs(deliveries: DataFrame, config: ArchiveConfig, target: str,
     spark = deliveries.sparkSession
     steps = AppendLog(spark, f"{target}/refresh/links", ", ".join(f"{name} string" for name in STEP))
     datasets = AppendLog(spark, f"{target}/refresh/datasets", "object_key string, last_received_at timestamp")
-    rendered = AppendLog(spark, f"{target}/refresh/rendered", "through_commit string")
 
     def collect_links(batch: DataFrame, _: int) -> None:
         announced = checkpointed(announced_datasets(triage(spread(batch), config), config))
@@ -32,14 +31,12 @@ def refresh_catalogs(deliveries: DataFrame, config: ArchiveConfig, target: str,
 
     run_stream(deliveries, target, f"refresh-{source}", collect_links)
 
-    # The mark moves only after the documents are written, so a stopped run leaves them to the next.
-    done = rendered.read().agg(F.max("through_commit")).first()[0] if rendered.commits() else None
-    newest = max(steps.commits(), default=None)
-    if newest != done:
-        new = steps.read(after=done)
+    rendered = Bookmark(steps, f"{target}/refresh/progress", "documents")
+    if unrendered := rendered.unread():
+        new = steps.scan(unrendered)
         members = new.select("catalog_key", member_rel().alias("rel"), "target_key")
         CatalogStore(spark, target).merge(checkpointed(summarise_catalogs(new)), members, config)
-        rendered.append(spark.range(1, numPartitions=1).select(F.lit(newest).alias("through_commit")))
+        rendered.mark_read(unrendered)
     return _summary(steps.read(), datasets.read(), config)
 
 

@@ -5,44 +5,45 @@ from pyspark.sql import functions as F
 
 from terrashelf.config import ArchiveConfig
 from terrashelf.operators.evaluation import spread
-from terrashelf.operators.joins import lookup
+from terrashelf.operators.ranking import latest_per_key
 from terrashelf.plans.items import datasets, documents, messages
 from terrashelf.sinks.item_store import ItemStore
+from terrashelf.sources.uploads import UploadSource
 from terrashelf.streaming.runner import run_stream
 from terrashelf.workspace import checkpointed, run_together
 
 
 def convert_messages(
     deliveries: DataFrame,
-    uploads: DataFrame,
+    uploads: UploadSource,
     config: ArchiveConfig,
     target: str,
     source: str = "queue",
+    *,
+    all_records: bool = False,
     every: str | None = None,
 ) -> ItemStore:
     """Convert the current upload of each dataset that a stream of deliveries announces.
 
-    Messages without records and keys that are no dataset metadata are skipped. A delivery that
-    fails goes to the dead letters with its reason and holds back no other. Every batch reports its
-    counts. Each batch scans ``uploads`` once, so a few large batches are cheapest. Each ``source``
-    of deliveries has its own name and its own progress.
+    Messages without records and keys that are no dataset metadata are skipped, and only a message's
+    first record counts unless ``all_records`` is set. A delivery that fails goes to the dead letters
+    with its reason and holds back no other. Every batch reports its counts. Each ``source`` of
+    deliveries has its own name and its own progress.
     """
     store = ItemStore(deliveries.sparkSession, target)
 
     def convert_batch(batch: DataFrame, batch_id: int) -> None:
-        triaged = checkpointed(messages.triage(batch.distinct(), config))
-        announced = messages.announced_datasets(triaged, config)
-        wanted = lookup(uploads, announced, "object_key", "left_semi")
-        converted = checkpointed(documents.convert(datasets.current_datasets(wanted), config))
-        routed = messages.with_failure(triaged, converted, config)
+        triaged = checkpointed(messages.triage(batch.distinct(), config, all_records))
+        fetched = uploads.fetch(messages.announced_datasets(triaged, config))
+        attempts = store.write(documents.convert(datasets.current_datasets(fetched), config))
+        routed = messages.with_failure(triaged, attempts, config)
         run_together(
             store.spark,
-            lambda: store.items.upsert(documents.items_of(converted).join(announced, "object_key"), one_per_key=True),
             lambda: store.dead_letters.upsert(routed.where(F.col("reason").isNotNull())),
             lambda: store.batches.upsert(_batch_report(routed, source, batch_id)),
         )
 
-    run_stream(deliveries, target, f"conversion-{source}", convert_batch, every)
+    run_stream(deliveries, target, f"conversion-{source}", convert_batch, every=every)
     return store
 
 
@@ -67,15 +68,16 @@ def convert_uploads(uploads: DataFrame, config: ArchiveConfig, target: str) -> D
     store = ItemStore(spark, target)
 
     def convert_batch(batch: DataFrame, _: int) -> None:
-        converted = checkpointed(documents.convert(datasets.validated_uploads(spread(batch)), config))
-        items = documents.items_of(converted)
+        checked = checkpointed(documents.with_item_links(datasets.validated_uploads(spread(batch)), config))
+        good = documents.items_of(checked)
+        winners = latest_per_key(good, ["item_key"], datasets.NEWEST_UPLOAD)
         run_together(
             spark,
-            lambda: store.write_unannounced(items),
-            lambda: store.good_uploads.upsert(items),
-            lambda: store.faulty_uploads.upsert(documents.failures_of(converted)),
+            lambda: store.write(documents.with_item(winners, config)),
+            lambda: store.good_uploads.upsert(good),
+            lambda: store.faulty_uploads.upsert(documents.failures_of(checked)),
         )
 
-    run_stream(uploads, target, "uploads", convert_batch)
+    run_stream(uploads, target, "uploads", convert_batch, own_tables=[store.good_uploads, store.faulty_uploads])
     version_counts = store.good_uploads.read().groupBy("item_key").agg(F.count("*").alias("version_count"))
     return store.items.read().join(version_counts, "item_key")

@@ -11,6 +11,8 @@ from terrashelf.sinks.keyed_table import KeyedTable
 from terrashelf.streaming.runner import run_stream
 from terrashelf.workspace import checkpointed, run_together
 
+# Where files with stray keys are kept.
+_NO_PERIOD = "none"
 _PERIOD = ("period_kind", "period")
 _FILE = (*_PERIOD, "feed_id", "file_key")
 _VERSION_COLUMNS = "feed_id bigint, file_key string, landed_at timestamp, fetch_id bigint"
@@ -25,7 +27,8 @@ def landed_files(spark: SparkSession, target: str) -> KeyedTable:
 
 
 def _as_landed(files: DataFrame) -> DataFrame:
-    return entries.with_period(files).withColumn("fetch_id", F.lit(None).cast("bigint"))
+    rows = entries.with_period(files).fillna({"period": _NO_PERIOD})
+    return rows.withColumn("fetch_id", F.lit(None).cast("bigint"))
 
 
 def land_fetches(
@@ -66,10 +69,9 @@ def keep_usage_totals(fetches: DataFrame, target: str, existing: DataFrame) -> D
             # The calendar bounds this list. As literals, the periods prune the store's folders.
             lambda: files.agg(F.collect_set("period")).first()[0],
         )
-        current = store.read().where(F.col("period").isin(touched)).select(*_PERIOD, _version())
-        counted = subtotals.read().where(F.col("period").isin(touched)).join(
-            current, [*_PERIOD, "version"], "left_semi"
-        )
+        is_touched = F.col("period").isin(touched)
+        current = store.read().where(is_touched).select(*_PERIOD, _version())
+        counted = subtotals.read().where(is_touched).join(current, [*_PERIOD, "version"], "left_semi")
         summed = (F.sum(name).alias(name) for name in ("entry_count", "feed_count", "hits", "bytes"))
         totals.upsert(counted.groupBy(*_PERIOD, "product").agg(*summed), clearing=current.select(*_PERIOD).distinct())
 
@@ -78,7 +80,7 @@ def keep_usage_totals(fetches: DataFrame, target: str, existing: DataFrame) -> D
 
     if not totals.exists():
         land(_as_landed(existing))
-    run_stream(fetches, target, "usage_totals", land_batch)
+    run_stream(fetches, target, "usage_totals", land_batch, own_tables=[subtotals, totals])
     return totals.read()
 
 
@@ -87,7 +89,7 @@ def _version() -> Column:
 
 
 def _subtotals(files: DataFrame) -> DataFrame:
-    versions = files.where(F.col("period").isNotNull()).select(*_PERIOD, _version(), "body")
+    versions = files.where(F.col("period") != _NO_PERIOD).select(*_PERIOD, _version(), "body")
     return (
         entries.with_product(entries.valid_entries(versions))
         .groupBy(*_PERIOD, "version", "product")

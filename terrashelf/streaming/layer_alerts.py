@@ -42,5 +42,5 @@ def track_layer_alerts(
             spark, lambda: observed.append(new), lambda: alerts.upsert(changes, clearing=raised.where(is_reopened))
         )
 
-    run_stream(snapshots, target, "layer_alerts", update)
+    run_stream(snapshots, target, "layer_alerts", update, own_tables=[alerts])
     return alerts.read()

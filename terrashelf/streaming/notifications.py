@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from terrashelf.config import ArchiveConfig
 from terrashelf.functions.times import MICROS_PER_SECOND, floor_div, millis_between
+from terrashelf.operators.evaluation import spread
 from terrashelf.operators.joins import lookup
 from terrashelf.operators.sequences import totals_as_of
 from terrashelf.plans.items.messages import triage
@@ -33,20 +34,26 @@ def track_notifications(uploads: DataFrame, deliveries: DataFrame, config: Archi
     delays = KeyedTable(spark, f"{target}/notification_delays", _DELAYS, ["upload_id"])
 
     def update(batch: DataFrame, _: int) -> None:
-        new = checkpointed(batch.distinct())
+        new = checkpointed(events(spread(batch), config).distinct())
         relevant = _around(new, log.read()) if log.commits() else new
         run_together(spark, lambda: log.append(new), lambda: delays.upsert(notification_delays(relevant)))
 
-    run_stream(events(uploads, deliveries, config), target, "notification_delays", update)
+    both = uploads.selectExpr("upload_id", "object_key AS uploaded_key", "uploaded_at").unionByName(
+        deliveries.select("message_id", "sent_at", "received_at", "body"), allowMissingColumns=True
+    )
+    run_stream(both, target, "notification_delays", update, own_tables=[delays])
     return delays.read()
 
 
-def events(uploads: DataFrame, deliveries: DataFrame, config: ArchiveConfig) -> DataFrame:
+def events(uploads_and_deliveries: DataFrame, config: ArchiveConfig) -> DataFrame:
     """The uploads and the deliveries about the archive's bucket, as rows of one shape."""
-    sent = triage(deliveries, config).where(F.col("bucket") == config.bucket)
-    return uploads.select("object_key", F.unix_micros("uploaded_at").alias("at"), "upload_id").unionByName(
-        sent.select("object_key", F.unix_micros("sent_at").alias("at"), "message_id", "received_at"),
-        allowMissingColumns=True,
+    rows = triage(uploads_and_deliveries, config)
+    return rows.where(F.col("upload_id").isNotNull() | (F.col("bucket") == config.bucket)).select(
+        F.coalesce("uploaded_key", "object_key").alias("object_key"),
+        F.unix_micros(F.coalesce("uploaded_at", "sent_at")).alias("at"),
+        "upload_id",
+        "message_id",
+        "received_at",
     )
 
 

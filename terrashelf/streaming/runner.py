@@ -7,6 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from terrashelf.sinks.keyed_table import KeyedTable
 
+# Each batch adds a commit to its tables. Merging them this often keeps reading them cheap.
+BATCHES_PER_COMPACTION = 100
+
 # State without a watermark grows with the stream, so it belongs on disk and not on the heap.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -20,15 +23,25 @@ def run_stream(
     stream: DataFrame,
     target: str,
     name: str,
-    handle_batch: Callable[[DataFrame, int], None],
+    handle_batch: Callable[[DataFrame, int], object],
+    *,
+    own_tables: Sequence[KeyedTable] = (),
     every: str | None = None,
 ) -> None:
     """Hand what has arrived to ``handle_batch`` and stop, or go on polling ``every`` interval.
 
     Progress is kept in ``checkpoints/<name>`` in the target, so the next run resumes there.
+    ``own_tables`` are those that only this stream writes; it compacts them from time to time.
     """
+
+    def handle_and_compact(batch: DataFrame, batch_id: int) -> None:
+        handle_batch(batch, batch_id)
+        if (batch_id + 1) % BATCHES_PER_COMPACTION == 0:
+            for table in own_tables:
+                table.compact()
+
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    writer = stream.writeStream.outputMode("update").foreachBatch(handle_batch).trigger(**trigger)
+    writer = stream.writeStream.outputMode("update").foreachBatch(handle_and_compact).trigger(**trigger)
     with _defaults(stream.sparkSession, _STATE_SETTINGS):
         query = writer.option("checkpointLocation", f"{target}/checkpoints/{name}").start()
     try:
@@ -40,7 +53,7 @@ def run_stream(
 def keep_updated(aggregates: DataFrame, target: str, name: str, key: Sequence[str]) -> DataFrame:
     """Upsert the groups that each batch changes into the table ``name``, and read that table."""
     table = KeyedTable(aggregates.sparkSession, f"{target}/{name}", aggregates.schema.toNullable().toDDL(), key)
-    run_stream(aggregates, target, name, lambda changed, _: table.upsert(changed))
+    run_stream(aggregates, target, name, lambda changed, _: table.upsert(changed), own_tables=[table])
     return table.read()
 
 

@@ -1,10 +1,12 @@
 """Items, and the checks of datasets."""
 
 import json
+import re
 from collections import Counter, defaultdict
 from datetime import UTC, datetime, timedelta
 from itertools import pairwise
 from statistics import fmean
+from urllib.parse import unquote_plus
 
 from tests.brute_force import catalogs, common, geometry, inventory, messages
 from tests.brute_force.common import grouped, href, item_key, parent_key, product_name, read_time
@@ -107,12 +109,34 @@ def dead_letter_stream(tables):
             yield row.delivery_id, row.message_id, row.key, reason, row.receive_count >= 5
 
 
+def dead_letter_redrive(tables):
+    for key in messages.announced(tables):
+        if failure(tables, tables.site.bucket, key):
+            is_decodable = not re.search("%(?![0-9a-fA-F]{2})", key)
+            for retried in {key, unquote_plus(key) if is_decodable else key}:
+                outcome = failure(tables, tables.site.bucket, retried) or "written"
+                yield key, retried, "skipped" if common.key_rule_fault(tables, retried) else outcome
+
+
+def orphan_images(tables):
+    claimed = {
+        f"{common.folder_of(upload.key)}/{path}"
+        for upload in current(tables).values()
+        for band in (upload.bands.values() if isinstance(upload.bands, dict) else ())
+        if isinstance(path := common.dig(band, "path"), str) and "://" not in path
+    }
+    return [
+        (key, product_name(tables, key), row.size_bytes, read_time(row.last_modified))
+        for key, row in inventory.current_objects(tables).items()
+        if common.is_image(key) and key not in claimed
+    ]
+
+
 def item_upsert_stream(tables):
     for key, versions in grouped([u for u in uploads(tables) if converts(tables, u)], lambda u: u.key).items():
         u = max(versions, key=lambda version: version.order)
-        yield item_key(key), u.upload_id, u.uploaded_at, u.id, u.centre.isoformat(), u.box[0], len(u.bands), len(
-            versions
-        )
+        facts = u.upload_id, u.uploaded_at, u.id, u.centre.isoformat(), u.box[0], len(u.bands)
+        yield item_key(key), *facts, len(versions)
 
 
 def item_backfill(tables):

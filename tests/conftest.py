@@ -16,7 +16,12 @@ pytest.register_assert_rewrite("tests.support.comparison")
 
 @pytest.fixture(scope="session")
 def spark():
-    settings = {"spark.sql.shuffle.partitions": "8", "spark.ui.showConsoleProgress": "false"}
+    settings = {
+        "spark.driver.memory": "4g",
+        "spark.driver.extraJavaOptions": "-Duser.timezone=UTC",
+        "spark.sql.shuffle.partitions": "8",
+        "spark.ui.showConsoleProgress": "false",
+    }
     session = build_session("terrashelf-tests", "local[*]", settings)
     session.sparkContext.setLogLevel("OFF")
     return session

@@ -11,12 +11,22 @@ from pyspark.sql import DataFrame
 _RELATIVE_TOLERANCE = 1e-9
 
 
-def rows_of(result: DataFrame) -> list[tuple]:
+class Collected:
+    """A result that has been computed, to be compared any number of times."""
+
+    def __init__(self, result: DataFrame):
+        self.columns, self.dtypes, self._rows = result.columns, result.dtypes, result.collect()
+
+    def collect(self) -> list:
+        return self._rows
+
+
+def rows_of(result: DataFrame | Collected) -> list[tuple]:
     """The rows as tuples, with times in UTC."""
     return [tuple(map(_plain, row)) for row in result.collect()]
 
 
-def assert_same_rows(result: DataFrame, expected) -> None:
+def assert_same_rows(result: DataFrame | Collected, expected) -> None:
     """Fail unless the rows are the expected ones, in any order.
 
     Doubles may differ in their last digits, and JSON may be spelled differently.

@@ -103,9 +103,8 @@ def test_a_refresh_keeps_what_a_batch_run_has_linked(run, bucket, tmp_path):
     run("replay", SECOND, config=CONFIG)
     run("refresh-catalogs", config=CONFIG)
     run("export", bucket_root=tmp_path / "out")
-    assert item_links(tmp_path / "out" / TILE / "catalog.json") == [
-        "b_STAC.json", "old_STAC.json", "é a+b%20_STAC.json"
-    ]
+    listed = item_links(tmp_path / "out" / TILE / "catalog.json")
+    assert listed == ["b_STAC.json", "old_STAC.json", "é a+b%20_STAC.json"]
 
 
 def test_converting_with_an_empty_inbox_does_nothing(spark, run, target, bucket):
@@ -114,9 +113,19 @@ def test_converting_with_an_empty_inbox_does_nothing(spark, run, target, bucket)
 
 
 def test_missing_items_are_backfilled(run, bucket, listing):
-    assert "|missing|written|2|" in run(
-        "backfill", config=CONFIG, inventory=listing, uploads=bucket, run_id="1"
-    ).replace(" ", "")
+    shown = run("backfill", config=CONFIG, inventory=listing, uploads=bucket, run_id="1")
+    assert "|missing|written|2|" in shown.replace(" ", "")
+
+
+def test_a_redrive_converts_metadata_that_came_after_its_message(spark, run, files, target, bucket):
+    late, store = f"{TILE}/late.yaml", ItemStore(spark, target)
+    run("parse-metadata", uploads=bucket)
+    run("replay", FIRST, late, config=CONFIG)
+    run("convert", config=CONFIG, uploads=f"{target}/dataset_metadata")
+    assert rows_of(store.dead_letters.read().select("object_key", "reason")) == [(late, "no_document")]
+    run("redrive", config=CONFIG, uploads=files("a bucket", {late: metadata("late")}), run_id="1")
+    assert store.dead_letters.read().isEmpty()
+    assert_same_rows(store.items.read().select("dataset_id"), [("first",), ("late",)])
 
 
 def test_usage_is_reported_from_json_and_geojson_files(spark, run, files, target):
@@ -140,25 +149,29 @@ def test_usage_is_reported_from_json_and_geojson_files(spark, run, files, target
 
 
 def test_fetches_can_land_under_calendar_year_weeks(run, odd):
-    assert "stats/week/202153.json" in run(
-        "land-fetches", "--calendar-year-weeks", fetches=f"{odd.folder}/stats_fetches.parquet"
-    )
+    shown = run("land-fetches", "--calendar-year-weeks", fetches=f"{odd.folder}/stats_fetches.parquet")
+    assert "stats/week/202153.json" in shown
 
 
 def test_costs_layers_and_inventory_are_read_from_plain_files(run, files, listing):
     text = base64.b64decode(log("START " * 40, report_line(250))).decode()
-    assert "|7|128|128MB|1|250.0|0.624|" in run(
-        "run-costs", logs=files("logs", {"writer/7/a.log": text})
-    ).replace(" ", "")
+    shown = run("run-costs", logs=files("logs", {"writer/7/a.log": text}))
+    assert "|7|128|128MB|1|250.0|0.624|" in shown.replace(" ", "")
     document = capabilities(layer("slow", "2020-01-01"), realtime(layer("quick", "2020-01-01,2020-01-02")))
-    shown = run("layer-freshness", "--realtime-only", snapshots=files("maps", {"maps.example/now.xml": document}))
-    assert "quick|2020-01-02" in shown and "slow" not in shown
+    snapshots = files("maps", {"maps.example/now.xml": document})
+    shown = run("layer-freshness", "--realtime-only", snapshots=snapshots, as_of="2 Jan 2020 00:01")
+    assert "quick|2020-01-0200:00:00|60|" in shown.replace(" ", "") and "slow" not in shown
     assert SECOND in run("load-inventory", inventory=listing)
 
 
 def test_any_query_can_be_run_and_kept(spark, run, odd, target):
     run("query", "usage_top_files", archive=odd.folder)
     assert_same_rows(spark.read.parquet(f"{target}/results/usage_top_files"), usage.usage_top_files(odd))
+    run("query", "usage_top_files", archive=odd.folder, option="count=1")
+    firsts = [row for row in usage.usage_top_files(odd) if row[2] == 1]
+    assert_same_rows(spark.read.parquet(f"{target}/results/usage_top_files"), firsts)
+    with pytest.raises(SystemExit, match="no option 'size'"):
+        run("query", "usage_top_files", archive=odd.folder, option="size=1")
 
 
 @pytest.mark.parametrize("words", [["purge-catalogs", "--inventory=x"], ["replay", "--config=x", "--from-date=soon"]])

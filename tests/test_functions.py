@@ -7,13 +7,14 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from terrashelf.functions import download_paths, keys, times
+from terrashelf.functions import keys, times
+from terrashelf.functions.download_paths import clean_path, path_position, path_product, path_tile
 from terrashelf.functions.json_text import whole_object
 from terrashelf.functions.templates import template_prefix
 from terrashelf.functions.text import two_decimals
 from terrashelf.functions.xml_layers import layer_tree
 from terrashelf.functions.yaml_text import YamlField, from_yaml
-from tests.brute_force import common
+from tests.brute_force import common, usage
 from tests.support.comparison import rows_of
 from tests.support.rows import frame
 from tests.support.settings import session_settings
@@ -119,6 +120,19 @@ def test_time_arguments_follow_the_same_rule(text):
             times.parse_time_argument(text)
 
 
+@pytest.mark.parametrize(
+    "typed", ["2020-10-01", "20201001", "2020/10/1", "1 Oct 2020", " October 1, 2020 00:00", "2020-10-01T10:00+1000"]
+)
+def test_typed_times_become_time_text(typed):
+    assert times.parse_time_argument(times.as_time_text(typed)) == datetime(2020, 10, 1, tzinfo=UTC)
+
+
+@pytest.mark.parametrize("typed", ["01/10/2020", "31 Feb 2020", "last week", ""])
+def test_unclear_typed_times_are_refused(typed):
+    with pytest.raises(ValueError, match="unreadable time"):
+        times.as_time_text(typed)
+
+
 def test_week_keys_use_the_iso_year_unless_told_otherwise(spark, column):
     days = [date(2018, 12, 1) + timedelta(days=number) for number in range(1200)]
     assert evaluate(spark, times.week_key(column), days, "date") == [f"{day:%G%V}" for day in days]
@@ -151,15 +165,25 @@ def test_download_paths_of_each_family(spark, column):
         "mangrove_cover/-11_-20/M.tif": ["mangrove_cover", "<none>", "<none>", "<none>"],
         "weathering-intensity/v1/w.tif": ["weathering-intensity/v1", " ", " ", " "],
     }
-    segments = download_paths.path_segments(column)
-    facts = F.array(
-        download_paths.path_product(segments),
-        download_paths.path_tile(segments),
-        *download_paths.path_position(segments),
-    )
+    path = clean_path(column)
+    facts = F.array(path_product(path), path_tile(path), *path_position(path))
     assert evaluate(spark, facts, expected) == list(expected.values())
 
 
+def test_download_paths_agree_with_python_on_generated_paths(spark, column):
+    firsts = ["WOfS", "bare-earth", "hltc", "item_v2", "nidem", "L2/sentinel-2-nrt", "mangrove_cover", "projects", ""]
+    inner = ["", ".", "..", "x_1", "x_", "y_-2", "X_3", "NBAR", "A_T55_N", "_", "é", *firsts]
+    names = [".tif", "x_9.tif", "A_B_C.TIF", "A_B_C_D.tif_E_F.tiff", "A_B_C_D_E.tif"]
+    chance = random.Random(0)
+    paths = [
+        "/".join([chance.choice(firsts), *chance.choices(inner, k=chance.randrange(5)), chance.choice(names)])
+        for _ in range(20_000)
+    ]
+    path = clean_path(column)
+    facts = F.array(path_product(path), path_tile(path), *path_position(path))
+    assert evaluate(spark, facts, paths) == [list(usage.path_facts(text)) for text in paths]
+
+
 def test_yaml_fields_take_their_declared_type_or_null(spark, column):
     fields = [YamlField("text", "a.b", T.StringType()), YamlField("numbers", "c", T.ArrayType(T.DoubleType()))]
     expected = {

@@ -1,19 +1,37 @@
 """Every query with an exact answer, against its brute-force version and its SQL."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from terrashelf.queries.registry import equivalent_sql
-from tests.support.comparison import assert_same_rows
+from tests.support.comparison import Collected, assert_same_rows
 from tests.support.queries import BRUTE_FORCE, QUERIES, run_sql
 
 SQL = equivalent_sql()
+QUERIES_AT_ONCE = 4
+
+
+@pytest.fixture(scope="module")
+def results(spark, request):
+    """The coming result of each selected test's query. Small queries leave cores idle, so several run at once."""
+
+    def run(name, folder):
+        return Collected(QUERIES[name](spark, folder))
+
+    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(QUERIES_AT_ONCE)
+    yield {
+        (case["name"], case["source"]): pool.submit(run, case["name"], request.getfixturevalue(case["source"]).folder)
+        for case in cases
+    }
+    pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", BRUTE_FORCE)
 @pytest.mark.parametrize("source", ["odd", "sample"])
-def test_query_matches_brute_force_and_sql(spark, request, source, name):
-    tables = request.getfixturevalue(source)
-    result = QUERIES[name](spark, tables.folder)
+def test_query_matches_brute_force_and_sql(results, request, source, name):
+    tables, result = request.getfixturevalue(source), results[name, source].result()
     expected = list(BRUTE_FORCE[name](tables))
     assert expected, "the archive does not exercise this query"
     assert_same_rows(result, expected)
@@ -22,6 +40,7 @@ def test_query_matches_brute_force_and_sql(spark, request, source, name):
 
 
 @pytest.mark.parametrize("name", [name for name in QUERIES if name != "usage_report_publish"])
-def test_query_runs_on_an_empty_archive(spark, empty, name):
+@pytest.mark.parametrize("source", ["empty"])
+def test_query_runs_on_an_empty_archive(results, empty, source, name):
     expected = BRUTE_FORCE[name](empty) if name in BRUTE_FORCE else []
-    assert_same_rows(QUERIES[name](spark, empty.folder), expected)
+    assert_same_rows(results[name, source].result(), expected)

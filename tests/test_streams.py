@@ -1,6 +1,7 @@
 """Streams give the same result whatever the order of arrival, the batches and the stops."""
 
 import json
+from datetime import timedelta
 from pathlib import Path
 
 import pytest
@@ -9,13 +10,14 @@ from pyspark.errors import StreamingQueryException
 from terrashelf.sinks.append_log import AppendLog
 from terrashelf.sinks.catalog_store import CatalogStore
 from terrashelf.sinks.item_store import ItemStore
+from terrashelf.streaming import runner
 from tests.brute_force import catalogs, items, messages
 from tests.brute_force.common import Tables
 from tests.support import odd_archive
 from tests.support.comparison import assert_same_rows, rows_of
-from tests.support.odd_archive import BUSY_KEY, K9, START
+from tests.support.odd_archive import BUSY_KEY, K9, START, TILE
 from tests.support.queries import BRUTE_FORCE, QUERIES
-from tests.support.rows import at, capabilities, layer, message, realtime, write_archive
+from tests.support.rows import at, capabilities, layer, log, message, realtime, write_archive
 
 STREAMED_TABLES = {
     "stats_landing_stream": ["stats_fetches"],
@@ -53,6 +55,7 @@ def test_shuffled_arrivals_with_a_stop_give_the_whole_result(spark, odd, tmp_pat
     tables = odd_archive.odd_tables()
     streamed = {table: tables.pop(table) for table in STREAMED_TABLES[name]}
     folder = write_archive(tmp_path / "archive", tables)
+    monkeypatch.setattr(runner, "BATCHES_PER_COMPACTION", 2)
     for arrival in range(3):
         write_archive(Path(folder), {table: rows[arrival::3] for table, rows in streamed.items()}, f"arrival-{arrival}")
         if arrival == 1:
@@ -82,6 +85,34 @@ def test_conversion_writes_items_dead_letters_and_counts(spark, odd, target):
     assert store.items.log.commits() == commits
 
 
+def test_further_records_are_converted_on_request(spark, tmp_path, target):
+    body = message(f"{TILE}/red.tif", BUSY_KEY, None, f"{TILE}/absent.yaml")
+    deliveries = [(1, 1, 1, START, START, 1, body), (2, 2, 1, START, START, 1, "{cut")]
+    folder = write_archive(tmp_path / "archive", odd_archive.odd_tables() | {"queue_messages": deliveries})
+    converted = QUERIES["item_conversion_stream"](spark, folder, target, all_records=True)
+    assert rows_of(converted.select("dataset_id")) == [("a",)]
+    failed = ItemStore(spark, target).dead_letters.read().select("delivery_id", "record_no", "reason")
+    assert_same_rows(failed, [(1, 2, "no_key"), (1, 3, "no_document"), (2, 0, "bad_json")])
+
+
+@pytest.mark.parametrize("name", ["redelivery_stream", "queue_load_stream", "function_cost_stream"])
+def test_a_limit_on_lateness_frees_state_and_keeps_the_results(spark, tmp_path, target, name):
+    folder = tmp_path / "archive"
+    write_archive(folder, odd_archive.settings())
+    for arrival, days in enumerate([[0, 0, 1, 2, 30], [29, 30, 60]]):
+        times = [(day, START + timedelta(days=day)) for day in days]
+        rows = {
+            "queue_messages": [(day, day, day, time, time, 1, message(BUSY_KEY)) for day, time in times],
+            "function_logs": [(day, None, "writer", 128, time, log("START")) for day, time in times],
+        }
+        result = QUERIES[name](spark, write_archive(folder, rows, f"arrival-{arrival}"), target, max_lateness="3 days")
+    assert_same_rows(result, BRUTE_FORCE[name](Tables(folder)))
+
+    (checkpoint,) = Path(target, "checkpoints").iterdir()
+    kept = [spark.read.load(str(checkpoint), "statestore", operatorId=operator).count() for operator in (0, 1)]
+    assert sorted(kept) == [1, 4 if name == "queue_load_stream" else 1]
+
+
 def test_landed_files_are_divided_by_period(spark, odd, target):
     QUERIES["stats_landing_stream"](spark, odd.folder, target)
     folders = {"/".join(path.parts[-3:-1]) for path in Path(target, "landed_stats").rglob("*.parquet")}
@@ -123,13 +154,13 @@ def test_a_refresh_writes_each_touched_catalog_once_with_all_its_links(spark, tm
     write_archive(tmp_path / "archive", odd_archive.settings())
     refresh, store = QUERIES["catalog_refresh_stream"], CatalogStore(spark, target)
     refresh(spark, announce("x_1/y_1/a", "x_2/y_2/b"), target)
-    (first_run,) = store.document_table.log.commits()
     with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
         patch.setattr(CatalogStore, "write", lambda *_: 1 / 0)
         refresh(spark, announce("x_1/y_1/c"), target)
     refresh(spark, folder := announce("x_1/y_3/d"), target)
 
-    rewritten = rows_of(store.document_table.log.read(after=first_run).select("catalog_key"))
+    _, second_run = store.document_table.log.commits()
+    rewritten = rows_of(store.document_table.log.scan([second_run]).select("catalog_key"))
     assert sorted(rewritten) == [(f"{K9}/{path}catalog.json",) for path in ("", "x_1/", "x_1/y_1/", "x_1/y_3/")]
     tables = Tables(folder)
     tree = catalogs.build(tables, messages.announced(tables))
