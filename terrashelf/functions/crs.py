@@ -16,9 +16,21 @@ ALBERS = "albers"
 TRANSVERSE_MERCATOR = "transverse_mercator"
 LAMBERT_CONFORMAL = "lambert_conformal"
 MERCATOR = "mercator"
+POLAR_STEREOGRAPHIC = "polar_stereographic"
+AZIMUTHAL_EQUAL_AREA = "azimuthal_equal_area"
+CYLINDRICAL_EQUAL_AREA = "cylindrical_equal_area"
+SINUSOIDAL = "sinusoidal"
 
 STANDARD_METHODS = (ALBERS, TRANSVERSE_MERCATOR)
-ALL_METHODS = (*STANDARD_METHODS, LAMBERT_CONFORMAL, MERCATOR)
+ALL_METHODS = (
+    *STANDARD_METHODS,
+    LAMBERT_CONFORMAL,
+    MERCATOR,
+    POLAR_STEREOGRAPHIC,
+    AZIMUTHAL_EQUAL_AREA,
+    CYLINDRICAL_EQUAL_AREA,
+    SINUSOIDAL,
+)
 
 # Semi-major axis in metres and inverse flattening, which is 0 for a sphere.
 GRS80 = {"axis": 6378137.0, "inverse_flattening": 298.257222101}
@@ -60,18 +72,31 @@ STANDARD_CODES = (
     _utm_zones(32701, 32760, WGS84, _SOUTH),
 )
 
-# Further systems in use for the region, and the world-wide ones.
+# Further systems in use for the region, and those of polar, continental and global image products.
 FURTHER_CODES = (
+    _code(2193, TRANSVERSE_MERCATOR, **GRS80, lon_0=173, k_0=0.9996, x_0=1.6e6, y_0=_SOUTH),
+    _code(3031, POLAR_STEREOGRAPHIC, lat_1=-71),
+    _code(3032, POLAR_STEREOGRAPHIC, lat_1=-71, lon_0=70, x_0=6e6, y_0=6e6),
+    _code(3035, AZIMUTHAL_EQUAL_AREA, **GRS80, lat_0=52, lon_0=10, x_0=4_321_000, y_0=3_210_000),
     _code(3107, LAMBERT_CONFORMAL, **GRS80, lat_1=-28, lat_2=-36, lat_0=-32, lon_0=135, x_0=1e6, y_0=2e6),
     _code(3111, LAMBERT_CONFORMAL, **GRS80, lat_1=-36, lat_2=-38, lat_0=-37, lon_0=145, x_0=2.5e6, y_0=2.5e6),
     _code(3112, LAMBERT_CONFORMAL, **GRS80, lat_1=-18, lat_2=-36, lon_0=134),
     _code(3395, MERCATOR),
+    _code(3413, POLAR_STEREOGRAPHIC, lat_1=70, lon_0=-45),
     _code(3857, MERCATOR, **WEB_SPHERE),
+    _code(4258, GEOGRAPHIC),
+    _code(4269, GEOGRAPHIC),
     _code(4283, GEOGRAPHIC),
+    _code(5070, ALBERS, **GRS80, lat_1=29.5, lat_2=45.5, lat_0=23, lon_0=-96),
+    _code(6931, AZIMUTHAL_EQUAL_AREA, lat_0=90),
+    _code(6932, AZIMUTHAL_EQUAL_AREA, lat_0=-90),
+    _code(6933, CYLINDRICAL_EQUAL_AREA, lat_1=30),
     _code(7844, GEOGRAPHIC),
     _code(7845, LAMBERT_CONFORMAL, **GRS80, lat_1=-18, lat_2=-36, lon_0=134),
     _utm_zones(7846, 7859, GRS80, _SOUTH),
     _code(9473, ALBERS, **GRS80, lat_1=-18, lat_2=-36, lon_0=132),
+    _utm_zones(25828, 25837, GRS80, 0),
+    _utm_zones(26901, 26923, GRS80, 0),
     _utm_zones(28348, 28358, GRS80, _SOUTH),
     _utm_zones(32601, 32660, WGS84, 0),
 )
@@ -92,6 +117,10 @@ _WKT_METHODS = {
     TRANSVERSE_MERCATOR: "transverse.mercator|gauss.kruger",
     LAMBERT_CONFORMAL: r"lambert.(?:conformal.conic|conic.conformal)(?:.\(?[12]sp\)?)?",
     MERCATOR: r"mercator(?:.[12]sp|.\(variant [ab]\))?",
+    POLAR_STEREOGRAPHIC: r"polar.stereographic(?: \(variant [ab]\))?|stereographic.(?:north|south).pole",
+    AZIMUTHAL_EQUAL_AREA: "lambert.azimuthal.equal.area",
+    CYLINDRICAL_EQUAL_AREA: "(?:lambert.)?cylindrical.equal.area",
+    SINUSOIDAL: "sinusoidal",
 }
 _PROJ_METHODS = {
     GEOGRAPHIC: "longlat|latlong",
@@ -99,9 +128,13 @@ _PROJ_METHODS = {
     TRANSVERSE_MERCATOR: "tmerc",
     LAMBERT_CONFORMAL: "lcc",
     MERCATOR: "merc",
+    POLAR_STEREOGRAPHIC: r"stere(?=.*\+lat_0=-?90\b)",
+    AZIMUTHAL_EQUAL_AREA: "laea",
+    CYLINDRICAL_EQUAL_AREA: "cea",
+    SINUSOIDAL: "sinu",
 }
 _WKT_NAMES = {
-    "lat_1": "standard.parallel.1|latitude of 1st standard parallel",
+    "lat_1": "standard.parallel.1|latitude of (?:1st )?standard parallel",
     "lat_2": "standard.parallel.2|latitude of 2nd standard parallel",
     "lat_0": "latitude.of.(?:center|origin|natural origin|false origin)",
     "lon_0": "central.meridian|longitude.of.(?:center|origin|natural origin|false origin)",

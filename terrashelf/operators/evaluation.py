@@ -8,7 +8,8 @@ def compute_once(rows: DataFrame, **columns: Column) -> DataFrame:
     """Add columns that are computed once per row, however they are used afterwards.
 
     With ``withColumns`` the optimizer copies an expression into every later filter that mentions
-    it, which parses a document many times over. The output of a generator is never copied.
+    it, and generated code repeats it for each row of a later explode. Either parses a document
+    many times over. The output of a generator is safe from both.
     """
     # Computing in a projection first lets the columns share common subexpressions.
     values = F.struct(*(column.alias(name) for name, column in columns.items()))

@@ -2,7 +2,8 @@
 
 A window function sorts each group in one task. These operators cut the sorted rows into ranges of
 about equal size instead, work on every range by itself, and carry one summary row per range and
-group across the cuts. Results do not depend on where the cuts fall.
+group across the cuts. Results do not depend on where the cuts fall. Finding the cuts takes one more
+pass over the input's last stage, so checkpoint an input that is costly to compute.
 """
 
 from collections.abc import Callable, Mapping, Sequence

@@ -8,7 +8,7 @@ from terrashelf.functions.geometry import BOX
 from terrashelf.functions.keys import is_item, metadata_key_of
 from terrashelf.functions.products import parent_catalog_key, product_name
 from terrashelf.operators.evaluation import compute_once
-from terrashelf.operators.joins import lookup
+from terrashelf.operators.joins import broadcast_if_small, lookup
 from terrashelf.plans.catalogs import published
 from terrashelf.workspace import checkpointed
 
@@ -87,9 +87,12 @@ def lost_links(versions: DataFrame, inventory: DataFrame, base_url: str) -> Data
         F.count("*").alias("version_count"),
         F.max_by("write_id", F.struct(*published.NEWEST_WRITE)).alias("write_id"),
     )
-    lost = lookup(histories, published.current_documents(versions).select("write_id"), "write_id", "left_anti")
-    objects = inventory.selectExpr("object_key AS target_key", "true AS is_listed").distinct()
-    return lookup(lost, objects, "target_key").selectExpr(
+    current = published.current_documents(versions).select("write_id")
+    lost = checkpointed(lookup(histories, current, "write_id", "left_anti"))
+    # The inventory is by far the larger side, so it is cut down before anything else is done with it.
+    objects = inventory.selectExpr("object_key AS target_key", "true AS is_listed")
+    existing = lookup(objects, broadcast_if_small(lost.select("target_key")), "target_key", "left_semi").distinct()
+    return lookup(lost, existing, "target_key").selectExpr(
         "catalog_key", "target_key", "last_seen_at", "version_count", "is_listed IS NOT NULL AS still_exists"
     )
 

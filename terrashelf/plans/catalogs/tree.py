@@ -102,9 +102,15 @@ class CatalogTree:
     conflicting_keys: DataFrame
 
     @classmethod
-    def build(cls, keys: DataFrame, config: ArchiveConfig) -> "CatalogTree":
-        """The tree for a column ``object_key`` of metadata keys, which may repeat."""
-        steps = checkpointed(chain_steps(keys.select("object_key"), config).select(*STEP, "problem").distinct())
+    def build(cls, keys: DataFrame, config: ArchiveConfig, with_items: bool = True) -> "CatalogTree":
+        """The tree for a column ``object_key`` of metadata keys, which may repeat.
+
+        Without items it only tells about the levels above them, and shuffles no row per dataset.
+        """
+        steps = chain_steps(keys.select("object_key"), config).select(*STEP, "problem")
+        if not with_items:
+            steps = steps.withColumn("target_key", F.when(F.col("level") != "item", F.col("target_key")))
+        steps = checkpointed(steps.distinct())
         summary = checkpointed(summarise_catalogs(steps.where(F.col("problem").isNull())))
         return cls(steps, summary, broadcast_if_small(summary.where("conflicting").select("catalog_key")))
 
@@ -139,10 +145,18 @@ class CatalogTree:
 
 def parent_conflicts(keys: DataFrame, config: ArchiveConfig) -> DataFrame:
     """Every place claimed for each conflicting catalog, with the datasets that claim it."""
-    steps = chain_steps(keys.distinct(), config).where(F.col("problem").isNull())
+    # Datasets in the same folders make the same claims, so the least key stands for them all.
+    groups = (
+        place_keys(keys, config)
+        .where(F.col("problem").isNull())
+        .distinct()
+        .groupBy("folders")
+        .agg(F.min("object_key").alias("object_key"), F.count("*").alias("datasets"))
+    )
+    steps = chain_steps(groups.drop("folders"), config).drop("target_key").distinct().fillna({"parent_key": ""})
     claims = checkpointed(
-        steps.groupBy("catalog_key", "level", F.coalesce("parent_key", F.lit("")).alias("parent_key")).agg(
-            F.count_distinct("object_key").alias("dataset_count"), F.min("object_key").alias("example_key")
+        steps.groupBy("catalog_key", "level", "parent_key").agg(
+            F.sum("datasets").alias("dataset_count"), F.min("object_key").alias("example_key")
         )
     )
     contested = claims.groupBy("catalog_key").count().where(F.col("count") > 1)

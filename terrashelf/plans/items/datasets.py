@@ -144,11 +144,11 @@ def assets(datasets: DataFrame) -> DataFrame:
 
     ``asset_key`` is where the image should lie in the bucket, and null for an image elsewhere.
     """
-    counted = datasets.withColumn("band_count", F.size("bands").cast("bigint"))
+    counted = compute_once(datasets, band_count=F.size("bands").cast("bigint"), _folder=folder_of(F.col("object_key")))
     href = F.col("file.path")
-    asset_key = F.when(~href.contains("://"), F.concat(folder_of(F.col("object_key")), F.lit("/"), href))
+    asset_key = F.when(~href.contains("://"), F.concat("_folder", F.lit("/"), href))
     return (
         counted.select("*", F.explode("bands").alias("band", "file"))
         .withColumns({"href": href, "media_type": F.lit(ASSET_MEDIA_TYPE), "asset_key": asset_key})
-        .drop("file")
+        .drop("file", "_folder")
     )

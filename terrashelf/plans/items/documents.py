@@ -15,6 +15,7 @@ from terrashelf.operators.evaluation import compute_once
 from terrashelf.operators.sequences import number_rows
 from terrashelf.plans.items.datasets import ASSET_MEDIA_TYPE, with_box_and_time
 from terrashelf.plans.items.footprints import polygon, with_footprint
+from terrashelf.workspace import checkpointed
 
 
 def with_item_links(datasets: DataFrame, config: ArchiveConfig) -> DataFrame:
@@ -108,5 +109,5 @@ def search(
         product_name(F.col("object_key"), config.products).alias("product_name"),
         "center_at",
     )
-    ranked = number_rows(matches, [F.desc("center_at"), "item_key"], by=["product_name"])
+    ranked = number_rows(checkpointed(matches), [F.desc("center_at"), "item_key"], by=["product_name"])
     return ranked.select(*matches.columns, (F.col("row_no") + 1).alias("recency"))

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from terrashelf.functions.times import utc_date
+from terrashelf.operators.evaluation import compute_once
 from terrashelf.operators.ranking import top_per_group
 from terrashelf.plans.items.datasets import assets, with_box_and_time
 from terrashelf.plans.usage.totals import sums
@@ -14,7 +15,7 @@ def usage_by_band_and_year(entries: DataFrame, datasets: DataFrame) -> DataFrame
 
     An image that several bands claim counts for the least dataset key, then the least band.
     """
-    dated = with_box_and_time(datasets).withColumn("year", F.year(utc_date("center_at")))
+    dated = compute_once(with_box_and_time(datasets), year=F.year(utc_date("center_at")))
     claims = assets(dated).select(F.col("asset_key").alias("folder"), "object_key", "band", "product_type", "year")
     owners = top_per_group(claims, ["folder"], [F.asc("object_key"), F.asc("band")], 1)
     files = entries.groupBy("folder").agg(*sums(), F.max(F.col("month").cast("int")).alias("last_month"))

@@ -23,6 +23,10 @@ def _full_tree(archive: Archive) -> tree.CatalogTree:
     return tree.CatalogTree.build(_inventory_keys(archive), archive.config)
 
 
+def _upper_tree(archive: Archive) -> tree.CatalogTree:
+    return tree.CatalogTree.build(_inventory_keys(archive), archive.config, with_items=False)
+
+
 def _store_of_published(archive: Archive, target: str | None) -> CatalogStore:
     """The store in the target. An empty one starts as the current published documents."""
     store = CatalogStore(archive.spark, target_or_scratch(archive.spark, target))
@@ -142,14 +146,14 @@ def catalog_documents(spark: SparkSession, folder: str) -> DataFrame:
 def collection_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The STAC JSON of every collection, with its extent, optional fields and parent."""
     archive = Archive(spark, folder)
-    return rendering.collection_documents(_full_tree(archive), archive.config)
+    return rendering.collection_documents(_upper_tree(archive), archive.config)
 
 
 def suite_catalog_links(spark: SparkSession, folder: str) -> DataFrame:
     """The child links that the hand-kept root and suite catalogs need, and whether they have them."""
     archive = Archive(spark, folder)
     links = published.current_links(archive.table("catalog_docs"), archive.config.base_url)
-    return rendering.suite_links(_full_tree(archive).catalogs(), links, archive.config)
+    return rendering.suite_links(_upper_tree(archive).catalogs(), links, archive.config)
 
 
 def catalog_links(spark: SparkSession, folder: str) -> DataFrame:

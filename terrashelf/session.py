@@ -10,6 +10,8 @@ SETTINGS = {
     # Joins on a hot key rely on adaptive execution to split the oversized partition.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Documents compress well and are costly to parse, so even a small shuffle is worth all cores.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # A stream compiles the same few hundred classes for each batch unless they all stay cached.
     "spark.sql.codegen.cache.maxEntries": "2000",

@@ -1,6 +1,8 @@
 """Landing fetched statistics files, and keeping download totals current as they land."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from terrashelf.operators.ranking import latest_per_key
@@ -15,15 +17,23 @@ from terrashelf.workspace import checkpointed, run_together
 _NO_PERIOD = "none"
 _PERIOD = ("period_kind", "period")
 _FILE = (*_PERIOD, "feed_id", "file_key")
-_VERSION_COLUMNS = "feed_id bigint, file_key string, landed_at timestamp, fetch_id bigint"
-_PERIOD_COLUMNS = "period_kind string, period string"
-_TOTAL_COLUMNS = "product string, entry_count bigint, feed_count bigint, hits bigint, bytes bigint"
+_VERSION = (*_FILE, *NEWEST_FILE)
+_TOTALS = """
+    period_kind string, period string, product string, entry_count bigint, feed_count bigint, hits bigint, bytes bigint
+"""
+_SUBTOTALS = "subtotals array<struct<product: string, entry_count: bigint, hits: bigint, bytes: bigint>>"
+
+
+def _file_table(spark: SparkSession, path: str, content: str, partition_by: Sequence[str] = ()) -> KeyedTable:
+    """A table that keeps a ``content`` column for the newest version of each file."""
+    version = "feed_id bigint, file_key string, landed_at timestamp, fetch_id bigint"
+    schema = f"{version}, {content}, period_kind string, period string"
+    return KeyedTable(spark, path, schema, _FILE, NEWEST_FILE, partition_by)
 
 
 def landed_files(spark: SparkSession, target: str) -> KeyedTable:
     """The newest version of each feed's files, divided by kind of period and by period."""
-    schema = f"{_VERSION_COLUMNS}, body string, {_PERIOD_COLUMNS}"
-    return KeyedTable(spark, f"{target}/landed_stats", schema, _FILE, NEWEST_FILE, partition_by=_PERIOD)
+    return _file_table(spark, f"{target}/landed_stats", "body string", partition_by=_PERIOD)
 
 
 def _as_landed(files: DataFrame) -> DataFrame:
@@ -57,41 +67,37 @@ def keep_usage_totals(fetches: DataFrame, target: str, existing: DataFrame) -> D
     """
     spark = fetches.sparkSession
     store = landed_files(spark, target)
-    subtotal_columns = f"{_PERIOD_COLUMNS}, version struct<{_VERSION_COLUMNS}>, {_TOTAL_COLUMNS}"
-    subtotals = KeyedTable(spark, f"{target}/usage_subtotals", subtotal_columns, [*_PERIOD, "version"])
-    totals = KeyedTable(spark, f"{target}/usage_totals", f"{_PERIOD_COLUMNS}, {_TOTAL_COLUMNS}", _PERIOD)
+    subtotals = _file_table(spark, f"{target}/usage_subtotals", _SUBTOTALS)
+    totals = KeyedTable(spark, f"{target}/usage_totals", _TOTALS, _PERIOD)
 
     def land(files: DataFrame) -> None:
-        _, _, touched = run_together(
-            spark,
-            lambda: store.upsert(files, one_per_key=True),
-            lambda: subtotals.upsert(_subtotals(files)),
-            # The calendar bounds this list. As literals, the periods prune the store's folders.
-            lambda: files.agg(F.collect_set("period")).first()[0],
+        run_together(spark, lambda: store.upsert(files, one_per_key=True), lambda: count(files))
+
+    def count(files: DataFrame) -> None:
+        commit = subtotals.upsert(_subtotals(files), one_per_key=True)
+        touched = subtotals.log.scan([commit]).select(*_PERIOD).distinct()
+        # The calendar bounds this list. As literals, the periods reach the scan.
+        periods = touched.agg(F.collect_set("period")).first()[0]
+        current = subtotals.read().where(F.col("period").isin(periods)).select(*_PERIOD, F.inline("subtotals"))
+        summed = current.groupBy(*_PERIOD, "product").agg(
+            F.sum("entry_count").alias("entry_count"), F.count("*").alias("feed_count"), *sums()
         )
-        is_touched = F.col("period").isin(touched)
-        current = store.read().where(is_touched).select(*_PERIOD, _version())
-        counted = subtotals.read().where(is_touched).join(current, [*_PERIOD, "version"], "left_semi")
-        summed = (F.sum(name).alias(name) for name in ("entry_count", "feed_count", "hits", "bytes"))
-        totals.upsert(counted.groupBy(*_PERIOD, "product").agg(*summed), clearing=current.select(*_PERIOD).distinct())
+        totals.upsert(summed, clearing=touched)
 
     def land_batch(batch: DataFrame, _: int) -> None:
         land(checkpointed(latest_per_key(files_to_land(batch), _FILE, NEWEST_FILE)))
 
+    store.seed(_as_landed(existing), one_per_key=True)
     if not totals.exists():
-        land(_as_landed(existing))
+        count(store.read())
     run_stream(fetches, target, "usage_totals", land_batch, own_tables=[subtotals, totals])
     return totals.read()
 
 
-def _version() -> Column:
-    return F.struct("feed_id", "file_key", *NEWEST_FILE).alias("version")
-
-
 def _subtotals(files: DataFrame) -> DataFrame:
-    versions = files.where(F.col("period") != _NO_PERIOD).select(*_PERIOD, _version(), "body")
-    return (
-        entries.with_product(entries.valid_entries(versions))
-        .groupBy(*_PERIOD, "version", "product")
-        .agg(F.count("*").alias("entry_count"), F.lit(1).alias("feed_count"), *sums())
-    )
+    """Each file's subtotals by product. One without entries gets an empty list, to replace older ones."""
+    versions = files.where(F.col("period") != _NO_PERIOD).select(*_VERSION, "body")
+    subtotal = F.struct("product", F.count("*").alias("entry_count"), *sums()).alias("subtotal")
+    by_product = entries.with_product(entries.valid_entries(versions)).groupBy(*_VERSION, "product").agg(subtotal)
+    every_file = by_product.unionByName(versions.drop("body"), allowMissingColumns=True)
+    return every_file.groupBy(*_VERSION).agg(F.collect_list("subtotal").alias("subtotals"))

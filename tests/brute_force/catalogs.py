@@ -76,9 +76,8 @@ def document(tables, catalog, built):
 def catalog_prefixes(tables):
     for key in dataset_keys(tables):
         folders = prefixes(tables, key)
-        yield from (
-            (key, at, common.product_name(tables, key), folder, None in folders) for at, folder in enumerate(folders)
-        )
+        for at, folder in enumerate(folders):
+            yield key, at, common.product_name(tables, key), folder, None in folders
 
 
 def catalog_parent_conflicts(tables):
@@ -134,16 +133,9 @@ def resolve(tables, catalog, url):
 
 def links_of(tables, row):
     listed = dig(json_object(row.body), "links")
-    return [
-        Link(
-            row.catalog_key,
-            at,
-            dig(link, "rel"),
-            dig(link, "href"),
-            resolve(tables, row.catalog_key, dig(link, "href")),
-        )
-        for at, link in enumerate(listed if isinstance(listed, list) else [])
-    ]
+    pairs = [(dig(link, "rel"), dig(link, "href")) for link in listed] if isinstance(listed, list) else []
+    key = row.catalog_key
+    return [Link(key, at, rel, url, resolve(tables, key, url)) for at, (rel, url) in enumerate(pairs)]
 
 
 def targets(links, *rels):
@@ -273,9 +265,8 @@ def catalog_lost_links(tables):
 
 
 def uncatalogued_items(tables):
-    for item in {key for key in current_objects(tables) if key.endswith("_STAC.json")} - targets(
-        catalog_links(tables), "item"
-    ):
+    stored = {key for key in current_objects(tables) if key.endswith("_STAC.json")}
+    for item in stored - targets(catalog_links(tables), "item"):
         key = item.removesuffix("_STAC.json") + ".yaml"
         parent = common.parent_key(tables, key)
         yield item, common.product_name(tables, key), parent, parent in current_rows(tables)

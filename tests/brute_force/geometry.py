@@ -3,6 +3,7 @@
 import math
 import re
 from fractions import Fraction
+from functools import partial
 
 GRS80 = (6378137.0, 298.257222101)
 WGS84 = (6378137.0, 298.257223563)
@@ -79,13 +80,14 @@ def cone(radius, constant, lat_0, lon_0, x_0, y_0):
     return forward
 
 
-def albers(ellipsoid, lat_1, lat_2, lat_0, lon_0, x_0=0, y_0=0):
-    e = eccentricity(ellipsoid)
+def zone_area(e, lat):
+    s = math.sin(math.radians(lat))
+    return (1 - e * e) * (s / (1 - (e * s) ** 2) - math.log((1 - e * s) / (1 + e * s)) / (2 * e)) if e else 2 * s
 
-    def q(lat):
-        s = math.sin(math.radians(lat))
-        return (1 - e * e) * (s / (1 - (e * s) ** 2) - math.log((1 - e * s) / (1 + e * s)) / (2 * e)) if e else 2 * s
 
+def albers(ellipsoid, lat_1, lat_2, lat_0, lon_0, x_0=0, y_0=0):
+    e = eccentricity(ellipsoid)
+    q = partial(zone_area, e)
     m1, m2 = parallel_radius(e, lat_1), parallel_radius(e, lat_2)
     n = math.sin(math.radians(lat_1)) if lat_1 == lat_2 else (m1**2 - m2**2) / (q(lat_2) - q(lat_1))
     c = m1**2 + n * q(lat_1)
@@ -109,6 +111,50 @@ def mercator(ellipsoid, lon_0=0, k_0=1):
     return lambda lon, lat: (radius * math.radians(lon - lon_0), -radius * math.log(conformal_t(e, lat)))
 
 
+def polar_stereographic(ellipsoid, lat_1, lon_0=0, x_0=0, y_0=0, k_0=1):
+    """A scale that is given at the pole is taken as that along a parallel very near it."""
+    e, pole, parallel = eccentricity(ellipsoid), math.copysign(1, lat_1), min(abs(lat_1), 89.9995)
+    scale = ellipsoid[0] * k_0 * parallel_radius(e, parallel) / conformal_t(e, parallel)
+    return cone(lambda lat: pole * scale * conformal_t(e, pole * lat), pole, pole * 90, lon_0, x_0, y_0)
+
+
+def azimuthal_equal_area(ellipsoid, lat_0, lon_0=0, x_0=0, y_0=0):
+    axis, e = ellipsoid[0], eccentricity(ellipsoid)
+    q = partial(zone_area, e)
+    if abs(lat_0) == 90:
+        pole = lat_0 / 90
+        return cone(lambda lat: pole * axis * math.sqrt(q(90) - q(pole * lat)), pole, lat_0, lon_0, x_0, y_0)
+    radius, centre = axis * math.sqrt(q(90) / 2), math.asin(q(lat_0) / q(90))
+    stretch = axis * parallel_radius(e, lat_0) / (radius * math.cos(centre))
+
+    def forward(lon, lat):
+        beta, angle = math.asin(q(lat) / q(90)), math.radians(lon - lon_0)
+        across = math.cos(beta) * math.cos(angle)
+        b = radius * math.sqrt(2 / (1 + math.sin(centre) * math.sin(beta) + math.cos(centre) * across))
+        north = math.cos(centre) * math.sin(beta) - math.sin(centre) * across
+        return x_0 + b * stretch * math.cos(beta) * math.sin(angle), y_0 + b / stretch * north
+
+    return forward
+
+
+def cylindrical_equal_area(ellipsoid, lat_1):
+    axis, e = ellipsoid[0], eccentricity(ellipsoid)
+    scale = parallel_radius(e, lat_1)
+    return lambda lon, lat: (axis * scale * math.radians(lon), axis * zone_area(e, lat) / (2 * scale))
+
+
+def sinusoidal(ellipsoid, lon_0=0, steps=20_000):
+    """The length of the meridian is summed in small steps."""
+    axis, e = ellipsoid[0], eccentricity(ellipsoid)
+
+    def forward(lon, lat):
+        step = math.radians(lat) / steps
+        arc = sum((1 - (e * math.sin((at + 0.5) * step)) ** 2) ** -1.5 for at in range(steps)) * step * (1 - e * e)
+        return axis * parallel_radius(e, lat) * math.radians(lon - lon_0), axis * arc
+
+    return forward
+
+
 def transverse_mercator(ellipsoid, lon_0, k_0=0.9996, x_0=500_000, y_0=10_000_000, lat_0=0):
     """The classic series in the longitude difference, good to a millimetre within a UTM zone."""
     axis, e2 = ellipsoid[0], eccentricity(ellipsoid) ** 2

@@ -16,6 +16,7 @@ class Collected:
 
     def __init__(self, result: DataFrame):
         self.columns, self.dtypes, self._rows = result.columns, result.dtypes, result.collect()
+        self.plan = result._jdf.queryExecution().executedPlan().toString()
 
     def collect(self) -> list:
         return self._rows

@@ -211,9 +211,8 @@ def catalog_docs():
             ("item", "/shared_STAC.json"),
         )
 
-    tile_items = [
-        ("item", "2015/a_STAC.json"), ("item", url(f"{TILE}/2015/a_STAC.json")), ("item", "./2016/c_STAC.json")
-    ]
+    spellings = ["2015/a_STAC.json", url(f"{TILE}/2015/a_STAC.json"), "./2016/c_STAC.json"]
+    tile_items = [("item", href) for href in spellings]
     root_links = [("self", "catalog.json"), ("parent", "ring-a/catalog.json"), ("child", "catalog.json")]
     root_links += [
         ("child", f"{name}/catalog.json") for name in ("fractional-cover", "../../mangrove_cover", "tail", "cut", "no")
@@ -275,9 +274,8 @@ def catalog_docs():
 
 
 def key_lists():
-    keys = [
-        *DOCUMENTS, f" \t{BUSY_KEY}\r\n", None, "", " \t", "# remark", f"s3://{BUCKET}/{BUSY_KEY}", "\u00a0a.yaml\u00a0"
-    ]
+    keys = [*DOCUMENTS, f" \t{BUSY_KEY}\r\n", None, "", " \t"]
+    keys += ["# remark", f"s3://{BUCKET}/{BUSY_KEY}", "\u00a0a.yaml\u00a0"]
     urls = [f"s3://{BUCKET}/{key}" for key in [*DOCUMENTS, BUSY_KEY, "image.tif", " padded.yaml \r"]]
     urls[3:3] = [None, BUSY_KEY, f"s3://{BUCKET}-old/{BUSY_KEY}", f"S3://{BUCKET}/{BUSY_KEY}"]
     lists = [("keys", keys), ("keys", keys[:3] * 2), ("urls", urls), ("urls", urls[:14]), ("other", urls[:2])]
@@ -420,14 +418,13 @@ REQUESTED_PATHS = [
 
 def usage_files():
     sizes = [5_000_000, 15_000_000, 125_000_000, 1_005_000_000, 2_675_000_000, 0]
-    values = [
-        None, [], [1], 7, {"a": 1}, [1, None], ["n/a", 1], [1, ""], [-1, 1], [1.0, 1], [True, 1], [[1], 1], ["1,2", 3]
-    ]
-    values += [[10**15, 1], [" 1", 1], ["٣", 1], [10**15 - 1, "007"], ["3", 4, "more"], [0, 0]]
+    values = [None, [], [1], 7, {"a": 1}, [1, None], ["n/a", 1], [1, ""], [-1, 1], [1.0, 1], [True, 1], [[1], 1]]
+    values += [["1,2", 3], [10**15, 1], [" 1", 1], ["٣", 1], [10**15 - 1, "007"], ["3", 4, "more"], [0, 0]]
+    repeats = '{"Files": {"a/b.tif": [1, 1], "c.tif": [2, 2], "a\\/b.tif": [3, 3], "c.tif": null}}'
     bodies = {
         "stats/month/201911.json": stats({path: [n, sizes[n % 6]] for n, path in enumerate(REQUESTED_PATHS)}),
         "stats/month/201912.json": stats({f"odd/values/{n}.tif": value for n, value in enumerate(values)}),
-        "stats/month/202002.json": '{"Files": {"a/b.tif": [1, 1], "c.tif": [2, 2], "a\\/b.tif": [3, 3], "c.tif": null}}',
+        "stats/month/202002.json": repeats,
         "stats/month/202003.json": stats({f"{TILE}/2015/red.tif": [1, 1]}) + "x",
         "stats/month/202004.json": None,
         "stats/month/202005.json": '{"Files": ["a.tif"]}',
@@ -491,9 +488,8 @@ def capability_docs():
         realtime(layer("second group", "2020-01-01")),
     )
     prefixed = varied.replace("<Layer", "<m:Layer").replace("</Layer", "</m:Layer").replace("xmlns=", "xmlns:m=")
-    snapshots = [
-        ("a", START, varied), ("a", START + timedelta(hours=1), varied[:-9]), ("b", at("2018-01-01"), prefixed)
-    ]
+    snapshots = [("a", START, varied), ("a", START + timedelta(hours=1), varied[:-9])]
+    snapshots += [("b", at("2018-01-01"), prefixed)]
     snapshots += [("c", START, None), ("c", START, ""), ("d", START, capabilities()), ("e", START, "<Maps/>")]
     ages = [4, 3, 3.1, 5, None, 0, 1, 9, 9, 0, 7]
     for day, age in enumerate(ages):

@@ -65,7 +65,8 @@ def metadata(dataset_id: str = "made-up", **changes) -> str:
         "lineage": {"source_datasets": {}},
     }
     shortcuts = {
-        "system": "grid_spatial__projection__spatial_reference", "area": "grid_spatial__projection__valid_data"
+        "system": "grid_spatial__projection__spatial_reference",
+        "area": "grid_spatial__projection__valid_data",
     }
     for path, value in changes.items():
         *outer, last = shortcuts.get(path, path).split("__")

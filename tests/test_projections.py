@@ -41,6 +41,18 @@ SYSTEMS = [
     ("EPSG:3111", lambert(GRS80, -36, -38, -37, 145, 2.5e6, 2.5e6), (144, -37)),
     ("EPSG:3395", mercator(WGS84), (-70, 60)),
     ("EPSG:3857", mercator((6378137, 0)), (100, -60)),
+    ("EPSG:2193", transverse_mercator(GRS80, 173, x_0=1.6e6), (173, -41)),
+    ("EPSG:3031", geometry.polar_stereographic(WGS84, -71), (-120, -80)),
+    ("EPSG:3413", geometry.polar_stereographic(WGS84, 70, -45), (100, 75)),
+    ("EPSG:3035", geometry.azimuthal_equal_area(GRS80, 52, 10, 4_321_000, 3_210_000), (10, 52)),
+    ("EPSG:6931", geometry.azimuthal_equal_area(WGS84, 90), (-100, 40)),
+    ("EPSG:6932", geometry.azimuthal_equal_area(WGS84, -90), (140, -60)),
+    ("EPSG:6933", geometry.cylindrical_equal_area(WGS84, 30), (25, -20)),
+    (wkt("Polar_Stereographic", latitude_of_origin=-71), geometry.polar_stereographic(GRS80, -71), (60, -70)),
+    (wkt("Sinusoidal", central_meridian=130), geometry.sinusoidal(GRS80, 130), (145, -35)),
+    ("+proj=sinu +R=6371007.181", geometry.sinusoidal((6371007.181, 0)), (145, -35)),
+    ("+proj=stere +lat_0=90 +k=0.994", geometry.polar_stereographic(WGS84, 90, k_0=0.994), (44, 73)),
+    ("+proj=laea +lat_0=-25 +lon_0=134", geometry.azimuthal_equal_area(WGS84, -25, 134), (115, -33)),
     ("EPSG:4283", unprojected, (130, -20)),
     ('GEOGCS["G",DATUM["D",SPHEROID["S",6378137,298.25]],PRIMEM["Greenwich",0]]', unprojected, (130, -20)),
     (
@@ -83,6 +95,7 @@ UNKNOWN = [
     wkt("Transverse_Mercator_South_Orientated"),
     "+proj=robin",
     "+proj=utm",
+    "+proj=stere +lat_0=45",
     "+proj=tmerc +ellps=unheard_of",
     "+proj=tmerc +units=furlong",
     "+proj=tmerc +ellps=GRS80 +pm=paris",
@@ -92,9 +105,8 @@ UNKNOWN = [
 
 
 def reproject(spark, rows):
-    systems = frame(spark, "text string, rings array<array<array<double>>>", rows).withColumn(
-        "system", crs.any_crs("text")
-    )
+    shapes = frame(spark, "text string, rings array<array<array<double>>>", rows)
+    systems = shapes.withColumn("system", crs.any_crs("text"))
     return [row[0] for row in systems.select(to_lon_lat("rings", "system", crs.ALL_METHODS)).collect()]
 
 
@@ -115,6 +127,14 @@ def test_known_corners_of_a_continental_tile(spark):
     assert ring[1] == pytest.approx([128.014433069040, -20.912165951484], abs=1e-11)
 
 
+@pytest.mark.parametrize(
+    ("text", "point", "place"),
+    [("EPSG:3032", [7255380.79, 7053389.56], [120, -75]), ("EPSG:3035", [3962799.45, 2999718.85], [5, 50])],
+)
+def test_worked_examples_of_the_epsg_guidance_note(spark, text, point, place):
+    assert reproject(spark, [(text, [[point]])])[0][0][0] == pytest.approx(place, abs=1e-6)
+
+
 def test_longitudes_wrap_at_the_date_line(spark):
     ((ring,),) = reproject(spark, [("EPSG:32760", [[list(transverse_mercator(WGS84, 177)(180.5, -17))]])])
     assert ring[0] == pytest.approx([-179.5, -17], abs=1e-7)
@@ -127,6 +147,7 @@ def test_unknown_systems_give_null_rather_than_a_guess(spark):
 
 def test_degenerate_parameters_and_wild_points_do_not_raise(spark):
     texts = ["EPSG:3577", "EPSG:32755", "+proj=aea +lat_1=30 +lat_2=-30", "+proj=lcc", "+proj=tmerc +k=0 +a=0"]
+    texts += ["EPSG:3031", "EPSG:3035", "EPSG:6931", "+proj=cea +k=0", "+proj=sinu", wkt("Polar_Stereographic")]
     assert len(reproject(spark, [(text, [[[1e300, -1e300], [0.0, 0.0]]]) for text in texts])) == len(texts)
 
 

@@ -10,6 +10,8 @@ from tests.support.queries import BRUTE_FORCE, QUERIES, run_sql
 
 SQL = equivalent_sql()
 QUERIES_AT_ONCE = 4
+# Steps that pair all rows with all others, or that call Python row by row.
+UNSCALABLE_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
 
 @pytest.fixture(scope="module")
@@ -35,6 +37,7 @@ def test_query_matches_brute_force_and_sql(results, request, source, name):
     expected = list(BRUTE_FORCE[name](tables))
     assert expected, "the archive does not exercise this query"
     assert_same_rows(result, expected)
+    assert not [step for step in UNSCALABLE_STEPS if step in result.plan]
     if name in SQL:
         assert_same_rows(result, run_sql(SQL[name], tables.folder, result.columns))
 
