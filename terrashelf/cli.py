@@ -19,7 +19,9 @@ from terrashelf.sinks.catalog_store import CatalogStore
 from terrashelf.sinks.files import saved
 from terrashelf.sinks.inbox import INBOX, Inbox
 from terrashelf.sinks.item_store import ItemStore
+from terrashelf.sinks.stats_store import StatsStore
 from terrashelf.sources import locations
+from terrashelf.sources.archive import Archive
 from terrashelf.sources.uploads import UploadSource
 from terrashelf.streaming import catalog_refresh, conversion, landing
 
@@ -36,17 +38,18 @@ def _time_text(text: str) -> str:
 _ARGUMENTS = {
     "--target": {"help": "the folder that the job keeps its tables and reports in"},
     "--config": {"help": "a YAML file, or a folder that holds the two configuration tables"},
-    "--inventory": {"help": "the listing of the bucket: a .parquet table, an inventory report or CSV files"},
-    "--uploads": {"help": "dataset metadata: a .parquet table, a bucket of YAML files, or what parse-metadata wrote"},
+    "--inventory": {"help": "the listing of the bucket: a .parquet table, a report, CSV files or current_objects"},
+    "--uploads": {"help": "dataset metadata: a .parquet table, a bucket of YAML files or dataset_metadata"},
     "--published": {"help": "the catalogs that an empty store starts from: a .parquet table or a bucket"},
     "--messages": {"help": "queue deliveries: a .parquet table or JSON event files (default: the target's inbox)"},
-    "--stats": {"help": "download statistics: a .parquet table or a folder of JSON files"},
+    "--stats": {"help": "download statistics: a .parquet table, a folder of JSON files or landed_stats"},
     "--fetches": {"help": "a .parquet table of fetched statistics"},
     "--grids": {"help": "the tile grids: a .parquet table or a folder of .geojson files"},
     "--logs": {"help": "function logs: a .parquet table or a folder of .log files"},
     "--snapshots": {"help": "capability documents: a .parquet table or a folder of XML files"},
     "--key-file": {"help": "text files with a key per line; outranks keys and the inventory"},
     "--url-dumps": {"help": "text files with an object URL per line"},
+    "--files": {"help": "the folder that holds the raw files"},
     "--archive": {"help": "the folder that holds the archive's tables"},
     "--bucket-root": {"help": "where the objects go, such as s3a://bucket or a shared folder"},
     "--bucket": {"help": "the archive's bucket, in place of the one in the configuration"},
@@ -65,6 +68,7 @@ _ARGUMENTS = {
     "--realtime-only": {"action": "store_true", "help": "only the near-real-time group"},
     "--calendar-year-weeks": {"action": "store_true", "help": "name weeks by calendar year, not by ISO week-year"},
     "keys": {"nargs": "*", "help": "metadata keys; outrank the inventory"},
+    "table": {"choices": sorted(locations.RAW_READERS), "metavar": "TABLE", "help": "one of: %(choices)s"},
     "name": {"choices": sorted(all_queries()), "metavar": "NAME", "help": "one of: %(choices)s"},
 }
 
@@ -112,13 +116,13 @@ class _Call:
 
 
 _Handler = Callable[[_Call], DataFrame | str]
-_COMMANDS: dict[str, tuple[_Handler, list[str], list[str]]] = {}
+COMMANDS: dict[str, tuple[_Handler, list[str], list[str]]] = {}
 
 
 def _command(name: str, required: str, optional: str = "") -> Callable[[_Handler], _Handler]:
     def register(handler: _Handler) -> _Handler:
         with_config = ["--bucket"] if "--config" in required else []
-        _COMMANDS[name] = (handler, required.split(), [*optional.split(), *with_config])
+        COMMANDS[name] = (handler, required.split(), [*optional.split(), *with_config])
         return handler
 
     return register
@@ -296,13 +300,20 @@ def _layer_freshness(call: _Call) -> DataFrame:
 @_command("compact", "--target")
 def _compact(call: _Call) -> str:
     """Merge the commits of the item, catalog and statistics stores, while no job is running."""
-    spark, target = call.spark, call.options.target
-    landed = landing.landed_files(spark, target)
-    for table in (*ItemStore(spark, target).tables, *CatalogStore(spark, target).tables, landed):
-        table.compact()
+    for store in (ItemStore, CatalogStore, StatsStore):
+        for table in store(call.spark, call.options.target).tables:
+            table.compact()
     return "compacted"
 
 
+@_command("import", "table --files --archive")
+def _import(call: _Call) -> str:
+    """Add raw files to one of an archive's Parquet tables, for queries to read."""
+    table, path = call.options.table, Archive(call.spark, call.options.archive).path(call.options.table)
+    call.read(table, call.options.files).write.mode("append").parquet(path)
+    return f"added to {path}"
+
+
 @_command("query", "name --archive", "--target --option")
 def _query(call: _Call) -> DataFrame:
     """Run any query by name. With a target, its result is kept there as results/NAME."""
@@ -322,7 +333,7 @@ def build_parser() -> argparse.ArgumentParser:
     """The parser for all commands."""
     parser = argparse.ArgumentParser("terrashelf", description="Run the jobs of a satellite image archive.")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
-    for name, (handler, required, optional) in _COMMANDS.items():
+    for name, (handler, required, optional) in COMMANDS.items():
         command = commands.add_parser(name, help=handler.__doc__, description=handler.__doc__)
         command.set_defaults(handler=handler)
         for argument in (*required, *optional):

@@ -35,6 +35,11 @@ def instant(text: Column) -> Column:
     return F.when(text.rlike(rf"\A{_TIME_TEXT}\z"), F.concat(text, missing_part).try_cast("timestamp"))
 
 
+def time_text(moment: Column | str) -> Column:
+    """Readable time text that names the instant."""
+    return F.date_format(moment, "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
+
+
 def zoned_seconds(text: Column) -> Column:
     """Readable time text as ``YYYY-MM-DDThh:mm:ss+hh:mm``, keeping its own clock and offset."""
     day = F.substring(text, 1, _DATE_LENGTH)

@@ -5,20 +5,19 @@ from pyspark.sql import DataFrame, SparkSession
 from terrashelf.plans.inventory import objects
 from terrashelf.sinks.files import quarantine, saved
 from terrashelf.sources.inventory import read_inventory
+from terrashelf.sources.locations import OBJECT_TABLE
 from terrashelf.workspace import run_together
 
-TABLE = "objects"
-
 
 def load_inventory(spark: SparkSession, location: str, target: str) -> DataFrame:
-    """Replace ``objects`` in ``target`` by the current version of every key in CSV files or a report.
+    """Replace ``current_objects`` in ``target`` by the latest version of every key in CSV files or a report.
 
     Versions with unreadable times are loaded as the oldest, and are listed in the quarantine.
     """
     inventory = read_inventory(spark, location)
     table, _ = run_together(
         spark,
-        lambda: saved(objects.object_table(inventory), target, TABLE),
+        lambda: saved(objects.object_table(inventory), target, OBJECT_TABLE),
         lambda: quarantine(objects.unreadable_times(inventory), target, "inventory_times"),
     )
     return table

@@ -7,8 +7,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from terrashelf.config import ArchiveConfig
 from terrashelf.operators.evaluation import spread
+from terrashelf.sources.filesystem import matching_paths
 from terrashelf.sources.tables import read_table, stream_table
 
+CONFIG_FILE = "archive.yaml"
+
+
+def read_config_file(spark: SparkSession, path: str, bucket: str | None = None) -> ArchiveConfig:
+    """The configuration in a YAML file, for its own or another bucket."""
+    return ArchiveConfig.from_yaml(spark.read.text(path, wholetext=True).first()[0], bucket)
+
 
 @dataclass(frozen=True)
 class Archive:
@@ -19,12 +27,16 @@ class Archive:
 
     @cached_property
     def config(self) -> ArchiveConfig:
-        """The site's settings and products."""
+        """The site's settings and products, from ``archive.yaml`` if the folder has one."""
+        if matching_paths(self.spark, self.folder, CONFIG_FILE):
+            return read_config_file(self.spark, f"{self.folder}/{CONFIG_FILE}")
         return ArchiveConfig.from_tables(self.table("site_config"), self.table("product_config"))
 
     @cached_property
     def site(self) -> ArchiveConfig:
-        """The site's settings without any products, for work that needs none."""
+        """The site's settings, for work that needs no products."""
+        if matching_paths(self.spark, self.folder, CONFIG_FILE):
+            return self.config
         return ArchiveConfig.from_tables(self.table("site_config"))
 
     def path(self, name: str) -> str:

@@ -5,6 +5,7 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from terrashelf.functions.times import time_text
 from terrashelf.operators.joins import lookup
 from terrashelf.sources.filesystem import escape_glob, matching_paths
 
@@ -87,7 +88,7 @@ def _report_from_csv(spark: SparkSession, paths: list[str], file_schema: str) ->
 
 def _report_from_columns(spark: SparkSession, paths: list[str], file_format: str) -> DataFrame:
     rows = spark.read.load(paths, file_format, ", ".join(f"{name} {kind}" for name, kind in _REPORT_COLUMNS.items()))
-    return rows.withColumn("last_modified_date", F.date_format("last_modified_date", "yyyy-MM-dd'T'HH:mm:ss.SSSXXX"))
+    return rows.withColumn("last_modified_date", time_text("last_modified_date"))
 
 
 def _with_filled_names(rows: DataFrame) -> DataFrame:

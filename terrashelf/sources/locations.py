@@ -1,4 +1,4 @@
-"""Reading a table from wherever a job is pointed: at Parquet, or at the raw files."""
+"""Reading a table from wherever a job is pointed: at Parquet, at the raw files, or at another job's output."""
 
 from collections.abc import Callable
 from dataclasses import replace
@@ -7,15 +7,18 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from terrashelf.config import ArchiveConfig
+from terrashelf.functions.times import time_text
+from terrashelf.sinks.stats_store import LANDED_STATS, StatsStore
 from terrashelf.sources import files
-from terrashelf.sources.archive import Archive
-from terrashelf.sources.filesystem import matching_paths
+from terrashelf.sources.archive import Archive, read_config_file
+from terrashelf.sources.filesystem import matching_paths, qualified
 from terrashelf.sources.inventory import read_inventory
 from terrashelf.sources.tables import read_table, stream_table
 from terrashelf.sources.uploads import UploadBucket, UploadSource, UploadTable
 
-# The name of the table of parsed uploads, which can stand in for ``dataset_docs``.
+# The names, in a target, of the parsed uploads and of the loaded inventory.
 METADATA_TABLE = "dataset_metadata"
+OBJECT_TABLE = "current_objects"
 
 
 def _read_grid_folder(spark: SparkSession, folder: str) -> DataFrame:
@@ -26,6 +29,22 @@ def _read_grid_folder(spark: SparkSession, folder: str) -> DataFrame:
     return files.read_grid_files(spark, {path.rpartition("/")[2].removesuffix(".geojson"): path for path in paths})
 
 
+def _read_landed_stats(spark: SparkSession, path: str) -> DataFrame:
+    landed = StatsStore(spark, path.removesuffix(f"/{LANDED_STATS}")).files.read()
+    return landed.select("feed_id", "file_key", "landed_at", "body")
+
+
+def _read_object_table(spark: SparkSession, path: str) -> DataFrame:
+    objects = spark.read.parquet(path)
+    return objects.withColumn("last_modified", time_text("modified_at")).drop("modified_at", "version_count")
+
+
+# The outputs of jobs that can stand in for a table, by that table and their own name.
+STAND_INS: dict[tuple[str, str], Callable[[SparkSession, str], DataFrame]] = {
+    ("dataset_docs", METADATA_TABLE): lambda spark, path: spark.read.parquet(path),
+    ("object_inventory", OBJECT_TABLE): _read_object_table,
+    ("usage_files", LANDED_STATS): _read_landed_stats,
+}
 RAW_READERS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "usage_files": files.read_stats_files,
     "grid_features": _read_grid_folder,
@@ -46,14 +65,14 @@ def _is_parquet(location: str) -> bool:
     return location.rstrip("/").endswith(".parquet")
 
 
-def _is_metadata_table(location: str) -> bool:
-    return location.rstrip("/").endswith(f"/{METADATA_TABLE}")
+def _last_name(location: str) -> str:
+    return location.rstrip("/").rpartition("/")[2]
 
 
 def read_location(spark: SparkSession, table: str, location: str) -> DataFrame:
-    """The named table from Parquet if ``location`` ends in ``.parquet``, and else from raw files."""
-    if table == "dataset_docs" and _is_metadata_table(location):
-        return spark.read.parquet(location)
+    """The named table from a stand-in, from Parquet if ``location`` ends in ``.parquet``, or from raw files."""
+    if read_stand_in := STAND_INS.get((table, _last_name(location))):
+        return read_stand_in(spark, qualified(spark, location))
     if _is_parquet(location) or table not in RAW_READERS:
         return read_table(spark, table, location)
     return RAW_READERS[table](spark, location)
@@ -68,7 +87,7 @@ def stream_location(spark: SparkSession, table: str, location: str) -> DataFrame
 
 def upload_source(spark: SparkSession, location: str) -> UploadSource:
     """``dataset_docs`` for fetching by key, from a Parquet table or straight from a bucket."""
-    if _is_parquet(location) or _is_metadata_table(location):
+    if _is_parquet(location) or _last_name(location) == METADATA_TABLE:
         return UploadTable(partial(read_location, spark, "dataset_docs", location))
     return UploadBucket(spark, location)
 
@@ -76,6 +95,6 @@ def upload_source(spark: SparkSession, location: str) -> UploadSource:
 def read_config(spark: SparkSession, location: str, bucket: str | None = None) -> ArchiveConfig:
     """The configuration in a YAML file or in the tables of an archive folder, for its own or another bucket."""
     if location.endswith((".yaml", ".yml")):
-        return ArchiveConfig.from_yaml(spark.read.text(location, wholetext=True).first()[0], bucket)
+        return read_config_file(spark, location, bucket)
     config = Archive(spark, location).config
     return replace(config, bucket=bucket or config.bucket)

@@ -1,62 +1,37 @@
 """Landing fetched statistics files, and keeping download totals current as they land."""
 
-from collections.abc import Sequence
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from terrashelf.operators.ranking import latest_per_key
 from terrashelf.plans.usage import entries
 from terrashelf.plans.usage.fetches import NEWEST_FILE, files_to_land
 from terrashelf.plans.usage.totals import sums
-from terrashelf.sinks.keyed_table import KeyedTable
+from terrashelf.sinks.stats_store import FILE, PERIOD, StatsStore
 from terrashelf.streaming.runner import run_stream
 from terrashelf.workspace import checkpointed, run_together
 
-# Where files with stray keys are kept.
+# The period under which files with stray keys are kept.
 _NO_PERIOD = "none"
-_PERIOD = ("period_kind", "period")
-_FILE = (*_PERIOD, "feed_id", "file_key")
-_VERSION = (*_FILE, *NEWEST_FILE)
-_TOTALS = """
-    period_kind string, period string, product string, entry_count bigint, feed_count bigint, hits bigint, bytes bigint
-"""
-_SUBTOTALS = "subtotals array<struct<product: string, entry_count: bigint, hits: bigint, bytes: bigint>>"
-
-
-def _file_table(spark: SparkSession, path: str, content: str, partition_by: Sequence[str] = ()) -> KeyedTable:
-    """A table that keeps a ``content`` column for the newest version of each file."""
-    version = "feed_id bigint, file_key string, landed_at timestamp, fetch_id bigint"
-    schema = f"{version}, {content}, period_kind string, period string"
-    return KeyedTable(spark, path, schema, _FILE, NEWEST_FILE, partition_by)
-
-
-def landed_files(spark: SparkSession, target: str) -> KeyedTable:
-    """The newest version of each feed's files, divided by kind of period and by period."""
-    return _file_table(spark, f"{target}/landed_stats", "body string", partition_by=_PERIOD)
-
-
-def _as_landed(files: DataFrame) -> DataFrame:
-    rows = entries.with_period(files).fillna({"period": _NO_PERIOD})
-    return rows.withColumn("fetch_id", F.lit(None).cast("bigint"))
+_VERSION = (*FILE, *NEWEST_FILE)
 
 
 def land_fetches(
     fetches: DataFrame, target: str, existing: DataFrame | None = None, calendar_year_weeks: bool = False
 ) -> DataFrame:
     """Land a stream of fetches, unparsed, in a store that starts as the ``existing`` files."""
-    store = landed_files(fetches.sparkSession, target)
+    landed = StatsStore(fetches.sparkSession, target).files
     if existing is not None:
-        store.seed(_as_landed(existing), one_per_key=True)
-    run_stream(fetches, target, "landing", lambda batch, _: store.upsert(files_to_land(batch, calendar_year_weeks)))
-    return store.read()
+        landed.seed(_as_landed(existing), one_per_key=True)
+    run_stream(fetches, target, "landing", lambda batch, _: landed.upsert(files_to_land(batch, calendar_year_weeks)))
+    return landed.read()
 
 
 def land_files(files: DataFrame, target: str) -> DataFrame:
     """Land a stream of files that already carry their period keys."""
-    store = landed_files(files.sparkSession, target)
-    run_stream(files, target, "file_landing", lambda batch, _: store.upsert(_as_landed(batch)))
-    return store.read()
+    landed = StatsStore(files.sparkSession, target).files
+    run_stream(files, target, "file_landing", lambda batch, _: landed.upsert(_as_landed(batch)))
+    return landed.read()
 
 
 def keep_usage_totals(fetches: DataFrame, target: str, existing: DataFrame) -> DataFrame:
@@ -65,33 +40,35 @@ def keep_usage_totals(fetches: DataFrame, target: str, existing: DataFrame) -> D
     Each version of a file is parsed once, into subtotals by product. A batch then totals the
     subtotals of the current versions again, but only in the periods that it touches.
     """
-    spark = fetches.sparkSession
-    store = landed_files(spark, target)
-    subtotals = _file_table(spark, f"{target}/usage_subtotals", _SUBTOTALS)
-    totals = KeyedTable(spark, f"{target}/usage_totals", _TOTALS, _PERIOD)
-
-    def land(files: DataFrame) -> None:
-        run_together(spark, lambda: store.upsert(files, one_per_key=True), lambda: count(files))
-
-    def count(files: DataFrame) -> None:
-        commit = subtotals.upsert(_subtotals(files), one_per_key=True)
-        touched = subtotals.log.scan([commit]).select(*_PERIOD).distinct()
-        # The calendar bounds this list. As literals, the periods reach the scan.
-        periods = touched.agg(F.collect_set("period")).first()[0]
-        current = subtotals.read().where(F.col("period").isin(periods)).select(*_PERIOD, F.inline("subtotals"))
-        summed = current.groupBy(*_PERIOD, "product").agg(
-            F.sum("entry_count").alias("entry_count"), F.count("*").alias("feed_count"), *sums()
-        )
-        totals.upsert(summed, clearing=touched)
+    store = StatsStore(fetches.sparkSession, target)
 
     def land_batch(batch: DataFrame, _: int) -> None:
-        land(checkpointed(latest_per_key(files_to_land(batch), _FILE, NEWEST_FILE)))
+        files = checkpointed(latest_per_key(files_to_land(batch), FILE, NEWEST_FILE))
+        run_together(store.spark, lambda: store.files.upsert(files, one_per_key=True), lambda: _count(files, store))
+
+    store.files.seed(_as_landed(existing), one_per_key=True)
+    if not store.totals.exists():
+        _count(store.files.read(), store)
+    run_stream(fetches, target, "usage_totals", land_batch, own_tables=[store.subtotals, store.totals])
+    return store.totals.read()
+
+
+def _as_landed(files: DataFrame) -> DataFrame:
+    rows = entries.with_period(files).fillna({"period": _NO_PERIOD})
+    return rows.withColumn("fetch_id", F.lit(None).cast("bigint"))
+
 
-    store.seed(_as_landed(existing), one_per_key=True)
-    if not totals.exists():
-        count(store.read())
-    run_stream(fetches, target, "usage_totals", land_batch, own_tables=[subtotals, totals])
-    return totals.read()
+def _count(files: DataFrame, store: StatsStore) -> None:
+    """Store the subtotals of the files, and total their periods anew."""
+    commit = store.subtotals.upsert(_subtotals(files), one_per_key=True)
+    touched = store.subtotals.log.scan([commit]).select(*PERIOD).distinct()
+    # The calendar bounds this list. As literals, the periods reach the scan.
+    periods = touched.agg(F.collect_set("period")).first()[0]
+    current = store.subtotals.read().where(F.col("period").isin(periods)).select(*PERIOD, F.inline("subtotals"))
+    totals = current.groupBy(*PERIOD, "product").agg(
+        F.sum("entry_count").alias("entry_count"), F.count("*").alias("feed_count"), *sums()
+    )
+    store.totals.upsert(totals, clearing=touched)
 
 
 def _subtotals(files: DataFrame) -> DataFrame:

@@ -9,8 +9,8 @@ import pytest
 from terrashelf.cli import main
 from terrashelf.sinks.catalog_store import CatalogStore
 from terrashelf.sinks.item_store import ItemStore
+from terrashelf.sinks.stats_store import StatsStore
 from terrashelf.sources.files import read_line_files
-from terrashelf.streaming.landing import landed_files
 from tests.brute_force import usage
 from tests.support.comparison import assert_same_rows, rows_of
 from tests.support.odd_archive import polygon, square
@@ -145,7 +145,9 @@ def test_usage_is_reported_from_json_and_geojson_files(spark, run, files, target
     assert rows_of(spark.read.csv(f"{target}/usage_report", header=True)) == [expected]
 
     run("land-files", stats=landed)
-    assert_same_rows(landed_files(spark, target).read().select("period"), [("202001",), ("202001",), ("202002",)])
+    assert_same_rows(StatsStore(spark, target).files.read().select("period"), [("202001",), ("202001",), ("202002",)])
+    run("usage-report", stats=f"{target}/landed_stats/", grids=files("grids", grids))
+    assert rows_of(spark.read.csv(f"{target}/usage_report", header=True)) == [expected]
 
 
 def test_fetches_can_land_under_calendar_year_weeks(run, odd):
@@ -153,7 +155,7 @@ def test_fetches_can_land_under_calendar_year_weeks(run, odd):
     assert "stats/week/202153.json" in shown
 
 
-def test_costs_layers_and_inventory_are_read_from_plain_files(run, files, listing):
+def test_costs_layers_and_inventory_are_read_from_plain_files(run, files, listing, target):
     text = base64.b64decode(log("START " * 40, report_line(250))).decode()
     shown = run("run-costs", logs=files("logs", {"writer/7/a.log": text}))
     assert "|7|128|128MB|1|250.0|0.624|" in shown.replace(" ", "")
@@ -162,6 +164,17 @@ def test_costs_layers_and_inventory_are_read_from_plain_files(run, files, listin
     shown = run("layer-freshness", "--realtime-only", snapshots=snapshots, as_of="2 Jan 2020 00:01")
     assert "quick|2020-01-0200:00:00|60|" in shown.replace(" ", "") and "slow" not in shown
     assert SECOND in run("load-inventory", inventory=listing)
+    loaded = f"{target}/current_objects"
+    assert run("replay", config=CONFIG, inventory=loaded, from_date="1 Jan 2020") == "sent 1 messages\n"
+
+
+def test_queries_run_on_imported_files(spark, run, files, target, bucket, listing):
+    tables = files("tables", {"archive.yaml": CONFIG.read_text()})
+    for table, folder in (("object_inventory", listing), ("catalog_docs", bucket)):
+        main(["import", table, f"--files={folder}", f"--archive={tables}"])
+    run("query", "catalog_broken_links", archive=tables)
+    broken = spark.read.parquet(f"{target}/results/catalog_broken_links").select("target_key", "problem")
+    assert rows_of(broken) == [(f"{TILE}/old_STAC.json", "no_item")]
 
 
 def test_any_query_can_be_run_and_kept(spark, run, odd, target):
