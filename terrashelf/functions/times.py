@@ -17,9 +17,9 @@ MICROS_PER_SECOND = 1_000_000
 SECONDS_PER_DAY = 86_400
 
 _DATE = r"(?!0000)\d{4}-\d\d-\d\d"
-_CLOCK = r"(?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d"
-_TIME_TEXT = rf"{_DATE}(?:[T ]{_CLOCK}(?:\.\d+)?(?:Z|[+-]\d\d:\d\d)?)?"
-_DATE_LENGTH = len("YYYY-MM-DD")
+_HOUR_AND_MINUTE = r"(?:[01]\d|2[0-3]):[0-5]\d"
+_TIME_TEXT = rf"{_DATE}(?:[T ]{_HOUR_AND_MINUTE}:[0-5]\d(?:\.\d+)?(?:Z|[+-]{_HOUR_AND_MINUTE})?)?"
+_DATE_LENGTH, _OFFSET_LENGTH = len("YYYY-MM-DD"), len("+hh:mm")
 # Further ways in which people type a time. None can be taken for another day, as 01/02/2020 could.
 _TYPED_DATES = ("%Y-%m-%d", "%Y/%m/%d", "%d %b %Y", "%d %B %Y", "%b %d %Y", "%B %d %Y", "%d-%b-%Y", "%d-%B-%Y")
 _TYPED_CLOCKS = ("", " %H:%M", " %H:%M:%S")
@@ -27,12 +27,19 @@ _TYPED_CLOCKS = ("", " %H:%M", " %H:%M:%S")
 
 def instant(text: Column) -> Column:
     """The instant that readable time text names, to the microsecond; otherwise null."""
-    missing_part = (
-        F.when(F.octet_length(text) == _DATE_LENGTH, "T00:00:00Z")
-        .when(text.endswith("Z") | _has_offset(text), "")
-        .otherwise("Z")
+
+    def in_utc(local: Column) -> Column:
+        return F.concat(local, F.lit("Z")).try_cast("timestamp")
+
+    # Spark's own reading of offsets ends at 18 hours.
+    offset = F.right(text, F.lit(_OFFSET_LENGTH)).try_cast("interval hour to minute")
+    moment = (
+        F.when(text.endswith("Z"), text.try_cast("timestamp"))
+        .when(F.octet_length(text) == _DATE_LENGTH, in_utc(F.concat(text, F.lit("T00:00:00"))))
+        .when(_has_offset(text), in_utc(F.left(text, F.octet_length(text) - _OFFSET_LENGTH)) - offset)
+        .otherwise(in_utc(text))
     )
-    return F.when(text.rlike(rf"\A{_TIME_TEXT}\z"), F.concat(text, missing_part).try_cast("timestamp"))
+    return F.when(text.rlike(rf"\A{_TIME_TEXT}\z"), moment)
 
 
 def time_text(moment: Column | str) -> Column:
@@ -44,14 +51,14 @@ def zoned_seconds(text: Column) -> Column:
     """Readable time text as ``YYYY-MM-DDThh:mm:ss+hh:mm``, keeping its own clock and offset."""
     day = F.substring(text, 1, _DATE_LENGTH)
     clock = F.substring(text, _DATE_LENGTH + 2, len("hh:mm:ss"))
-    offset = F.when(_has_offset(text), F.substring(text, -6, 6)).otherwise("+00:00")
+    offset = F.when(_has_offset(text), F.right(text, F.lit(_OFFSET_LENGTH))).otherwise("+00:00")
     return F.when(text == day, F.concat(day, F.lit("T00:00:00+00:00"))).otherwise(
         F.concat(day, F.lit("T"), clock, offset)
     )
 
 
 def _has_offset(text_with_clock: Column) -> Column:
-    return F.substring(text_with_clock, -6, 1).isin("+", "-")
+    return F.substring(text_with_clock, -_OFFSET_LENGTH, 1).isin("+", "-")
 
 
 def parse_time_argument(text: str) -> datetime:

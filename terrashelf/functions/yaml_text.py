@@ -60,7 +60,8 @@ def from_yaml(text: Column | str, fields: Sequence[YamlField]) -> Column:
     """A struct of ``fields``, ``parse_error`` and ``unparsed_text``.
 
     The last two are null if the text holds a mapping, and the fields are null if it does not.
-    Scalars keep their spelling, so a time reads the same with and without quotes.
+    Scalars keep their spelling, so a time reads the same with and without quotes. Only decimal
+    numbers count as numbers, so ``12:30`` and ``0x1F`` do not.
     """
 
     @F.arrow_udf(T.StringType())

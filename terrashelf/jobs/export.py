@@ -21,7 +21,7 @@ def export_documents(spark: SparkSession, target: str, bucket_root: str, everyth
 
     Only what was stored since the last export to that root is written, unless ``everything`` is
     asked for. Items go first, so that no new catalog links to an item that is not there yet. Keys
-    that would lead out of the root or are too long for it are quarantined. Nothing is ever deleted
+    that would lead out of the root or that it cannot hold are quarantined. Nothing is ever deleted
     from the bucket.
     """
 

@@ -4,10 +4,13 @@ Jobs only ever replace folders of a fixed name that they keep inside their targe
 itself, so a target can safely hold other things.
 """
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from terrashelf.sources.files import read_quoted_csv
+
 # RFC 4180 quoting, with all white space and line breaks inside values kept.
 CSV_DIALECT = {
     "escape": '"',
@@ -42,5 +45,5 @@ def write_csv(rows: DataFrame, target: str, name: str, partition_by: Sequence[st
 def read_csv(spark: SparkSession, target: str, name: str, columns: Sequence[str]) -> DataFrame:
     """Read what ``write_csv`` wrote, all as text."""
     schema = ", ".join(f"`{column}` string" for column in columns)
-    # An empty field is null either way. Naming another null value lets "" stay an empty text.
-    return spark.read.csv(f"{target}/{name}", schema, header=True, multiLine=True, nullValue="\0", **CSV_DIALECT)
+    # An empty field is null either way. Naming a null value that never occurs lets "" stay an empty text.
+    return read_quoted_csv(spark, f"{target}/{name}", schema, header=True, nullValue=uuid.uuid4().hex)

@@ -47,8 +47,13 @@ def put_json_objects(pieces: DataFrame, root: str) -> DataFrame:
     return checked.mapInArrow(put_all, "key string, size_bytes bigint")
 
 
-def _put(filesystem: fs.FileSystem, path: str, rows: Iterator[dict]) -> int:
-    if isinstance(filesystem, fs.LocalFileSystem):
-        filesystem.create_dir(path.rpartition("/")[0])
-    with filesystem.open_output_stream(path, compression=None, metadata=_JSON) as stream:
+def _put(filesystem: fs.FileSystem, path: str, rows: Iterator[dict]) -> int | None:
+    try:
+        if isinstance(filesystem, fs.LocalFileSystem):
+            filesystem.create_dir(path.rpartition("/")[0])
+        stream = filesystem.open_output_stream(path, compression=None, metadata=_JSON)
+    except (FileExistsError, IsADirectoryError, NotADirectoryError):
+        # Unlike a bucket, a file system cannot hold a key that is also a folder of other keys.
+        return None
+    with stream:
         return sum(stream.write(row["text"].encode()) for row in rows)

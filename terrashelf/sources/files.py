@@ -125,6 +125,16 @@ def read_grid_files(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:
     return reduce(DataFrame.unionByName, (features(place, *named) for place, named in enumerate(paths.items())))
 
 
+def read_quoted_csv(spark: SparkSession, path: str, schema: str, **options: str | bool) -> DataFrame:
+    """RFC 4180 files, with every character inside quotes kept as it is.
+
+    Left to itself, Spark guesses the line ending and rewrites it inside values too, and it takes a
+    NUL beside a quote for an escape.
+    """
+    exact = {"multiLine": True, "lineSep": "\n", "escape": '"', "charToEscapeQuoteEscaping": '"'}
+    return spark.read.csv(path, schema, **exact, **options)
+
+
 def read_line_files(spark: SparkSession, path: str, list_kind: str) -> DataFrame:
     """``key_lists`` from text files of ``keys`` or ``urls``. Large files are read in parallel."""
     lines = spark.read.text(path).select(

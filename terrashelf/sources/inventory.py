@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from terrashelf.functions.times import time_text
 from terrashelf.operators.joins import lookup
+from terrashelf.sources.files import read_quoted_csv
 from terrashelf.sources.filesystem import escape_glob, matching_paths
 
 MANIFEST_NAME = "manifest.json"
@@ -38,7 +39,7 @@ def read_inventory(spark: SparkSession, location: str) -> DataFrame:
 
 def read_inventory_csv(spark: SparkSession, path: str) -> DataFrame:
     """``object_inventory`` from headerless, quoted CSV files. A bad value never costs its row."""
-    rows = spark.read.csv(path, _PLAIN_CSV, escape='"', multiLine=True)
+    rows = read_quoted_csv(spark, path, _PLAIN_CSV)
     return _with_filled_names(rows).selectExpr(
         "object_key", "version_id", "bucket", "try_cast(size AS bigint) AS size_bytes", "last_modified", "etag"
     )

@@ -85,6 +85,11 @@ TIME_TEXTS = [
     "2019-03-04 11:20:30.9+10:00",
     "2019-03-04T11:20:30.123456789Z",
     "1969-12-31T23:59:59.5-03:30",
+    "2019-10-06T23:59:59+23:59",
+    "2019-04-06T00:00:00-19:00",
+    "2019-03-04T11:20:30-00:01",
+    "2019-03-04T11:20:30+24:00",
+    "2019-03-04T11:20:30+10:60",
     "2020-02-29",
     "2019-02-29",
     "2019-3-4",

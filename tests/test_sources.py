@@ -1,6 +1,8 @@
-"""Inventory reports, and fetching uploads by key. All files are made up for the tests."""
+"""CSV files, inventory reports, and fetching uploads by key. All files are made up for the tests."""
 
+import csv
 import gzip
+import itertools
 import json
 from functools import partial
 
@@ -9,6 +11,7 @@ import pyarrow.parquet
 import pytest
 
 from terrashelf.plans.inventory.objects import object_table
+from terrashelf.sinks.files import read_csv, write_csv
 from terrashelf.sources.files import read_dataset_files
 from terrashelf.sources.inventory import read_inventory
 from terrashelf.sources.uploads import UploadBucket, UploadTable
@@ -18,6 +21,7 @@ from tests.support.rows import arrow_table, frame
 from tests.support.settings import final_plan, session_settings
 
 UPLOAD_COLUMNS = ("upload_id", "object_key", "uploaded_at", "yaml_text")
+AWKWARD_TEXTS = ["".join(text) for size in range(5) for text in itertools.product('\r\na\0"\\, ', repeat=size)]
 
 
 @pytest.fixture
@@ -34,6 +38,20 @@ def write_manifest(reports, time, file_format, file_schema, *names):
     return str(manifest)
 
 
+@pytest.mark.parametrize("line_ending", ["\n", "\r\n"])
+def test_any_key_survives_a_csv_inventory(spark, tmp_path, line_ending):
+    rows = [(text, str(number), "b", 1, "soon", "tag") for number, text in enumerate(AWKWARD_TEXTS[1:])]
+    with (tmp_path / "0.csv").open("w", newline="", encoding="utf-8") as file:
+        csv.writer(file, quoting=csv.QUOTE_ALL, lineterminator=line_ending).writerows(rows)
+    assert_same_rows(read_inventory(spark, str(tmp_path)), rows)
+
+
+def test_any_value_survives_a_csv_report(spark, target):
+    rows = [(text, str(number), text) for number, text in enumerate([None, *AWKWARD_TEXTS])]
+    write_csv(frame(spark, "first string, number string, last string", rows), target, "report")
+    assert_same_rows(read_csv(spark, target, "report", ["first", "number", "last"]), rows)
+
+
 def test_the_latest_csv_report_is_read_by_its_own_columns(spark, reports):
     lines = {
         "old.csv.gz": '"b","gone.tif"\n',
