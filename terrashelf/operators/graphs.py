@@ -59,6 +59,43 @@ def shortest_distances(edges: DataFrame) -> DataFrame:
     return known
 
 
+def reachable_sums(edges: DataFrame, weights: DataFrame) -> DataFrame:
+    """For each ``node`` of ``weights``, its other columns summed over itself and all that it reaches.
+
+    A node with one incoming edge is *owned* by that edge's source, and a node with more is a
+    *junction*. What a node reaches falls into disjoint parts: each junction on its way with all that
+    the junction owns, and what the node owns itself. Each part is summed once, so a link to a large
+    subtree costs one row, however many such links there are.
+
+    ``edges`` must be distinct and join two different nodes. Both inputs are read several times.
+    """
+    sums = [F.sum(name).alias(name) for name in weights.columns if name != "node"]
+    marked = checkpointed(lookup(edges, edges.groupBy("dst").agg((F.count("*") > 1).alias("to_junction")), "dst"))
+    itself = weights.selectExpr("node AS src", "node AS dst")
+    owned = shortest_distances(marked.where("NOT to_junction")).drop("distance").union(itself)
+
+    entering = marked.where("to_junction")
+    nearest = checkpointed(_followed_by(owned, entering).distinct())
+    between_junctions = lookup(nearest, entering.selectExpr("dst AS src").distinct(), "src", "left_semi")
+    junctions = checkpointed(nearest.union(_followed_by(nearest, shortest_distances(between_junctions))).distinct())
+
+    # A node that comes back to the junction that owns it is already counted there.
+    circling = junctions.join(owned.selectExpr("dst AS src", "src AS dst"), ["src", "dst"], "left_semi")
+    parts = junctions.union(itself.join(circling.select("src"), "src", "left_anti"))
+
+    def summed(pairs: DataFrame, values: DataFrame) -> DataFrame:
+        weighted = lookup(pairs, values.withColumnRenamed("node", "dst"), "dst")
+        return weighted.groupBy(F.col("src").alias("node")).agg(*sums)
+
+    return summed(parts, summed(owned, weights))
+
+
+def _followed_by(first: DataFrame, second: DataFrame) -> DataFrame:
+    """``src, dst`` for each pair in ``first`` that a pair in ``second`` continues."""
+    legs = first.selectExpr("src", "dst AS middle"), second.selectExpr("src AS middle", "dst")
+    return lookup(*legs, "middle", "inner").drop("middle")
+
+
 def walk_ends(nodes: DataFrame) -> DataFrame:
     """Follow ``next`` from every ``node`` until it is null or leads to a node already visited.
 

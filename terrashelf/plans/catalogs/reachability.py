@@ -1,6 +1,6 @@
 """The published catalogs as a graph: what can be reached downwards and where parents lead."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from terrashelf.functions.keys import ROOT_CATALOG_KEY
@@ -37,36 +37,32 @@ def subtree_totals(versions: DataFrame, base_url: str) -> DataFrame:
     """The catalogs and the distinct items that can be reached beneath each catalog.
 
     An item that one catalog lists is counted there, and only the count travels upwards. Just the
-    items that several catalogs list need to be told apart for each ancestor.
+    items that several catalogs list become nodes of the graph.
     """
     members = current_links(versions, base_url).where(is_member())
     links = checkpointed(members.select("catalog_key", "rel", "target_key").distinct())
-    itself = _catalogs(versions, "src").withColumn("dst", F.col("src"))
-    beneath = graphs.shortest_distances(_child_steps(links, versions)).drop("distance").unionByName(itself)
-
-    items = links.where(F.col("rel") == "item").select(F.col("catalog_key").alias("dst"), "target_key")
-    repeated = items.groupBy("target_key").count().where(F.col("count") > 1)
-    shared = lookup(items, repeated, "target_key", "left_semi")
-    surplus = (
-        lookup(shared, beneath, "dst", "inner")
-        .groupBy("src")
-        .agg((F.count("*") - F.count_distinct("target_key")).alias("surplus"))
-    )
-    totals = (
-        lookup(beneath, items.groupBy("dst").count(), "dst")
-        .fillna({"count": 0})
-        .groupBy("src")
-        .agg(
-            (F.count("*") - 1).alias("descendant_count"),
-            F.sum(F.when(F.col("src") == F.col("dst"), F.col("count"))).alias("own_items"),
-            F.sum("count").alias("listings"),
-        )
+    items = links.where(F.col("rel") == "item")
+    shared = items.groupBy("target_key").agg((F.count("*") > 1).alias("is_shared")).where("is_shared")
+    listings = lookup(items, shared, "target_key")
+    counts = listings.groupBy("catalog_key").agg(F.count("*").alias("own_items"), F.count("is_shared").alias("shared"))
+    catalogs = checkpointed(_catalogs(versions).join(counts, "catalog_key", "left").fillna(0))
+    shared_links = checkpointed(listings.where("is_shared").select(_node("catalog_key"), _node("target_key", "item")))
+
+    edges = _child_steps(links, versions).select(_node("src"), _node("dst")).union(shared_links)
+    weights = catalogs.select(_node("catalog_key"), F.lit(1), F.col("own_items") - F.col("shared")).union(
+        shared_links.select("target_key", F.lit(0), F.lit(1)).distinct()
     )
-    return totals.join(surplus, "src", "left").selectExpr(
-        "src AS catalog_key", "descendant_count", "own_items", "listings - coalesce(surplus, 0) AS total_items"
+    totals = graphs.reachable_sums(checkpointed(edges), weights.toDF("node", "catalogs", "total_items"))
+    return catalogs.join(totals, _node("catalog_key") == F.col("node")).selectExpr(
+        "catalog_key", "catalogs - 1 AS descendant_count", "own_items", "total_items"
     )
 
 
+def _node(key: str, kind: str = "catalog") -> Column:
+    """The column with its kind put in front, because one key can be linked as a child and as an item."""
+    return F.concat(F.lit(f"{kind} "), key).alias(key)
+
+
 def parent_chains(versions: DataFrame, base_url: str) -> DataFrame:
     """Where following first parent links from each catalog ends: root, no_parent, broken or cycle."""
     parent_link = F.when(F.col("rel") == "parent", F.struct("link_no", "target_key"))

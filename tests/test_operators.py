@@ -160,6 +160,24 @@ def test_shortest_distances_between_all_connected_nodes(spark, edges):
     assert_same_rows(graphs.shortest_distances(frame(spark, "src int, dst int", edges)), expected)
 
 
+def test_reachable_sums_count_each_node_once(spark, chance, edges):
+    rings = [(200, 201), (201, 202), (202, 200), (202, 203), (203, 204), (203, 0)]
+    tangles = [(base + chance.randrange(8), base + chance.randrange(8)) for base in [*range(300, 700, 8)] * 9]
+    links = sorted({(src, dst) for src, dst in edges + rings + tangles if src != dst})
+    graph, weights = neighbours(links), {node: chance.randrange(10**6) for node in range(700)}
+    expected = [(node, sum(weights[reached] for reached in distances(graph, node))) for node in weights]
+    inputs = frame(spark, "src int, dst int", links), frame(spark, "node int, weight int", list(weights.items()))
+    assert_same_rows(graphs.reachable_sums(*inputs), expected)
+
+
+def test_links_back_to_the_root_do_not_pair_all_nodes(spark):
+    size = 100_000
+    tree = spark.range(1, size).selectExpr("(id - 1) div 400 AS src", "id AS dst")
+    edges = tree.union(spark.range(1, size).selectExpr("id", "0L"))
+    totals = graphs.reachable_sums(edges, spark.range(size).selectExpr("id AS node", "1 AS nodes"))
+    assert_same_rows(totals.groupBy("nodes").count(), [(size, size)])
+
+
 def test_walks_end_at_a_dead_end_or_before_a_repeat(spark, chance):
     following = {node: chance.choice([None, *range(60)]) for node in range(60)}
     following |= {node: node + 1 for node in range(100, 170)} | {170: 130}
