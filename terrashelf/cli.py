@@ -205,6 +205,12 @@ def _refresh_catalogs(call: _Call) -> DataFrame:
     return catalog_refresh.refresh_catalogs(call.deliveries(), call.config, call.options.target, call.source)
 
 
+@_command("repair-catalogs", "--config --inventory --target", "--published")
+def _repair_catalogs(call: _Call) -> DataFrame:
+    """Rewrite the catalogs whose links differ from the items in the inventory."""
+    return catalogs.repair_catalogs(call.inventory, call.config, call.open_catalogs())
+
+
 @_command("purge-catalogs", "--inventory --prefix --target", "--published")
 def _purge_catalogs(call: _Call) -> DataFrame:
     """Take one product's catalogs out of the store, and list them in delete batches."""

@@ -1,9 +1,9 @@
-"""Building, updating and purging the catalogs in a store.
+"""Building, updating, repairing and purging the catalogs in a store.
 
 Catalogs are written in batch and never per message, so that no two writers race for one document.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -11,14 +11,16 @@ from pyspark.sql import functions as F
 
 from terrashelf.config import ArchiveConfig
 from terrashelf.functions.times import parse_time_argument
+from terrashelf.operators.joins import lookup
 from terrashelf.operators.sequences import assign_batches
+from terrashelf.plans.catalogs.changes import dry_run_report
 from terrashelf.plans.catalogs.rendering import member_links
 from terrashelf.plans.catalogs.tree import CatalogTree
 from terrashelf.plans.inventory import key_lists, objects
 from terrashelf.sinks.catalog_store import CatalogStore
 from terrashelf.sinks.files import quarantine, saved
 from terrashelf.sources.files import lines_from_keys, read_line_files
-from terrashelf.workspace import run_together
+from terrashelf.workspace import checkpointed, run_together
 
 # The most keys that an object store deletes in one request.
 DELETES_PER_BATCH = 1000
@@ -78,10 +80,27 @@ def _publish(
         else:
             store.write(tree.catalogs(), member_links(tree.members(), config), config)
 
+    run_together(store.spark, write, *_quarantines(tree, store.target, **set_aside))
+
+
+def _quarantines(tree: CatalogTree, target: str, **set_aside: DataFrame) -> list[Callable[[], None]]:
+    """The actions that set aside what the tree could not use, and any further rows."""
     set_aside |= {"catalog_keys": tree.rejected_keys(), "catalog_conflicts": tree.conflicts()}
-    run_together(
-        store.spark, write, *(partial(quarantine, rows, store.target, name) for name, rows in set_aside.items())
-    )
+    return [partial(quarantine, rows, target, name) for name, rows in set_aside.items()]
+
+
+def repair_catalogs(inventory: DataFrame, config: ArchiveConfig, store: CatalogStore) -> DataFrame:
+    """Make the catalogs above the inventory's items list exactly those items, and report the changes.
+
+    This restores lost links and drops dead ones. Catalogs that are already right are not written
+    again, and neither are those in no item's chain, such as the hand-kept ones.
+    """
+    tree = CatalogTree.build(objects.converted_dataset_keys(inventory, config), config)
+    report = checkpointed(dry_run_report(store.links(config), tree).where(F.col("action").isin("create", "change")))
+    catalogs = checkpointed(lookup(tree.catalogs(), report, "catalog_key", "left_semi"))
+    links = member_links(lookup(tree.members(), report, "catalog_key", "left_semi"), config)
+    run_together(store.spark, lambda: store.write(catalogs, links, config), *_quarantines(tree, store.target))
+    return report
 
 
 def purge_catalogs(inventory: DataFrame, store: CatalogStore, product_prefix: str) -> DataFrame:

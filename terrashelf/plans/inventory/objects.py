@@ -57,6 +57,12 @@ def dataset_keys(inventory: DataFrame, config: ArchiveConfig, modified_after: da
     return rows.select("object_key")
 
 
+def converted_dataset_keys(inventory: DataFrame, config: ArchiveConfig) -> DataFrame:
+    """``dataset_keys`` for the datasets whose item the inventory lists."""
+    key = F.col("object_key")
+    return dataset_keys(inventory.where(keys.is_item(key)).withColumn("object_key", keys.metadata_key_of(key)), config)
+
+
 def catalog_keys(inventory: DataFrame, product_prefix: str) -> DataFrame:
     """The distinct ``object_key`` of the catalog files whose key holds the prefix anywhere."""
     key = F.col("object_key")

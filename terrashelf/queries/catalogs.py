@@ -84,6 +84,13 @@ def catalog_merge_since(
     return changes.merge_report(before, store.links(archive.config), built)
 
 
+def catalog_repair(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Rewrite just the published catalogs that miss items of the bucket or list items that it lacks."""
+    archive = Archive(spark, folder)
+    store = _store_of_published(archive, target)
+    return catalog_jobs.repair_catalogs(archive.table("object_inventory"), archive.config, store)
+
+
 def catalog_purge(
     spark: SparkSession,
     folder: str,

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from terrashelf.sources.filesystem import SUCCESS_MARK, escape_glob, matching_paths
+from terrashelf.sources.filesystem import LEAVE_SUCCESS_MARK, SUCCESS_MARK, escape_glob, matching_paths
 
 
 @dataclass(frozen=True)
@@ -43,7 +43,7 @@ class AppendLog:
             # Few tasks write each folder, so it gets few files. A large one is still split.
             typed = typed.hint("rebalance", *self.partition_by)
         name = f"{number:010d}-{uuid.uuid4().hex[:8]}-{label}"
-        typed.write.partitionBy(*self.partition_by).parquet(f"{self.path}/commit={name}")
+        typed.write.options(**LEAVE_SUCCESS_MARK).partitionBy(*self.partition_by).parquet(f"{self.path}/commit={name}")
         return name
 
     def read(self) -> DataFrame:

@@ -6,7 +6,7 @@ from urllib.parse import quote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from terrashelf.sources.filesystem import is_complete
+from terrashelf.sources.filesystem import LEAVE_SUCCESS_MARK, is_complete
 from terrashelf.sources.schemas import QUEUE_MESSAGES
 from terrashelf.sources.tables import stream_table
 
@@ -22,9 +22,9 @@ class Inbox:
     spark: SparkSession
     target: str
 
-    def stream(self, files_per_batch: int | None = None) -> DataFrame:
+    def stream(self) -> DataFrame:
         """The messages of all replays, as they arrive."""
-        return stream_table(self.spark, "queue_messages", f"{self.target}/{INBOX}", files_per_batch)
+        return stream_table(self.spark, "queue_messages", f"{self.target}/{INBOX}")
 
     def has_sent(self, replay_id: str) -> bool:
         """Whether a replay was sent in full."""
@@ -51,7 +51,7 @@ class Inbox:
             "object_key",
             "batch_no",
             F.col("entry_no").cast("string").alias("entry_id"),
-        ).write.mode("append").parquet(self._folder(replay_id))
+        ).write.options(**LEAVE_SUCCESS_MARK).mode("append").parquet(self._folder(replay_id))
 
     def sent(self, replay_id: str) -> DataFrame:
         """The messages of one replay, with their keys, batches and places."""

@@ -51,6 +51,6 @@ class Archive:
         """The whole table on all cores, however few its files, for work that parses every row."""
         return spread(self.table(name))
 
-    def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
+    def stream(self, name: str) -> DataFrame:
         """The table's files as they arrive."""
-        return stream_table(self.spark, name, self.path(name), files_per_batch)
+        return stream_table(self.spark, name, self.path(name))

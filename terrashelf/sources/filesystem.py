@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 # Spark leaves this file in a folder as the last step of a successful write.
 SUCCESS_MARK = "_SUCCESS"
+# Some clusters turn the mark off. Writers that rely on it turn it back on with this option.
+LEAVE_SUCCESS_MARK = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 # The bytes that object stores allow in a key, and file systems in one name.
 _LONGEST_KEY, _LONGEST_NAME = 1024, 255
 

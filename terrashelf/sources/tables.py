@@ -5,17 +5,19 @@ from pyspark.sql import DataFrame, SparkSession
 from terrashelf.sources.filesystem import escape_glob
 from terrashelf.sources.schemas import TABLES
 
+# A long backlog is taken in batches of at most this size, so that a stop loses little work.
+BATCH_BYTES_PER_CORE = 256 * 2**20
+
 
 def read_table(spark: SparkSession, name: str, path: str) -> DataFrame:
     """Parquet files that have the schema of the named table."""
     return spark.read.schema(TABLES[name]).parquet(path)
 
 
-def stream_table(spark: SparkSession, name: str, path: str, files_per_batch: int | None = None) -> DataFrame:
+def stream_table(spark: SparkSession, name: str, path: str) -> DataFrame:
     """Parquet files of the named table as they arrive, at any depth below ``path``."""
-    reader = spark.readStream.schema(TABLES[name]).option("recursiveFileLookup", True)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    batch_bytes = BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+    reader = spark.readStream.schema(TABLES[name]).options(recursiveFileLookup=True, maxBytesPerTrigger=batch_bytes)
     # A stream refuses a plain path to a single file, but takes a pattern that matches it.
     folder, slash, last = escape_glob(path.rstrip("/")).rpartition("/")
     return reader.parquet(f"{folder}{slash}{{{last}}}")

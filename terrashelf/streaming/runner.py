@@ -1,5 +1,7 @@
 """Running a stream against its checkpoint."""
 
+import logging
+import time
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
@@ -7,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from terrashelf.sinks.keyed_table import KeyedTable
 
+_log = logging.getLogger(__name__)
+
 # Each batch adds a commit to its tables. Merging them this often keeps reading them cheap.
 BATCHES_PER_COMPACTION = 100
 
@@ -35,7 +39,9 @@ def run_stream(
     """
 
     def handle_and_compact(batch: DataFrame, batch_id: int) -> None:
+        started = time.monotonic()
         handle_batch(batch, batch_id)
+        _log.info("stream %s stored batch %d in %.1f s", name, batch_id, time.monotonic() - started)
         if (batch_id + 1) % BATCHES_PER_COMPACTION == 0:
             for table in own_tables:
                 table.compact()

@@ -196,6 +196,15 @@ def catalog_merge_since(tables):
     return [(*link, "stored" if link not in new else "both" if link in old else "new") for link in old | new]
 
 
+def catalog_repair(tables):
+    keys = [key.removesuffix("_STAC.json") + ".yaml" for key in current_objects(tables) if key.endswith("_STAC.json")]
+    starts, stored = tuple(product.prefix for product in tables.products), stored_members(tables)
+    for key, built in build(tables, [key for key in keys if key.startswith(starts)]).items():
+        old = stored.get(key, set())
+        if old != built.members:
+            yield key, "change" if key in stored else "create", len(built.members - old), len(old - built.members)
+
+
 def purged_keys(tables, prefix):
     return sorted(key for key in current_objects(tables) if prefix in key and common.file_name(key) == ROOT)
 

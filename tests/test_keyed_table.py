@@ -76,6 +76,13 @@ def test_a_bookmark_keeps_each_readers_place(spark, rows, tmp_path):
     assert (one.unread(), other.unread()) == ([first], [first, second])
 
 
+def test_commits_show_on_a_cluster_that_leaves_no_success_marks(spark, rows, target):
+    table = KeyedTable(spark, target, SCHEMA, ["key"])
+    with session_settings(spark, {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}):
+        table.upsert(rows(("a", 1)))
+    assert_same_rows(table.read(), [("a", 1)])
+
+
 def test_a_write_that_fails_is_never_seen(spark, rows, target):
     table = KeyedTable(spark, target, SCHEMA, ["key"])
     table.upsert(rows(("a", 1)))

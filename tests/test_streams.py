@@ -85,6 +85,15 @@ def test_conversion_writes_items_dead_letters_and_counts(spark, odd, target):
     assert store.items.log.commits() == commits
 
 
+def test_a_long_backlog_is_taken_in_several_batches(spark, odd, tmp_path, target, monkeypatch):
+    monkeypatch.setattr("terrashelf.sources.tables.BATCH_BYTES_PER_CORE", 1)
+    tables = odd_archive.odd_tables()
+    write_archive(tmp_path / "archive", {"queue_messages": tables["queue_messages"][::2]}, "first")
+    folder = write_archive(tmp_path / "archive", tables | {"queue_messages": tables["queue_messages"][1::2]})
+    assert_same_rows(QUERIES["item_conversion_stream"](spark, folder, target), items.item_conversion_stream(odd))
+    assert ItemStore(spark, target).batches.read().count() == 2
+
+
 def test_further_records_are_converted_on_request(spark, tmp_path, target):
     body = message(f"{TILE}/red.tif", BUSY_KEY, None, f"{TILE}/absent.yaml")
     deliveries = [(1, 1, 1, START, START, 1, body), (2, 2, 1, START, START, 1, "{cut")]
