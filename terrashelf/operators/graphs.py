@@ -2,9 +2,10 @@
 
 None has a limit on the length of paths, and all end on graphs with cycles. Every pass is
 checkpointed in the shared folder, so plans stay short and a lost executor costs one pass at most.
-"""
 
-from itertools import count
+A node with exactly one incoming edge is *owned* by that edge's source, and through it by whatever
+owns the source. Any other node is a *junction*. A graph that is nearly a tree has few junctions.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,30 +13,39 @@ from pyspark.sql import functions as F
 from terrashelf.operators.joins import lookup
 from terrashelf.workspace import checkpointed
 
-# A breadth-first search merges its levels this often, so that its plan does not grow with depth.
-_LEVELS_PER_MERGE = 16
 
-
-def breadth_first(edges: DataFrame, starts: DataFrame) -> DataFrame:
+def depths_below(edges: DataFrame, starts: DataFrame) -> DataFrame:
     """``node, depth, via`` for all that can be reached from the ``node`` values of ``starts``.
 
-    ``via`` is the least node of the level above with an edge to the node. ``edges`` is read once
-    per level and should be checkpointed.
+    ``via`` is the least node of the level above with an edge to the node. Every node first finds
+    how far it lies below its junction, and the search then runs from junction to junction only.
+    ``edges`` is read several times and should be checkpointed.
     """
-    no_node = F.lit(None).cast(starts.schema["node"].dataType)
-    reached = level = checkpointed(starts.select("node", F.lit(0).alias("depth"), no_node.alias("via")))
-    for depth in count(1):
-        steps = lookup(edges, level.select(F.col("node").alias("src"), "depth"), "src", "inner")
-        arrivals = steps.groupBy(F.col("dst").alias("node")).agg(
-            (F.min("depth") + 1).alias("depth"), F.min("src").alias("via")
-        )
-        level = checkpointed(arrivals.join(reached, "node", "left_anti"))
-        if level.isEmpty():
+    # A start counts as a junction, whatever leads to it.
+    is_owned = (F.count("src") == 1) & ~F.bool_or("is_start")
+    owners = checkpointed(
+        edges.selectExpr("dst AS node", "src", "false AS is_start")
+        .union(edges.selectExpr("src", "NULL", "false"))
+        .union(starts.selectExpr("node", "NULL", "true"))
+        .groupBy("node")
+        .agg(F.when(is_owned, F.max("src")).alias("next"))
+    )
+    placed = _jump_ahead(owners).where("ended").selectExpr("node", "at", "int(hops) AS hops")
+    entering = lookup(edges, owners.where("next IS NULL").selectExpr("node AS dst"), "dst", "left_semi")
+    bridges = checkpointed(lookup(entering, placed.withColumnRenamed("node", "src"), "src", "inner"))
+
+    best = improved = starts.selectExpr("node", "0 AS depth", "NULL AS via")
+    while True:
+        crossed = lookup(bridges, improved.selectExpr("node AS at", "depth"), "at", "inner")
+        offers = crossed.selectExpr("dst AS node", "depth + hops + 1 AS depth", "src AS via", "true AS is_new")
+        ways = offers.unionByName(best.withColumn("is_new", F.lit(False)))
+        shortest = F.min(F.struct("depth", "via", "is_new")).alias("way")
+        chosen = checkpointed(ways.groupBy("node").agg(shortest).select("node", "way.*"))
+        best, improved = chosen.drop("is_new"), chosen.where("is_new")
+        if improved.isEmpty():
             break
-        reached = reached.unionByName(level)
-        if depth % _LEVELS_PER_MERGE == 0:
-            reached = checkpointed(reached.repartition("node"))
-    return reached
+    reached = lookup(placed.join(owners, "node"), best.withColumnRenamed("node", "at"), "at", "inner")
+    return reached.selectExpr("node", "depth + hops AS depth", "coalesce(next, via) AS via")
 
 
 def shortest_distances(edges: DataFrame) -> DataFrame:
@@ -62,9 +72,8 @@ def shortest_distances(edges: DataFrame) -> DataFrame:
 def reachable_sums(edges: DataFrame, weights: DataFrame) -> DataFrame:
     """For each ``node`` of ``weights``, its other columns summed over itself and all that it reaches.
 
-    A node with one incoming edge is *owned* by that edge's source, and a node with more is a
-    *junction*. What a node reaches falls into disjoint parts: each junction on its way with all that
-    the junction owns, and what the node owns itself. Each part is summed once, so a link to a large
+    What a node reaches falls into disjoint parts: each junction on its way with all that the
+    junction owns, and what the node owns itself. Each part is summed once, so a link to a large
     subtree costs one row, however many such links there are.
 
     ``edges`` must be distinct and join two different nodes. Both inputs are read several times.

@@ -24,7 +24,7 @@ def crawl(versions: DataFrame, base_url: str) -> DataFrame:
     """Each catalog's depth below the root, the catalog it is reached by, and its inbound links."""
     steps = checkpointed(_child_steps(current_links(versions, base_url), versions))
     nodes = _catalogs(versions, "node")
-    reached = graphs.breadth_first(steps, nodes.where(F.col("node") == ROOT_CATALOG_KEY))
+    reached = graphs.depths_below(steps, nodes.where(F.col("node") == ROOT_CATALOG_KEY))
     inbound = steps.groupBy(F.col("dst").alias("node")).count()
     return (
         nodes.join(reached, "node", "left")

@@ -144,16 +144,26 @@ def edges(chance):
     return [*tangle, *tangle[:5], (3, 3), (100, 0), *((node + 1, node) for node in range(100, 118))]
 
 
-def test_breadth_first_gives_depths_and_least_predecessors(spark, edges):
-    depths = distances(neighbours(edges), 118)
+def assert_depths_and_least_predecessors(spark, edges, start):
+    depths = distances(neighbours(edges), start)
     expected = [
         (node, depth, min((src for src, dst in edges if dst == node and depths.get(src) == depth - 1), default=None))
         for node, depth in depths.items()
     ]
-    found = graphs.breadth_first(frame(spark, "src int, dst int", edges), frame(spark, "node int", [(118,)]))
+    found = graphs.depths_below(frame(spark, "src int, dst int", edges), frame(spark, "node int", [(start,)]))
     assert_same_rows(found, expected)
 
 
+def test_depths_in_a_tangle(spark, edges):
+    assert_depths_and_least_predecessors(spark, edges, 118)
+
+
+def test_depths_along_a_long_ring_with_a_short_cut_over_junctions(spark):
+    ring = [(node, (node + 1) % 1000) for node in range(1000)]
+    short_cut = [(0, -1), (-1, -1), (-1, -2), (-2, -2), (-2, 500), (2, 500), (500, 600), (-7, -8), (-8, -7), (-8, 3)]
+    assert_depths_and_least_predecessors(spark, [*ring, *short_cut, (-2, 700)], 0)
+
+
 def test_shortest_distances_between_all_connected_nodes(spark, edges):
     graph = neighbours(edges)
     expected = [(src, dst, steps) for src in graph for dst, steps in distances(graph, src).items() if steps]
