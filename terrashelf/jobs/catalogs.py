@@ -99,7 +99,9 @@ def repair_catalogs(inventory: DataFrame, config: ArchiveConfig, store: CatalogS
     report = checkpointed(dry_run_report(store.links(config), tree).where(F.col("action").isin("create", "change")))
     catalogs = checkpointed(lookup(tree.catalogs(), report, "catalog_key", "left_semi"))
     links = member_links(lookup(tree.members(), report, "catalog_key", "left_semi"), config)
-    run_together(store.spark, lambda: store.write(catalogs, links, config), *_quarantines(tree, store.target))
+    run_together(store.spark, lambda: store.write_documents(catalogs, links, config), *_quarantines(tree, store.target))
+    # The links go last, because the next repair tells by them what is still to be done.
+    store.write_links(catalogs, links, config)
     return report
 
 

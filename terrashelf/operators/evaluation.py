@@ -19,10 +19,10 @@ def compute_once(rows: DataFrame, **columns: Column) -> DataFrame:
 def spread(scan: DataFrame) -> DataFrame:
     """Deal the rows of a small scan out to all cores, ahead of costly parsing.
 
-    A scan that fills the cluster by itself is returned as it is. Pass only plain scans: asking a
-    plan with shuffles for its splits would run them.
+    A scan that fills the cluster by itself is returned as it is. Use it right after reading:
+    a plan over few files is asked for its splits, which would run any shuffles in it.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
     # A small Parquet file is cut into splits too, but its one row group falls to just one of them.
-    is_small = scan.rdd.getNumPartitions() <= cores and len(scan.inputFiles()) < cores
+    is_small = len(scan.inputFiles()) < cores and scan.rdd.getNumPartitions() <= cores
     return scan.repartition(cores) if is_small else scan

@@ -57,12 +57,17 @@ class CatalogStore:
     def write(self, catalogs: DataFrame, listed: DataFrame, config: ArchiveConfig) -> None:
         """Replace the ``catalogs`` by documents that hold the ``listed`` links, and leave all others."""
         self._index_adopted_links(config)
+        writers = self.write_documents, self.write_links
+        run_together(self.spark, *(partial(write, catalogs, listed, config) for write in writers))
+
+    def write_documents(self, catalogs: DataFrame, listed: DataFrame, config: ArchiveConfig) -> None:
+        """The half of ``write`` that stores the documents."""
         parts = rendering.render_parts(catalogs, listed, config, self.links_per_part)
-        run_together(
-            self.spark,
-            lambda: self.document_table.upsert(parts.withColumns(dict.fromkeys(published.NEWEST_WRITE, F.lit(None)))),
-            lambda: self.link_table.upsert(rendering.all_links(catalogs, listed, config)),
-        )
+        self.document_table.upsert(parts.withColumns(dict.fromkeys(published.NEWEST_WRITE, F.lit(None))))
+
+    def write_links(self, catalogs: DataFrame, listed: DataFrame, config: ArchiveConfig) -> None:
+        """The half of ``write`` that stores the links."""
+        self.link_table.upsert(rendering.all_links(catalogs, listed, config))
 
     def merge(self, catalogs: DataFrame, members: DataFrame, config: ArchiveConfig) -> None:
         """Rewrite the ``catalogs`` with new ``members`` added to all that they list already."""

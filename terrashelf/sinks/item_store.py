@@ -65,8 +65,14 @@ class ItemStore:
         """Store the items among the conversions, one per dataset, and read all conversions back.
 
         Those that failed come back with their ``problem``, so nothing is converted or written twice.
+        Conversions that no message asked for keep the ``last_received_at`` of the stored item.
         """
         if "last_received_at" not in converted.columns:
-            converted = converted.withColumn("last_received_at", F.lit(None))
+            converted = self._with_last_message(converted)
         commit = self.items.upsert(converted, one_per_key=True)
         return self.items.log.scan([commit])
+
+    def _with_last_message(self, converted: DataFrame) -> DataFrame:
+        if not self.items.exists():
+            return converted.withColumn("last_received_at", F.lit(None))
+        return converted.join(self.items.read().select("object_key", "last_received_at"), "object_key", "left")
