@@ -1,6 +1,5 @@
 """A Parquet table that grows by whole commits."""
 
-import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cache
@@ -9,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from terrashelf.sources.filesystem import LEAVE_SUCCESS_MARK, SUCCESS_MARK, escape_glob, matching_paths
+from terrashelf.sources.filesystem import LEAVE_SUCCESS_MARK, escape_glob, finished_numbered, next_numbered
 
 
 @dataclass(frozen=True)
@@ -31,18 +30,15 @@ class AppendLog:
 
     def commits(self) -> list[str]:
         """The names of the finished commits, oldest first."""
-        marks = matching_paths(self.spark, self.path, f"commit=*/{SUCCESS_MARK}")
-        return [_commit_name(mark.removesuffix(f"/{SUCCESS_MARK}")) for mark in marks]
+        return finished_numbered(self.spark, self.path, "commit=")
 
     def append(self, rows: DataFrame, label: str = "change") -> str:
         """Commit the schema's columns of ``rows``. Returns the commit's name, which ends in ``label``."""
-        begun = [_commit_name(folder) for folder in matching_paths(self.spark, self.path, "commit=*")]
-        number = max((int(name.partition("-")[0]) for name in begun), default=0) + 1
         typed = _conformed(rows, self.schema)
         if self.partition_by:
             # Few tasks write each folder, so it gets few files. A large one is still split.
             typed = typed.hint("rebalance", *self.partition_by)
-        name = f"{number:010d}-{uuid.uuid4().hex[:8]}-{label}"
+        name = f"{next_numbered(self.spark, self.path, 'commit=')}-{label}"
         typed.write.options(**LEAVE_SUCCESS_MARK).partitionBy(*self.partition_by).parquet(f"{self.path}/commit={name}")
         return name
 
@@ -94,7 +90,3 @@ def _parsed(schema: str) -> T.StructType:
 def _conformed(rows: DataFrame, schema: str) -> DataFrame:
     """The schema's columns, in its order and with its types."""
     return rows.selectExpr(*(f"cast(`{field.name}` AS {field.dataType.simpleString()})" for field in _parsed(schema)))
-
-
-def _commit_name(folder: str) -> str:
-    return folder.rpartition("/commit=")[2]

@@ -1,15 +1,18 @@
 """Outputs that each run replaces whole: reports, plain tables and quarantines.
 
-Jobs only ever replace folders of a fixed name that they keep inside their target, never the target
-itself, so a target can safely hold other things.
+An output is a folder of numbered runs, and the last finished run is its content. A reader never
+meets one half written, a failed run leaves the previous one standing, and nothing is deleted.
 """
 
-import uuid
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from terrashelf.sources.files import read_quoted_csv
+from terrashelf.sources.filesystem import LEAVE_SUCCESS_MARK, RUN, escape_glob, latest_run, next_numbered
+
+_log = logging.getLogger(__name__)
 
 # RFC 4180 quoting, with all white space and line breaks inside values kept.
 CSV_DIALECT = {
@@ -18,17 +21,18 @@ CSV_DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
+# An empty field is read as null either way. Naming another null value lets "" stay an empty text.
+_NEVER_WRITTEN = "\0null\0"
 
 
-def write_table(rows: DataFrame, target: str, name: str) -> None:
-    """Replace the Parquet table ``name`` in ``target``."""
-    rows.write.mode("overwrite").parquet(f"{target}/{name}")
+def write_table(rows: DataFrame, target: str, name: str) -> str:
+    """Replace the Parquet table ``name`` in ``target``, and return the folder of the new run."""
+    return _write_run(rows, f"{target}/{name}", "parquet")
 
 
 def saved(rows: DataFrame, target: str, name: str) -> DataFrame:
     """``write_table``, and the rows as they are read back from there."""
-    write_table(rows, target, name)
-    return rows.sparkSession.read.schema(rows.schema).parquet(f"{target}/{name}")
+    return rows.sparkSession.read.schema(rows.schema).parquet(escape_glob(write_table(rows, target, name)))
 
 
 def quarantine(rows: DataFrame, target: str, name: str) -> None:
@@ -36,14 +40,22 @@ def quarantine(rows: DataFrame, target: str, name: str) -> None:
     write_table(rows, target, f"quarantine/{name}")
 
 
-def write_csv(rows: DataFrame, target: str, name: str, partition_by: Sequence[str] = ()) -> None:
-    """Replace the CSV data set ``name`` in ``target``. Every file starts with the header."""
-    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*partition_by)
-    writer.csv(f"{target}/{name}", header=True, **CSV_DIALECT)
+def write_csv(rows: DataFrame, target: str, name: str, partition_by: Sequence[str] = ()) -> str:
+    """``write_table`` for a CSV data set. Every file starts with the header."""
+    return _write_run(rows, f"{target}/{name}", "csv", partition_by, header=True, **CSV_DIALECT)
 
 
 def read_csv(spark: SparkSession, target: str, name: str, columns: Sequence[str]) -> DataFrame:
-    """Read what ``write_csv`` wrote, all as text."""
+    """Read what ``write_csv`` last wrote, all as text."""
     schema = ", ".join(f"`{column}` string" for column in columns)
-    # An empty field is null either way. Naming a null value that never occurs lets "" stay an empty text.
-    return read_quoted_csv(spark, f"{target}/{name}", schema, header=True, nullValue=uuid.uuid4().hex)
+    folder = escape_glob(latest_run(spark, f"{target}/{name}"))
+    return read_quoted_csv(spark, folder, schema, header=True, nullValue=_NEVER_WRITTEN)
+
+
+def _write_run(
+    rows: DataFrame, output: str, file_format: str, partition_by: Sequence[str] = (), **options: str | bool
+) -> str:
+    folder = f"{output}/{RUN}{next_numbered(rows.sparkSession, output, RUN)}"
+    rows.write.partitionBy(*partition_by).save(folder, file_format, **options, **LEAVE_SUCCESS_MARK)
+    _log.info("wrote %s", folder)
+    return folder

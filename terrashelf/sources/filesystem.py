@@ -1,6 +1,7 @@
 """Looking at folders through Hadoop, so that any path that Spark can read works."""
 
 import re
+import uuid
 from typing import Any
 
 from pyspark.sql import Column, SparkSession
@@ -10,6 +11,8 @@ from pyspark.sql import functions as F
 SUCCESS_MARK = "_SUCCESS"
 # Some clusters turn the mark off. Writers that rely on it turn it back on with this option.
 LEAVE_SUCCESS_MARK = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+# How the folders of an output's runs begin.
+RUN = "run-"
 # The bytes that object stores allow in a key, and file systems in one name.
 _LONGEST_KEY, _LONGEST_NAME = 1024, 255
 
@@ -41,6 +44,27 @@ def is_complete(spark: SparkSession, folder: str) -> bool:
     return bool(matching_paths(spark, folder, SUCCESS_MARK))
 
 
+def next_numbered(spark: SparkSession, folder: str, stem: str) -> str:
+    """What follows ``stem`` in a new subfolder's name. It sorts after all others, finished or not."""
+    begun = [path.rpartition(f"/{stem}")[2] for path in matching_paths(spark, folder, f"{stem}[0-9]*")]
+    number = max((int(name.partition("-")[0]) for name in begun), default=0) + 1
+    return f"{number:010d}-{uuid.uuid4().hex[:8]}"
+
+
+def finished_numbered(spark: SparkSession, folder: str, stem: str) -> list[str]:
+    """What follows ``stem`` in the names of the subfolders whose write has finished, oldest first."""
+    marks = matching_paths(spark, folder, f"{stem}[0-9]*/{SUCCESS_MARK}")
+    return [mark.split("/")[-2].removeprefix(stem) for mark in marks]
+
+
+def latest_run(spark: SparkSession, output: str) -> str:
+    """The folder that holds the current content of a report, plain table or quarantine."""
+    runs = finished_numbered(spark, output, RUN)
+    if not runs:
+        raise FileNotFoundError(f"no run has finished writing {output}")
+    return f"{output}/{RUN}{runs[-1]}"
+
+
 def arrow_location(spark: SparkSession, path: str) -> str:
     """The path as Arrow's file systems spell it, for tasks that get or put objects by key."""
     scheme, _, rest = qualified(spark, path).partition(":")

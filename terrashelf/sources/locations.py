@@ -13,7 +13,7 @@ from terrashelf.sources import files
 from terrashelf.sources.archive import Archive, read_config_file
 from terrashelf.sources.filesystem import matching_paths, qualified
 from terrashelf.sources.inventory import read_inventory
-from terrashelf.sources.tables import read_table, stream_table
+from terrashelf.sources.tables import read_output, read_table, stream_table
 from terrashelf.sources.uploads import UploadBucket, UploadSource, UploadTable
 
 # The names, in a target, of the parsed uploads and of the loaded inventory.
@@ -35,13 +35,13 @@ def _read_landed_stats(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _read_object_table(spark: SparkSession, path: str) -> DataFrame:
-    objects = spark.read.parquet(path)
+    objects = read_output(spark, path)
     return objects.withColumn("last_modified", time_text("modified_at")).drop("modified_at", "version_count")
 
 
 # The outputs of jobs that can stand in for a table, by that table and their own name.
 STAND_INS: dict[tuple[str, str], Callable[[SparkSession, str], DataFrame]] = {
-    ("dataset_docs", METADATA_TABLE): lambda spark, path: spark.read.parquet(path),
+    ("dataset_docs", METADATA_TABLE): read_output,
     ("object_inventory", OBJECT_TABLE): _read_object_table,
     ("usage_files", LANDED_STATS): _read_landed_stats,
 }

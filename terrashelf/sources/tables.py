@@ -1,8 +1,8 @@
-"""The archive's tables in Parquet, in batch and as streams."""
+"""Parquet tables, in batch and as streams."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from terrashelf.sources.filesystem import escape_glob
+from terrashelf.sources.filesystem import escape_glob, latest_run
 from terrashelf.sources.schemas import TABLES
 
 # A long backlog is taken in batches of at most this size, so that a stop loses little work.
@@ -14,6 +14,11 @@ def read_table(spark: SparkSession, name: str, path: str) -> DataFrame:
     return spark.read.schema(TABLES[name]).parquet(path)
 
 
+def read_output(spark: SparkSession, path: str) -> DataFrame:
+    """A Parquet table or quarantine in a target, as the last finished run left it."""
+    return spark.read.parquet(escape_glob(latest_run(spark, path)))
+
+
 def stream_table(spark: SparkSession, name: str, path: str) -> DataFrame:
     """Parquet files of the named table as they arrive, at any depth below ``path``."""
     batch_bytes = BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism

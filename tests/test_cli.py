@@ -11,6 +11,8 @@ from terrashelf.sinks.catalog_store import CatalogStore
 from terrashelf.sinks.item_store import ItemStore
 from terrashelf.sinks.stats_store import StatsStore
 from terrashelf.sources.files import read_line_files
+from terrashelf.sources.filesystem import latest_run
+from terrashelf.sources.tables import read_output
 from tests.brute_force import usage
 from tests.support.comparison import assert_same_rows, rows_of
 from tests.support.odd_archive import polygon, square
@@ -142,12 +144,12 @@ def test_usage_is_reported_from_json_and_geojson_files(spark, run, files, target
     }
     run("usage-report", stats=landed, grids=files("grids", grids))
     expected = ("01-January-2020", "WOfS/s", "1,2", "-29.50", "140.50", "3", "4.00", "WOfS/s/x_1/y_2/a.tif")
-    assert rows_of(spark.read.csv(f"{target}/usage_report", header=True)) == [expected]
+    assert rows_of(spark.read.csv(latest_run(spark, f"{target}/usage_report"), header=True)) == [expected]
 
     run("land-files", stats=landed)
     assert_same_rows(StatsStore(spark, target).files.read().select("period"), [("202001",), ("202001",), ("202002",)])
     run("usage-report", stats=f"{target}/landed_stats/", grids=files("grids", grids))
-    assert rows_of(spark.read.csv(f"{target}/usage_report", header=True)) == [expected]
+    assert rows_of(spark.read.csv(latest_run(spark, f"{target}/usage_report"), header=True)) == [expected]
 
 
 def test_fetches_can_land_under_calendar_year_weeks(run, odd):
@@ -173,16 +175,16 @@ def test_queries_run_on_imported_files(spark, run, files, target, bucket, listin
     for table, folder in (("object_inventory", listing), ("catalog_docs", bucket)):
         main(["import", table, f"--files={folder}", f"--archive={tables}"])
     run("query", "catalog_broken_links", archive=tables)
-    broken = spark.read.parquet(f"{target}/results/catalog_broken_links").select("target_key", "problem")
+    broken = read_output(spark, f"{target}/results/catalog_broken_links").select("target_key", "problem")
     assert rows_of(broken) == [(f"{TILE}/old_STAC.json", "no_item")]
 
 
 def test_any_query_can_be_run_and_kept(spark, run, odd, target):
     run("query", "usage_top_files", archive=odd.folder)
-    assert_same_rows(spark.read.parquet(f"{target}/results/usage_top_files"), usage.usage_top_files(odd))
+    assert_same_rows(read_output(spark, f"{target}/results/usage_top_files"), usage.usage_top_files(odd))
     run("query", "usage_top_files", archive=odd.folder, option="count=1")
     firsts = [row for row in usage.usage_top_files(odd) if row[2] == 1]
-    assert_same_rows(spark.read.parquet(f"{target}/results/usage_top_files"), firsts)
+    assert_same_rows(read_output(spark, f"{target}/results/usage_top_files"), firsts)
     with pytest.raises(SystemExit, match="no option 'size'"):
         run("query", "usage_top_files", archive=odd.folder, option="size=1")
 
