@@ -8,11 +8,13 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 from terrashelf.sinks.keyed_table import KeyedTable
+from terrashelf.workspace import is_local
 
 _log = logging.getLogger(__name__)
 
 # Each batch adds a commit to its tables. Merging them this often keeps reading them cheap.
 BATCHES_PER_COMPACTION = 100
+_LEAST_CLUSTER_PARTITIONS = 200
 
 # State without a watermark grows with the stream, so it belongs on disk and not on the heap.
 _STATE_SETTINGS = {
@@ -48,7 +50,8 @@ def run_stream(
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = stream.writeStream.outputMode("update").foreachBatch(handle_and_compact).trigger(**trigger)
-    with _defaults(stream.sparkSession, _STATE_SETTINGS):
+    spark = stream.sparkSession
+    with _defaults(spark, {**_STATE_SETTINGS, "spark.sql.shuffle.partitions": str(_partition_count(spark))}):
         query = writer.option("checkpointLocation", f"{target}/checkpoints/{name}").start()
     try:
         query.awaitTermination()
@@ -63,6 +66,12 @@ def keep_updated(aggregates: DataFrame, target: str, name: str, key: Sequence[st
     return table.read()
 
 
+def _partition_count(spark: SparkSession) -> int:
+    """Adaptive execution cannot resize state, so it gets a partition per core. A cluster may still grow."""
+    cores = spark.sparkContext.defaultParallelism
+    return cores if is_local(spark) else max(cores, _LEAST_CLUSTER_PARTITIONS)
+
+
 @contextmanager
 def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
     """Apply the settings that the session leaves open. A stream keeps those it started with."""
