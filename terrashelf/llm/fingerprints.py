@@ -40,7 +40,8 @@ def fingerprints(
     least = (F.min(_score(sample)).alias(f"least_{sample}") for sample in range(samples))
     sampled = _weighted_terms(texts).groupBy(*keys, "text_hash", "total").agg(F.sum("weight").alias("seen"), *least)
     # A score follows from the term and its step alone, so its hash names the sample.
-    names = (F.lpad(F.hex(F.xxhash64(f"least_{sample}").bitwiseAND(2**32 - 1)), _DIGITS, "0") for sample in range(samples))
+    hashes = (F.xxhash64(f"least_{sample}").bitwiseAND(16**_DIGITS - 1) for sample in range(samples))
+    names = (F.lpad(F.hex(number), _DIGITS, "0") for number in hashes)
     copies = F.explode(F.sequence(F.lit(1), F.expr("seen DIV total")))
     rows = sampled.select(*keys, F.lower(F.concat(*names)).alias("fingerprint"), copies.alias("copy"))
     return rows.drop("copy").toDF(*kept, "fingerprint")

@@ -125,7 +125,7 @@ def _sets(texts: DataFrame, own: DataFrame, words: int, threshold: Fraction) ->
             results = {
                 "n_shingles": sizes,
                 "digest": [xxhash.xxh3_128_digest(shingles) for shingles in found],
-                "shingles": pa.array([some if keep else None for some, keep in zip(found, may_link)], pa.list_(pa.int64())),
+                "shingles": pa.array(found, pa.list_(pa.int64()), mask=~may_link),
             }
             yield pa.record_batch({name: block[name] for name in ("doc_id", *ROW_KEY)} | results)
 
@@ -142,7 +142,8 @@ def _shared_shingles(sets: DataFrame, threshold: Fraction) -> DataFrame:
     postings = distinct.select("set_no", "size", F.explode("shingles").alias("shingle"))
     frequencies = postings.groupBy("shingle").agg(F.count("*").alias("frequency")).where("frequency > 1")
     rarest_first = F.sort_array(F.collect_list(F.struct("frequency", "shingle")))["shingle"]
-    shared = lookup(postings, frequencies, "shingle", "inner").groupBy("set_no", "size").agg(rarest_first.alias("shared"))
+    rated = lookup(postings, frequencies, "shingle", "inner")
+    shared = rated.groupBy("set_no", "size").agg(rarest_first.alias("shared"))
     return stored(shared.where(_reaches(F.size("shared"), threshold, F.col("size"))))
 
 
@@ -165,7 +166,8 @@ def _crossing_shingles(members: DataFrame, threshold: Fraction) -> DataFrame:
     prefix = F.size("shared") - F.floor(size * threshold.numerator / threshold.denominator) + 1
     rarest = F.posexplode(F.slice("shared", 1, prefix.cast("int"))).alias("place", "shingle")
     exploded = members.select("set_no", "shard", "size", F.size("shared").alias("listed"), rarest)
-    probes = exploded.selectExpr("* EXCEPT (listed, place)", "listed - place AS reach").where(_reaches(reach, threshold, size))
+    probes = exploded.selectExpr("* EXCEPT (listed, place)", "listed - place AS reach")
+    probes = probes.where(_reaches(reach, threshold, size))
     probes = probes.withColumn("can_host", _may_be_similar(reach, size, size, threshold))
 
     hosts = F.col("can_host")
@@ -187,10 +189,12 @@ def _open_visits(crossing: DataFrame, threshold: Fraction) -> DataFrame:
     crossing = stored(crossing)
     leading = crossing.where("set_no = leader").select("shingle", F.col("label").alias("leading_label"))
     sided = lookup(crossing, leading, "shingle").withColumn("is_led", F.col("label") == F.col("leading_label"))
-    hosts = sided.where("can_host").groupBy("shingle", "is_led", F.col("shard").alias("to"), F.col("label").alias("other"))
+    place = F.col("shard").alias("to"), F.col("label").alias("other")
+    hosts = sided.where("can_host").groupBy("shingle", "is_led", *place)
     hosts = hosts.agg(F.min("size").alias("least_size"), F.max("reach").alias("most_reach"))
     open_to = hosts.withColumn("is_led", F.explode(F.expr("IF(is_led, array(false), array(false, true))")))
-    met = lookup(sided, open_to, ["shingle", "is_led"], "inner").where("label != other AND shard != to AND size >= least_size")
+    met = lookup(sided, open_to, ["shingle", "is_led"], "inner")
+    met = met.where("label != other AND shard != to AND size >= least_size")
     near = met.where(_may_be_similar(F.least("reach", "most_reach"), F.col("size"), F.col("least_size"), threshold))
     return near.select("set_no", F.col("to").alias("shard")).distinct()
 

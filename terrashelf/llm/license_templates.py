@@ -91,7 +91,11 @@ _WORDINGS = {
     "ISC": ["Licensed under the ISC License.", _ISC_TEXT],
     "BSD-2-Clause": ["Licensed under the BSD 2-Clause License.", _BSD_TEXT.format(third_clause="")],
     "BSD-3-Clause": ["Licensed under the BSD 3-Clause License.", _BSD_TEXT.format(third_clause=_BSD_THIRD_CLAUSE)],
-    "Apache-2.0": ["Licensed under the Apache License, Version 2.0.", "Apache License Version 2.0, January 2004", _APACHE_HEADER],
+    "Apache-2.0": [
+        "Licensed under the Apache License, Version 2.0.",
+        "Apache License Version 2.0, January 2004",
+        _APACHE_HEADER,
+    ],
     "MPL-2.0": ["Mozilla Public License Version 2.0", _MOZILLA_HEADER],
     "Unlicense": ["This is free and unencumbered software released into the public domain."],
     "CC0-1.0": ["CC0 1.0 Universal", "This work is dedicated to the public domain under CC0 1.0."],

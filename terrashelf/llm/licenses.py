@@ -46,13 +46,15 @@ def scan_licenses(
     results = ["path", "license", "score", "origin", "stated_in"]
     kept = [name for name in keep if name.lower() not in results]
     keys = [f"kept_{place}" for place in range(len(kept))]
-    texts = files.select(*map(column, kept), column(path_col), F.lower(text_or_empty(text_col))).toDF(*keys, "path", "text")
+    text = F.lower(text_or_empty(text_col))
+    texts = files.select(*map(column, kept), column(path_col), text).toDF(*keys, "path", "text")
     texts = texts.withColumn("text_hash", F.xxhash64("text"))
 
     passages = stored(_passages(texts))
     scores = _best_templates(passages.select("passage").distinct(), templates).where(F.col("score") >= min_score)
     finding = F.struct(F.col("license") == RIGHTS_RESERVED, -F.col("score"), "license", "path", "score")
-    own = stored(lookup(passages, scores, "passage", "inner").groupBy("path", "text_hash").agg(F.min(finding).alias("own")))
+    notices = lookup(passages, scores, "passage", "inner")
+    own = stored(notices.groupBy("path", "text_hash").agg(F.min(finding).alias("own")))
 
     directory = F.regexp_extract("path", r"(?s)\A(.*/)?", 0).alias("directory")
     licensed = own.where(F.col("path").rlike(_LICENSE_FILE)).groupBy(directory).agg(F.min("own").alias("inherited"))
@@ -98,7 +100,7 @@ def _best_templates(passages: DataFrame, templates: Sequence[tuple[str, str]]) -
     terms = _term_frequencies(numbered, ["passage_hash"], "passage")
     # A term that no licence uses counts as one that a single licence does.
     rated = terms.join(broadcast_if_small(vectors.select("term", "idf").distinct()), "term", "left")
-    weighted = rated.select("passage_hash", "term", (F.col("tf") * F.coalesce("idf", F.ln(F.lit(1 + licenses)))).alias("own"))
+    weighted = rated.withColumn("own", F.col("tf") * F.coalesce("idf", F.ln(F.lit(1 + licenses)))).drop("idf")
     norms = weighted.groupBy("passage_hash").agg(F.sqrt(F.sum(F.col("own") ** 2)).alias("norm"))
     products = weighted.join(broadcast_if_small(vectors), "term").groupBy("passage_hash", "template", "license")
     dots = products.agg(F.sum(F.col("own") * F.col("weight")).alias("dot")).join(norms, "passage_hash")

@@ -31,7 +31,8 @@ def remove_repeated_chunks(
     are. Rows equal in both id and text count as one document, and each gets its result.
     """
     others = (F.lit(None).alias(name) if name in (id_col, text_col) else column(name) for name in docs.columns)
-    texts = keyed_texts(docs, id_col, text_col, F.struct(*others).alias("row"), column(text_col).isNull().alias("absent"))
+    carried = F.struct(*others).alias("row"), column(text_col).isNull().alias("absent")
+    texts = keyed_texts(docs, id_col, text_col, *carried)
     removals = _removals(texts, stored(line_chunks(texts, window, min_lines)))
 
     marked = texts.join(removals, ROW_KEY, "left")
@@ -41,7 +42,7 @@ def remove_repeated_chunks(
     gaps = f"zip_with({gap_starts}, array_append(spans.first_line, size(lines)), (a, b) -> slice(lines, a + 1, b - a))"
     results = {
         id_col: F.col("doc_id"),
-        text_col: F.expr(rf"CASE WHEN size(spans) > 0 THEN array_join(flatten({gaps}), '\n') WHEN NOT absent THEN text END"),
+        text_col: F.expr(rf"IF(size(spans) > 0, array_join(flatten({gaps}), '\n'), IF(absent, NULL, text))"),
         "n_lines": F.expr("IF(text = '', 0, size(lines))"),
         "removed_lines": F.expr("aggregate(spans, 0, (sum, span) -> sum + span.n_lines)"),
         "removed_spans": F.col("spans"),
@@ -80,7 +81,8 @@ def _removals(texts: DataFrame, chunks: DataFrame) -> DataFrame:
     suspects = suspect_chunks.groupBy(*ROW_KEY).agg(F.collect_set("span").alias("suspects"))
 
     split = compute_once(texts.join(suspects, ROW_KEY), lines=F.split("text", "\n"))
-    fetched = split.selectExpr("doc_id", *ROW_KEY, f"inline(transform(suspects, span -> struct(span, {_CHUNK} AS chunk)))")
+    with_bytes = f"transform(suspects, span -> struct(span, {_CHUNK} AS chunk))"
+    fetched = split.selectExpr("doc_id", *ROW_KEY, f"inline({with_bytes})")
     place = F.struct(F.col("doc_id").isNull(), "doc_id", *ROW_KEY, "span")
     firsts = fetched.groupBy("chunk").agg(F.min(place).alias("place")).select("place.*")
     staying = firsts.groupBy(*ROW_KEY).agg(F.collect_list("span").alias("firsts"))

@@ -37,7 +37,8 @@ def test_the_collision_rate_is_the_generalised_jaccard_similarity(spark):
 
 
 def test_odd_rows(spark):
-    rows = [*enumerate(ODD_TEXTS), *enumerate(ODD_TEXTS, 100), (None, "A b, a"), (50, "b a a"), (50, "b a a"), (50, "c")]
+    rows = [*enumerate(ODD_TEXTS), *enumerate(ODD_TEXTS, 100)]
+    rows += [(None, "A b, a"), (50, "b a a"), (50, "b a a"), (50, "c")]
     docs = with_clashes(documents(spark, rows), "term", "weight", "fingerprint", "words")
     found = fingerprints(docs, ["doc_id", "weight", "odd.name", "fingerprint"], samples=8).collect()
     assert Counter(row.doc_id for row in found) == Counter(number for number, _ in rows)
@@ -57,5 +58,6 @@ def test_an_empty_table_and_a_plan_without_python(spark):
 
 
 def test_likeness_of_missing_fingerprints_is_null(spark):
-    pairs = spark.createDataFrame([("0" * 16, "0" * 8 + "1" * 8), (None, "0" * 16), ("0" * 16, None)], "a string, b string")
+    rows = [("0" * 16, "0" * 8 + "1" * 8), (None, "0" * 16), ("0" * 16, None)]
+    pairs = spark.createDataFrame(rows, "a string, b string")
     assert [row[0] for row in pairs.select(likeness("a", "b")).collect()] == [0.5, None, None]

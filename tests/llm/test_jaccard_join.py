@@ -57,7 +57,8 @@ def test_divide_skip_finds_exactly_the_similar_members(threshold, universe):
     index = InvertedIndex([np.array(list(some)) for some in sets], list(map(len, sets)), threshold)
     for query in [*sets[::8], {*sets[-1], -1, universe}]:
         wanted = np.array([random.random() < 0.8 for _ in sets])
-        expected = [n for n, some in enumerate(sets) if wanted[n] and len(some & query) >= threshold * len(some | query)]
+        is_similar = [len(some & query) >= threshold * len(some | query) for some in sets]
+        expected = np.flatnonzero(wanted & is_similar).tolist()
         assert list(index.similar(np.array(list(query)), len(query), wanted)) == expected
 
 
@@ -78,7 +79,7 @@ def test_groups_chains_and_boilerplate(spark, words, threshold, shard_shingles):
 def test_a_large_group_over_many_shards_needs_few_visits(spark, monkeypatch):
     random, visits, search = Random(7), [], jaccard_join._search
     base = made_up_words(random, 200)
-    texts = [" ".join([*base[:place], f"edit{number}", *base[place + 1 :]]) for number in range(3000) for place in [number % 200]]
+    texts = [" ".join([*base[: n % 200], f"edit{n}", *base[n % 200 + 1 :]]) for n in range(3000)]
 
     def counting(members, visitors, *more, **options):
         visits.append(visitors.distinct().count())
@@ -103,7 +104,8 @@ def test_odd_texts(spark):
 
 
 def test_null_ids_and_repeated_rows(spark):
-    rows = [(None, "a b"), (7, "A B"), (8, "a b"), (None, "alone"), (9, "twice"), (9, "twice"), (9, "other"), (1, None), (2, "")]
+    rows = [(None, "a b"), (7, "A B"), (8, "a b"), (None, "alone")]
+    rows += [(9, "twice"), (9, "twice"), (9, "other"), (1, None), (2, "")]
     docs = documents(spark, rows)
     components = [7, 7, 7, None, 9, 9, 9, 1, 2]
     expected = [(number, component) for (number, _), component in zip(rows, components)]

@@ -39,7 +39,8 @@ def test_binding_depends_on_the_order_of_letters():
 def test_new_sentences_and_odd_rows(spark):
     profiles = learned(spark, LESSONS)
     assert profiles.languages == ["de", "en", "ru"]
-    sentences = ["THEY are in the garden", "die Freunde spielen", "дети в саду", "дети в саду", "12 + 34 = ½ Ⅷ _", LESSONS[0][0]]
+    sentences = ["THEY are in the garden", "die Freunde spielen", "дети в саду", "дети в саду"]
+    sentences += ["12 + 34 = ½ Ⅷ _", LESSONS[0][0]]
     found = guesses(spark, profiles, [*sentences, *ODD_TEXTS])
     assert [lang for lang, _ in found[:5]] == ["en", "de", "ru", "ru", "und"]
     assert found[2] == found[3] and found[5] == ("en", pytest.approx(1))

@@ -7,7 +7,7 @@ from collections import Counter
 
 import pytest
 
-from terrashelf.llm.license_templates import RIGHTS_RESERVED, TEMPLATES
+from terrashelf.llm.license_templates import TEMPLATES
 from terrashelf.llm.licenses import scan_licenses
 from tests.llm.support import ODD_TEXTS, rows_of, with_clashes
 
@@ -60,7 +60,8 @@ def test_the_nearest_licence_file_is_inherited(spark):
 
 
 def test_the_root_ties_repeated_rows_and_other_columns(spark):
-    rows = [("LICENSE-MIT", LONGEST["MIT"]), ("LICENSE-APACHE", LONGEST["Apache-2.0"]), ("a/x", ""), ("a/x", ""), (None, "")]
+    rows = [("LICENSE-MIT", LONGEST["MIT"]), ("LICENSE-APACHE", LONGEST["Apache-2.0"])]
+    rows += [("a/x", ""), ("a/x", ""), (None, "")]
     files = with_clashes(spark.createDataFrame(rows, "path string, text string"), "license", "directory", "own")
     result = scan_licenses(files, keep=["directory", "odd.name", "license"]).where("origin != 'own'")
     inherited = ("mine", "mine", "a/x", "Apache-2.0", 1.0, "inherited", "LICENSE-APACHE")

@@ -75,7 +75,7 @@ def test_odd_texts_are_cut_packed_and_assembled(spark, word_vocabulary):
     expected = []
     for number, text in rows:
         ids = [*library_ids(word_vocabulary, text), 1]
-        expected += [(number, start // 500, start, packed(ids[start : start + 500])) for start in range(0, len(ids), 500)]
+        expected += [(number, at // 500, at, packed(ids[at : at + 500])) for at in range(0, len(ids), 500)]
     assert sorted(((p.doc_id, p.piece, p.start, p.ids) for p in pieces), key=repr) == sorted(expected, key=repr)
     sequences = {row.sequence_id: row.ids for row in packing.assemble_sequences(placed).collect()}
     assert len(sequences) == sequence_count([(p.sequence_id, p.offset, p.length) for p in pieces], 500)

@@ -36,7 +36,8 @@ def test_the_code_is_near_the_least_possible_size():
 def test_odd_rows_come_back_in_order_of_id(spark, byte_vocabulary, target):
     rows = [(None, "no id"), (-(2**62), "low"), *enumerate(ODD_TEXTS), (70, "twice"), (70, "twice"), (2**62, "high")]
     docs = with_clashes(documents(spark, rows[::-1]), "ids", "start", "place")
-    manifest = write_token_files(docs, byte_vocabulary, target, end_id=0, shard_tokens=40).orderBy("docs_before").collect()
+    written = write_token_files(docs, byte_vocabulary, target, end_id=0, shard_tokens=40)
+    manifest = written.orderBy("docs_before").collect()
 
     ids = [[*library_ids(byte_vocabulary, text), 0] for _, text in rows]
     starts = accumulate(map(len, ids), initial=0)

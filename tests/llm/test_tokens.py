@@ -58,7 +58,7 @@ def test_tokenize_closes_each_document(spark, word_vocabulary):
 
 @pytest.mark.parametrize("frequent_words", [0, 10, bpe.FREQUENT_WORDS])
 def test_the_word_join_round_trips_odd_rows(spark, byte_vocabulary, frequent_words):
-    rows = [*enumerate(ODD_TEXTS), (None, "no id"), (None, "none again"), (50, "twice over"), (50, "twice over"), (50, "b")]
+    rows = [*enumerate(ODD_TEXTS), (None, "no id"), (None, "none again"), *[(50, "twice over")] * 2, (50, "b")]
     docs = with_clashes(documents(spark, rows), "ids", "word", "ranks", "position")
     decoded = bpe.decode(bpe.encode(docs, byte_vocabulary, frequent_words=frequent_words), byte_vocabulary)
     expected = [(number, packed(library_ids(byte_vocabulary, text)), text or "") for number, text in rows]
@@ -78,7 +78,7 @@ def test_any_ids_decode_as_in_the_library(spark, byte_vocabulary):
     cut = library_ids(byte_vocabulary, "日本語 👩 é")
     lists = [[], [50256, 0], [99_999, 64], *(cut[start:stop] for stop in range(len(cut)) for start in range(stop))]
     rows = spark.createDataFrame([*enumerate(map(packed, lists)), (-1, None)], "number long, ids binary")
-    expected = {number: library(byte_vocabulary).decode(ids, skip_special_tokens=False) for number, ids in enumerate(lists)}
+    expected = dict(enumerate(library(byte_vocabulary).decode(ids, skip_special_tokens=False) for ids in lists))
     assert dict(bpe.decode(rows, byte_vocabulary).drop("ids").collect()) == expected | {-1: None}
 
 

@@ -15,7 +15,8 @@ SCHEMA = "vec_id long, vector array<long>"
 def by_scoring_all(asked, offered, k):
     found = []
     for query_id, query in asked:
-        scores = [(-sum(a * b for a, b in zip(query, vector)), number) for number, vector in offered if number != query_id]
+        others = [(number, vector) for number, vector in offered if number != query_id]
+        scores = [(-sum(a * b for a, b in zip(query, vector)), number) for number, vector in others]
         found += [(query_id, rank, number, -score) for rank, (score, number) in enumerate(sorted(scores)[:k], 1)]
     return sorted(found, key=repr)
 
