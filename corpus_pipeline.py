@@ -33,7 +33,8 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     cleaned = line_dedup.remove_repeated_chunks(docs.select(others, "doc_id", "text"))
     is_changed = F.col("removed_lines") > 0
     n_chars = F.when(is_changed, F.length("text")).otherwise(F.col("row.n_chars"))
-    return restored(cleaned.where(~is_changed | F.col("text").rlike(r"\S")), {"text": F.col("text"), "n_chars": n_chars})
+    remaining = cleaned.where(~is_changed | F.col("text").rlike(r"\S"))
+    return restored(remaining, {"text": F.col("text"), "n_chars": n_chars})
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
