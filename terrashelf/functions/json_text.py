@@ -1,4 +1,4 @@
-"""Strict reading of JSON documents."""
+"""Strict reading of JSON documents, however long their names, numbers and texts are."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -8,23 +8,77 @@ _STRICT = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "_malformed",
 }
+_NO_SIZE_LIMITS = dict.fromkeys(("maxNumLen", "maxStringLen", "maxNestingDepth"), str(2**31 - 1))
 
+# The parser refuses names of over 50,000 characters and has no option for that. A member with a
+# long name is therefore read as two members of these names: one for its name and one for its value.
+_LONG = 20_000
+_LONG_NAME, _ITS_VALUE = "﷐ long name", "﷐ its value"
 
-def whole_object(text: Column, members: str) -> Column:
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_SPELLS_JSON = (
+    r'"(?=(?: |\\[tnr]|\\u00(?i:20|09|0a|0d))*+(?:[\[{]|\\u00[57][bB]))'
+    r'(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u\p{XDigit}{4})*+"(?!\s*+:)'
+)
+
+
+def whole_object(text: Column, members: str, keep_member_texts: bool = True) -> Column:
     """The listed members of a JSON object, or null unless the text is one object from start to end.
 
     ``members`` is a DDL field list. A member that is absent or of another type than declared is
     null. Declare lists as ``array<string>`` and objects as ``map<string, string>``: any value fits
-    a string, so one odd element cannot cost its neighbours.
+    a string, so one odd element cannot cost its neighbours. Read such maps through ``entries_of``.
+
+    A string in a list that spells a list or an object is read as empty, so that it cannot pass for
+    one. Without ``keep_member_texts`` the same goes for the values of members.
     """
 
-    def checked(parsed: Column) -> Column:
-        # A member of an unexpected type is flagged like broken syntax. Only then is the text read
-        # again, without members, to tell the two apart.
-        is_whole = _is_whole(parsed, text) | F.exists(_parse(text, ""), lambda bare: _is_whole(bare, text))
-        return F.when(is_whole, F.get(parsed["values"], 0).dropFields("_end"))
+    def read(legible: Column) -> Column:
+        def checked(parsed: Column) -> Column:
+            # A member of an unexpected type is flagged like broken syntax. Only then is the text read
+            # again, without members, to tell the two apart.
+            bare = _parse(legible, "")
+            is_whole = _is_whole(parsed, legible) | F.exists(bare, lambda again: _is_whole(again, legible))
+            return F.when(is_whole, F.get(parsed["values"], 0).dropFields("_end"))
+
+        return F.transform(_parse(legible, f"{members},"), checked)[0]
+
+    unspelled = F.array(_without_spelled_json(text, after=r"\[," if keep_member_texts else r"\[,:"))
+    return F.transform(F.transform(unspelled, _without_long_names), read)[0]
+
+
+def members_of(element: Column | str, members: str) -> Column:
+    """The listed members of an element that ``whole_object`` gave as text; all null unless it is an object."""
+    return F.from_json(element, members, _NO_SIZE_LIMITS)
+
+
+def entries_of(members: Column) -> Column:
+    """The ``key, value`` pairs of a map from ``whole_object``, in order and with repeats."""
+    entries = F.map_entries(members)
+
+    def renamed(entry: Column, at: Column) -> Column:
+        name = F.when(entry["key"] == _ITS_VALUE, F.get(F.map_values(members), at - 1)).otherwise(entry["key"])
+        return entry.withField("key", name)
+
+    joined = F.filter(F.transform(entries, renamed), lambda entry: entry["key"] != _LONG_NAME)
+    return F.when(F.map_contains_key(members, _LONG_NAME), joined).otherwise(entries)
+
+
+def _without_spelled_json(text: Column, after: str) -> Column:
+    blanked = _replace_outside_strings(text, rf"([{after}])\s*+{_SPELLS_JSON}", '$2""')
+    return F.when(text.rlike(r'" *+(?:[\[{]|\\[tnr]|\\u00[0257])'), blanked).otherwise(text)
+
+
+def _without_long_names(text: Column) -> Column:
+    name = rf'("(?:[^"\\]|\\.){{{_LONG},}}+")\s*+:'
+    moved = _replace_outside_strings(text, name, f'"{_LONG_NAME}":$2,"{_ITS_VALUE}":')
+    return F.when((F.octet_length(text) > _LONG) & text.rlike(rf'"[^"]{{{_LONG}}}|\\"'), moved).otherwise(text)
+
 
-    return F.transform(_parse(text, f"{members},"), checked)[0]
+def _replace_outside_strings(text: Column, pattern: str, replacement: str) -> Column:
+    """Replace the matches that do not begin inside a JSON string. The pattern opens with its one group, ``$2``."""
+    ahead = pattern.replace("(", "(?:", 1)
+    return F.regexp_replace(text, rf'(?s)\G((?:(?!{ahead})(?:{_STRING}|[^"]))*+){pattern}', f"$1{replacement}")
 
 
 def _parse(text: Column, members: str) -> Column:
@@ -36,7 +90,7 @@ def _parse(text: Column, members: str) -> Column:
     """
     framed = F.concat(F.lit('{"values":['), text, F.lit(',{"_end":'), F.xxhash64(text), F.lit("}]}"))
     schema = f"values array<struct<{members} _end bigint>>, _malformed string"
-    return F.array(F.from_json(framed, schema, _STRICT))
+    return F.array(F.from_json(framed, schema, _STRICT | _NO_SIZE_LIMITS))
 
 
 def _is_whole(parsed: Column, text: Column) -> Column:

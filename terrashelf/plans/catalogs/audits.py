@@ -14,7 +14,7 @@ from terrashelf.workspace import checkpointed
 
 _DESCRIPTIVE_MEMBERS = """
     stac_version string, id string, description string, license string,
-    links array<string>, providers array<string>, extent map<string, string>
+    links array<string>, providers array<string>, extent struct<spatial: array<string>>
 """
 
 
@@ -27,7 +27,7 @@ def audit_documents(versions: DataFrame, base_url: str) -> DataFrame:
     parsed = published.with_document(published.current_documents(versions), _DESCRIPTIVE_MEMBERS)
     document = F.col("document")
     required = ("stac_version", "id", "description", "links")
-    spatial = F.from_json(document["extent"]["spatial"], "array<string>")
+    spatial = document["extent"]["spatial"]
     fields = F.struct(
         F.when(document.isNull(), "unreadable")
         .when(F.greatest(*(document[name].isNull() for name in required)), "missing_field")

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from terrashelf.functions.json_text import whole_object
+from terrashelf.functions.json_text import members_of, whole_object
 from terrashelf.functions.keys import link_target
 from terrashelf.functions.stac import MEMBER_RELS
 from terrashelf.operators.evaluation import compute_once
@@ -29,7 +29,7 @@ def explode_links(parsed: DataFrame, base_url: str, keep_empty: bool = False) ->
     """
     explode = F.posexplode_outer if keep_empty else F.posexplode
     listed = parsed.select("*", explode("document.links").alias("link_no", "_link"))
-    links = listed.select("*", F.json_tuple("_link", "rel", "href").alias("rel", "href"))
+    links = listed.select("*", F.inline(F.array(members_of("_link", "rel string, href string"))))
     target = link_target(F.col("href"), F.col("catalog_key"), base_url)
     return compute_once(links.drop("document", "_link"), target_key=target)
 

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from terrashelf.config import ArchiveConfig
-from terrashelf.functions.json_text import whole_object
+from terrashelf.functions.json_text import members_of, whole_object
 from terrashelf.functions.products import skip_reason
 from terrashelf.operators.evaluation import compute_once
 from terrashelf.operators.joins import lookup
@@ -37,7 +37,7 @@ def triage(deliveries: DataFrame, config: ArchiveConfig, all_records: bool = Fal
     """
     places = F.explode(F.sequence(F.lit(0), F.greatest(F.array_size("message.Records") - 1, F.lit(0))))
     numbered = _with_message(deliveries).withColumn("record_no", places if all_records else F.lit(0))
-    rows = compute_once(numbered, record=F.from_json(F.get("message.Records", "record_no"), _RECORD))
+    rows = compute_once(numbered, record=members_of(F.get("message.Records", "record_no"), _RECORD))
     bucket, key = F.col("record.s3.bucket.name"), F.col("record.s3.object.key")
     names_object = bucket.isNotNull() & key.isNotNull()
     outcome = (
@@ -86,7 +86,7 @@ def listed_records(deliveries: DataFrame) -> DataFrame:
         "delivery_id", "message_id", F.posexplode("message.Records").alias("record_no", "text")
     )
     records = checkpointed(
-        compute_once(listed, record=F.from_json("text", _RECORD))
+        compute_once(listed, record=members_of("text", _RECORD))
         .selectExpr(
             "delivery_id",
             "record_no",

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from terrashelf.functions.download_paths import clean_path, path_position, path_product, path_tile
-from terrashelf.functions.json_text import whole_object
+from terrashelf.functions.json_text import entries_of, whole_object
 from terrashelf.functions.keys import is_image
 from terrashelf.operators.evaluation import compute_once
 
@@ -54,22 +54,22 @@ def with_entries(files: DataFrame) -> DataFrame:
 
     An entry is a ``key`` with its ``value`` as JSON text. A repeated key keeps its last value.
     """
-    parsed = compute_once(files, document=whole_object(F.col("body"), "Files map<string, string>"))
-    members = F.col("document.Files")
+    document = whole_object(F.col("body"), "Files map<string, string>", keep_member_texts=False)
+    parsed = compute_once(compute_once(files, document=document), members=entries_of(F.col("document.Files")))
+    members = F.col("members")
     status = F.when(F.col("document").isNull(), "unreadable").when(members.isNull(), "no_files").otherwise("ok")
-    return compute_once(parsed, status=status, entries=_last_of_each_key(members)).drop("body", "document")
+    return compute_once(parsed, status=status, entries=_last_of_each_key(members)).drop("body", "document", "members")
 
 
-def _last_of_each_key(members: Column) -> Column:
-    """A parsed map's entries without those whose key comes again. Most maps need no sorting."""
+def _last_of_each_key(entries: Column) -> Column:
+    """The entries without those whose key comes again. Most lists need no sorting."""
 
     def last_of_runs(ordered: Column) -> Column:
         kept = F.filter(ordered, lambda entry, at: ~entry["key"].eqNullSafe(F.get(ordered, at + 1)["key"]))
         return F.transform(kept, lambda entry: entry.dropFields("place"))
 
-    entries = F.map_entries(members)
     placed = F.transform(entries, lambda entry, at: F.struct(entry["key"], at.alias("place"), entry["value"]))
-    all_distinct = F.size(F.array_distinct(F.map_keys(members))) == F.size(members)
+    all_distinct = F.size(F.array_distinct(entries["key"])) == F.size(entries)
     return F.when(all_distinct, entries).otherwise(F.transform(F.array(F.sort_array(placed)), last_of_runs)[0])
 
 

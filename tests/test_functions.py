@@ -1,5 +1,6 @@
 """Column expressions, against known values and against Python on generated input."""
 
+import json
 import random
 from datetime import UTC, date, datetime, timedelta
 
@@ -9,7 +10,8 @@ from pyspark.sql import types as T
 
 from terrashelf.functions import keys, times
 from terrashelf.functions.download_paths import clean_path, path_position, path_product, path_tile
-from terrashelf.functions.json_text import whole_object
+from terrashelf.functions.json_edits import without_elements
+from terrashelf.functions.json_text import entries_of, whole_object
 from terrashelf.functions.templates import template_prefix
 from terrashelf.functions.text import two_decimals
 from terrashelf.functions.xml_layers import layer_tree
@@ -79,6 +81,28 @@ def test_whole_object_agrees_with_python_on_damaged_json(spark, column):
             assert (members.l is not None) == isinstance(expected.get("l"), list), text
 
 
+def test_no_size_of_a_name_number_or_text_costs_another_member(spark, column):
+    long = "n" * 60_000
+    odd_members = [f'"{long}":1', json.dumps('q"' * 30_000) + " :1", f'"a":{{"{long}":1}}']
+    odd_members += ['"a":' + "9" * 1001, '"a":' + json.dumps("t" * 21_000_000)]
+    texts = [f'{{"m":{{"first":"1",{member},"last":"[2]"}}}}' for member in odd_members]
+    found = evaluate(spark, entries_of(whole_object(column, "m map<string, string>")["m"])["key"], texts)
+    assert found == [list(json.loads(text)["m"]) for text in texts]
+
+
+def test_a_text_never_passes_for_the_list_or_object_that_it_spells(spark, column):
+    text = r'''{"m": {"[k": "[1]", "a\",\"[": ",", "z": [1]}, "l": ["{}", " \n[]", "\u007B}", "x{", {}]}'''
+    for keep, value in ((True, "[1]"), (False, "")):
+        (found,) = evaluate(spark, whole_object(column, "m map<string, string>, l array<string>", keep), [text])
+        assert (found.m, found.l) == ({"[k": value, 'a","[': ",", "z": "[1]"}, ["", "", "", "x{", "{}"])
+
+
+def test_cutting_elements_leaves_all_other_text(spark, column):
+    text = r''' {"links": 1, "n": 1.0e2, "l\u0069nks" : [ {"a": "],"}, 2 ,null], "o": {"links": [1]}} '''
+    expected = r''' {"links": 1, "n": 1.0e2, "l\u0069nks" : [{"a": "],"},null], "o": {"links": [1]}} '''
+    assert evaluate(spark, without_elements(column, "links", F.lit([1])), [text]) == [expected]
+
+
 TIME_TEXTS = [
     "2019-03-04",
     "2019-03-04T11:20:30",
