@@ -12,11 +12,11 @@ from dataclasses import dataclass
 from typing import Any
 
 import yaml
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# The product list becomes part of every query plan, so a longer one is refused.
-MAX_PRODUCTS = 2000
+# The product list becomes part of every query plan, so a longer one is refused unless this setting allows it.
+MAX_PRODUCTS, MAX_PRODUCTS_SETTING = 2000, "spark.terrashelf.maxProducts"
 # The order in which a tile's corners make a ring that does not cross itself.
 AROUND_THE_TILE = ("ll", "lr", "ur", "ul")
 # Other names that configuration files may give to settings.
@@ -72,7 +72,8 @@ class Product:
 class ArchiveConfig:
     """All that the jobs know about one archive. Where several products match, the first wins.
 
-    ``corner_order`` is that of the footprint of a dataset that states no valid area.
+    ``corner_order`` is that of the footprint of a dataset that states no valid area. With ``any_crs``
+    the converters take every reference system that they can use, and not only the archive's standard ones.
     """
 
     bucket: str
@@ -84,14 +85,15 @@ class ArchiveConfig:
     extent: Extent
     products: tuple[Product, ...]
     corner_order: tuple[str, ...] = AROUND_THE_TILE
+    any_crs: bool = False
 
     @classmethod
-    def from_mapping(cls, site: Mapping[str, Any]) -> ArchiveConfig:
+    def from_mapping(cls, site: Mapping[str, Any], max_products: int = MAX_PRODUCTS) -> ArchiveConfig:
         """Build from the site's settings, which list the products under ``products``."""
         extent = Extent().overridden_by(site.get("extent"))
         products = [_product(given, place, extent) for place, given in enumerate(site["products"], 1)]
-        if len(products) > MAX_PRODUCTS:
-            raise ValueError(f"an archive may configure at most {MAX_PRODUCTS} products")
+        if len(products) > max_products:
+            raise ValueError(f"an archive may configure at most {max_products} products; see {MAX_PRODUCTS_SETTING}")
         corner_order = tuple(site.get("corner_order", AROUND_THE_TILE))
         if sorted(corner_order) != sorted(AROUND_THE_TILE):
             raise ValueError(f"corner_order must name each of {', '.join(AROUND_THE_TILE)} once")
@@ -106,16 +108,17 @@ class ArchiveConfig:
             extent=extent,
             products=tuple(sorted(products, key=lambda product: product.ord)),
             corner_order=corner_order,
+            any_crs=bool(site.get("any_crs")),
         )
 
     @classmethod
-    def from_yaml(cls, text: str, bucket: str | None = None) -> ArchiveConfig:
+    def from_yaml(cls, text: str, bucket: str | None = None, max_products: int = MAX_PRODUCTS) -> ArchiveConfig:
         """Build from the text of a configuration file. A given ``bucket`` replaces the file's own."""
         site = {_ALIASES.get(name, name): value for name, value in yaml.safe_load(text).items()}
         if "contact" in site:
             site["contact_name"] = site["contact"]["name"]
         try:
-            return cls.from_mapping(site | {"bucket": bucket} if bucket else site)
+            return cls.from_mapping(site | {"bucket": bucket} if bucket else site, max_products)
         except KeyError as missing:
             raise ValueError(f"the configuration lacks the setting {missing}") from None
 
@@ -125,8 +128,14 @@ class ArchiveConfig:
         sites = _records(site_config, 2)
         if len(sites) != 1:
             raise ValueError("site_config must hold exactly one row")
-        products = [] if product_config is None else _records(product_config, MAX_PRODUCTS + 1)
-        return cls.from_mapping({**sites[0], "products": products})
+        most = product_limit(site_config.sparkSession)
+        products = [] if product_config is None else _records(product_config, most + 1)
+        return cls.from_mapping({**sites[0], "products": products}, most)
+
+
+def product_limit(spark: SparkSession) -> int:
+    """How many products the session allows."""
+    return int(spark.conf.get(MAX_PRODUCTS_SETTING, str(MAX_PRODUCTS)))
 
 
 def _records(table: DataFrame, at_most: int) -> list[dict[str, Any]]:

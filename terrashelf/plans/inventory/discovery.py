@@ -25,36 +25,45 @@ _VARYING = {
 _SEGMENT = f"(?:{'|'.join(_VARYING)})(?![^/])"
 
 
-def propose_products(inventory: DataFrame, config: ArchiveConfig, max_levels: int = 2) -> DataFrame:
-    """A row per unconfigured ``prefix`` with a ``catalog_structure`` of up to ``max_levels`` templates.
+def propose_products(inventory: DataFrame, config: ArchiveConfig) -> DataFrame:
+    """A row per unconfigured ``prefix``, whose ``catalog_structure`` has a template for every varying level.
 
-    ``fitting_count`` of its ``dataset_count`` datasets have the proposed layout, and they would
-    fill ``catalog_count`` item catalogs, the fullest with ``largest_catalog`` items.
+    ``fitting_count`` of its ``dataset_count`` datasets have the proposed layout, and they would fill
+    ``catalog_count`` item catalogs, the fullest with ``largest_catalog`` items. ``level_sizes`` gives
+    those two figures for each level, to tell where the list of templates may end. Datasets without
+    a folder can have no catalog: they get the empty prefix and no template.
     """
     key = F.col("object_key")
     folder = folder_of(key)
-    unconfigured = metadata_keys(inventory.where(~any_match(key, config.products, contains)))
     split = compute_once(
-        unconfigured.where(folder != ""),
+        metadata_keys(inventory.where(~any_match(key, config.products, contains))),
         prefix=F.regexp_extract(folder, rf"(?is)\A(.+?)(?:/{_SEGMENT}|\z)", 1),
-        varying=F.regexp_extract(folder, rf"(?is)(?<=.)((?:/{_SEGMENT}){{1,{max_levels}}})", 1),
+        varying=F.regexp_extract(folder, rf"(?is)(?<=.)((?:/{_SEGMENT})++)", 1),
     )
-    catalogs = split.groupBy("prefix", "varying").agg(F.count("*").alias("datasets"), F.min(key).alias("example_key"))
-    layouts = catalogs.groupBy("prefix", _layout(F.col("varying")).alias("layout")).agg(
-        F.sum("datasets").alias("fitting_count"),
-        F.count("*").alias("catalog_count"),
-        F.max("datasets").alias("largest_catalog"),
-        F.min("example_key").alias("example_key"),
-    )
-    commonest = F.max(F.struct("fitting_count", "layout", "catalog_count", "largest_catalog", "example_key"))
-    proposals = layouts.groupBy("prefix").agg(F.sum("fitting_count").alias("dataset_count"), commonest.alias("best"))
+    deepest = split.groupBy("prefix", "varying").agg(F.count("*").alias("datasets"), F.min(key).alias("example_key"))
+    depths = "sequence(2, greatest(size(split(varying, '/')), 2))"
+    above = F.posexplode(F.expr(f"transform({depths}, n -> substring_index(varying, '/', n))"))
+    nested = deepest.select("*", _layout(F.col("varying")).alias("layout"), above.alias("level", "catalog"))
+    example = F.min("example_key").alias("example_key")
+    catalogs = nested.groupBy("prefix", "layout", "level", "catalog").agg(F.sum("datasets").alias("datasets"), example)
+    sizes = F.struct("level", F.count("*").alias("catalog_count"), F.max("datasets").alias("largest_catalog"))
+    by_level = catalogs.groupBy("prefix", "layout", "level")
+    levels = by_level.agg(F.sum("datasets").alias("datasets"), sizes.alias("sizes"), example)
+    top_down = F.sort_array(F.collect_list("sizes")).alias("sizes")
+    layouts = levels.groupBy("prefix", "layout", "datasets").agg(top_down, example)
+
+    commonest = F.max(F.struct("datasets", "layout", "sizes", "example_key"))
+    proposals = layouts.groupBy("prefix").agg(F.sum("datasets").alias("dataset_count"), commonest.alias("best"))
+    has_folder, last = F.col("prefix") != "", F.element_at("best.sizes", -1)
+    figures = {"fitting_count": F.col("best.datasets")}
+    figures |= {name: last[name] for name in ("catalog_count", "largest_catalog")}
+    templates = _templates(F.col("prefix"), F.col("best.layout"))
     return proposals.select(
         "prefix",
-        F.to_json(_templates(F.col("prefix"), F.col("best.layout"))).alias("catalog_structure"),
+        F.when(has_folder, F.to_json(templates)).otherwise("[]").alias("catalog_structure"),
         "dataset_count",
-        "best.fitting_count",
-        "best.catalog_count",
-        "best.largest_catalog",
+        *(F.when(has_folder, figure).otherwise(0).alias(name) for name, figure in figures.items()),
+        F.when(has_folder, F.to_json("best.sizes")).otherwise("[]").alias("level_sizes"),
         "best.example_key",
     )
 

@@ -59,9 +59,7 @@ def timeout_risk_model(spark: SparkSession, folder: str, train_before: str = "20
     return models.timeout_risks(_calls(archive), archive.table("queue_messages"), parse_time_argument(train_before))
 
 
-def function_cost_stream(
-    spark: SparkSession, folder: str, target: str | None = None, max_lateness: str | None = None
-) -> DataFrame:
+def function_cost_stream(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Keep daily calls, timeouts, billed time and cost per function from the stream of logs."""
     logs = Archive(spark, folder).stream("function_logs")
-    return track_function_costs(logs, target_or_scratch(spark, target), max_lateness)
+    return track_function_costs(logs, target_or_scratch(spark, target))

@@ -49,21 +49,17 @@ def replay_from_url_dumps(spark: SparkSession, folder: str, target: str | None =
     return sent.messages.select("list_id", "line_no", "object_key", "batch_no", "entry_id", "body")
 
 
-def redelivery_stream(
-    spark: SparkSession, folder: str, target: str | None = None, max_lateness: str | None = None
-) -> DataFrame:
+def redelivery_stream(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """One record per message, with its retries and its waiting time."""
     deliveries = Archive(spark, folder).stream("queue_messages")
-    return monitors.track_redeliveries(deliveries, target_or_scratch(spark, target), max_lateness)
+    return monitors.track_redeliveries(deliveries, target_or_scratch(spark, target))
 
 
-def queue_load_stream(
-    spark: SparkSession, folder: str, target: str | None = None, max_lateness: str | None = None
-) -> DataFrame:
+def queue_load_stream(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """The queue's load and delay per product, in sliding one-hour windows."""
     archive = Archive(spark, folder)
     deliveries = archive.stream("queue_messages")
-    return monitors.track_queue_load(deliveries, archive.config, target_or_scratch(spark, target), max_lateness)
+    return monitors.track_queue_load(deliveries, archive.config, target_or_scratch(spark, target))
 
 
 def notification_delay_stream(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:

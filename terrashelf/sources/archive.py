@@ -5,7 +5,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from terrashelf.config import ArchiveConfig
+from terrashelf.config import ArchiveConfig, product_limit
 from terrashelf.operators.evaluation import spread
 from terrashelf.sources.filesystem import matching_paths
 from terrashelf.sources.tables import read_table, stream_table
@@ -15,7 +15,7 @@ CONFIG_FILE = "archive.yaml"
 
 def read_config_file(spark: SparkSession, path: str, bucket: str | None = None) -> ArchiveConfig:
     """The configuration in a YAML file, for its own or another bucket."""
-    return ArchiveConfig.from_yaml(spark.read.text(path, wholetext=True).first()[0], bucket)
+    return ArchiveConfig.from_yaml(spark.read.text(path, wholetext=True).first()[0], bucket, product_limit(spark))
 
 
 @dataclass(frozen=True)
@@ -47,6 +47,10 @@ class Archive:
         """The whole table."""
         return read_table(self.spark, name, self.path(name))
 
+    def table_if_any(self, name: str) -> DataFrame | None:
+        """The whole table, or None if the folder does without it."""
+        return self.table(name) if matching_paths(self.spark, self.folder, f"{name}.parquet") else None
+
     def spread_table(self, name: str) -> DataFrame:
         """The whole table on all cores, however few its files, for work that parses every row."""
         return spread(self.table(name))

@@ -3,9 +3,7 @@
 Each monitor first drops repeated rows by their id, which spreads evenly, and then aggregates with
 partial sums per task, so one busy product or function makes no hot partition.
 
-By default a row counts however late it comes, and so the state grows with the stream. A
-``max_lateness`` such as ``"7 days"`` sets a watermark instead: older state is let go, and rows that
-are later than that may be left out. It cannot be switched on or off for an existing checkpoint.
+A row counts however late it comes. There is no watermark, and so the state grows with the stream.
 """
 
 from pyspark.sql import DataFrame
@@ -20,16 +18,13 @@ from terrashelf.plans.operations.invocations import decode_logs
 from terrashelf.streaming.runner import keep_updated
 
 
-def track_redeliveries(deliveries: DataFrame, target: str, max_lateness: str | None = None) -> DataFrame:
-    """Keep the table ``redeliveries``: each message's first delivery, wait and retries.
-
-    Lateness is measured by the time of sending, which all deliveries of a message must then share.
-    """
-    message = ["message_id"] if max_lateness is None else ["message_id", "sent_at"]
+def track_redeliveries(deliveries: DataFrame, target: str) -> DataFrame:
+    """Keep the table ``redeliveries``: each message's first delivery, wait and retries."""
     wait_ms = millis_between("sent_at", "received_at").alias("wait_ms")
     per_message = (
-        _once_each(deliveries.drop("body"), "delivery_id", "sent_at", max_lateness)
-        .groupBy(*message)
+        deliveries.drop("body")
+        .dropDuplicates(["delivery_id"])
+        .groupBy("message_id")
         .agg(
             F.min(F.struct("received_at", "delivery_id", wait_ms)).alias("first"),
             F.count("*").alias("delivery_count"),
@@ -48,13 +43,11 @@ def track_redeliveries(deliveries: DataFrame, target: str, max_lateness: str | N
     return keep_updated(per_message, target, "redeliveries", ["message_id"])
 
 
-def track_queue_load(
-    deliveries: DataFrame, config: ArchiveConfig, target: str, max_lateness: str | None = None
-) -> DataFrame:
+def track_queue_load(deliveries: DataFrame, config: ArchiveConfig, target: str) -> DataFrame:
     """Keep the table ``queue_load``: load and delay per product, by the hour from every quarter hour."""
     product = product_label(F.col("object_key"), config.products).alias("product_name")
     load = (
-        triage(_once_each(deliveries, "delivery_id", "received_at", max_lateness), config)
+        triage(deliveries.dropDuplicates(["delivery_id"]), config)
         .select("sent_at", "received_at", "receive_count", "outcome", product)
         .groupBy(F.window("received_at", "1 hour", "15 minutes"), "product_name")
         .agg(
@@ -69,13 +62,7 @@ def track_queue_load(
     return keep_updated(load, target, "queue_load", ["window_start", "product_name"])
 
 
-def track_function_costs(logs: DataFrame, target: str, max_lateness: str | None = None) -> DataFrame:
+def track_function_costs(logs: DataFrame, target: str) -> DataFrame:
     """Keep the table ``function_costs``: calls, timeouts, billed time and cost per day and function."""
-    calls = decode_logs(_once_each(logs, "invocation_id", "invoked_at", max_lateness))
+    calls = decode_logs(logs.dropDuplicates(["invocation_id"]))
     return keep_updated(daily_costs(calls), target, "function_costs", ["day", "function_name"])
-
-
-def _once_each(rows: DataFrame, id_column: str, time_column: str, max_lateness: str | None) -> DataFrame:
-    if max_lateness is None:
-        return rows.dropDuplicates([id_column])
-    return rows.withWatermark(time_column, max_lateness).dropDuplicatesWithinWatermark([id_column])

@@ -5,10 +5,12 @@ from unittest.mock import Mock
 
 import pytest
 
-from terrashelf.config import MAX_PRODUCTS, ArchiveConfig, Extent
+from terrashelf.config import MAX_PRODUCTS, MAX_PRODUCTS_SETTING, ArchiveConfig, Extent
+from terrashelf.sources.locations import read_config
 from terrashelf.workspace import run_together, shared_folder
 from tests.support.odd_archive import PRODUCTS
 from tests.support.rows import SITE, frame, product
+from tests.support.settings import session_settings
 
 EXAMPLE = Path(__file__).parents[1] / "examples" / "archive.yaml"
 
@@ -79,3 +81,10 @@ def test_actions_run_together_all_finish_before_a_failure_is_raised(spark):
     with pytest.raises(ZeroDivisionError):
         run_together(spark, lambda: 1 / 0, lambda: finished.append(spark.range(5).count()))
     assert finished == [5]
+
+
+def test_the_session_sets_the_limit_on_products(spark, odd):
+    with session_settings(spark, {MAX_PRODUCTS_SETTING: "3"}), pytest.raises(ValueError, match="at most 3 products"):
+        read_config(spark, odd.folder)
+    many = SITE | {"products": [product("p", "p")] * (MAX_PRODUCTS + 1)}
+    assert len(ArchiveConfig.from_mapping(many, MAX_PRODUCTS + 1).products) == MAX_PRODUCTS + 1

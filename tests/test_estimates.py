@@ -147,10 +147,13 @@ def test_timeout_risk_ranks_and_is_calibrated_on_later_calls(spark, large_sample
 
 
 def test_proposed_templates_fit_the_datasets_they_were_made_for(spark, tables):
-    unconfigured = [key for key in inventory.metadata_keys(tables) if "/" in key and not product_of(tables, key)]
+    unconfigured = [key for key in inventory.metadata_keys(tables) if not product_of(tables, key)]
     proposals = QUERIES["path_template_discovery"](spark, tables.folder).collect()
     assert sum(row.dataset_count for row in proposals) == len(unconfigured)
-    for row in proposals:
+    assert all(row.catalog_structure == "[]" for row in proposals if not row.prefix)
+    for row in (row for row in proposals if row.prefix):
+        sizes = json.loads(row.level_sizes)
+        assert len(sizes) == len(json.loads(row.catalog_structure)) and sizes[-1]["catalog_count"] == row.catalog_count
         template = json.loads(row.catalog_structure)[-1]
         folders = [template_prefix(template, key) for key in unconfigured if key.startswith(f"{row.prefix}/")]
         assert sum(folder is not None and folder.startswith(row.prefix) for folder in folders) >= row.fitting_count
@@ -162,5 +165,7 @@ def test_discovery_recovers_products_that_are_hidden_from_it(spark, large_sample
     found = {row.prefix: tuple(json.loads(row.catalog_structure)) for row in proposals.collect()}
     tiled = [product for product in archive.config.products if product.templates[0] in ("x_{x}", "lon_{lon}")]
     in_use = [p for p in tiled if any(key.startswith(f"{p.prefix}/") for key in inventory.metadata_keys(large_sample))]
-    assert len(in_use) >= 10
-    assert {p.prefix: found.get(p.prefix) for p in in_use} == {p.prefix: p.templates[:2] for p in in_use}
+    assert len(in_use) >= 10 and any(len(p.templates) == 3 for p in in_use)
+    for product in in_use:
+        with_years = (*product.templates, f"{product.templates[-1]}/{{year:4}}")
+        assert found[product.prefix] in (product.templates, with_years)
