@@ -1,8 +1,5 @@
 """The corpus and the vocabularies that these tests share."""
 
-import os
-from pathlib import Path
-
 import pyarrow.parquet as pq
 import pytest
 
@@ -11,8 +8,8 @@ from terrashelf.llm.tokens import vocabulary_path
 
 
 @pytest.fixture(scope="session")
-def corpus_folder():
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+def corpus_folder(samples):
+    return str(samples / "sf0.01")
 
 
 @pytest.fixture(scope="session")
