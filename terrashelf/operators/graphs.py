@@ -7,45 +7,58 @@ A node with exactly one incoming edge is *owned* by that edge's source, and thro
 owns the source. Any other node is a *junction*. A graph that is nearly a tree has few junctions.
 """
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from terrashelf.operators.joins import lookup
-from terrashelf.workspace import checkpointed
+from terrashelf.workspace import checkpointed, run_together
 
 
 def depths_below(edges: DataFrame, starts: DataFrame) -> DataFrame:
     """``node, depth, via`` for all that can be reached from the ``node`` values of ``starts``.
 
-    ``via`` is the least node of the level above with an edge to the node. Every node first finds
-    how far it lies below its junction, and the search then runs from junction to junction only.
-    ``edges`` is read several times and should be checkpointed.
+    ``via`` is the least node of the level above with an edge to the node. A shortest path never turns
+    straight back. So an edge that leaves only one other way to its source simply continues that way,
+    and such runs of edges are measured first. The search then goes only from fork to fork, and each
+    pass writes only the forks that it has found a shorter way to.
     """
-    # A start counts as a junction, whatever leads to it.
-    is_owned = (F.count("src") == 1) & ~F.bool_or("is_start")
-    owners = checkpointed(
-        edges.selectExpr("dst AS node", "src", "false AS is_start")
-        .union(edges.selectExpr("src", "NULL", "false"))
-        .union(starts.selectExpr("node", "NULL", "true"))
-        .groupBy("node")
-        .agg(F.when(is_owned, F.max("src")).alias("next"))
-    )
-    placed = _jump_ahead(owners).where("ended").selectExpr("node", "at", "int(hops) AS hops")
-    entering = lookup(edges, owners.where("next IS NULL").selectExpr("node AS dst"), "dst", "left_semi")
-    bridges = checkpointed(lookup(entering, placed.withColumnRenamed("node", "src"), "src", "inner"))
-
-    best = improved = starts.selectExpr("node", "0 AS depth", "NULL AS via")
-    while True:
-        crossed = lookup(bridges, improved.selectExpr("node AS at", "depth"), "at", "inner")
-        offers = crossed.selectExpr("dst AS node", "depth + hops + 1 AS depth", "src AS via", "true AS is_new")
-        ways = offers.unionByName(best.withColumn("is_new", F.lit(False)))
-        shortest = F.min(F.struct("depth", "via", "is_new")).alias("way")
-        chosen = checkpointed(ways.groupBy("node").agg(shortest).select("node", "way.*"))
-        best, improved = chosen.drop("is_new"), chosen.where("is_new")
-        if improved.isEmpty():
-            break
-    reached = lookup(placed.join(owners, "node"), best.withColumnRenamed("node", "at"), "at", "inner")
-    return reached.selectExpr("node", "depth + hops AS depth", "coalesce(next, via) AS via")
+    edges = checkpointed(edges.where(F.col("src") != F.col("dst")).select("src", "dst").distinct())
+    runs = checkpointed(_runs_from_forks(edges, starts))
+    bridges = checkpointed(lookup(runs, runs.selectExpr("fork AS dst").distinct(), "dst", "left_semi"))
+
+    def ways(onward: DataFrame, forks: DataFrame) -> DataFrame:
+        crossed = lookup(onward, forks.selectExpr("node AS fork", "depth"), "fork", "inner")
+        return crossed.selectExpr("dst AS node", "depth + hops AS depth", "src AS via")
+
+    def least_depths(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("node").agg(F.min("depth").alias("depth"))
+
+    found = frontier = roots = starts.selectExpr("node", "0 AS depth")
+    while not frontier.isEmpty():
+        offers = least_depths(ways(bridges, frontier)).join(least_depths(found).toDF("node", "known"), "node", "left")
+        frontier = checkpointed(offers.where("known IS NULL OR depth < known").drop("known"))
+        found = found.union(frontier)
+    every_way = ways(runs, least_depths(found)).unionByName(roots, allowMissingColumns=True)
+    return every_way.groupBy("node").agg(F.min(F.struct("depth", "via")).alias("way")).select("node", "way.*")
+
+
+def _runs_from_forks(edges: DataFrame, starts: DataFrame) -> DataFrame:
+    """``fork, hops, src, dst``: each edge that can be walked at all, as the last of a run that leaves a fork."""
+    # A start counts as so many ways in that it is always a fork.
+    entries = edges.selectExpr("dst AS src", "src AS before", "1 AS ways").union(starts.selectExpr("node", "NULL", "3"))
+    ends = F.min("before").alias("one"), F.max("before").alias("other")
+    sources = entries.groupBy("src").agg(F.sum("ways").alias("ways"), *ends)
+    others = F.expr("filter(array_distinct(array(one, other)), before -> before != dst)")
+    is_fork = (F.col("ways") > 2) | (F.size(others) == 2)
+    way_in = F.struct(F.get(others, 0).alias("src"), F.col("src").alias("dst"))
+    step = F.struct("src", "dst"), F.when(~is_fork & (F.size(others) == 1), way_in), is_fork
+    steps = checkpointed(lookup(edges, sources, "src").select(*step).toDF("node", "next", "is_fork"))
+    first_edges = steps.where("is_fork").selectExpr("node AS at")
+    walks = lookup(_jump_ahead(steps).where("ended"), first_edges, "at", "left_semi")
+    return walks.selectExpr("at.src AS fork", "int(hops) + 1 AS hops", "node.*")
 
 
 def shortest_distances(edges: DataFrame) -> DataFrame:
@@ -72,31 +85,81 @@ def shortest_distances(edges: DataFrame) -> DataFrame:
 def reachable_sums(edges: DataFrame, weights: DataFrame) -> DataFrame:
     """For each ``node`` of ``weights``, its other columns summed over itself and all that it reaches.
 
-    What a node reaches falls into disjoint parts: each junction on its way with all that the
-    junction owns, and what the node owns itself. Each part is summed once, so a link to a large
-    subtree costs one row, however many such links there are.
+    What a node reaches falls into disjoint parts: what it owns itself, and each *group* on its way,
+    which is junctions that all reach each other together with all that they own. Sums travel up to the
+    owners with one row per node, and a group is summed once, so a link to it costs one row.
 
-    ``edges`` must be distinct and join two different nodes. Both inputs are read several times.
+    ``edges`` must be distinct and join two different nodes of ``weights``. Both are read several times.
     """
     sums = [F.sum(name).alias(name) for name in weights.columns if name != "node"]
-    marked = checkpointed(lookup(edges, edges.groupBy("dst").agg((F.count("*") > 1).alias("to_junction")), "dst"))
-    itself = weights.selectExpr("node AS src", "node AS dst")
-    owned = shortest_distances(marked.where("NOT to_junction")).drop("distance").union(itself)
-
-    entering = marked.where("to_junction")
-    nearest = checkpointed(_followed_by(owned, entering).distinct())
-    between_junctions = lookup(nearest, entering.selectExpr("dst AS src").distinct(), "src", "left_semi")
-    junctions = checkpointed(nearest.union(_followed_by(nearest, shortest_distances(between_junctions))).distinct())
+    owners, tops = _owned_forest(edges, weights.select("node"))
+    owned = _gathered_upwards(owners, weights, lambda rows: rows.groupBy("node").agg(*sums))
+    entering = checkpointed(lookup(edges, owners.where("next IS NULL").selectExpr("node AS dst"), "dst", "left_semi"))
+    if entering.isEmpty():
+        return owned
+
+    groups, onward = _grouped_closure(_followed_by(tops.toDF("dst", "src"), entering), tops.toDF("src", "dst"))
+    entered = _followed_by(entering, groups).toDF("node", "dst").distinct()
+    nearest = _gathered_upwards(owners, entered, lambda rows: rows.distinct()).toDF("src", "dst")
+    reached = checkpointed(nearest.union(_followed_by(nearest, onward)).distinct())
+
+    group_sums = weights.join(groups.toDF("node", "dst"), "node").groupBy("dst").agg(*sums)
+    parts = lookup(reached, group_sums, "dst", "inner").drop("dst").withColumnRenamed("src", "node")
+    # A node that comes back to its own group is already counted there, with all that it owns.
+    circling = reached.join(groups, ["src", "dst"], "left_semi").selectExpr("src AS node")
+    return parts.unionByName(owned.join(circling, "node", "left_anti")).groupBy("node").agg(*sums)
+
+
+def _owned_forest(edges: DataFrame, nodes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``node, next`` up to each owner, and ``node, at`` up to the junction. A bare ring is cut at its least node."""
+    sole_sources = edges.groupBy(F.col("dst").alias("node")).agg(F.when(F.count("*") == 1, F.max("src")).alias("next"))
+    owners = checkpointed(nodes.join(sole_sources, "node", "left"))
+    walks = _jump_ahead(owners)
+    if not (circling := walks.where("NOT ended")).isEmpty():
+        on_ring = circling.join(circling.selectExpr("at AS node").distinct(), "node")
+        cuts = on_ring.selectExpr("least AS node", "true AS is_cut").distinct()
+        owners = checkpointed(owners.join(cuts, "node", "left").selectExpr("node", "IF(is_cut, NULL, next) AS next"))
+        walks = _jump_ahead(owners)
+    return owners, walks.select("node", "at")
+
+
+def _gathered_upwards(owners: DataFrame, rows: DataFrame, merge: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Merge into each ``node``'s rows those of all nodes below it, twice as many levels with each pass."""
+    pointers = owners.where("next IS NOT NULL").toDF("src", "dst")
+    while not pointers.isEmpty():
+        below = lookup(rows, pointers.toDF("node", "above"), "node", "inner")
+        lifted = below.drop("node").withColumnRenamed("above", "node")
+        steps = merge(rows.unionByName(lifted)), _followed_by(pointers, pointers)
+        rows, pointers = run_together(rows.sparkSession, *(partial(checkpointed, step) for step in steps))
+    return rows
+
+
+def _grouped_closure(edges: DataFrame, groups: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``groups`` (from nodes to ends of the edges) with all cycles merged, and the pairs of groups that a path joins.
+
+    Each pass doubles the length of the known paths. Groups that are seen to reach each other are
+    merged first, so links back to a parent or to the root never multiply into pairs.
+    """
 
-    # A node that comes back to the junction that owns it is already counted there.
-    circling = junctions.join(owned.selectExpr("dst AS src", "src AS dst"), ["src", "dst"], "left_semi")
-    parts = junctions.union(itself.join(circling.select("src"), "src", "left_anti"))
+    def proper(pairs: DataFrame) -> DataFrame:
+        return checkpointed(pairs.where(F.col("src") != F.col("dst")).distinct())
 
-    def summed(pairs: DataFrame, values: DataFrame) -> DataFrame:
-        weighted = lookup(pairs, values.withColumnRenamed("node", "dst"), "dst")
-        return weighted.groupBy(F.col("src").alias("node")).agg(*sums)
+    def renamed(pairs: DataFrame, end: str, names: DataFrame) -> DataFrame:
+        named = lookup(pairs, names.toDF(end, "name"), end)
+        return named.withColumn(end, F.coalesce("name", end)).select("src", "dst")
 
-    return summed(parts, summed(owned, weights))
+    known = proper(edges)
+    while True:
+        mutual = known.join(known.toDF("dst", "src"), ["src", "dst"], "left_semi")
+        if not mutual.isEmpty():
+            names = connected_components(mutual)
+            groups = checkpointed(renamed(groups, "dst", names))
+            known = proper(renamed(renamed(known, "src", names), "dst", names))
+            continue
+        longer = proper(known.union(_followed_by(known, known)))
+        if longer.count() == known.count():
+            return groups, known
+        known = longer
 
 
 def _followed_by(first: DataFrame, second: DataFrame) -> DataFrame:

@@ -2,12 +2,13 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 BROADCAST_BYTES = 10 * 2**20
 
 _KEY_HASH = "_key_hash"
+_FILTER_WORDS = 2**18
 
 
 def lookup(facts: DataFrame, known: DataFrame, on: str | Sequence[str], how: str = "left") -> DataFrame:
@@ -33,3 +34,23 @@ def broadcast_if_small(rows: DataFrame, max_bytes: int = BROADCAST_BYTES) -> Dat
     """
     size = rows.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
     return F.broadcast(rows) if (size or 0) <= max_bytes else rows
+
+
+def might_match(facts: DataFrame, keys: DataFrame, on: Sequence[str]) -> DataFrame:
+    """The facts whose key is among ``keys``, and a few others, without shuffling them.
+
+    This is a Bloom filter of at most ``_FILTER_WORDS`` 64-bit words, with three bits of one word for
+    each key. Its size is therefore bounded. Beyond some millions of keys it lets more and more through.
+    """
+    hashed = F.xxhash64(*on)
+    word = F.pmod(F.shiftright(hashed, 18), F.lit(_FILTER_WORDS))
+    first, second, third = (_bit_chosen_by(hashed, lowest) for lowest in (0, 6, 12))
+    bits = first.bitwiseOR(second).bitwiseOR(third)
+    words = keys.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    passes = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
+    return facts.join(F.broadcast(words), passes, "left_semi")
+
+
+def _bit_chosen_by(hashed: Column, lowest: int) -> Column:
+    place = F.shiftright(hashed, lowest).bitwiseAND(63).cast("int")
+    return F.call_function("shiftleft", F.lit(1).cast("long"), place)

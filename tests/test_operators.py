@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from terrashelf.operators import graphs, sequences
 from terrashelf.operators.evaluation import compute_once, spread
-from terrashelf.operators.joins import broadcast_if_small, lookup
+from terrashelf.operators.joins import broadcast_if_small, lookup, might_match
 from terrashelf.operators.ranking import latest_per_key
 from terrashelf.operators.spatial import join_meeting_boxes
 from terrashelf.workspace import checkpointed
@@ -188,6 +188,43 @@ def test_links_back_to_the_root_do_not_pair_all_nodes(spark):
     assert_same_rows(totals.groupBy("nodes").count(), [(size, size)])
 
 
+@pytest.fixture
+def written(monkeypatch):
+    """The columns and the number of rows of each checkpoint that the graph searches make."""
+    sizes = []
+
+    def noting(rows):
+        rows = checkpointed(rows)
+        sizes.append((rows.columns, rows.count()))
+        return rows
+
+    monkeypatch.setattr(graphs, "checkpointed", noting)
+    return sizes
+
+
+@pytest.mark.parametrize("has_back_links", [False, True])
+def test_a_long_chain_takes_few_passes_and_few_rows_per_node(spark, written, has_back_links):
+    size = 10_000
+    edges = spark.range(1, size).selectExpr("id - 1 AS src", "id AS dst")
+    edges = edges.union(edges.select("dst", "src")) if has_back_links else edges
+    totals = graphs.reachable_sums(edges, spark.range(size).selectExpr("id AS node", "1 AS nodes"))
+    assert_same_rows(totals, [(node, size if has_back_links else size - node) for node in range(size)])
+    depths = graphs.depths_below(edges, spark.range(1).toDF("node"))
+    assert_same_rows(depths.drop("via"), [(node, node) for node in range(size)])
+    assert max(count for _, count in written) < 2 * size and len(written) < 80
+
+
+def test_a_pass_of_the_search_writes_only_its_frontier(spark, written):
+    diamonds = [(3 * n + a, 3 * n + b) for n in range(8) for a, b in [(0, 1), (0, 2), (1, 3), (2, 3)]]
+    assert_depths_and_least_predecessors(spark, diamonds, 0)
+    assert [count for columns, count in written if "depth" in columns] == [1] * 7 + [0]
+
+
+def test_a_bloom_filter_keeps_all_matches_and_few_others(spark):
+    kept = {row.id for row in might_match(spark.range(200_000), spark.range(0, 200_000, 10), ["id"]).collect()}
+    assert kept >= set(range(0, 200_000, 10)) and len(kept) < 20_100
+
+
 def test_walks_end_at_a_dead_end_or_before_a_repeat(spark, chance):
     following = {node: chance.choice([None, *range(60)]) for node in range(60)}
     following |= {node: node + 1 for node in range(100, 170)} | {170: 130}
