@@ -11,7 +11,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from terrashelf.config import ArchiveConfig
 from terrashelf.functions.times import as_time_text
-from terrashelf.jobs import catalogs, export, inventory, items, layers, publishing, replay, run_costs, usage_report
+from terrashelf.jobs import (
+    catalogs,
+    export,
+    inventory,
+    items,
+    layers,
+    publishing,
+    replay,
+    run_costs,
+    usage_report,
+    withdrawal,
+)
 from terrashelf.plans.items.messages import MESSAGES_PER_BATCH
 from terrashelf.queries.registry import all_queries, option_defaults
 from terrashelf.session import build_session
@@ -22,10 +33,10 @@ from terrashelf.sinks.item_store import ItemStore
 from terrashelf.sinks.stats_store import StatsStore
 from terrashelf.sources import locations
 from terrashelf.sources.archive import Archive
-from terrashelf.sources.uploads import UploadSource
 from terrashelf.streaming import catalog_refresh, conversion, landing
 
 _ROWS_SHOWN = 20
+_CONVERTER_OPTIONS = "--bucket-root --crs-codes"
 
 
 def _time_text(text: str) -> str:
@@ -40,6 +51,8 @@ _ARGUMENTS = {
     "--config": {"help": "a YAML file, or a folder that holds the two configuration tables"},
     "--inventory": {"help": "the listing of the bucket: a .parquet table, a report, CSV files or current_objects"},
     "--uploads": {"help": "dataset metadata: a .parquet table, a bucket of YAML files or dataset_metadata"},
+    "--partner-uploads": {"help": "partners' dataset metadata, to pool with the uploads: a .parquet table or a bucket"},
+    "--crs-codes": {"help": "a Parquet table of further reference-system codes, for the setting any_crs"},
     "--published": {"help": "the catalogs that an empty store starts from: a .parquet table or a bucket"},
     "--messages": {"help": "queue deliveries: a .parquet table or JSON event files (default: the target's inbox)"},
     "--stats": {"help": "download statistics: a .parquet table, a folder of JSON files or landed_stats"},
@@ -54,7 +67,7 @@ _ARGUMENTS = {
     "--bucket-root": {"help": "where the objects go, such as s3a://bucket or a shared folder"},
     "--bucket": {"help": "the archive's bucket, in place of the one in the configuration"},
     "--prefix": {"help": "the product's key prefix"},
-    "--run-id": {"help": "names the run; give the same id again to resume it"},
+    "--run-id": {"help": "names the run; under the same id, a later run only does what is new or changed"},
     "--from-date": {"type": _time_text, "help": "only datasets modified after this time"},
     "--as-of": {"type": _time_text, "help": "measure ages at this time and not when each snapshot was fetched"},
     "--batch-size": {"type": int, "default": MESSAGES_PER_BATCH, "help": "messages per batch"},
@@ -89,8 +102,16 @@ class _Call:
         return self.read("object_inventory", self.options.inventory)
 
     @property
-    def uploads(self) -> UploadSource:
-        return locations.upload_source(self.spark, self.options.uploads)
+    def converter(self) -> conversion.Converter:
+        options = self.options
+        return conversion.Converter(
+            ItemStore(self.spark, options.target),
+            locations.upload_source(self.spark, options.uploads),
+            self.config,
+            all_records=getattr(options, "all_records", False),
+            bucket_root=options.bucket_root,
+            crs_codes=self.read("crs_codes", options.crs_codes),
+        )
 
     @property
     def inbox(self) -> Inbox:
@@ -156,26 +177,21 @@ def _parse_metadata(call: _Call) -> DataFrame:
     return table.groupBy("parsed").count()
 
 
-@_command("convert-all", "--config --uploads --target")
+@_command("convert-all", "--config --uploads --target", "--partner-uploads --crs-codes")
 def _convert_all(call: _Call) -> DataFrame:
     """Convert all current dataset metadata to STAC items."""
-    uploads = call.read("dataset_docs", call.options.uploads)
-    return items.convert_all(uploads, call.config, call.options.target).select("item_key", "dataset_id")
+    options = call.options
+    uploads, partner_uploads = (call.read("dataset_docs", path) for path in (options.uploads, options.partner_uploads))
+    codes = call.read("crs_codes", options.crs_codes)
+    return items.convert_all(uploads, call.config, options.target, partner_uploads, codes).groupBy("problem").count()
 
 
-@_command("convert", "--config --uploads --target", "--messages --all-records --every")
+@_command("convert", "--config --uploads --target", f"--messages --all-records --every {_CONVERTER_OPTIONS}")
 def _convert(call: _Call) -> DataFrame:
     """Convert the datasets that new messages announce."""
-    store = conversion.convert_messages(
-        call.deliveries(),
-        call.uploads,
-        call.config,
-        call.options.target,
-        call.source,
-        all_records=call.options.all_records,
-        every=call.options.every,
-    )
-    return store.batches.read().orderBy("batch_id", ascending=False)
+    converter = call.converter
+    converter.run(call.deliveries(), call.source, call.options.every)
+    return converter.store.batches.read().orderBy("batch_id", ascending=False)
 
 
 @_command(
@@ -247,29 +263,30 @@ def _replay_urls(call: _Call) -> str:
     return f"sent {sent.message_count} messages"
 
 
-@_command("backfill", "--config --inventory --uploads --target --run-id")
+@_command("backfill", "--config --inventory --uploads --target --run-id", _CONVERTER_OPTIONS)
 def _backfill(call: _Call) -> DataFrame:
     """Replay and convert the datasets whose items are missing or stale."""
-    outcomes = publishing.backfill_items(
-        call.inventory, call.uploads, call.config, call.options.target, call.options.run_id
-    )
+    outcomes = publishing.backfill_items(call.inventory, call.converter, call.options.run_id)
     return outcomes.groupBy("sync_status", "outcome").count()
 
 
-@_command("redrive", "--config --uploads --target --run-id")
+@_command("redrive", "--config --uploads --target", _CONVERTER_OPTIONS)
 def _redrive(call: _Call) -> DataFrame:
     """Try the datasets in the dead letters again."""
-    store = ItemStore(call.spark, call.options.target)
-    report = publishing.redrive_dead_letters(store, call.uploads, call.config, call.options.run_id)
-    return report.groupBy("outcome").count()
+    return publishing.redrive_dead_letters(call.converter).groupBy("outcome").count()
 
 
-@_command("publish-all", "--config --inventory --uploads --target --run-id")
+@_command("publish-all", "--config --inventory --uploads --target --run-id", _CONVERTER_OPTIONS)
 def _publish_all(call: _Call) -> DataFrame:
     """Replay, convert and catalog a whole archive."""
-    return publishing.publish_archive(
-        call.inventory, call.uploads, call.config, call.options.target, call.options.run_id
-    )
+    return publishing.publish_archive(call.inventory, call.converter, call.options.run_id)
+
+
+@_command("withdraw-items", "--config --inventory --target", "--published --dry-run")
+def _withdraw_items(call: _Call) -> DataFrame:
+    """Unlink and retire the items of deleted datasets, and list them in delete batches."""
+    stores = ItemStore(call.spark, call.options.target), call.open_catalogs()
+    return withdrawal.withdraw_items(call.inventory, call.config, *stores, call.options.dry_run)
 
 
 @_command("export", "--target --bucket-root", "--everything")
@@ -305,7 +322,7 @@ def _layer_freshness(call: _Call) -> DataFrame:
 
 @_command("compact", "--target")
 def _compact(call: _Call) -> str:
-    """Merge the commits of the item, catalog and statistics stores, while no job is running."""
+    """Merge the commits of the item, catalog and statistics stores."""
     for store in (ItemStore, CatalogStore, StatsStore):
         for table in store(call.spark, call.options.target).tables:
             table.compact()

@@ -1,6 +1,6 @@
 """Recognising coordinate reference systems.
 
-Both readers turn the text in a column into one struct of a projection ``method`` and its
+The readers turn the text in a column into one struct of a projection ``method`` and its
 parameters, which ``projections.to_lon_lat`` applies. Text that is not recognised gives null.
 Case never matters.
 """
@@ -55,26 +55,30 @@ def _code(code: int, method: str, **parameters: float) -> Codes:
     return Codes(code, code, method, parameters)
 
 
-def _utm(zone: str, false_northing: int | str) -> dict[str, float | str]:
+def utm(zone: str, false_northing: int | str) -> dict[str, float | str]:
+    """The parameters of a UTM zone, whose number is given as SQL."""
     return {"lon_0": f"({zone}) * 6 - 183", "k_0": 0.9996, "x_0": 500_000, "y_0": false_northing}
 
 
 def _utm_zones(first: int, last: int, ellipsoid: Mapping[str, float], false_northing: int) -> Codes:
-    return Codes(first, last, TRANSVERSE_MERCATOR, {**ellipsoid, **_utm("code % 100", false_northing)})
+    return Codes(first, last, TRANSVERSE_MERCATOR, {**ellipsoid, **utm("code % 100", false_northing)})
 
 
-_SOUTH = 10_000_000
+SOUTHERN_ORIGIN = 10_000_000
 
-# The systems that datasets must use to be converted.
+# The systems that datasets must use to be converted, unless any system is asked for.
 STANDARD_CODES = (
     _code(3577, ALBERS, **GRS80, lat_1=-18, lat_2=-36, lon_0=132),
     _code(4326, GEOGRAPHIC),
-    _utm_zones(32701, 32760, WGS84, _SOUTH),
+    _utm_zones(32701, 32760, WGS84, SOUTHERN_ORIGIN),
 )
 
+# The codes whose meaning no list of the operators can change.
+FIXED_CODES = (*STANDARD_CODES, _utm_zones(28348, 28358, GRS80, SOUTHERN_ORIGIN), _utm_zones(32601, 32660, WGS84, 0))
+
 # Further systems in use for the region, and those of polar, continental and global image products.
 FURTHER_CODES = (
-    _code(2193, TRANSVERSE_MERCATOR, **GRS80, lon_0=173, k_0=0.9996, x_0=1.6e6, y_0=_SOUTH),
+    _code(2193, TRANSVERSE_MERCATOR, **GRS80, lon_0=173, k_0=0.9996, x_0=1.6e6, y_0=SOUTHERN_ORIGIN),
     _code(3031, POLAR_STEREOGRAPHIC, lat_1=-71),
     _code(3032, POLAR_STEREOGRAPHIC, lat_1=-71, lon_0=70, x_0=6e6, y_0=6e6),
     _code(3035, AZIMUTHAL_EQUAL_AREA, **GRS80, lat_0=52, lon_0=10, x_0=4_321_000, y_0=3_210_000),
@@ -93,12 +97,10 @@ FURTHER_CODES = (
     _code(6933, CYLINDRICAL_EQUAL_AREA, lat_1=30),
     _code(7844, GEOGRAPHIC),
     _code(7845, LAMBERT_CONFORMAL, **GRS80, lat_1=-18, lat_2=-36, lon_0=134),
-    _utm_zones(7846, 7859, GRS80, _SOUTH),
+    _utm_zones(7846, 7859, GRS80, SOUTHERN_ORIGIN),
     _code(9473, ALBERS, **GRS80, lat_1=-18, lat_2=-36, lon_0=132),
     _utm_zones(25828, 25837, GRS80, 0),
     _utm_zones(26901, 26923, GRS80, 0),
-    _utm_zones(28348, 28358, GRS80, _SOUTH),
-    _utm_zones(32601, 32660, WGS84, 0),
 )
 
 # The six parameters that standard Albers WKT must give.
@@ -111,151 +113,44 @@ _ALBERS_WKT_NAMES = {
     "y_0": "false_northing",
 }
 
-# How the dialects of WKT and PROJ strings name methods and parameters, as patterns.
-_WKT_METHODS = {
-    ALBERS: "albers(?:.conic)?(?:.equal.area)?",
-    TRANSVERSE_MERCATOR: "transverse.mercator|gauss.kruger",
-    LAMBERT_CONFORMAL: r"lambert.(?:conformal.conic|conic.conformal)(?:.\(?[12]sp\)?)?",
-    MERCATOR: r"mercator(?:.[12]sp|.\(variant [ab]\))?",
-    POLAR_STEREOGRAPHIC: r"polar.stereographic(?: \(variant [ab]\))?|stereographic.(?:north|south).pole",
-    AZIMUTHAL_EQUAL_AREA: "lambert.azimuthal.equal.area",
-    CYLINDRICAL_EQUAL_AREA: "(?:lambert.)?cylindrical.equal.area",
-    SINUSOIDAL: "sinusoidal",
-}
-_PROJ_METHODS = {
-    GEOGRAPHIC: "longlat|latlong",
-    ALBERS: "aea",
-    TRANSVERSE_MERCATOR: "tmerc",
-    LAMBERT_CONFORMAL: "lcc",
-    MERCATOR: "merc",
-    POLAR_STEREOGRAPHIC: r"stere(?=.*\+lat_0=-?90\b)",
-    AZIMUTHAL_EQUAL_AREA: "laea",
-    CYLINDRICAL_EQUAL_AREA: "cea",
-    SINUSOIDAL: "sinu",
-}
-_WKT_NAMES = {
-    "lat_1": "standard.parallel.1|latitude of (?:1st )?standard parallel",
-    "lat_2": "standard.parallel.2|latitude of 2nd standard parallel",
-    "lat_0": "latitude.of.(?:center|origin|natural origin|false origin)",
-    "lon_0": "central.meridian|longitude.of.(?:center|origin|natural origin|false origin)",
-    "k_0": "scale.factor(?: at natural origin)?",
-    "x_0": "false.easting|easting at false origin",
-    "y_0": "false.northing|northing at false origin",
-}
-_PROJ_NAMES = {"lat_1": "lat_(?:1|ts)", "k_0": "k(?:_0)?"}
-_PROJ_UNITS = {"m": 1, "km": 1000, "ft": 0.3048, "us-ft": 1200 / 3937}
-
-_NUMBER = r"[-+]?(?:\d+\.?\d*|\.\d+)(?:e[-+]?\d+)?"
-_NAMED = r'\[\s*"[^"]*"\s*,\s*'
+NUMBER = r"[-+]?(?:\d+\.?\d*|\.\d+)(?:[eE][-+]?\d+)?"
+_NO_SHIFT = "cast(NULL AS array<double>)"
 
 
 def standard_crs(column: str) -> Column:
     """Read one of ``STANDARD_CODES``, or Albers WKT with a spheroid and all six parameters."""
-    parameters = {name: _wkt_parameter(wkt_name) for name, wkt_name in _ALBERS_WKT_NAMES.items()}
-    is_albers = _matches(r'projection\[\s*"albers_conic_equal_area"')
-    return _read(column, STANDARD_CODES, {is_albers: _crs(f"'{ALBERS}'", {**_wkt_ellipsoid(), **parameters})})
-
-
-def any_crs(column: str) -> Column:
-    """Read any listed EPSG code, or WKT or a PROJ string that uses one of ``ALL_METHODS``.
-
-    Angles must be in degrees from Greenwich.
-    """
-    forms = {
-        _matches(r'primem\[\s*"(?!greenwich)|unit\[\s*"(?:grad|gon|radian)|\+pm=(?!greenwich)|\+axis=(?!enu)'): "NULL",
-        _matches(r"pseudo.mercator|mercator.auxiliary.sphere"): _crs(f"'{MERCATOR}'", WEB_SPHERE),
-        _matches(r"\A\s*geo(?:gcs|gcrs)\["): _crs(f"'{GEOGRAPHIC}'", {}),
-        _matches(r"\A\s*proj(?:cs|crs)\["): _projected_wkt(),
-        _matches(r"\+proj=utm\b"): _proj_utm(),
-        _matches(r"\+proj="): _proj_string(),
+    spheroid = r'(?:spheroid|ellipsoid)\[\s*"[^"]*"\s*,\s*'
+    parameters = {
+        "axis": _number_after(spheroid),
+        "inverse_flattening": _number_after(rf"{spheroid}{NUMBER}\s*,\s*"),
+        **{name: _number_after(rf'parameter\[\s*"{wkt}"\s*,\s*') for name, wkt in _ALBERS_WKT_NAMES.items()},
     }
-    return _read(column, (*STANDARD_CODES, *FURTHER_CODES), forms, r"\s*(?:\+init=|urn:ogc:def:crs:)?epsg::?")
+    is_albers = r"""text RLIKE r'projection\[\s*"albers_conic_equal_area"'"""
+    return _read(column, STANDARD_CODES, f"WHEN {is_albers} THEN {crs_sql(repr(ALBERS), parameters)}")
 
 
-def _read(column: str, codes: Sequence[Codes], forms: Mapping[str, str], code_mark: str = "epsg:") -> Column:
-    """Try the codes, then the forms of text. One-element arrays let lambdas name a value."""
+def coded_crs(column: str, codes: Sequence[Codes]) -> Column:
+    """Read one of the codes, also as a URN or after ``+init=``."""
+    return _read(column, codes, code_mark=r"(?:\+init=|urn:ogc:def:crs:)?epsg::?")
+
+
+def crs_sql(method: str, parameters: Mapping[str, float | str], shift: str = _NO_SHIFT) -> str:
+    """SQL for a system. ``shift`` gives the seven numbers that take its datum to WGS 84, if it needs any."""
+    fields = ", ".join(f"'{name}', double({value})" for name, value in {**_DEFAULTS, **parameters}.items())
+    return f"named_struct('method', {method}, {fields}, 'shift', {shift})"
+
+
+def _read(column: str, codes: Sequence[Codes], spelled_out: str = "", code_mark: str = "epsg:") -> Column:
+    """Try the codes, then any further cases. One-element arrays let lambdas name a value."""
     listed = " ".join(
-        f"WHEN code BETWEEN {run.first} AND {run.last} THEN {_crs(repr(run.method), run.parameters)}" for run in codes
+        f"WHEN code BETWEEN {run.first} AND {run.last} THEN {crs_sql(repr(run.method), run.parameters)}"
+        for run in codes
     )
-    spelled_out = " ".join(f"WHEN {condition} THEN {crs}" for condition, crs in forms.items())
     code = rf"try_cast(regexp_extract(text, r'\A{code_mark}([1-9]\d+)\z') AS int)"
     complete = " AND ".join(f"crs.{name} IS NOT NULL" for name in ("method", *_DEFAULTS))
     found = f"transform(array({code}), code -> CASE {listed} {spelled_out} END)"
     return F.expr(f"transform(array(lower({column})), text -> get(filter({found}, crs -> {complete}), 0))[0]")
 
 
-def _crs(method: str, parameters: Mapping[str, float | str]) -> str:
-    fields = ", ".join(f"'{name}', double({value})" for name, value in {**_DEFAULTS, **parameters}.items())
-    return f"named_struct('method', {method}, {fields})"
-
-
-def _matches(pattern: str) -> str:
-    return f"text RLIKE r'{pattern}'"
-
-
 def _number_after(pattern: str) -> str:
-    return f"try_cast(regexp_extract(text, r'{pattern}({_NUMBER})') AS double)"
-
-
-def _method(pattern: str, names: Mapping[str, str]) -> str:
-    branches = (f"WHEN {_matches(pattern.format(name))} THEN '{method}'" for method, name in names.items())
-    return f"CASE {' '.join(branches)} END"
-
-
-def _with_defaults(given: Mapping[str, str]) -> dict[str, str]:
-    """Fill in absent parameters. A cone without two parallels touches the globe along one."""
-    filled = {name: f"coalesce({value}, {_DEFAULTS[name]})" for name, value in given.items()}
-    filled["lat_1"] = f"coalesce({given['lat_1']}, {filled['lat_0']})"
-    filled["lat_2"] = f"coalesce({given['lat_2']}, {filled['lat_1']})"
-    return filled
-
-
-def _wkt_parameter(names: str) -> str:
-    return _number_after(rf'parameter\[\s*"(?:{names})"\s*,\s*')
-
-
-def _wkt_ellipsoid() -> dict[str, str]:
-    opening = f"(?:spheroid|ellipsoid){_NAMED}"
-    return {"axis": _number_after(opening), "inverse_flattening": _number_after(rf"{opening}{_NUMBER}\s*,\s*")}
-
-
-def _projected_wkt() -> str:
-    # The last unit in the text is that of the coordinates and of the false origin.
-    unit = f"coalesce({_number_after(f'(?s).*parameter.*unit{_NAMED}')}, 1)"
-    parameters = _with_defaults({name: _wkt_parameter(names) for name, names in _WKT_NAMES.items()})
-    parameters |= {name: f"{parameters[name]} * {unit}" for name in ("x_0", "y_0")}
-    method = _method(r'(?:projection|method)\[\s*"(?:{})"', _WKT_METHODS)
-    return _crs(method, {**_wkt_ellipsoid(), **parameters, "unit": unit})
-
-
-def _proj_parameter(name: str) -> str:
-    return _number_after(rf"\+{name}=")
-
-
-def _proj_measures() -> dict[str, str]:
-    """The ellipsoid and the unit of a PROJ string. Unknown names leave them null."""
-    axis, minor_axis = _proj_parameter("a"), _proj_parameter("b")
-    inverse_flattening = f"""CASE
-        WHEN {_matches(r"\+rf=")} THEN {_proj_parameter("rf")}
-        WHEN {_matches(r"\+b=")} THEN coalesce(try_divide({axis}, {axis} - {minor_axis}), 0)
-        WHEN {_matches(r"\+(?:a|r)=")} THEN 0
-        WHEN {_matches(r"\+(?:ellps=grs80|datum=nad83)")} THEN {GRS80["inverse_flattening"]}
-        WHEN NOT {_matches(r"\+(?:ellps|datum)=(?!wgs84)")} THEN {WGS84["inverse_flattening"]}
-    END"""
-    units = " ".join(f"WHEN '{name}' THEN {metres}" for name, metres in _PROJ_UNITS.items())
-    named_unit = rf"CASE regexp_extract(text, r'\+units=(\S+)') WHEN '' THEN 1 {units} END"
-    return {
-        "axis": f"coalesce({_proj_parameter('[ar]')}, {WGS84['axis']})",
-        "inverse_flattening": inverse_flattening,
-        "unit": f"coalesce({_proj_parameter('to_meter')}, {named_unit})",
-    }
-
-
-def _proj_utm() -> str:
-    zone = _utm(_proj_parameter("zone"), f"if(contains(text, '+south'), {_SOUTH}, 0)")
-    return _crs(f"'{TRANSVERSE_MERCATOR}'", {**_proj_measures(), **zone})
-
-
-def _proj_string() -> str:
-    given = {name: _proj_parameter(_PROJ_NAMES.get(name, name)) for name in _WKT_NAMES}
-    return _crs(_method(r"\+proj=(?:{})\b", _PROJ_METHODS), {**_proj_measures(), **_with_defaults(given)})
+    return f"try_cast(regexp_extract(text, r'{pattern}({NUMBER})') AS double)"

@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 
 from terrashelf.config import ArchiveConfig
 from terrashelf.functions.times import parse_time_argument
-from terrashelf.operators.joins import lookup
+from terrashelf.operators.joins import lookup, might_match
 from terrashelf.operators.sequences import assign_batches
-from terrashelf.plans.catalogs.changes import dry_run_report
+from terrashelf.plans.catalogs import changes
+from terrashelf.plans.catalogs.published import is_member
 from terrashelf.plans.catalogs.rendering import member_links
 from terrashelf.plans.catalogs.tree import CatalogTree
 from terrashelf.plans.inventory import key_lists, objects
@@ -90,19 +91,29 @@ def _quarantines(tree: CatalogTree, target: str, **set_aside: DataFrame) -> list
 
 
 def repair_catalogs(inventory: DataFrame, config: ArchiveConfig, store: CatalogStore) -> DataFrame:
-    """Make the catalogs above the inventory's items list exactly those items, and report the changes.
+    """Restore lost links and drop dead ones, and report each catalog as created, changed or pruned.
 
-    This restores lost links and drops dead ones. Catalogs that are already right are not written
-    again, and neither are those in no item's chain, such as the hand-kept ones.
+    The catalogs above the inventory's items come to list exactly those items, and keep their links
+    to licenses and other sites. Any other catalog, such as a hand-kept one or one whose items are all
+    gone, stays but loses its links to what exists nowhere. Catalogs that are right are not written.
     """
-    tree = CatalogTree.build(objects.converted_dataset_keys(inventory, config), config)
-    report = checkpointed(dry_run_report(store.links(config), tree).where(F.col("action").isin("create", "change")))
-    catalogs = checkpointed(lookup(tree.catalogs(), report, "catalog_key", "left_semi"))
-    links = member_links(lookup(tree.members(), report, "catalog_key", "left_semi"), config)
+    tree, stored = CatalogTree.build(objects.converted_dataset_keys(inventory, config), config), store.links(config)
+    actions = checkpointed(changes.dry_run_report(stored, tree))
+    report = actions.where(F.col("action").isin("create", "change"))
+    faulty = lookup(tree.catalogs(), report, "catalog_key", "left_semi")
+    links = checkpointed(changes.merged_links(faulty, stored.where(~is_member()), tree.members(), config.base_url))
+    catalogs = checkpointed(changes.resized(faulty, links))
     run_together(store.spark, lambda: store.write_documents(catalogs, links, config), *_quarantines(tree, store.target))
     # The links go last, because the next repair tells by them what is still to be done.
     store.write_links(catalogs, links, config)
-    return report
+
+    unbuilt = actions.where(F.col("action") == "untouched")
+    others = lookup(stored.where(is_member()), unbuilt, "catalog_key", "left_semi")
+    existing = inventory.select("object_key").union(actions.select("catalog_key")).toDF("target_key")
+    alive = might_match(existing, others, ["target_key"]).distinct()
+    dead = checkpointed(lookup(others, alive, "target_key", "left_anti"))
+    store.unlink(dead, config)
+    return report.union(dead.groupBy("catalog_key").agg(F.lit("prune"), F.lit(0), F.count_distinct("target_key")))
 
 
 def purge_catalogs(inventory: DataFrame, store: CatalogStore, product_prefix: str) -> DataFrame:

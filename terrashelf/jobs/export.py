@@ -6,14 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from terrashelf.operators.joins import lookup
-from terrashelf.plans.catalogs.rendering import ordered_texts
+from terrashelf.plans.catalogs.rendering import split_document_texts
+from terrashelf.plans.items.documents import as_objects
 from terrashelf.sinks.append_log import Bookmark
 from terrashelf.sinks.catalog_store import CatalogStore
 from terrashelf.sinks.files import quarantine, saved
 from terrashelf.sinks.item_store import ItemStore
 from terrashelf.sinks.keyed_table import KeyedTable
-from terrashelf.sinks.objects import put_json_objects
+from terrashelf.sinks.objects import dealt_by_count, put_json_objects
 from terrashelf.sources.filesystem import qualified
+from terrashelf.workspace import checkpointed
 
 
 def export_documents(spark: SparkSession, target: str, bucket_root: str, everything: bool = False) -> DataFrame:
@@ -27,24 +29,27 @@ def export_documents(spark: SparkSession, target: str, bucket_root: str, everyth
 
     def export(name: str, table: KeyedTable, read: Callable[[], DataFrame], as_pieces: Callable) -> DataFrame:
         bookmark = Bookmark(table.log, f"{target}/exports/progress", f"{name} to {qualified(spark, bucket_root)}")
-        unread = bookmark.unread()
+        done, commits = bookmark.marked(), table.log.commits()
+        unread = [commit for commit in commits if commit not in done]
+        # A compaction brings nothing new, unless a commit that it merged has expired before its export.
+        known = done.union(commits)
+        news = [commit for commit in unread if not (merged := table.merged_into(commit)) or merged - known]
         documents = read()
-        if not everything and unread != table.log.commits():
-            documents = lookup(documents, table.log.scan(unread).select(*table.key), table.key, "left_semi")
+        if done and not everything:
+            documents = lookup(documents, table.log.scan(news).select(*table.key), table.key, "left_semi")
         receipts = saved(put_json_objects(as_pieces(documents), bucket_root), target, f"exports/{name}")
         bookmark.mark_read(unread)
         return receipts
 
     items, catalogs = ItemStore(spark, target).items, CatalogStore(spark, target)
-    receipts = export("items", items, items.read, _item_pieces)
-    receipts = receipts.union(export("catalogs", catalogs.document_table, catalogs.parts, _catalog_pieces))
+    receipts = export("items", items, items.read, lambda rows: dealt_by_count(as_objects(rows)))
+    receipts = receipts.union(export("catalogs", catalogs.document_table, catalogs.parts, catalog_pieces))
     quarantine(receipts.where(F.col("size_bytes").isNull()).select("key"), target, "unsafe_keys")
     return receipts.where(F.col("size_bytes").isNotNull())
 
 
-def _item_pieces(items: DataFrame) -> DataFrame:
-    return items.selectExpr("item_key AS key", "item_json AS text")
-
-
-def _catalog_pieces(parts: DataFrame) -> DataFrame:
-    return ordered_texts(parts.where(F.col("body").isNotNull())).withColumnRenamed("catalog_key", "key")
+def catalog_pieces(parts: DataFrame) -> DataFrame:
+    """``key, text`` for the parts of catalogs. One of several parts has a task to itself and holds back no other."""
+    parts, is_split = checkpointed(parts.where(F.col("body").isNotNull())), F.col("part_count") > 1
+    whole = dealt_by_count(parts.where(~is_split).selectExpr("catalog_key AS key", "body AS text"))
+    return split_document_texts(parts.where(is_split)).toDF("key", "text").union(whole)

@@ -22,12 +22,18 @@ def build_metadata_table(uploads: DataFrame, target: str) -> DataFrame:
     return table
 
 
-def convert_all(uploads: DataFrame, config: ArchiveConfig, target: str) -> DataFrame:
-    """Write the item of every current upload to the item store in ``target``, and read the store.
-
-    Datasets that cannot be converted are quarantined with the reason.
+def convert_all(
+    uploads: DataFrame,
+    config: ArchiveConfig,
+    target: str,
+    partner_uploads: DataFrame | None = None,
+    crs_codes: DataFrame | None = None,
+) -> DataFrame:
+    """Write the item of every current upload to the item store in ``target``, and return this run's conversions.
+
+    Datasets that cannot be converted have a ``problem``, and are quarantined with it.
     """
-    store = ItemStore(uploads.sparkSession, target)
-    attempts = store.write(documents.convert(datasets.current_datasets(uploads), config))
+    converted = documents.convert(datasets.current_datasets(uploads, partner_uploads), config, crs_codes)
+    attempts = ItemStore(uploads.sparkSession, target).write(converted)
     quarantine(documents.failures_of(attempts), target, "datasets")
-    return store.items.read()
+    return attempts

@@ -1,54 +1,65 @@
 """Jobs that chain replay, conversion and catalog building, and report from what was written.
 
-``run_id`` names the replay inside them: pass the same id to resume a stopped run, and a new one to
-announce the datasets again.
+``run_id`` names the replay inside them. Under the same id, a later run announces only the datasets
+that are new to it, and converts again those whose upload has changed. A new id announces all afresh.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from terrashelf.config import ArchiveConfig
 from terrashelf.functions.keys import item_key_of
 from terrashelf.functions.products import product_name, skip_reason
 from terrashelf.jobs.catalogs import build_catalogs
-from terrashelf.jobs.replay import Replay, replay_datasets, replay_keys
+from terrashelf.jobs.replay import Replay, replay_keys
 from terrashelf.operators.joins import lookup
-from terrashelf.plans.inventory.objects import sync_status
+from terrashelf.plans.inventory.objects import dataset_keys, sync_status
 from terrashelf.sinks.catalog_store import CatalogStore
-from terrashelf.sinks.inbox import INBOX, Inbox
+from terrashelf.sinks.inbox import INBOX, MESSAGE, Inbox
 from terrashelf.sinks.item_store import ItemStore
-from terrashelf.sources.uploads import UploadSource
-from terrashelf.streaming.conversion import convert_messages
+from terrashelf.streaming.conversion import Converter
 from terrashelf.workspace import checkpointed
 
 
+def _replay_and_convert(keys: DataFrame, converter: Converter, run_id: str) -> DataFrame:
+    """Announce the keys, convert the inbox, and return the ``_outcomes`` of the current uploads."""
+    store = converter.store
+    inbox = Inbox(store.spark, store.target)
+    is_repeat = inbox.has_begun(run_id)
+    replay = replay_keys(keys, converter.config.bucket, inbox, replay_id=run_id)
+    converter.run(inbox.stream(), INBOX)
+    if is_repeat:
+        met = _outcomes(replay, store).selectExpr("object_key", "coalesce(item.upload_id, failure.upload_id) AS met")
+        current = converter.uploads.fetch(checkpointed(replay.messages.select("object_key")))
+        changed = met.join(current, "object_key", "left").where("NOT met <=> upload_id")
+        again = checkpointed(replay.messages.join(changed, "object_key", "left_semi").drop("object_key"))
+        if not again.isEmpty():
+            routed = converter.deliver(again)
+            store.dead_letters.upsert(routed.where(F.col("reason").isNotNull()), clearing=routed)
+    return _outcomes(replay, store)
+
+
 def _outcomes(replay: Replay, store: ItemStore) -> DataFrame:
     """Per replayed ``object_key``, its ``item_key`` and either its ``item`` or its ``failure``."""
-    failures = store.dead_letters.read().select("delivery_id", F.struct("reason", "upload_id").alias("failure"))
+    failures = store.dead_letters.read().select(*MESSAGE, F.struct("reason", "upload_id").alias("failure"))
     items = store.items.read().select("item_key", F.struct("upload_id", "dataset_id", "datetime").alias("item"))
     return (
-        replay.messages.select("delivery_id", "object_key", item_key_of(F.col("object_key")).alias("item_key"))
-        .join(failures, "delivery_id", "left")
+        replay.messages.select(*MESSAGE, item_key_of(F.col("object_key")).alias("item_key"))
+        .join(failures, MESSAGE, "left")
         .join(items, "item_key", "left")
         # After a failure, a stored item can only be one from an earlier run.
         .withColumn("item", F.when(F.col("failure").isNull(), F.col("item")))
     )
 
 
-def backfill_items(
-    inventory: DataFrame, uploads: UploadSource, config: ArchiveConfig, target: str, run_id: str
-) -> DataFrame:
+def backfill_items(inventory: DataFrame, converter: Converter, run_id: str) -> DataFrame:
     """Replay and convert every dataset whose item is missing or stale, and say how each one fared."""
-    inbox = Inbox(inventory.sparkSession, target)
     wanting = checkpointed(
-        sync_status(inventory, config)
+        sync_status(inventory, converter.config)
         .where(F.col("status").isin("missing", "stale"))
         .selectExpr("dataset_key AS object_key", "status AS sync_status")
     )
-    replay = replay_keys(wanting, config.bucket, inbox, replay_id=run_id)
-    store = convert_messages(inbox.stream(), uploads, config, target, INBOX)
     return (
-        _outcomes(replay, store)
+        _replay_and_convert(wanting, converter, run_id)
         .join(wanting, "object_key")
         .selectExpr(
             "object_key AS dataset_key",
@@ -62,52 +73,54 @@ def backfill_items(
     )
 
 
-def redrive_dead_letters(store: ItemStore, uploads: UploadSource, config: ArchiveConfig, run_id: str) -> DataFrame:
+def redrive_dead_letters(converter: Converter) -> DataFrame:
     """Try the datasets in the dead letters again: ``object_key, retried_key, outcome``.
 
     Their metadata may have arrived or been mended since. Object stores also URL-encode the keys in
-    their messages, so a key is tried both as it was written and decoded. The dead letters of a key
-    that now gives an item are removed.
+    their messages, so a key is tried both as it was written and decoded. Only keys that now give an
+    item are announced again, and their dead letters are removed. Other letters get their present
+    reason, and none is added.
     """
-    key, is_own = F.col("object_key"), F.col("bucket") == config.bucket
+    store, config, key = converter.store, converter.config, F.col("object_key")
+    letters = store.dead_letters.read().where(F.col("bucket") == config.bucket)
     spellings = F.array_distinct(F.array_compact(F.array(key, F.try_url_decode(key))))
-    failed = store.dead_letters.read().where(is_own).select(key).distinct()
+    failed = letters.select(key).distinct()
     retries = checkpointed(failed.select(key.alias("failed_key"), F.explode(spellings).alias("object_key")))
-
-    inbox = Inbox(store.spark, store.target)
-    replay = replay_keys(retries, config.bucket, inbox, replay_id=run_id)
-    convert_messages(inbox.stream(), uploads, config, store.target, INBOX)
-    outcome = "if(item IS NULL, coalesce(failure.reason, 'skipped'), 'written') AS outcome"
-    report = checkpointed(
-        lookup(retries, _outcomes(replay, store), "object_key", "inner").selectExpr(
-            "failed_key AS object_key", "object_key AS retried_key", outcome
-        )
+    attempts = converter.attempt(retries.select(key).distinct()).select(key, "upload_id", "problem")
+    outcome = (
+        F.when(skip_reason(key, config.products).isNotNull(), "skipped")
+        .when(F.col("upload_id").isNull(), "no_document")
+        .otherwise(F.coalesce("problem", F.lit("written")))
     )
-    recovered = report.where(F.col("outcome") == "written")
-    store.dead_letters.delete(lookup(store.dead_letters.read().where(is_own), recovered, "object_key", "left_semi"))
-    return report
+    tried = lookup(retries, attempts, "object_key").select("failed_key", key, outcome, "upload_id")
+    report = checkpointed(tried.toDF("object_key", "retried_key", "outcome", "upload_id"))
+
+    recovered, inbox = report.where(F.col("outcome") == "written"), Inbox(store.spark, store.target)
+    if not recovered.isEmpty():
+        replay_keys(recovered.selectExpr("retried_key AS object_key"), config.bucket, inbox)
+        converter.run(inbox.stream(), INBOX)
+    as_written = report.where(key == F.col("retried_key")).join(recovered.select(key), "object_key", "left_anti")
+    reasons = as_written.selectExpr("object_key", "upload_id", "outcome AS reason")
+    still_failing = lookup(letters.drop("upload_id", "reason"), reasons, "object_key", "inner")
+    store.dead_letters.upsert(still_failing, clearing=letters)
+    return report.drop("upload_id")
 
 
-def publish_archive(
-    inventory: DataFrame, uploads: UploadSource, config: ArchiveConfig, target: str, run_id: str
-) -> DataFrame:
+def publish_archive(inventory: DataFrame, converter: Converter, run_id: str) -> DataFrame:
     """Replay the whole inventory, convert it, build all catalogs, and reconcile the three by product.
 
     ``dangling_count`` counts the datasets that a catalog lists without there being an item, and
     ``unlisted_count`` those with an item that no catalog lists.
     """
-    spark = inventory.sparkSession
-    inbox, catalogs = Inbox(spark, target), CatalogStore(spark, target)
-    replay = replay_datasets(config, inbox, inventory=inventory, replay_id=run_id)
-    store = convert_messages(inbox.stream(), uploads, config, target, INBOX)
+    config, catalogs = converter.config, CatalogStore(inventory.sparkSession, converter.store.target)
+    outcomes = _replay_and_convert(dataset_keys(inventory, config), converter, run_id)
     build_catalogs(config, catalogs, inventory=inventory)
 
     item_links = catalogs.links(config).where(F.col("rel") == "item")
     listed = item_links.selectExpr("target_key AS item_key", "true AS is_listed").distinct()
     key, has_item, is_listed = F.col("object_key"), F.col("item").isNotNull(), F.col("is_listed").isNotNull()
     return (
-        _outcomes(replay, store)
-        .join(listed, "item_key", "left")
+        outcomes.join(listed, "item_key", "left")
         .groupBy(product_name(key, config.products).alias("product_name"))
         .agg(
             F.count("*").alias("announced_count"),

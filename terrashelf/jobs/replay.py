@@ -1,7 +1,7 @@
 """Announcing existing datasets to the converter again.
 
-A replay is named by its id. Running one again with the same id sends nothing new, which makes it
-safe to resume a larger job. Without an id every call is a new replay.
+A replay is named by its id. Running one again with the same id sends only what it has not sent yet,
+which makes it safe to resume a larger job. Without an id every call is a new replay.
 """
 
 import logging
@@ -18,14 +18,15 @@ from terrashelf.functions.times import parse_time_argument
 from terrashelf.operators.sequences import assign_batches, check_batch_size
 from terrashelf.plans.inventory import key_lists, objects
 from terrashelf.plans.items.messages import MESSAGES_PER_BATCH, message_body
-from terrashelf.sinks.inbox import Inbox
+from terrashelf.sinks.inbox import MESSAGE, Inbox, delivery_id
 from terrashelf.sources.files import lines_from_keys, read_line_files
+from terrashelf.workspace import checkpointed
 
 _log = logging.getLogger(__name__)
 
 
 class Replay(NamedTuple):
-    """The messages that a replay put into the inbox, and their number."""
+    """The messages in the inbox for all that a replay was asked to send, and their number."""
 
     messages: DataFrame
     message_count: int
@@ -87,10 +88,18 @@ def _send(
 ) -> Replay:
     check_batch_size(batch_size)
     replay_id = replay_id or uuid.uuid4().hex
-    if not inbox.has_sent(replay_id):
-        batches = assign_batches(rows, batch_size, order, by)
-        inbox.send(batches.withColumn("body", message_body(bucket, F.col("object_key"))), replay_id)
+    wanted = rows.withColumn("delivery_id", delivery_id(replay_id))
+    unsent, next_batch, is_resumed = wanted, 0, inbox.has_begun(replay_id)
+    if is_resumed:
+        wanted, earlier = checkpointed(wanted), inbox.sent(replay_id)
+        unsent = checkpointed(wanted.join(earlier, MESSAGE, "left_anti"))
+        next_batch = earlier.agg(F.coalesce(F.max("batch_no") + 1, F.lit(0))).first()[0]
+    if not (is_resumed and unsent.isEmpty()):
+        additions = {"batch_no": F.col("batch_no") + next_batch, "body": message_body(bucket, F.col("object_key"))}
+        inbox.send(assign_batches(unsent, batch_size, order, by).withColumns(additions), replay_id)
     sent = inbox.sent(replay_id)
+    if is_resumed:
+        sent = sent.join(wanted, MESSAGE, "left_semi")
     replay = Replay(sent, sent.count())
     _log.info("replay %s sent %d messages", replay_id, replay.message_count)
     return replay

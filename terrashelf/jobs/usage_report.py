@@ -5,34 +5,45 @@ from pyspark.sql import DataFrame, SparkSession
 from terrashelf.operators.evaluation import spread
 from terrashelf.plans import grids
 from terrashelf.plans.usage import entries, report
-from terrashelf.sinks.files import quarantine, read_csv, write_csv
+from terrashelf.sinks.files import quarantine, read_csv, release_csv
 from terrashelf.sources.locations import read_location
 from terrashelf.workspace import checkpointed, run_together
 
 REPORT = "usage_report"
+# Where, in a target, outside readers find the latest report.
+ADDRESS = "s3-csv/data.csv"
+
+
+class NoFinishedMonth(ValueError):
+    """There are fewer than two months of statistics, and the last one is still being counted."""
 
 
 def publish_usage_report(spark: SparkSession, stats_location: str, grid_location: str, target: str) -> DataFrame:
-    """Replace ``usage_report`` in ``target`` by a CSV of all finished months, and read it back.
+    """``release_usage_report`` for the statistics and the grids at two locations."""
+    files = read_location(spark, "usage_files", stats_location)
+    return release_usage_report(files, read_location(spark, "grid_features", grid_location), target)
+
+
+def release_usage_report(files: DataFrame, features: DataFrame, target: str) -> DataFrame:
+    """Replace what lies at ``ADDRESS`` in ``target`` by a CSV of all finished months, and read it from there.
 
     Unreadable files, invalid entries and unusable grid features are quarantined. With fewer than
     two months there is no finished one, and the job fails before it writes anything.
     """
-    files = read_location(spark, "usage_files", stats_location)
-    features = read_location(spark, "grid_features", grid_location)
+    spark = files.sparkSession
     first_month, open_month = entries.month_span(files)
     if first_month == open_month:
-        raise ValueError(f"{stats_location} holds fewer than two months, so none is finished yet")
+        raise NoFinishedMonth("the statistics hold fewer than two months, so none is finished yet")
 
     tallies = checkpointed(report.tally_entries(entries.finished_files(spread(files), open_month)))
     rows = report.report_rows(tallies, grids.grid_tiles(features))
     run_together(
         spark,
-        lambda: write_csv(rows.withColumnsRenamed(report.HEADINGS), target, REPORT),
+        lambda: release_csv(rows.withColumnsRenamed(report.HEADINGS), target, REPORT, ADDRESS),
         lambda: quarantine(report.rejected_entries(tallies), target, "usage_entries"),
         lambda: quarantine(grids.unusable_features(features), target, "grid_features"),
     )
-    return read_csv(spark, target, REPORT, list(report.HEADINGS.values())).toDF(*report.HEADINGS)
+    return read_csv(spark, f"{target}/{ADDRESS}", list(report.HEADINGS.values())).toDF(*report.HEADINGS)
 
 
 def merge_grids(features: DataFrame, target: str) -> DataFrame:

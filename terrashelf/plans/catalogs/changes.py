@@ -118,3 +118,9 @@ def merged_links(catalogs: DataFrame, stored: DataFrame, members: DataFrame, bas
     href = F.when(is_member(), href_of("target_key", base_url)).otherwise(F.col("href"))
     links = kept.unionByName(members, allowMissingColumns=True).withColumn("href", href).drop("level")
     return lookup(links, catalogs.select("catalog_key", "level"), "catalog_key", "inner").distinct()
+
+
+def resized(catalogs: DataFrame, listed: DataFrame) -> DataFrame:
+    """The catalogs with the number of their ``listed`` links as ``child_count``."""
+    sizes = listed.groupBy("catalog_key").agg(F.count("*").alias("child_count"))
+    return catalogs.drop("child_count").join(sizes, "catalog_key")

@@ -69,6 +69,12 @@ def catalog_keys(inventory: DataFrame, product_prefix: str) -> DataFrame:
     return inventory.where(key.contains(product_prefix) & keys.is_catalog(key)).select(key).distinct()
 
 
+def item_keys(inventory: DataFrame) -> DataFrame:
+    """The distinct ``item_key`` of all items in the bucket."""
+    key = F.col("object_key")
+    return inventory.where(keys.is_item(key)).select(key.alias("item_key")).distinct()
+
+
 def metadata_keys(inventory: DataFrame) -> DataFrame:
     """The distinct ``object_key`` of all metadata files, configured or not."""
     return inventory.where(keys.is_metadata(F.col("object_key"))).select("object_key").distinct()

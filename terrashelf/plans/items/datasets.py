@@ -4,6 +4,7 @@ A key's *current* upload is its latest one. A *sound* dataset is a current uploa
 an older upload never stands in for a faulty current one.
 """
 
+from collections.abc import Callable
 from functools import reduce
 from operator import and_
 
@@ -17,10 +18,12 @@ from terrashelf.functions.times import instant, whole_seconds, zoned_seconds
 from terrashelf.functions.yaml_text import YamlField, from_yaml
 from terrashelf.operators.evaluation import compute_once
 from terrashelf.operators.ranking import latest_per_key
+from terrashelf.sources.schemas import NEWEST_UPLOAD
 
 # The media type that items give every band.
 ASSET_MEDIA_TYPE = "image/vnd.stac.geotiff; cloud-optimized=true"
-NEWEST_UPLOAD = ("uploaded_at", "upload_id")
+# Of two uploads at one instant, a partner's wins. The archive's own have a null ``from_partner``.
+NEWEST_POOLED_UPLOAD = ("uploaded_at", "from_partner", "upload_id")
 CORNERS = ("ll", "lr", "ul", "ur")
 
 _TEXT = T.StringType()
@@ -63,9 +66,13 @@ def parse_uploads(uploads: DataFrame) -> DataFrame:
 
 
 def metadata_table(uploads: DataFrame) -> DataFrame:
-    """The parsed uploads with ``parsed``, their instants and their numbers of bands and sources."""
-    return parse_uploads(uploads).withColumns(
+    """The parsed uploads with ``parsed``, their instants and their numbers of bands and sources.
+
+    ``is_current`` and the box are plain columns too, so that readers can filter by them in the scan.
+    """
+    return _with_is_current(uploads, parse_uploads).withColumns(
         {
+            **_stated_box(),
             "parsed": F.col("parse_error").isNull(),
             "created_at": instant(F.col("creation_dt")),
             "center_at": instant(F.col("center_dt")),
@@ -106,16 +113,23 @@ def validated_uploads(uploads: DataFrame) -> DataFrame:
 
 def validation_report(uploads: DataFrame) -> DataFrame:
     """``upload_id, object_key, is_current, status`` of every upload."""
-    current = latest_per_key(uploads, ["object_key"], NEWEST_UPLOAD).select("upload_id", F.lit(True).alias("current"))
-    return (
-        validated_uploads(uploads)
-        .join(current, "upload_id", "left")
-        .select("upload_id", "object_key", F.col("current").isNotNull().alias("is_current"), "status")
-    )
+    return _with_is_current(uploads, validated_uploads).select("upload_id", "object_key", "is_current", "status")
 
 
-def current_datasets(uploads: DataFrame) -> DataFrame:
-    """Each key's current upload, validated. Older ones are never parsed."""
+def _with_is_current(uploads: DataFrame, parse: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    current = latest_per_key(uploads, ["object_key"], NEWEST_UPLOAD).select("upload_id", F.lit(True).alias("current"))
+    marked = parse(uploads).join(current, "upload_id", "left")
+    return marked.withColumn("is_current", F.col("current").isNotNull()).drop("current")
+
+
+def current_datasets(uploads: DataFrame, partner_uploads: DataFrame | None = None) -> DataFrame:
+    """Each key's current upload, the archive's own or a partner's, validated. Older ones are never parsed."""
+    if partner_uploads is not None:
+        theirs = parse_uploads(partner_uploads) if "parse_error" in uploads.columns else partner_uploads
+        pooled = uploads.unionByName(theirs.withColumn("from_partner", F.lit(True)), allowMissingColumns=True)
+        return validated_uploads(latest_per_key(pooled, ["object_key"], NEWEST_POOLED_UPLOAD))
+    if "is_current" in uploads.columns:
+        return validated_uploads(uploads.where("is_current"))
     return validated_uploads(latest_per_key(uploads, ["object_key"], NEWEST_UPLOAD))
 
 
@@ -129,22 +143,25 @@ def with_box_and_time(datasets: DataFrame) -> DataFrame:
     centre = F.col("center_dt")
     return datasets.withColumns(
         {
-            "west": F.col("corners.ll.lon"),
-            "south": F.col("corners.ll.lat"),
-            "east": F.col("corners.ur.lon"),
-            "north": F.col("corners.ur.lat"),
+            **_stated_box(),
             "datetime": zoned_seconds(centre),
             "center_at": whole_seconds(instant(centre)),
         }
     )
 
 
+def _stated_box() -> dict[str, Column]:
+    places = {"west": "ll.lon", "south": "ll.lat", "east": "ur.lon", "north": "ur.lat"}
+    return {side: F.col(f"corners.{place}") for side, place in places.items()}
+
+
 def assets(datasets: DataFrame) -> DataFrame:
     """A row per band: the dataset's columns and ``band, href, media_type, asset_key, band_count``.
 
     ``asset_key`` is where the image should lie in the bucket, and null for an image elsewhere.
     """
-    counted = compute_once(datasets, band_count=F.size("bands").cast("bigint"), _folder=folder_of(F.col("object_key")))
+    folder = folder_of(F.col("object_key"))
+    counted = compute_once(datasets.drop("band_count"), band_count=F.size("bands").cast("bigint"), _folder=folder)
     href = F.col("file.path")
     asset_key = F.when(~href.contains("://"), F.concat("_folder", F.lit("/"), href))
     return (

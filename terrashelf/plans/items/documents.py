@@ -1,20 +1,21 @@
 """STAC items: one GeoJSON feature per dataset."""
 
 from collections.abc import Sequence
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from terrashelf.config import ArchiveConfig
 from terrashelf.functions.geometry import BOX, boxes_meet
+from terrashelf.functions.json_text import members_of
 from terrashelf.functions.keys import href_of, item_key_of
 from terrashelf.functions.products import parent_catalog_key, product_name, skip_reason
 from terrashelf.functions.stac import link
 from terrashelf.operators.evaluation import compute_once
 from terrashelf.operators.sequences import number_rows
 from terrashelf.plans.items.datasets import ASSET_MEDIA_TYPE, with_box_and_time
-from terrashelf.plans.items.footprints import polygon, with_footprint
+from terrashelf.plans.items.footprints import polygon, with_footprint, with_footprint_in_any_crs
 from terrashelf.workspace import checkpointed
 
 
@@ -52,8 +53,13 @@ def with_item(linked: DataFrame, config: ArchiveConfig) -> DataFrame:
     )
 
 
-def convert(datasets: DataFrame, config: ArchiveConfig) -> DataFrame:
-    """Give each validated upload its item, or the ``problem`` that rules one out."""
+def convert(datasets: DataFrame, config: ArchiveConfig, crs_codes: DataFrame | None = None) -> DataFrame:
+    """Give each validated upload its item, or the ``problem`` that rules one out.
+
+    If the configuration asks for ``any_crs``, every usable reference system is taken, also those in ``crs_codes``.
+    """
+    if config.any_crs:
+        datasets = with_footprint_in_any_crs(datasets, crs_codes, config.corner_order)
     return with_item(with_item_links(datasets, config), config)
 
 
@@ -62,6 +68,25 @@ def items_of(converted: DataFrame) -> DataFrame:
     return converted.where(F.col("problem").isNull())
 
 
+def as_objects(converted: DataFrame) -> DataFrame:
+    """The ``key`` and ``text`` of the object of each row that has an item's JSON."""
+    return converted.where(F.col("item_json").isNotNull()).selectExpr("item_key AS key", "item_json AS text")
+
+
+def describe_objects(objects: DataFrame) -> DataFrame:
+    """What the ``content`` of published item objects says about them."""
+    members = "id string, links array<struct<rel string, href string>>, assets map<string, string>"
+    item = members_of("item_json", members)
+
+    def href(rel: str) -> Column:
+        return F.get(F.filter("item.links", lambda found: found["rel"] == rel), 0)["href"].alias(f"{rel}_href")
+
+    parsed = compute_once(objects.withColumn("item_json", F.col("content").cast("string")), item=item)
+    asset_count = F.array_size(F.map_keys("item.assets")).alias("asset_count")
+    facts = F.col("item.id").alias("dataset_id"), href("self"), href("parent"), asset_count
+    return parsed.select(F.col("key").alias("item_key"), "content_type", *facts, "item_json")
+
+
 def failures_of(converted: DataFrame) -> DataFrame:
     """``upload_id, object_key, reason`` for the rows that have a ``problem``."""
     return converted.where(F.col("problem").isNotNull()).selectExpr("upload_id", "object_key", "problem AS reason")
@@ -101,6 +126,10 @@ def search(
     """The items that meet a box, from ``start`` up to ``end``, ranked per product by recency."""
     region = F.struct(*(F.lit(bound).alias(name) for name, bound in zip(BOX, box, strict=True)))
     in_time = (F.col("center_at") >= start) & (F.col("center_at") < end)
+    if "center_at" in datasets.columns:
+        # The metadata table has these columns, so they reach its scan. Its times are not yet cut to seconds.
+        about_then = F.col("center_at").between(start, end + timedelta(seconds=1))
+        datasets = datasets.where(boxes_meet(F.struct(*BOX), region) & about_then)
     nearby = with_box_and_time(datasets).where(boxes_meet(F.struct(*BOX), region) & in_time)
     matches = items_of(with_item_links(nearby, config)).select(
         "item_key",

@@ -59,3 +59,15 @@ def report_rows(tallies: DataFrame, tiles: DataFrame) -> DataFrame:
         two_decimals(F.col("bytes") / BYTES_PER_GB).alias("bytes_gb"),
         "folder",
     )
+
+
+def control_totals(published: DataFrame) -> DataFrame:
+    """Figures per ``date`` to reconcile a report with, taken from its text as a reader finds it."""
+    return published.groupBy("date").agg(
+        F.count("*").alias("row_count"),
+        F.count_distinct("product").alias("product_count"),
+        F.sum(F.col("hits").cast("bigint")).alias("hits"),
+        F.sum(F.replace("bytes_gb", F.lit(".")).cast("bigint")).alias("gb_hundredths"),
+        F.min("folder").alias("first_folder"),
+        F.max("folder").alias("last_folder"),
+    )

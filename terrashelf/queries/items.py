@@ -1,26 +1,40 @@
-"""Dataset metadata and the STAC items made from it."""
+"""Dataset metadata and the STAC items made from it.
+
+Queries with the option ``metadata`` parse the folder's uploads, unless it names the table
+``dataset_metadata`` of a target. That spares them all YAML parsing and a shuffle.
+"""
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from terrashelf.functions.geometry import BOX
+from terrashelf.functions.keys import is_item
 from terrashelf.functions.times import parse_time_argument
 from terrashelf.jobs import items as item_jobs
-from terrashelf.jobs import publishing
+from terrashelf.jobs import publishing, withdrawal
+from terrashelf.plans.catalogs.published import current_documents
 from terrashelf.plans.grids import grid_tiles
-from terrashelf.plans.inventory.objects import current_images, current_objects
+from terrashelf.plans.inventory.objects import current_images, current_objects, item_keys
 from terrashelf.plans.items import datasets, documents, footprints, quality
+from terrashelf.sinks.catalog_store import CatalogStore
 from terrashelf.sinks.item_store import ItemStore
 from terrashelf.sources.archive import Archive
-from terrashelf.sources.locations import upload_source
-from terrashelf.sources.uploads import UploadSource
+from terrashelf.sources.locations import read_location, upload_source
+from terrashelf.sources.objects import get_objects, list_keys
 from terrashelf.streaming import bursts, conversion
 from terrashelf.workspace import target_or_scratch
 
 
-def _sound(spark: SparkSession, folder: str) -> DataFrame:
-    return datasets.sound_datasets(Archive(spark, folder).table("dataset_docs"))
+def _current(spark: SparkSession, folder: str, metadata: str | None) -> DataFrame:
+    location = metadata or Archive(spark, folder).path("dataset_docs")
+    return datasets.current_datasets(read_location(spark, "dataset_docs", location))
+
+
+def _sound(spark: SparkSession, folder: str, metadata: str | None) -> DataFrame:
+    return _current(spark, folder, metadata).where(F.col("status") == "ok")
 
 
 def dataset_metadata_table(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
@@ -48,62 +62,91 @@ def dataset_validation(spark: SparkSession, folder: str) -> DataFrame:
     return datasets.validation_report(Archive(spark, folder).spread_table("dataset_docs"))
 
 
-def item_bbox_datetime(spark: SparkSession, folder: str) -> DataFrame:
+def item_bbox_datetime(spark: SparkSession, folder: str, metadata: str | None = None) -> DataFrame:
     """The bounding box and the zoned centre time of each sound dataset."""
-    return datasets.with_box_and_time(_sound(spark, folder)).select("object_key", *BOX, "datetime", "center_at")
+    boxed = datasets.with_box_and_time(_sound(spark, folder, metadata))
+    return boxed.select("object_key", *BOX, "datetime", "center_at")
 
 
-def item_footprints(spark: SparkSession, folder: str) -> DataFrame:
+def item_footprints(spark: SparkSession, folder: str, metadata: str | None = None) -> DataFrame:
     """Every point of each sound dataset's footprint, in longitude and latitude."""
-    return footprints.footprint_points(_sound(spark, folder))
+    return footprints.footprint_points(_sound(spark, folder, metadata))
 
 
 def item_footprints_any_crs(spark: SparkSession, folder: str) -> DataFrame:
-    """Footprints as GeoJSON, also for EPSG codes, WKT and PROJ strings that conversion refuses."""
-    return footprints.footprints_in_any_crs(datasets.current_datasets(Archive(spark, folder).table("dataset_docs")))
+    """Footprints as GeoJSON in whatever reference system they came, partners' too, or why one cannot be used."""
+    archive = Archive(spark, folder)
+    current = datasets.current_datasets(archive.table("dataset_docs"), archive.table_if_any("partner_docs"))
+    return footprints.footprints_in_any_crs(current, archive.table_if_any("crs_codes"))
 
 
-def item_assets(spark: SparkSession, folder: str) -> DataFrame:
+def item_assets(spark: SparkSession, folder: str, metadata: str | None = None) -> DataFrame:
     """The bands of each sound dataset as item assets, with the keys of their images."""
-    return datasets.assets(_sound(spark, folder)).select("object_key", "band", "href", "media_type", "asset_key")
+    assets = datasets.assets(_sound(spark, folder, metadata))
+    return assets.select("object_key", "band", "href", "media_type", "asset_key")
 
 
 def item_documents(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Convert all current metadata to STAC items in one batch."""
     archive = Archive(spark, folder)
-    items = item_jobs.convert_all(archive.table("dataset_docs"), archive.config, target_or_scratch(spark, target))
-    return items.select("item_key", "dataset_id", "self_href", "parent_href", "item_json")
+    converted = item_jobs.convert_all(archive.table("dataset_docs"), archive.config, target_or_scratch(spark, target))
+    return documents.items_of(converted).select("item_key", "dataset_id", "self_href", "parent_href", "item_json")
+
+
+def item_conversion_any_crs(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Convert the archive's and the partners' current metadata whatever its reference system, and show each outcome."""
+    archive, target = Archive(spark, folder), target_or_scratch(spark, target)
+    uploads, partner_uploads, codes = map(archive.table, ("dataset_docs", "partner_docs", "crs_codes"))
+    converted = item_jobs.convert_all(uploads, replace(archive.config, any_crs=True), target, partner_uploads, codes)
+    shown = ("item_key", "dataset_id", "parent_href", "vertex_count", "outer_mean_lon", "outer_mean_lat", "item_json")
+    outcome = F.coalesce("problem", F.lit("written"))
+    return converted.where(~outcome.isin("not_yaml", "no_product")).select(
+        "object_key",
+        outcome.alias("outcome"),
+        *(F.when(outcome == "written", F.col(name)).alias(name) for name in shown),
+    )
 
 
-def _uploads(archive: Archive) -> UploadSource:
-    return upload_source(archive.spark, archive.path("dataset_docs"))
+def _converter(archive: Archive, target: str | None, **options: bool | str) -> conversion.Converter:
+    store = ItemStore(archive.spark, target_or_scratch(archive.spark, target))
+    uploads = upload_source(archive.spark, archive.path("dataset_docs"))
+    return conversion.Converter(store, uploads, archive.config, **options)
 
 
-def _convert_queue(archive: Archive, target: str | None, all_records: bool = False) -> ItemStore:
-    deliveries, target = archive.stream("queue_messages"), target_or_scratch(archive.spark, target)
-    return conversion.convert_messages(deliveries, _uploads(archive), archive.config, target, all_records=all_records)
+def _convert_queue(archive: Archive, target: str | None, **options: bool | str) -> conversion.Converter:
+    converter = _converter(archive, target, **options)
+    converter.run(archive.stream("queue_messages"))
+    return converter
 
 
 def item_conversion_stream(
     spark: SparkSession, folder: str, target: str | None = None, all_records: bool = False
 ) -> DataFrame:
     """Convert each dataset that the queue announces, keeping one current item per key."""
-    items = _convert_queue(Archive(spark, folder), target, all_records).items.read()
-    return items.drop("object_key", "uploaded_at", "item_json", "problem")
+    items = _convert_queue(Archive(spark, folder), target, all_records=all_records).store.items.read()
+    return items.drop("object_key", "uploaded_at", "item_json", "problem", "from_partner")
+
+
+def item_publish_stream(
+    spark: SparkSession, folder: str, target: str | None = None, bucket_root: str | None = None
+) -> DataFrame:
+    """Put each announced dataset's item into a bucket, by default the target's ``bucket``, and read them back."""
+    target = target_or_scratch(spark, target)
+    root = bucket_root or f"{target}/bucket"
+    _convert_queue(Archive(spark, folder), target, bucket_root=root)
+    published = list_keys(spark, root).where(is_item(F.col("key")))
+    return documents.describe_objects(get_objects(published, "key", root, with_type=True))
 
 
 def dead_letter_stream(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Convert what the queue announces, and show the deliveries that failed with their reasons."""
-    failed = _convert_queue(Archive(spark, folder), target).dead_letters.read()
+    failed = _convert_queue(Archive(spark, folder), target).store.dead_letters.read()
     return failed.select("delivery_id", "message_id", "object_key", "reason", "exhausted")
 
 
-def dead_letter_redrive(
-    spark: SparkSession, folder: str, target: str | None = None, run_id: str = "redrive"
-) -> DataFrame:
+def dead_letter_redrive(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Convert what the queue announces, then try the failed keys again, also with their escapes decoded."""
-    archive = Archive(spark, folder)
-    return publishing.redrive_dead_letters(_convert_queue(archive, target), _uploads(archive), archive.config, run_id)
+    return publishing.redrive_dead_letters(_convert_queue(Archive(spark, folder), target))
 
 
 def item_upsert_stream(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
@@ -118,8 +161,7 @@ def item_upsert_stream(spark: SparkSession, folder: str, target: str | None = No
 def item_backfill(spark: SparkSession, folder: str, target: str | None = None, run_id: str = "backfill") -> DataFrame:
     """Replay and convert the datasets whose items are missing or stale."""
     archive = Archive(spark, folder)
-    inventory, uploads = archive.table("object_inventory"), _uploads(archive)
-    return publishing.backfill_items(inventory, uploads, archive.config, target_or_scratch(spark, target), run_id)
+    return publishing.backfill_items(archive.table("object_inventory"), _converter(archive, target), run_id)
 
 
 def archive_publish_all(
@@ -127,8 +169,17 @@ def archive_publish_all(
 ) -> DataFrame:
     """Publish all items and catalogs from scratch, and reconcile them by product."""
     archive = Archive(spark, folder)
-    inventory, uploads = archive.table("object_inventory"), _uploads(archive)
-    return publishing.publish_archive(inventory, uploads, archive.config, target_or_scratch(spark, target), run_id)
+    return publishing.publish_archive(archive.table("object_inventory"), _converter(archive, target), run_id)
+
+
+def item_withdrawal(spark: SparkSession, folder: str, target: str | None = None, dry_run: bool = False) -> DataFrame:
+    """Unlink the items of deleted datasets from all published catalogs, then retire them in batches of 1000."""
+    archive, target = Archive(spark, folder), target_or_scratch(spark, target)
+    inventory = archive.table("object_inventory")
+    items, catalogs = ItemStore(spark, target), CatalogStore(spark, target)
+    items.adopt(item_keys(inventory))
+    catalogs.adopt(current_documents(archive.table("catalog_docs")))
+    return withdrawal.withdraw_items(inventory, archive.site, items, catalogs, dry_run)
 
 
 def item_search(
@@ -137,54 +188,60 @@ def item_search(
     box: Sequence[float] = (144.8, -30.5, 146.0, -28.9),
     start: str = "2010-01-01T00:00:00Z",
     end: str = "2020-01-01T00:00:00Z",
+    metadata: str | None = None,
 ) -> DataFrame:
     """All items in a box (west, south, east, north) and a time range, the latest first per product."""
     config = Archive(spark, folder).config
-    return documents.search(_sound(spark, folder), config, box, parse_time_argument(start), parse_time_argument(end))
+    times = parse_time_argument(start), parse_time_argument(end)
+    return documents.search(_sound(spark, folder, metadata), config, box, *times)
 
 
-def bbox_footprint_mismatches(spark: SparkSession, folder: str, tolerance: float = 0.1) -> DataFrame:
+def bbox_footprint_mismatches(
+    spark: SparkSession, folder: str, tolerance: float = 0.1, metadata: str | None = None
+) -> DataFrame:
     """The datasets whose stated bounding box fails to enclose their footprint."""
-    return footprints.box_mismatches(_sound(spark, folder), tolerance)
+    return footprints.box_mismatches(_sound(spark, folder, metadata), tolerance)
 
 
-def footprint_grid_cover(spark: SparkSession, folder: str, grid: str = "mgrs") -> DataFrame:
+def footprint_grid_cover(
+    spark: SparkSession, folder: str, grid: str = "mgrs", metadata: str | None = None
+) -> DataFrame:
     """The squares of a grid that each dataset's footprint touches."""
     tiles = grid_tiles(Archive(spark, folder).table("grid_features"))
-    return footprints.grid_cover(_sound(spark, folder), tiles.where(tiles["source"] == grid))
+    return footprints.grid_cover(_sound(spark, folder, metadata), tiles.where(tiles["source"] == grid))
 
 
-def duplicate_dataset_ids(spark: SparkSession, folder: str) -> DataFrame:
+def duplicate_dataset_ids(spark: SparkSession, folder: str, metadata: str | None = None) -> DataFrame:
     """The ids that several metadata files claim, which would give items the same id."""
-    return quality.shared_ids(_sound(spark, folder))
+    return quality.shared_ids(_sound(spark, folder, metadata))
 
 
-def dataset_lineage(spark: SparkSession, folder: str) -> DataFrame:
+def dataset_lineage(spark: SparkSession, folder: str, metadata: str | None = None) -> DataFrame:
     """Every dataset's ancestors through its sources, to learn what a faulty input affects."""
-    return quality.lineage(_sound(spark, folder))
+    return quality.lineage(_sound(spark, folder, metadata))
 
 
-def missing_assets(spark: SparkSession, folder: str) -> DataFrame:
+def missing_assets(spark: SparkSession, folder: str, metadata: str | None = None) -> DataFrame:
     """The band images that metadata promises but the bucket lacks or holds empty."""
     objects = current_objects(Archive(spark, folder).table("object_inventory"))
-    return quality.missing_assets(_sound(spark, folder), objects)
+    return quality.missing_assets(_sound(spark, folder, metadata), objects)
 
 
-def orphan_images(spark: SparkSession, folder: str) -> DataFrame:
+def orphan_images(spark: SparkSession, folder: str, metadata: str | None = None) -> DataFrame:
     """The images in the bucket that no dataset's metadata names, and that no item will ever lead to."""
     archive = Archive(spark, folder)
     images = current_images(archive.table("object_inventory"))
-    return quality.orphan_images(datasets.current_datasets(archive.table("dataset_docs")), images, archive.config)
+    return quality.orphan_images(_current(spark, folder, metadata), images, archive.config)
 
 
-def collection_observed_extents(spark: SparkSession, folder: str) -> DataFrame:
+def collection_observed_extents(spark: SparkSession, folder: str, metadata: str | None = None) -> DataFrame:
     """Each product's configured extent in space and time against what its datasets cover."""
-    return quality.observed_extents(_sound(spark, folder), Archive(spark, folder).config)
+    return quality.observed_extents(_sound(spark, folder, metadata), Archive(spark, folder).config)
 
 
-def catalog_time_coverage(spark: SparkSession, folder: str) -> DataFrame:
+def catalog_time_coverage(spark: SparkSession, folder: str, metadata: str | None = None) -> DataFrame:
     """The time span and the longest gap between acquisitions in each item catalog."""
-    return quality.time_coverage(_sound(spark, folder), Archive(spark, folder).config)
+    return quality.time_coverage(_sound(spark, folder, metadata), Archive(spark, folder).config)
 
 
 def upload_burst_stream(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:

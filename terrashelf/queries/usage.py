@@ -1,15 +1,20 @@
 """What people download."""
 
+from collections.abc import Sequence
+from contextlib import suppress
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from terrashelf.functions.times import parse_time_argument
 from terrashelf.jobs import usage_report
 from terrashelf.plans.grids import grid_tiles
 from terrashelf.plans.inventory.objects import current_images
 from terrashelf.plans.items.datasets import sound_datasets
-from terrashelf.plans.usage import bands, entries, fetches, places, totals, trends
+from terrashelf.plans.usage import bands, entries, fetches, places, report, totals, trends
 from terrashelf.sources.archive import Archive
 from terrashelf.streaming import landing
-from terrashelf.workspace import target_or_scratch
+from terrashelf.workspace import checkpointed, target_or_scratch
 
 
 def usage_report_publish(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
@@ -20,6 +25,25 @@ def usage_report_publish(spark: SparkSession, folder: str, target: str | None =
     )
 
 
+def usage_report_release(
+    spark: SparkSession, folder: str, target: str | None = None, cut_offs: Sequence[str] = ("2020-10-01T00:00:00Z",)
+) -> DataFrame:
+    """Release the report at one address as of each cut-off and then in full, and total each release by month."""
+    archive, target = Archive(spark, folder), target_or_scratch(spark, target)
+    files = archive.table("usage_files")
+    runs = [*(files.where(F.col("landed_at") < parse_time_argument(time)) for time in cut_offs), files]
+
+    def totals_of(run_no: int, published: DataFrame) -> DataFrame:
+        return report.control_totals(published).select(F.lit(run_no).alias("run_no"), "*")
+
+    reconciled = totals_of(0, spark.range(0).select(*(F.lit("0").alias(name) for name in report.HEADINGS)))
+    for run_no, landed in enumerate(runs, 1):
+        with suppress(usage_report.NoFinishedMonth):
+            published = usage_report.release_usage_report(landed, archive.table("grid_features"), target)
+            reconciled = reconciled.union(checkpointed(totals_of(run_no, published)))
+    return reconciled
+
+
 def usage_entries(spark: SparkSession, folder: str) -> DataFrame:
     """The hits and bytes of every image in every monthly statistics file."""
     return entries.monthly_entries(Archive(spark, folder).spread_table("usage_files"))

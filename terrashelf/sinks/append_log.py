@@ -32,13 +32,17 @@ class AppendLog:
         """The names of the finished commits, oldest first."""
         return finished_numbered(self.spark, self.path, "commit=")
 
-    def append(self, rows: DataFrame, label: str = "change") -> str:
-        """Commit the schema's columns of ``rows``. Returns the commit's name, which ends in ``label``."""
+    def next_name(self, label: str = "change") -> str:
+        """A name for a new commit that ends in ``label``."""
+        return f"{next_numbered(self.spark, self.path, 'commit=')}-{label}"
+
+    def append(self, rows: DataFrame, name: str | None = None) -> str:
+        """Commit the schema's columns of ``rows``, and return the commit's name."""
         typed = _conformed(rows, self.schema)
         if self.partition_by:
             # Few tasks write each folder, so it gets few files. A large one is still split.
             typed = typed.hint("rebalance", *self.partition_by)
-        name = f"{next_numbered(self.spark, self.path, 'commit=')}-{label}"
+        name = name or self.next_name()
         typed.write.options(**LEAVE_SUCCESS_MARK).partitionBy(*self.partition_by).parquet(f"{self.path}/commit={name}")
         return name
 
@@ -63,13 +67,14 @@ class Bookmark:
     path: str
     reader: str
 
+    def marked(self) -> set[str]:
+        """The names of the commits that were marked: one per folder that the log has had."""
+        marks = self._marks.read().where(F.col("reader") == self.reader)
+        return {row.name for row in marks.collect()} if self._marks.commits() else set()
+
     def unread(self) -> list[str]:
         """The names of the commits that were not marked yet, oldest first."""
-        read = set()
-        if self._marks.commits():
-            # These are one name per folder of the log, no more than its listing holds.
-            read = {row.name for row in self._marks.read().where(F.col("reader") == self.reader).collect()}
-        return [name for name in self.log.commits() if name not in read]
+        return sorted(set(self.log.commits()) - self.marked())
 
     def mark_read(self, names: Sequence[str]) -> None:
         """Call this after the work on these commits is stored, so that a stopped run leaves them to the next."""

@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from terrashelf.config import ArchiveConfig
+from terrashelf.functions.json_edits import without_elements
+from terrashelf.operators.joins import broadcast_if_small, lookup
 from terrashelf.operators.ranking import latest_per_key
 from terrashelf.plans.catalogs import changes, published, rendering
 from terrashelf.sinks.keyed_table import KeyedTable
@@ -72,8 +74,29 @@ class CatalogStore:
     def merge(self, catalogs: DataFrame, members: DataFrame, config: ArchiveConfig) -> None:
         """Rewrite the ``catalogs`` with new ``members`` added to all that they list already."""
         listed = checkpointed(changes.merged_links(catalogs, self.links(config), members, config.base_url))
-        sizes = listed.groupBy("catalog_key").agg(F.count("*").alias("child_count"))
-        self.write(checkpointed(catalogs.drop("child_count").join(sizes, "catalog_key")), listed, config)
+        self.write(checkpointed(changes.resized(catalogs, listed)), listed, config)
+
+    def unlink(self, dead: DataFrame, config: ArchiveConfig) -> None:
+        """Take links, given by ``catalog_key, rel, target_key``, out of their catalogs, however they are spelled.
+
+        All else in those documents stays as it was written, and no other catalog is touched. The link
+        table goes last, so that after a stop it still shows what is to be done.
+        """
+        link, part = ["catalog_key", "rel", "target_key"], ["catalog_key", "part_no"]
+        marked = checkpointed(dead.select(*link, F.lit(True).alias("is_dead")).distinct())
+        if marked.isEmpty():
+            return
+        touched = broadcast_if_small(marked.select("catalog_key").distinct())
+        parts = checkpointed(lookup(self.parts(), touched, "catalog_key", "left_semi"))
+        found = lookup(published.document_links(parts, config.base_url), marked, link, "left_semi")
+        places = found.groupBy(*part).agg(F.collect_list("link_no").alias("places"))
+        edited = parts.join(places, part, "left").withColumn("body", without_elements("body", "links", "places"))
+        links = lookup(lookup(self.links(config), touched, "catalog_key", "left_semi"), marked, link)
+        staying = checkpointed(links.where(F.col("is_dead").isNull()))
+        linking = staying.select("catalog_key").distinct()
+        emptied = marked.select("catalog_key").distinct().join(linking, "catalog_key", "left_anti")
+        self.document_table.upsert(edited)
+        self.link_table.upsert(staying.unionByName(emptied, allowMissingColumns=True))
 
     def delete(self, catalog_keys: DataFrame) -> None:
         """Take catalogs out of the store, with all their versions."""

@@ -5,12 +5,20 @@ meets one half written, a failed run leaves the previous one standing, and nothi
 """
 
 import logging
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from terrashelf.sources.files import read_quoted_csv
-from terrashelf.sources.filesystem import LEAVE_SUCCESS_MARK, RUN, escape_glob, latest_run, next_numbered
+from terrashelf.sources.filesystem import (
+    LEAVE_SUCCESS_MARK,
+    RUN,
+    escape_glob,
+    matching_paths,
+    move_folder,
+    next_numbered,
+)
 
 _log = logging.getLogger(__name__)
 
@@ -23,6 +31,13 @@ CSV_DIALECT = {
 }
 # An empty field is read as null either way. Naming another null value lets "" stay an empty text.
 _NEVER_WRITTEN = "\0null\0"
+# No success mark, and no checksum files on a mounted file system.
+_ONLY_DATA_FILES = {
+    **dict.fromkeys(LEAVE_SUCCESS_MARK, "false"),
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
+}
+_EARLIER = "earlier-"
 
 
 def write_table(rows: DataFrame, target: str, name: str) -> str:
@@ -45,11 +60,26 @@ def write_csv(rows: DataFrame, target: str, name: str, partition_by: Sequence[st
     return _write_run(rows, f"{target}/{name}", "csv", partition_by, header=True, **CSV_DIALECT)
 
 
-def read_csv(spark: SparkSession, target: str, name: str, columns: Sequence[str]) -> DataFrame:
-    """Read what ``write_csv`` last wrote, all as text."""
+def release_csv(rows: DataFrame, target: str, name: str, address: str) -> None:
+    """Write a CSV data set and then make it all that lies at the fixed ``address`` in ``target``.
+
+    The address holds nothing but CSV parts, for readers that know only the path. It is untouched until
+    the data set is whole, and is empty only between two renames. Earlier releases are kept in ``name``.
+    """
+    spark, history = rows.sparkSession, f"{target}/{name}"
+    staged = f"{history}/staged-{uuid.uuid4().hex}"
+    rows.write.options(**CSV_DIALECT, **_ONLY_DATA_FILES).csv(staged, header=True)
+    if matching_paths(spark, target, escape_glob(address)):
+        move_folder(spark, f"{target}/{address}", f"{history}/{_EARLIER}{next_numbered(spark, history, _EARLIER)}")
+    move_folder(spark, staged, f"{target}/{address}")
+    _log.info("released %s/%s", target, address)
+
+
+def read_csv(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
+    """Every CSV file at a path or at any depth below it, all as text."""
     schema = ", ".join(f"`{column}` string" for column in columns)
-    folder = escape_glob(latest_run(spark, f"{target}/{name}"))
-    return read_quoted_csv(spark, folder, schema, header=True, nullValue=_NEVER_WRITTEN)
+    options = {"header": True, "nullValue": _NEVER_WRITTEN, "recursiveFileLookup": True}
+    return read_quoted_csv(spark, escape_glob(path), schema, **options)
 
 
 def _write_run(

@@ -3,21 +3,33 @@
 from dataclasses import dataclass
 from urllib.parse import quote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from terrashelf.sources.filesystem import LEAVE_SUCCESS_MARK, is_complete
+from terrashelf.operators.ranking import top_per_group
+from terrashelf.sources.filesystem import escape_glob, matching_paths
 from terrashelf.sources.schemas import QUEUE_MESSAGES
 from terrashelf.sources.tables import stream_table
 
 INBOX = "inbox"
+# What tells the messages of one replay apart.
+MESSAGE = ["delivery_id", "object_key"]
 
 _SENT = f"{QUEUE_MESSAGES}, list_id bigint, line_no bigint, object_key string, batch_no bigint, entry_id string"
 
 
+def delivery_id(replay_id: str) -> Column:
+    """The id of the message for a row of ``list_id, line_no, object_key``, whatever else is replayed with it."""
+    return F.xxhash64(F.lit(replay_id), "list_id", "line_no", "object_key")
+
+
 @dataclass(frozen=True)
 class Inbox:
-    """``inbox`` in a target: a folder of ``queue_messages`` files for each replay."""
+    """``inbox`` in a target: a folder of ``queue_messages`` files for each replay.
+
+    The stream reads every file that is there. So a message counts as sent once its file is, even if
+    the write stopped before it had put all its files in place.
+    """
 
     spark: SparkSession
     target: str
@@ -26,22 +38,17 @@ class Inbox:
         """The messages of all replays, as they arrive."""
         return stream_table(self.spark, "queue_messages", f"{self.target}/{INBOX}")
 
-    def has_sent(self, replay_id: str) -> bool:
-        """Whether a replay was sent in full."""
-        return is_complete(self.spark, self._folder(replay_id))
+    def has_begun(self, replay_id: str) -> bool:
+        """Whether a replay has sent any file."""
+        return bool(matching_paths(self.spark, self._folder(replay_id), "*.parquet"))
 
     def send(self, batches: DataFrame, replay_id: str) -> None:
-        """Deliver numbered rows of ``list_id, line_no, object_key, body``, a call per batch.
-
-        Ids depend only on the replay and the place in it. If a stopped replay is sent again, its
-        earlier files stay for the stream to read, and their rows count as repeated deliveries.
-        """
-        series = F.xxhash64(F.lit(replay_id), "list_id")
+        """Deliver numbered rows of ``delivery_id, list_id, line_no, object_key, body``, a call per batch."""
         now = F.current_timestamp()
         batches.select(
-            series.bitwiseXOR(F.col("row_no")).alias("delivery_id"),
-            series.bitwiseXOR(F.col("row_no")).alias("message_id"),
-            series.bitwiseXOR(F.col("batch_no")).alias("invocation_id"),
+            "delivery_id",
+            F.col("delivery_id").alias("message_id"),
+            F.xxhash64(F.lit(replay_id), "list_id", "batch_no").alias("invocation_id"),
             now.alias("sent_at"),
             now.alias("received_at"),
             F.lit(1).alias("receive_count"),
@@ -51,11 +58,12 @@ class Inbox:
             "object_key",
             "batch_no",
             F.col("entry_no").cast("string").alias("entry_id"),
-        ).write.options(**LEAVE_SUCCESS_MARK).mode("append").parquet(self._folder(replay_id))
+        ).write.mode("append").parquet(self._folder(replay_id))
 
     def sent(self, replay_id: str) -> DataFrame:
-        """The messages of one replay, with their keys, batches and places."""
-        return self.spark.read.schema(_SENT).parquet(self._folder(replay_id))
+        """The messages of one replay, each once, with their keys, batches and places."""
+        files = self.spark.read.schema(_SENT).parquet(escape_glob(self._folder(replay_id)))
+        return top_per_group(files, MESSAGE, [F.col("sent_at")], 1).drop("place")
 
     def _folder(self, replay_id: str) -> str:
         return f"{self.target}/{INBOX}/replay-{quote(replay_id, safe='')}"

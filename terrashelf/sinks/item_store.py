@@ -5,14 +5,14 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from terrashelf.plans.items.datasets import NEWEST_UPLOAD
+from terrashelf.plans.items.datasets import NEWEST_POOLED_UPLOAD
 from terrashelf.sinks.keyed_table import KeyedTable
 
 _ITEMS = """
     item_key string, object_key string, upload_id bigint, uploaded_at timestamp, dataset_id string,
     product_type string, datetime string, west double, south double, east double, north double,
     vertex_count int, outer_mean_lon double, outer_mean_lat double, self_href string, parent_href string,
-    asset_count int, last_received_at timestamp, item_json string, problem string
+    asset_count int, last_received_at timestamp, item_json string, problem string, from_partner boolean
 """
 _DEAD_LETTERS = """
     delivery_id bigint, record_no int, message_id bigint, bucket string, object_key string, upload_id bigint,
@@ -31,7 +31,7 @@ class ItemStore:
     @property
     def items(self) -> KeyedTable:
         """One item per key. That of the latest upload wins, whichever job wrote it and when."""
-        newest = [*NEWEST_UPLOAD, "last_received_at"]
+        newest = [*NEWEST_POOLED_UPLOAD, "last_received_at"]
         return KeyedTable(self.spark, f"{self.target}/items", _ITEMS, ["item_key"], newest, admits="problem IS NULL")
 
     @property
@@ -61,6 +61,10 @@ class ItemStore:
         """All of the store's tables."""
         return self.items, self.dead_letters, self.batches, self.good_uploads, self.faulty_uploads
 
+    def adopt(self, item_keys: DataFrame) -> None:
+        """Start an empty store from the distinct keys of items that were published before, without their content."""
+        self.items.seed(self._filled_up(item_keys), one_per_key=True)
+
     def write(self, converted: DataFrame) -> DataFrame:
         """Store the items among the conversions, one per dataset, and read all conversions back.
 
@@ -69,9 +73,12 @@ class ItemStore:
         """
         if "last_received_at" not in converted.columns:
             converted = self._with_last_message(converted)
-        commit = self.items.upsert(converted, one_per_key=True)
+        commit = self.items.upsert(self._filled_up(converted), one_per_key=True)
         return self.items.log.scan([commit])
 
+    def _filled_up(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumns({name: F.lit(None) for name in self.items.log.columns if name not in rows.columns})
+
     def _with_last_message(self, converted: DataFrame) -> DataFrame:
         if not self.items.exists():
             return converted.withColumn("last_received_at", F.lit(None))

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from terrashelf.operators.joins import lookup
 from terrashelf.operators.ranking import latest_per_key
 from terrashelf.sinks.append_log import AppendLog
+from terrashelf.sources.filesystem import read_note, write_note
 
 _SNAPSHOT = "snapshot"
 
@@ -24,8 +25,8 @@ class KeyedTable:
 
     By default the latest commit that mentions a key supplies all of that key's rows. With
     ``newest_by`` a key has one row, the greatest by those columns, in whatever order the rows came;
-    such a table has no deletes. Rows that fail the condition ``admits`` stay in their commit for
-    the writer to read back, but are no part of the table.
+    a delete then names those columns too, and retires the rows up to that one. Rows that fail the
+    condition ``admits`` stay in their commit for the writer to read back, but are no part of the table.
     """
 
     spark: SparkSession
@@ -56,13 +57,11 @@ class KeyedTable:
         Keys in ``clearing`` lose their old rows even if they get no new ones. ``one_per_key``
         promises that no key repeats, which spares the shuffle to find the newest.
         """
-        if self.newest_by and clearing is not None:
-            raise ValueError("a table that is resolved by newest_by has no deletes")
         if self.newest_by and not one_per_key:
             rows = latest_per_key(rows.where(self.admits), self.key, self.newest_by)
         change = rows.withColumn("_cleared", F.lit(False))
         if clearing is not None:
-            cleared = clearing.select(*self.key, F.lit(True).alias("_cleared"))
+            cleared = clearing.select(*self.key, *self.newest_by, F.lit(True).alias("_cleared"))
             change = change.unionByName(cleared, allowMissingColumns=True)
         return self.log.append(change)
 
@@ -76,7 +75,9 @@ class KeyedTable:
         The first commit is usually by far the largest. It only meets the keys of the later ones,
         so its rows are not shuffled while those keys are few enough for Spark to broadcast.
         """
-        commits = self.live_commits()
+        return self._resolved(self.live_commits())
+
+    def _resolved(self, commits: Sequence[str]) -> DataFrame:
         rows = self._scan(commits)
         if len(commits) > 1 and self.newest_by:
             first, later = self._scan(commits[:1]), self._scan(commits[1:])
@@ -86,23 +87,32 @@ class KeyedTable:
         return rows.where("NOT _cleared").select(*(name for name in self.log.columns if name != "_cleared"))
 
     def compact(self) -> None:
-        """Rewrite the current rows as one commit. Run it while nothing else writes to the table.
+        """Rewrite the current rows as one commit. Later reads skip the commits that it merged, which can then expire.
 
-        Later reads skip all earlier folders, which can then be expired.
+        It notes which those are, so a commit that another writer finishes meanwhile stays in force.
         """
-        if len(self.live_commits()) > 1:
-            self.log.append(self.read().withColumn("_cleared", F.lit(False)), _SNAPSHOT)
-
-    def live_commits(self) -> list[str]:
-        """The commits that a read needs: those from the last compaction on."""
         names = self.log.commits()
-        return names[max((place for place, name in enumerate(names) if name.endswith(_SNAPSHOT)), default=0) :]
+        if len(live := self.live_commits(names)) > 1:
+            name = self.log.next_name(_SNAPSHOT)
+            write_note(self.spark, f"{self.path}/_merged/{name}", "\n".join(names))
+            self.log.append(self._resolved(live).withColumn("_cleared", F.lit(False)), name)
+
+    def merged_into(self, commit: str) -> set[str]:
+        """The commits that a compaction took the place of; none for any other commit."""
+        return set(read_note(self.spark, f"{self.path}/_merged/{commit}").split()) if _SNAPSHOT in commit else set()
+
+    def live_commits(self, names: Sequence[str] = ()) -> list[str]:
+        """The commits that a read needs, of ``names`` or of all: the last compaction, then what it did not merge."""
+        names = names or self.log.commits()
+        last = [name for name in names if name.endswith(_SNAPSHOT)][-1:]
+        merged = self.merged_into(*last) if last else ()
+        return last + [name for name in names if name not in merged and not name.endswith(_SNAPSHOT)]
 
     def _scan(self, commits: Sequence[str]) -> DataFrame:
         return self.log.scan(commits).where(self.admits)
 
     def _unbeaten(self, rows: DataFrame, rivals: DataFrame) -> DataFrame:
         """The rows for whose key the rivals hold nothing newer."""
-        version = F.struct(*self.newest_by, "commit")
+        version = F.struct(*self.newest_by, ~F.col("commit").endswith(_SNAPSHOT), "commit")
         newest = rivals.groupBy(*self.key).agg(F.max(version).alias("_newest"))
         return lookup(rows, newest, self.key).where(F.col("_newest").isNull() | (version >= F.col("_newest")))

@@ -4,8 +4,12 @@ Spark's writers name their files themselves, so here the tasks write through Arr
 """
 
 import sys
-from collections.abc import Iterator
-from itertools import batched, groupby
+import uuid
+from collections import deque
+from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import ThreadPoolExecutor
+from functools import partial
+from itertools import batched, chain, groupby, islice
 from operator import itemgetter
 
 import pyarrow as pa
@@ -15,45 +19,89 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from terrashelf.sources.filesystem import arrow_location, is_storable
+from terrashelf.sources.objects import CONTENT_TYPE, REQUESTS_PER_TASK, is_object_store, type_file
 
 # Executors get this module's code with the task and need nothing installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_JSON = {"Content-Type": "application/json"}
+JSON_TYPE = "application/json"
+OBJECTS_PER_TASK = 20_000
+
 _RECEIPTS = pa.schema({"key": pa.string(), "size_bytes": pa.int64()})
 _RECEIPTS_PER_BATCH = 10_000
 
 
+def dealt_by_count(objects: DataFrame) -> DataFrame:
+    """Deal objects of one row each out to tasks by their number, since each costs a request. Counts them first."""
+    cores = objects.sparkSession.sparkContext.defaultParallelism
+    return objects.repartition(max(cores, objects.count() // OBJECTS_PER_TASK), "key")
+
+
 def put_json_objects(pieces: DataFrame, root: str) -> DataFrame:
     """Put an object below ``root`` for each ``key``, as the returned ``key, size_bytes`` are computed.
 
     An object is the ``text`` of its rows, which must be neighbours within one partition. They are
-    streamed out one by one, so an object may be larger than memory. A key that cannot be stored
-    below the root gets no object and no size. A retried task writes the same bytes again.
+    streamed out one by one, so an object may be larger than memory. It replaces any older one and
+    shows only once it is whole. A key that cannot be stored below the root gets no object and no size.
+    A retried task writes the same bytes again.
     """
     location = arrow_location(pieces.sparkSession, root)
 
     def put_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        filesystem, base = fs.FileSystem.from_uri(location)
-        objects = groupby((row for batch in batches for row in batch.to_pylist()), itemgetter("key", "is_storable"))
-        receipts = (
-            {"key": key, "size_bytes": _put(filesystem, f"{base}/{key}", rows) if storable else None}
-            for (key, storable), rows in objects
-        )
+        rows = (row for batch in batches for row in batch.to_pylist())
+        receipts = put_concurrently(rows, partial(_put, *fs.FileSystem.from_uri(location)))
         for some in batched(receipts, _RECEIPTS_PER_BATCH):
-            yield pa.RecordBatch.from_pylist(list(some), _RECEIPTS)
+            yield pa.record_batch(list(zip(*some)), _RECEIPTS)
 
     checked = pieces.select("key", "text", is_storable(F.col("key"), location).alias("is_storable"))
     return checked.mapInArrow(put_all, "key string, size_bytes bigint")
 
 
-def _put(filesystem: fs.FileSystem, path: str, rows: Iterator[dict]) -> int | None:
+def put_concurrently(
+    rows: Iterator[dict], put: Callable[[str, Iterable[str]], int | None]
+) -> Iterator[tuple[str, int | None]]:
+    """Each object's key and what ``put`` made of it, in order, with a bounded number of puts under way."""
+    under_way = deque()
+
+    def finish(down_to: int) -> Iterator[tuple[str, int | None]]:
+        while len(under_way) > down_to:
+            key, request = under_way.popleft()
+            yield key, request and request.result()
+
+    with ThreadPoolExecutor(REQUESTS_PER_TASK) as requests:
+        for (key, storable), own in groupby(rows, itemgetter("key", "is_storable")):
+            # Of two keys that a file system cannot both hold, the earlier one wins.
+            clashes = any(key.startswith(f"{other}/") or other.startswith(f"{key}/") for other, _ in under_way)
+            yield from finish(0 if clashes else REQUESTS_PER_TASK)
+            texts = map(itemgetter("text"), own)
+            ahead = list(islice(texts, 2))
+            is_streamed = len(ahead) > 1
+            request = requests.submit(put, key, chain(ahead, texts) if is_streamed else ahead) if storable else None
+            under_way.append((key, request))
+            if is_streamed:
+                yield from finish(0)
+        yield from finish(0)
+
+
+def _put(filesystem: fs.FileSystem, base: str, key: str, texts: Iterable[str]) -> int | None:
+    path = f"{base}/{key}"
+    if is_object_store(filesystem):
+        return _write(filesystem, path, texts)
+    # Unlike a bucket, a file system cannot hold a key that is also a folder of other keys.
+    folder = path.rpartition("/")[0]
     try:
-        if isinstance(filesystem, fs.LocalFileSystem):
-            filesystem.create_dir(path.rpartition("/")[0])
-        stream = filesystem.open_output_stream(path, compression=None, metadata=_JSON)
-    except (FileExistsError, IsADirectoryError, NotADirectoryError):
-        # Unlike a bucket, a file system cannot hold a key that is also a folder of other keys.
+        filesystem.create_dir(folder)
+    except (FileExistsError, NotADirectoryError):
+        return None
+    if filesystem.get_file_info(path).type == fs.FileType.Directory:
         return None
-    with stream:
-        return sum(stream.write(row["text"].encode()) for row in rows)
+    for final, content in ((type_file(path), [JSON_TYPE]), (path, texts)):
+        unfinished = f"{folder}/.{uuid.uuid4().hex}.unfinished"
+        size = _write(filesystem, unfinished, content)
+        filesystem.move(unfinished, final)
+    return size
+
+
+def _write(filesystem: fs.FileSystem, path: str, texts: Iterable[str]) -> int:
+    with filesystem.open_output_stream(path, compression=None, metadata={CONTENT_TYPE: JSON_TYPE}) as stream:
+        return sum(stream.write(text.encode()) for text in texts)

@@ -2,6 +2,7 @@
 
 import re
 import uuid
+from contextlib import closing
 from typing import Any
 
 from pyspark.sql import Column, SparkSession
@@ -39,9 +40,26 @@ def matching_paths(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in filesystem.globStatus(glob) or ())
 
 
-def is_complete(spark: SparkSession, folder: str) -> bool:
-    """Whether a write to the folder has finished."""
-    return bool(matching_paths(spark, folder, SUCCESS_MARK))
+def write_note(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small, new text file."""
+    filesystem, located = _locate(spark, path)
+    with closing(filesystem.create(located, False)) as stream:
+        stream.write(text.encode())
+
+
+def read_note(spark: SparkSession, path: str) -> str:
+    """The text of a small file."""
+    filesystem, located = _locate(spark, path)
+    with closing(filesystem.open(located)) as stream:
+        return stream.readAllBytes().decode()
+
+
+def move_folder(spark: SparkSession, folder: str, new_path: str) -> None:
+    """Give a folder a path at which nothing lies yet."""
+    (filesystem, source), (_, destination) = _locate(spark, folder), _locate(spark, new_path)
+    filesystem.mkdirs(destination.getParent())
+    if filesystem.exists(destination) or not filesystem.rename(source, destination):
+        raise OSError(f"could not move {folder} to {new_path}")
 
 
 def next_numbered(spark: SparkSession, folder: str, stem: str) -> str:

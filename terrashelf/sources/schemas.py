@@ -27,8 +27,12 @@ OBJECT_INVENTORY = """
     object_key string, version_id string, bucket string, size_bytes bigint, last_modified string, etag string
 """
 
-# Every upload of a dataset metadata file.
+# Every upload of a dataset metadata file, and what makes one the newest. Partners number theirs on their own.
 DATASET_DOCS = "upload_id bigint, object_key string, uploaded_at timestamp, yaml_text string"
+NEWEST_UPLOAD = ("uploaded_at", "upload_id")
+
+# The operators' own reference-system codes, each defined by a PROJ string or WKT. The greatest ord counts.
+CRS_CODES = "ord bigint, code string, definition string"
 
 # Every version of the published catalog files.
 CATALOG_DOCS = "write_id bigint, catalog_key string, written_at timestamp, body string"
@@ -65,6 +69,8 @@ TABLES = {
     "grid_features": GRID_FEATURES,
     "object_inventory": OBJECT_INVENTORY,
     "dataset_docs": DATASET_DOCS,
+    "partner_docs": DATASET_DOCS,
+    "crs_codes": CRS_CODES,
     "catalog_docs": CATALOG_DOCS,
     "key_lists": KEY_LISTS,
     "queue_messages": QUEUE_MESSAGES,

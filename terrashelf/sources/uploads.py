@@ -4,53 +4,45 @@ A source looks afresh each time it is asked. A running stream therefore finds th
 uploaded after it started.
 """
 
-import sys
-from collections.abc import Callable, Iterator
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable
 from dataclasses import dataclass
-from functools import partial
 from typing import Protocol
 
-import pyarrow as pa
-from pyarrow import fs
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from terrashelf.operators.joins import lookup
-from terrashelf.sources.filesystem import arrow_location, is_storable
-
-# Executors get this module's code with the task and need nothing installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+from terrashelf.operators.joins import might_match
+from terrashelf.operators.ranking import latest_per_key
+from terrashelf.sources.objects import get_objects
+from terrashelf.sources.schemas import NEWEST_UPLOAD
 
 # Up to this many keys go to the scan as a filter, which lets Parquet skip most row groups.
 MAX_PUSHED_KEYS = 1000
-# A request to an object store is mostly waiting, so each task has several under way.
-_REQUESTS_PER_TASK = 16
-_FILE = pa.struct({"uploaded_at": pa.timestamp("us", "UTC"), "content": pa.binary()})
 
 
 class UploadSource(Protocol):
     """Where the converter finds dataset metadata."""
 
     def fetch(self, wanted: DataFrame) -> DataFrame:
-        """The rows of ``dataset_docs`` for the distinct ``object_key`` values, with the columns of ``wanted``."""
+        """The current row of ``dataset_docs`` for each distinct ``object_key``, with the columns of ``wanted``."""
 
 
 @dataclass(frozen=True)
 class UploadTable:
-    """Uploads in a table, as text or already parsed. Few keys are found fastest if it is sorted by key."""
+    """Uploads in a table, as text or already parsed. Keys are found fastest if it is sorted by key."""
 
     open_table: Callable[[], DataFrame]
     max_pushed_keys: int = MAX_PUSHED_KEYS
 
     def fetch(self, wanted: DataFrame) -> DataFrame:
-        """Every upload of the wanted keys."""
-        uploads = self.open_table()
-        some = [key for (key,) in wanted.select("object_key").take(self.max_pushed_keys + 1)]
-        if len(some) <= self.max_pushed_keys:
-            uploads = uploads.where(F.col("object_key").isin(some))
-        return lookup(uploads, wanted, "object_key", "inner")
+        """The latest upload of each wanted key. Others are dropped in the scan, and texts are shuffled once."""
+        uploads, key = self.open_table(), F.col("object_key")
+        count, least, greatest = wanted.agg(F.count(key), F.min(key), F.max(key)).first()
+        if count <= self.max_pushed_keys:
+            uploads = uploads.where(key.isin([found for (found,) in wanted.select(key).collect()]))
+        else:
+            uploads = might_match(uploads.where(key.between(least, greatest)), wanted, ["object_key"])
+        return latest_per_key(uploads, ["object_key"], NEWEST_UPLOAD).join(wanted, "object_key")
 
 
 @dataclass(frozen=True)
@@ -62,28 +54,7 @@ class UploadBucket:
 
     def fetch(self, wanted: DataFrame) -> DataFrame:
         """The object now stored under each wanted key, if there is one."""
-        location = arrow_location(self.spark, self.root)
-
-        @F.arrow_udf("uploaded_at timestamp, content binary")
-        def get_objects(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            read = partial(_read_object, *fs.FileSystem.from_uri(location))
-            with ThreadPoolExecutor(_REQUESTS_PER_TASK) as requests:
-                for keys in batches:
-                    yield pa.array(list(requests.map(read, keys.to_pylist())), _FILE)
-
-        key = F.col("object_key")
-        # The work is in the number of requests and not in the bytes of the keys.
-        keys = wanted.where(is_storable(key, location)).repartition(self.spark.sparkContext.defaultParallelism, key)
-        files = keys.select("*", F.inline(F.array(get_objects(key)))).where(F.col("content").isNotNull())
+        files = get_objects(wanted, "object_key", self.root).withColumnRenamed("modified_at", "uploaded_at")
         return files.withColumns(
-            {"upload_id": F.xxhash64(key, "uploaded_at"), "yaml_text": F.try_validate_utf8("content")}
+            {"upload_id": F.xxhash64("object_key", "uploaded_at"), "yaml_text": F.try_validate_utf8("content")}
         ).drop("content")
-
-
-def _read_object(filesystem: fs.FileSystem, base: str, key: str) -> dict | None:
-    found = filesystem.get_file_info(f"{base}/{key}")
-    if not found.is_file:
-        return None
-    with filesystem.open_input_stream(found.path, compression=None) as stream:
-        # Spark's own file sources give whole milliseconds, and a file has one time however it is read.
-        return {"uploaded_at": found.mtime_ns // 1_000_000 * 1000, "content": stream.read()}

@@ -54,7 +54,7 @@ def track_bursts(uploads: DataFrame, config: ArchiveConfig, target: str) -> Data
             totals = _burst_totals(touched, keys.read().where(F.col("slot") >= earliest))
             bursts.upsert(totals, clearing=touched.select("product_name", F.col("slot").alias("first_slot")))
 
-    run_stream(uploads.select("object_key", "uploaded_at"), target, "upload_bursts", update, own_tables=[slots, bursts])
+    run_stream(uploads.select("object_key", "uploaded_at"), target, "upload_bursts", update, tables=[slots, bursts])
     return bursts.read().drop("first_slot")
 
 

@@ -1,55 +1,99 @@
 """Refreshing the catalogs of announced datasets in periodic runs."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from terrashelf.config import ArchiveConfig
 from terrashelf.operators.evaluation import spread
+from terrashelf.operators.joins import might_match
 from terrashelf.plans.catalogs.tree import STEP, chain_steps, member_rel, summarise_catalogs
 from terrashelf.plans.items.messages import announced_datasets, triage
 from terrashelf.sinks.append_log import AppendLog, Bookmark
 from terrashelf.sinks.catalog_store import CatalogStore
-from terrashelf.streaming.runner import run_stream
+from terrashelf.sinks.keyed_table import KeyedTable
+from terrashelf.streaming.runner import compact_crowded, run_stream
 from terrashelf.workspace import checkpointed, run_together
 
+_CATALOG = ["catalog_key", "level"]
+_LINK = [*_CATALOG, "target_key"]
+_COUNTS = "child_count bigint, dataset_count bigint, updated_at timestamp"
+
 
 def refresh_catalogs(deliveries: DataFrame, config: ArchiveConfig, target: str, source: str = "queue") -> DataFrame:
-    """Collect the links of the datasets announced so far, then write each touched catalog once.
+    """Collect the datasets announced since the last run, then write each catalog that they touch once.
 
     All links that the store already holds are kept. Returns, per catalog and level, the announced
     ``child_count`` and ``dataset_count``, and ``updated_at``, the time of the latest announcement.
     Each ``source`` of deliveries has its own name and its own progress.
     """
     spark = deliveries.sparkSession
-    steps = AppendLog(spark, f"{target}/refresh/links", ", ".join(f"{name} string" for name in STEP))
-    datasets = AppendLog(spark, f"{target}/refresh/datasets", "object_key string, last_received_at timestamp")
-
-    def collect_links(batch: DataFrame, _: int) -> None:
-        announced = checkpointed(announced_datasets(triage(spread(batch), config), config))
-        links = _chains(announced, config).select(*STEP).distinct()
-        run_together(spark, lambda: steps.append(links), lambda: datasets.append(announced))
-
-    run_stream(deliveries, target, f"refresh-{source}", collect_links)
-
-    rendered = Bookmark(steps, f"{target}/refresh/progress", "documents")
-    if unrendered := rendered.unread():
-        new = steps.scan(unrendered)
-        members = new.select("catalog_key", member_rel().alias("rel"), "target_key")
-        CatalogStore(spark, target).merge(checkpointed(summarise_catalogs(new)), members, config)
-        rendered.mark_read(unrendered)
-    return _summary(steps.read(), datasets.read(), config)
-
-
-def _chains(datasets: DataFrame, config: ArchiveConfig) -> DataFrame:
-    return chain_steps(datasets, config).where(F.col("problem").isNull())
-
-
-def _summary(steps: DataFrame, datasets: DataFrame, config: ArchiveConfig) -> DataFrame:
-    catalog = ["catalog_key", "level"]
-    children = steps.groupBy(*catalog).agg(F.count_distinct("target_key").alias("child_count"))
-    beneath = (
-        _chains(datasets, config)
-        .groupBy(*catalog)
-        .agg(F.count_distinct("object_key").alias("dataset_count"), F.max("last_received_at").alias("updated_at"))
-    )
-    return children.join(beneath, catalog)
+    log = AppendLog(spark, f"{target}/refresh/datasets", "object_key string, last_received_at timestamp")
+    ledger = _Ledger(spark, f"{target}/refresh")
+
+    def collect(batch: DataFrame, _: int) -> None:
+        log.append(announced_datasets(triage(spread(batch), config), config))
+
+    run_stream(deliveries, target, f"refresh-{source}", collect)
+
+    handled = Bookmark(log, f"{target}/refresh/progress", "counts")
+    if unread := handled.unread():
+        announced = log.scan(unread).groupBy("object_key").agg(F.max("last_received_at").alias("updated_at"))
+        chains = ledger.chains_of(checkpointed(announced), config)
+        steps = checkpointed(chains.select(*STEP).distinct())
+        members = steps.select("catalog_key", member_rel().alias("rel"), "target_key")
+        CatalogStore(spark, target).merge(checkpointed(summarise_catalogs(steps)), members, config)
+        ledger.count(chains)
+        handled.mark_read(unread)
+    return ledger.counts.read().drop("run_no")
+
+
+class _Ledger:
+    """The chains and links that were counted so far, and the counts per catalog.
+
+    A run writes the counts last. Chains and links of a later ``run_no`` than any count are those of a
+    stopped run, and so are still to be counted.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        def table(name: str, texts: list[str], key: list[str], *more: str) -> KeyedTable:
+            schema = ", ".join([*(f"{text} string" for text in texts), *more, "run_no bigint"])
+            return KeyedTable(spark, f"{folder}/{name}", schema, key)
+
+        self.chains = table("chains", ["object_key", *STEP], ["object_key"])
+        self.links = table("counted_links", _LINK, _LINK)
+        self.counts = table("counts", _CATALOG, _CATALOG, _COUNTS)
+        self.last_run = (self.counts.exists() and self.counts.read().agg(F.max("run_no")).first()[0]) or 0
+
+    def chains_of(self, announced: DataFrame, config: ArchiveConfig) -> DataFrame:
+        """The steps of the announced datasets. Only those that are new, ``is_new``, are matched with templates."""
+        stored = self._counted(self.chains, announced)
+        new = chain_steps(announced.join(stored, "object_key", "left_anti"), config).where("problem IS NULL")
+        known = stored.join(announced, "object_key").withColumn("is_new", F.lit(False))
+        return checkpointed(known.unionByName(new.drop("problem").withColumn("is_new", F.lit(True))))
+
+    def count(self, chains: DataFrame) -> None:
+        """Add what is new in the chains to the counts of their catalogs."""
+        links = chains.where("is_new").select(*_LINK).distinct()
+        links = checkpointed(links.join(self._counted(self.links, links), _LINK, "left_anti"))
+        datasets = chains.select(*_CATALOG, "object_key", "updated_at", "is_new").distinct()
+        rows = self._counted(self.counts, chains).join(chains.select(*_CATALOG).distinct(), _CATALOG, "left_semi")
+        gains = links.withColumn("child_count", F.lit(1)), datasets.withColumn("dataset_count", F.expr("int(is_new)"))
+        for more in gains:
+            rows = rows.unionByName(more, allowMissingColumns=True)
+        sums = (F.sum(name).alias(name) for name in ("child_count", "dataset_count"))
+        counts = rows.groupBy(*_CATALOG).agg(*sums, F.max("updated_at").alias("updated_at"))
+
+        this_run = {"run_no": F.lit(self.last_run + 1)}
+        run_together(
+            chains.sparkSession,
+            lambda: self.chains.upsert(chains.where("is_new").withColumns(this_run)),
+            lambda: self.links.upsert(links.withColumns(this_run)),
+        )
+        self.counts.upsert(counts.withColumns(this_run))
+        compact_crowded([self.chains, self.links, self.counts])
+
+    def _counted(self, table: KeyedTable, wanted: DataFrame) -> DataFrame:
+        """The table's rows from finished runs, without nearly all of those whose key is not wanted."""
+        if not self.last_run:
+            return table.read().limit(0).drop("run_no")
+        return might_match(table.read().where(F.col("run_no") <= self.last_run), wanted, table.key).drop("run_no")

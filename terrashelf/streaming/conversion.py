@@ -1,50 +1,75 @@
 """Keeping the item store current, from queue messages or straight from the uploads."""
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from terrashelf.config import ArchiveConfig
 from terrashelf.operators.evaluation import spread
 from terrashelf.operators.ranking import latest_per_key
-from terrashelf.plans.items import datasets, documents, messages
+from terrashelf.plans.items import datasets, documents, footprints, messages
 from terrashelf.sinks.item_store import ItemStore
+from terrashelf.sinks.objects import dealt_by_count, put_json_objects
+from terrashelf.sources.schemas import NEWEST_UPLOAD
 from terrashelf.sources.uploads import UploadSource
 from terrashelf.streaming.runner import run_stream
 from terrashelf.workspace import checkpointed, run_together
 
 
-def convert_messages(
-    deliveries: DataFrame,
-    uploads: UploadSource,
-    config: ArchiveConfig,
-    target: str,
-    source: str = "queue",
-    *,
-    all_records: bool = False,
-    every: str | None = None,
-) -> ItemStore:
-    """Convert the current upload of each dataset that a stream of deliveries announces.
-
-    Messages without records and keys that are no dataset metadata are skipped, and only a message's
-    first record counts unless ``all_records`` is set. A delivery that fails goes to the dead letters
-    with its reason and holds back no other. Every batch reports its counts. Each ``source`` of
-    deliveries has its own name and its own progress.
+@dataclass(frozen=True)
+class Converter:
+    """Turns the current upload of each announced dataset into an item of the store.
+
+    Only a message's first record counts unless ``all_records`` is set. With a ``bucket_root``, each
+    item is also put there as a JSON object at once. ``crs_codes`` serves the setting ``any_crs``.
     """
-    store = ItemStore(deliveries.sparkSession, target)
 
-    def convert_batch(batch: DataFrame, batch_id: int) -> None:
-        triaged = checkpointed(messages.triage(batch.distinct(), config, all_records))
-        fetched = uploads.fetch(messages.announced_datasets(triaged, config))
-        attempts = store.write(documents.convert(datasets.current_datasets(fetched), config))
-        routed = messages.with_failure(triaged, attempts, config)
-        run_together(
-            store.spark,
-            lambda: store.dead_letters.upsert(routed.where(F.col("reason").isNotNull())),
-            lambda: store.batches.upsert(_batch_report(routed, source, batch_id)),
-        )
+    store: ItemStore
+    uploads: UploadSource
+    config: ArchiveConfig
+    all_records: bool = False
+    bucket_root: str | None = None
+    crs_codes: DataFrame | None = None
+
+    def run(self, deliveries: DataFrame, source: str = "queue", every: str | None = None) -> None:
+        """Convert a stream of deliveries. Each ``source`` of them has its own name and its own progress.
+
+        Messages without records and keys that are no dataset metadata are skipped. A delivery that fails
+        goes to the dead letters with its reason and holds back no other. Every batch reports its counts.
+        """
+        store = self.store
+
+        def convert_batch(batch: DataFrame, batch_id: int) -> None:
+            routed = self.deliver(batch)
+            run_together(
+                store.spark,
+                lambda: store.dead_letters.upsert(routed.where(F.col("reason").isNotNull())),
+                lambda: store.batches.upsert(_batch_report(routed, source, batch_id)),
+            )
+
+        tables = store.items, store.dead_letters, store.batches
+        run_stream(deliveries, store.target, f"conversion-{source}", convert_batch, tables=tables, every=every)
+
+    def deliver(self, deliveries: DataFrame) -> DataFrame:
+        """Write the items of some deliveries. Returns each of them once, with the ``reason`` if it failed."""
+        once_each = latest_per_key(deliveries, ["delivery_id", "body"], ["received_at"])
+        triaged = checkpointed(messages.triage(once_each, self.config, self.all_records))
+        attempts = self.store.write(self.attempt(messages.announced_datasets(triaged, self.config)))
+        return messages.with_failure(triaged, self._publish(attempts), self.config)
+
+    def attempt(self, wanted: DataFrame) -> DataFrame:
+        """The item or the ``problem`` of each distinct ``object_key`` that has an upload. Nothing is written."""
+        return documents.convert(datasets.validated_uploads(self.uploads.fetch(wanted)), self.config, self.crs_codes)
 
-    run_stream(deliveries, target, f"conversion-{source}", convert_batch, every=every)
-    return store
+    def _publish(self, attempts: DataFrame) -> DataFrame:
+        """Put the items into the bucket. One whose key it cannot hold gets the problem ``unsafe_key``."""
+        if self.bucket_root is None:
+            return attempts
+        receipts = put_json_objects(dealt_by_count(documents.as_objects(attempts)), self.bucket_root)
+        unstored = receipts.where(F.col("size_bytes").isNull())
+        refused = checkpointed(unstored.selectExpr("key AS item_key", "'unsafe_key' AS why"))
+        return attempts.join(refused, "item_key", "left").withColumn("problem", F.coalesce("problem", "why"))
 
 
 def _batch_report(routed: DataFrame, source: str, batch_id: int) -> DataFrame:
@@ -68,9 +93,12 @@ def convert_uploads(uploads: DataFrame, config: ArchiveConfig, target: str) -> D
     store = ItemStore(spark, target)
 
     def convert_batch(batch: DataFrame, _: int) -> None:
-        checked = checkpointed(documents.with_item_links(datasets.validated_uploads(spread(batch)), config))
+        validated = datasets.validated_uploads(spread(batch))
+        if config.any_crs:
+            validated = footprints.with_footprint_in_any_crs(validated, corner_order=config.corner_order)
+        checked = checkpointed(documents.with_item_links(validated, config))
         good = documents.items_of(checked)
-        winners = latest_per_key(good, ["item_key"], datasets.NEWEST_UPLOAD)
+        winners = latest_per_key(good, ["item_key"], NEWEST_UPLOAD)
         run_together(
             spark,
             lambda: store.write(documents.with_item(winners, config)),
@@ -78,6 +106,7 @@ def convert_uploads(uploads: DataFrame, config: ArchiveConfig, target: str) -> D
             lambda: store.faulty_uploads.upsert(documents.failures_of(checked)),
         )
 
-    run_stream(uploads, target, "uploads", convert_batch, own_tables=[store.good_uploads, store.faulty_uploads])
+    tables = store.items, store.good_uploads, store.faulty_uploads
+    run_stream(uploads, target, "uploads", convert_batch, tables=tables)
     version_counts = store.good_uploads.read().groupBy("item_key").agg(F.count("*").alias("version_count"))
     return store.items.read().join(version_counts, "item_key")

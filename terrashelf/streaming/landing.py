@@ -23,14 +23,18 @@ def land_fetches(
     landed = StatsStore(fetches.sparkSession, target).files
     if existing is not None:
         landed.seed(_as_landed(existing), one_per_key=True)
-    run_stream(fetches, target, "landing", lambda batch, _: landed.upsert(files_to_land(batch, calendar_year_weeks)))
+
+    def land_batch(batch: DataFrame, _: int) -> None:
+        landed.upsert(files_to_land(batch, calendar_year_weeks))
+
+    run_stream(fetches, target, "landing", land_batch, tables=[landed])
     return landed.read()
 
 
 def land_files(files: DataFrame, target: str) -> DataFrame:
     """Land a stream of files that already carry their period keys."""
     landed = StatsStore(files.sparkSession, target).files
-    run_stream(files, target, "file_landing", lambda batch, _: landed.upsert(_as_landed(batch)))
+    run_stream(files, target, "file_landing", lambda batch, _: landed.upsert(_as_landed(batch)), tables=[landed])
     return landed.read()
 
 
@@ -49,7 +53,7 @@ def keep_usage_totals(fetches: DataFrame, target: str, existing: DataFrame) -> D
     store.files.seed(_as_landed(existing), one_per_key=True)
     if not store.totals.exists():
         _count(store.files.read(), store)
-    run_stream(fetches, target, "usage_totals", land_batch, own_tables=[store.subtotals, store.totals])
+    run_stream(fetches, target, "usage_totals", land_batch, tables=store.tables)
     return store.totals.read()
 
 

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from terrashelf.operators.evaluation import spread
+from terrashelf.operators.joins import broadcast_if_small, lookup
 from terrashelf.operators.ranking import latest_per_key
 from terrashelf.plans.operations import layers
-from terrashelf.sinks.append_log import AppendLog
 from terrashelf.sinks.keyed_table import KeyedTable
 from terrashelf.streaming.runner import run_stream
 from terrashelf.workspace import checkpointed, run_together
@@ -20,12 +20,12 @@ def track_layer_alerts(
 ) -> DataFrame:
     """Keep the table ``layer_alerts``: a row whenever a layer turns stale or recovers.
 
-    A batch works out the alerts again from its earliest snapshot on, so a late snapshot takes its
-    place in time and may move or withdraw an alert. For the time before that, a layer's last alert
-    tells its state.
+    For each layer of each service in a batch, the alerts are worked out again from its earliest
+    snapshot in that batch on. So a late snapshot takes its place in time and may move or withdraw an
+    alert of its own layers, but touches no others. For the time before, the last alert tells the state.
     """
     spark = snapshots.sparkSession
-    observed = AppendLog(spark, f"{target}/layer_observations", _OBSERVATIONS)
+    observed = KeyedTable(spark, f"{target}/layer_observations", _OBSERVATIONS, _KEY)
     alerts = KeyedTable(spark, f"{target}/layer_alerts", f"{_OBSERVATIONS}, event string", _KEY)
 
     def update(batch: DataFrame, _: int) -> None:
@@ -33,14 +33,17 @@ def track_layer_alerts(
         earliest = new.agg(F.unix_micros(F.min("fetched_at"))).first()[0]
         if earliest is None:
             return
-        is_reopened = F.col("fetched_at") >= F.timestamp_micros(F.lit(earliest))
-        raised = alerts.read()
+        touched = broadcast_if_small(new.groupBy(*layers.SERIES).agg(F.min("fetched_at").alias("reopened_at")))
+        is_reopened = F.col("fetched_at") >= F.col("reopened_at")
+        # Unlike each layer's own time, the batch's earliest one reaches the scan.
+        recent = observed.read().where(F.col("fetched_at") >= F.timestamp_micros(F.lit(earliest))).unionByName(new)
+        raised, seen = (lookup(rows, touched, layers.SERIES, "inner") for rows in (alerts.read(), recent))
         settled = latest_per_key(raised.where(~is_reopened), layers.SERIES, layers.NEWEST_SNAPSHOT).drop("event")
-        timeline = observed.read().where(is_reopened).unionByName(new).distinct().unionByName(settled)
+        timeline = seen.where(is_reopened).distinct().unionByName(settled)
         changes = layers.with_alert(timeline, stale_after_seconds).where(is_reopened & F.col("event").isNotNull())
         run_together(
-            spark, lambda: observed.append(new), lambda: alerts.upsert(changes, clearing=raised.where(is_reopened))
+            spark, lambda: observed.upsert(new), lambda: alerts.upsert(changes, clearing=raised.where(is_reopened))
         )
 
-    run_stream(snapshots, target, "layer_alerts", update, own_tables=[alerts])
+    run_stream(snapshots, target, "layer_alerts", update, tables=[observed, alerts])
     return alerts.read()

@@ -41,7 +41,7 @@ def track_notifications(uploads: DataFrame, deliveries: DataFrame, config: Archi
     both = uploads.selectExpr("upload_id", "object_key AS uploaded_key", "uploaded_at").unionByName(
         deliveries.select("message_id", "sent_at", "received_at", "body"), allowMissingColumns=True
     )
-    run_stream(both, target, "notification_delays", update, own_tables=[delays])
+    run_stream(both, target, "notification_delays", update, tables=[delays])
     return delays.read()
 
 

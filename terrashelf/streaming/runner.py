@@ -12,8 +12,8 @@ from terrashelf.workspace import is_local
 
 _log = logging.getLogger(__name__)
 
-# Each batch adds a commit to its tables. Merging them this often keeps reading them cheap.
-BATCHES_PER_COMPACTION = 100
+# Each batch adds a commit to its tables. Merging them at this number keeps reading them cheap.
+MAX_LIVE_COMMITS = 100
 _LEAST_CLUSTER_PARTITIONS = 200
 
 # State without a watermark grows with the stream, so it belongs on disk and not on the heap.
@@ -31,22 +31,20 @@ def run_stream(
     name: str,
     handle_batch: Callable[[DataFrame, int], object],
     *,
-    own_tables: Sequence[KeyedTable] = (),
+    tables: Sequence[KeyedTable] = (),
     every: str | None = None,
 ) -> None:
     """Hand what has arrived to ``handle_batch`` and stop, or go on polling ``every`` interval.
 
     Progress is kept in ``checkpoints/<name>`` in the target, so the next run resumes there.
-    ``own_tables`` are those that only this stream writes; it compacts them from time to time.
+    ``tables`` are those that the batches write; each is compacted when it has too many commits.
     """
 
     def handle_and_compact(batch: DataFrame, batch_id: int) -> None:
         started = time.monotonic()
         handle_batch(batch, batch_id)
         _log.info("stream %s stored batch %d in %.1f s", name, batch_id, time.monotonic() - started)
-        if (batch_id + 1) % BATCHES_PER_COMPACTION == 0:
-            for table in own_tables:
-                table.compact()
+        compact_crowded(tables)
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = stream.writeStream.outputMode("update").foreachBatch(handle_and_compact).trigger(**trigger)
@@ -59,10 +57,17 @@ def run_stream(
         query.stop()
 
 
+def compact_crowded(tables: Sequence[KeyedTable]) -> None:
+    """Compact those of the tables that a read would need too many commits of."""
+    for table in tables:
+        if len(table.live_commits()) >= MAX_LIVE_COMMITS:
+            table.compact()
+
+
 def keep_updated(aggregates: DataFrame, target: str, name: str, key: Sequence[str]) -> DataFrame:
     """Upsert the groups that each batch changes into the table ``name``, and read that table."""
     table = KeyedTable(aggregates.sparkSession, f"{target}/{name}", aggregates.schema.toNullable().toDDL(), key)
-    run_stream(aggregates, target, name, lambda changed, _: table.upsert(changed), own_tables=[table])
+    run_stream(aggregates, target, name, lambda changed, _: table.upsert(changed), tables=[table])
     return table.read()
 
 

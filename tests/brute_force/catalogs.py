@@ -199,7 +199,11 @@ def catalog_merge_since(tables):
 def catalog_repair(tables):
     keys = [key.removesuffix("_STAC.json") + ".yaml" for key in current_objects(tables) if key.endswith("_STAC.json")]
     starts, stored = tuple(product.prefix for product in tables.products), stored_members(tables)
-    for key, built in build(tables, [key for key in keys if key.startswith(starts)]).items():
+    tree = build(tables, [key for key in keys if key.startswith(starts)])
+    for key in stored.keys() - tree.keys():
+        if dead := stored[key].difference(current_objects(tables), stored, tree):
+            yield key, "prune", 0, len(dead)
+    for key, built in tree.items():
         old = stored.get(key, set())
         if old != built.members:
             yield key, "change" if key in stored else "create", len(built.members - old), len(old - built.members)

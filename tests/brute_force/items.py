@@ -102,6 +102,27 @@ def item_conversion_stream(tables):
             yield item_key(key), *facts, *shape, *item_hrefs(tables, u), len(u.bands), received_at
 
 
+def item_publish_stream(tables):
+    for key in messages.announced(tables):
+        if not failure(tables, tables.site.bucket, key):
+            u = current(tables)[key]
+            yield item_key(key), "application/json", u.id, *item_hrefs(tables, u), len(u.bands), item_json(tables, u)
+
+
+def withdrawn_keys(tables):
+    keys = inventory.current_objects(tables)
+    return sorted(key for key in keys if key.endswith("_STAC.json") and f"{key[: -len('_STAC.json')]}.yaml" not in keys)
+
+
+def item_withdrawal(tables):
+    withdrawn = withdrawn_keys(tables)
+    remaining = sum(key.endswith("_STAC.json") for key in inventory.current_objects(tables)) - len(withdrawn)
+    listed = grouped((link for link in catalogs.catalog_links(tables) if link.rel == "item"), lambda link: link.target)
+    for place, key in enumerate(withdrawn):
+        holders = [link.catalog for link in listed.get(key, [])]
+        yield key, len(holders), len(set(holders)), min(holders, default=None), remaining, place // 1000
+
+
 def dead_letter_stream(tables):
     for row in messages.deliveries(tables):
         reason = failure(tables, row.bucket, row.key) if row.outcome == "accepted" else row.outcome

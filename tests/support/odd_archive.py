@@ -162,6 +162,47 @@ def dataset_docs():
     return [(upload_id, *upload) for upload_id, upload in enumerate(earlier + uploads)]
 
 
+ZONE_55 = "+proj=utm +zone=55 +south +ellps=GRS80"
+# What partners give as their reference system, and the outcome. All that are written mean ZONE_55.
+PARTNER_SYSTEMS = {
+    "EPSG:28355": "written",
+    " survey:1\n": "written",
+    f"{ZONE_55}\t+no_defs ": "written",
+    "+proj=utm +zone=55 +south +a=6378137 +f=0.003352810681182319": "written",
+    "SURVEY:2": "unreadable_crs",
+    "SURVEY:3": "unreadable_crs",
+    "SURVEY:4": "unknown_code",
+    "EPSG:3857": "unknown_projection",
+    f"{ZONE_55} +bend=1": "unknown_parameter",
+    "+proj=utm +zone=61 +ellps=GRS80": "bad_parameter",
+    "+proj=longlat +ellps=GRS80": "off_the_map",
+    "see the notes": "unreadable_crs",
+}
+
+
+def crs_codes():
+    listed = [("SURVEY:1", "+proj=merc +R=1"), ("Survey:1", f" {ZONE_55}"), ("SURVEY:2", ZONE_55), ("SURVEY:2", None)]
+    listed += [("SURVEY:3", "EPSG:28355"), ("EPSG:28355", "+proj=merc +R=1"), ("EPSG:3857", "+proj=warp")]
+    listed += [(None, ZONE_55)]
+    return [(place, *row) for place, row in enumerate(listed)]
+
+
+def partner_docs():
+    area = polygon(square(300_000, 6_700_000, 100_000), square(310_000, 6_710_000, 5))
+    uploads = [
+        (f"{K9}/x_6/y_6/{n}.yaml", START, metadata(f"partner-{n}", system=text, area=area))
+        for n, text in enumerate(PARTNER_SYSTEMS)
+    ]
+    uploads += [
+        (BUSY_KEY, START, metadata("wins a tie", system=ZONE_55, area=area)),
+        (f"{TILE}/2015/b.yaml", at("2019-01-01"), metadata("too old")),
+        (f"{TILE}/2016/c.yaml", at("2021-01-01"), "id: [newer but cut"),
+        (f"{K9}/x_6/no-y.yaml", START, metadata(system="see the notes")),
+        ("unknown/x_6/y_6/a.yaml", START, metadata()),
+    ]
+    return [(upload_id - 100, *upload) for upload_id, upload in enumerate(uploads)]
+
+
 def object_inventory():
     objects = [(key, "v1", 100, NEW if n % 3 else OLD, "meta") for n, key in enumerate(DOCUMENTS)]
     objects += [(f"{K9}/x_9/y_{n % 2}/undocumented-{n}.yaml", "v1", 5, NEW, None) for n in range(4)]
@@ -213,6 +254,7 @@ def catalog_docs():
 
     spellings = ["2015/a_STAC.json", url(f"{TILE}/2015/a_STAC.json"), "./2016/c_STAC.json"]
     tile_items = [("item", href) for href in spellings]
+    orphans = [(rel, f"{dot}2015/orphan_STAC.json") for rel, dot in [("item", ""), ("item", "./"), ("license", "")]]
     root_links = [("self", "catalog.json"), ("parent", "ring-a/catalog.json"), ("child", "catalog.json")]
     root_links += [
         ("child", f"{name}/catalog.json") for name in ("fractional-cover", "../../mangrove_cover", "tail", "cut", "no")
@@ -242,7 +284,7 @@ def catalog_docs():
         ),
         (
             f"{TILE}/catalog.json",
-            catalog(*tile_items, ("child", "2016/c_STAC.json"), ("parent", url(f"{K9}/catalog.json"))),
+            catalog(*tile_items, *orphans, ("child", "2016/c_STAC.json"), ("parent", url(f"{K9}/catalog.json"))),
         ),
         (
             "mangrove_cover/catalog.json",
@@ -253,9 +295,12 @@ def catalog_docs():
         ("null/catalog.json", None),
         ("list/catalog.json", "[]"),
         ("empty/catalog.json", catalog()),
+        ("unknown/catalog.json", catalog(("item", "lost_STAC.json"), ("item", url(f"{TILE}/2015/orphan_STAC.json")))),
         ("no-links/catalog.json", catalog(links={"rel": "self"}, extent=[1])),
         ("no-id/catalog.json", catalog(("parent", "/null/catalog.json"), id=None)),
         ("odd-links/catalog.json", catalog(links=[None, 3, [], {}, {"href": "/catalog.json", "rel": "parent"}])),
+        ("spelled/catalog.json", catalog(links=['{"rel": "self", "href": "catalog.json"}'], extent={"spatial": "[1]"})),
+        ("long-name/catalog.json", catalog(("self", "catalog.json"), ("item", "[x]"), id="{x}", **{"n" * 60_000: 1})),
         ring("ring-a", "ring-b"),
         ring("ring-b", "ring-c", "loop"),
         ring("ring-c", "ring-a"),
@@ -299,6 +344,8 @@ def queue_messages():
         f"[{message(BUSY_KEY)}]",
         '{"Records": {"s3": {}}}',
         '{"Records": [null, 3, {"s3": []}, {"s3": {"bucket": 1, "object": {"key": "k"}}}]}',
+        json.dumps({"Records": [json.dumps(record) for record in json.loads(message(BUSY_KEY, BUSY_KEY))["Records"]]}),
+        message(BUSY_KEY).replace('"s3"', f'"{"n" * 60_000}": {"9" * 1001}, "s3"'),
         '{"records": []}',
         "",
     ]
@@ -420,6 +467,7 @@ def usage_files():
     sizes = [5_000_000, 15_000_000, 125_000_000, 1_005_000_000, 2_675_000_000, 0]
     values = [None, [], [1], 7, {"a": 1}, [1, None], ["n/a", 1], [1, ""], [-1, 1], [1.0, 1], [True, 1], [[1], 1]]
     values += [["1,2", 3], [10**15, 1], [" 1", 1], ["٣", 1], [10**15 - 1, "007"], ["3", 4, "more"], [0, 0]]
+    values += ["[7,9]", " [7, 9]", [10**1001, 1], [5, 6, 10**1001]]
     repeats = '{"Files": {"a/b.tif": [1, 1], "c.tif": [2, 2], "a\\/b.tif": [3, 3], "c.tif": null}}'
     bodies = {
         "stats/month/201911.json": stats({path: [n, sizes[n % 6]] for n, path in enumerate(REQUESTED_PATHS)}),
@@ -430,6 +478,7 @@ def usage_files():
         "stats/month/202005.json": '{"Files": ["a.tif"]}',
         "stats/month/202006.json": json.dumps({"Files": {f"{TILE}/2016/red.tif": [4, 0]}}, indent=2),
         "stats/month/202007.json": stats({f"{K7}/x_3/y_4/red.tif": [1, 9], "alone.tif": [0, 0]}),
+        "stats/month/202008.json": stats({f'long/name/"{"n" * 60_000}.tif': [1, 2], "long/neighbour.tif": [3, 4]}),
         "stats/month/202012.json": stats({}),
         "stats/month/202101.json": stats({"open/month.tif": [1, 1]}),
         "stats/month/202113.json": stats({"no/month.tif": [1, 1]}),
@@ -511,6 +560,8 @@ def odd_tables():
         grid_features,
         object_inventory,
         dataset_docs,
+        partner_docs,
+        crs_codes,
         catalog_docs,
         key_lists,
         queue_messages,

@@ -1,10 +1,12 @@
-"""Changing the session for the length of a test, and reading query plans."""
+"""Changing the session or breaking a table for the length of a test, and reading query plans."""
 
 from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from terrashelf.sinks.keyed_table import KeyedTable
+
 # Makes small inputs behave like large ones: nothing is broadcast and no partitions are merged.
 AS_IF_LARGE = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
@@ -25,6 +27,18 @@ def session_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[
                 spark.conf.set(name, value)
 
 
+def refuse_writes(patch, path: str) -> None:
+    """Make every write to the keyed table at the path raise OSError."""
+    upsert = KeyedTable.upsert
+
+    def upsert_elsewhere(table, *arguments, **options):
+        if table.path == path:
+            raise OSError("stopped by the test")
+        return upsert(table, *arguments, **options)
+
+    patch.setattr(KeyedTable, "upsert", upsert_elsewhere)
+
+
 def final_plan(result: DataFrame) -> str:
     """The physical plan as it was run."""
     with session_settings(result.sparkSession, {"spark.sql.maxMetadataStringLength": "10000"}):

@@ -11,7 +11,6 @@ from terrashelf.sinks.catalog_store import CatalogStore
 from terrashelf.sinks.item_store import ItemStore
 from terrashelf.sinks.stats_store import StatsStore
 from terrashelf.sources.files import read_line_files
-from terrashelf.sources.filesystem import latest_run
 from terrashelf.sources.tables import read_output
 from tests.brute_force import usage
 from tests.support.comparison import assert_same_rows, rows_of
@@ -119,13 +118,23 @@ def test_missing_items_are_backfilled(run, bucket, listing):
     assert "|missing|written|2|" in shown.replace(" ", "")
 
 
+def test_the_item_of_a_deleted_dataset_is_withdrawn(spark, run, files, target, bucket, listing):
+    run("publish-all", config=CONFIG, inventory=listing, uploads=bucket, run_id="1", bucket_root=bucket)
+    assert (bucket / SECOND.replace(".yaml", "_STAC.json")).exists()
+    later = files("later", {"0.csv": f'"{SECOND}","v1","{BUCKET}","9","2021-01-01","e"\n'})
+    run("withdraw-items", config=CONFIG, inventory=later)
+    run("export", bucket_root=bucket)
+    assert item_links(bucket / TILE / "catalog.json") == ["b_STAC.json"]
+    assert rows_of(ItemStore(spark, target).items.read().select("dataset_id")) == [("second",)]
+
+
 def test_a_redrive_converts_metadata_that_came_after_its_message(spark, run, files, target, bucket):
     late, store = f"{TILE}/late.yaml", ItemStore(spark, target)
     run("parse-metadata", uploads=bucket)
     run("replay", FIRST, late, config=CONFIG)
     run("convert", config=CONFIG, uploads=f"{target}/dataset_metadata")
     assert rows_of(store.dead_letters.read().select("object_key", "reason")) == [(late, "no_document")]
-    run("redrive", config=CONFIG, uploads=files("a bucket", {late: metadata("late")}), run_id="1")
+    run("redrive", config=CONFIG, uploads=files("a bucket", {late: metadata("late")}))
     assert store.dead_letters.read().isEmpty()
     assert_same_rows(store.items.read().select("dataset_id"), [("first",), ("late",)])
 
@@ -144,12 +153,12 @@ def test_usage_is_reported_from_json_and_geojson_files(spark, run, files, target
     }
     run("usage-report", stats=landed, grids=files("grids", grids))
     expected = ("01-January-2020", "WOfS/s", "1,2", "-29.50", "140.50", "3", "4.00", "WOfS/s/x_1/y_2/a.tif")
-    assert rows_of(spark.read.csv(latest_run(spark, f"{target}/usage_report"), header=True)) == [expected]
+    assert rows_of(spark.read.csv(f"{target}/s3-csv/data.csv", header=True)) == [expected]
 
     run("land-files", stats=landed)
     assert_same_rows(StatsStore(spark, target).files.read().select("period"), [("202001",), ("202001",), ("202002",)])
     run("usage-report", stats=f"{target}/landed_stats/", grids=files("grids", grids))
-    assert rows_of(spark.read.csv(latest_run(spark, f"{target}/usage_report"), header=True)) == [expected]
+    assert rows_of(spark.read.csv(f"{target}/s3-csv/data.csv", header=True)) == [expected]
 
 
 def test_fetches_can_land_under_calendar_year_weeks(run, odd):

@@ -38,8 +38,10 @@ def test_the_newest_row_wins_in_whatever_order_it_came(spark, rows, target):
     assert_same_rows(table.read(), [("a", 5), ("007", 0)])
     table.upsert(rows(("a", 4), ("007", 1)))
     assert_same_rows(table.read(), [("a", 5), ("007", 1)])
-    with pytest.raises(ValueError, match="no deletes"):
-        table.delete(rows(("a", 5)))
+    table.delete(rows(("a", 5), ("007", 0)))
+    assert_same_rows(table.read(), [("007", 1)])
+    table.upsert(rows(("a", 5)))
+    assert_same_rows(table.read(), [("a", 5), ("007", 1)])
 
 
 def test_equally_new_rows_give_the_one_written_last(spark, target):
@@ -104,3 +106,15 @@ def test_compaction_changes_no_rows_and_removes_no_files(spark, rows, tmp_path):
     assert len(table.live_commits()) == 2
     assert_same_rows(table.read(), [("b", 1), ("c", 1)])
     assert files < set(Path(folder).rglob("*.parquet"))
+
+
+def test_a_commit_that_finishes_after_a_compaction_stays_in_force(spark, rows, target):
+    table = KeyedTable(spark, target, SCHEMA, ["key"])
+    slow = table.log.next_name()
+    for version in (1, 2):
+        table.upsert(rows(("a", version), ("b", version)))
+    table.compact()
+    table.log.append(rows(("a", 3)).withColumn("_cleared", F.lit(False)), slow)
+    for _ in range(2):
+        assert_same_rows(table.read(), [("a", 3), ("b", 2)])
+        table.compact()

@@ -1,6 +1,7 @@
 """What the plans of the main queries read, and how often they shuffle."""
 
 import re
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,7 +11,11 @@ from terrashelf.plans.inventory import objects
 from terrashelf.plans.items import datasets, documents
 from terrashelf.plans.operations.invocations import batch_sizes
 from terrashelf.plans.usage import entries, report
-from tests.support.odd_archive import K9, TILE
+from terrashelf.sources.uploads import UploadTable
+from terrashelf.streaming.conversion import Converter
+from tests.support.comparison import assert_same_rows, rows_of
+from tests.support.odd_archive import BUSY_KEY, K9, TILE
+from tests.support.queries import BRUTE_FORCE, QUERIES
 from tests.support.settings import AS_IF_LARGE, final_plan, session_settings
 
 
@@ -56,3 +61,24 @@ def test_the_items_of_a_crowded_catalog_are_spread_over_all_tasks(spark, archive
     sizes = [row["count"] for row in members.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(sizes) == 8002 and max(sizes) < 1200
     assert CatalogTree.build(keys, archive.config, with_items=False).steps.count() == 3
+
+
+def test_a_large_batch_filters_the_uploads_first_and_shuffles_their_text_once(spark, archive):
+    wanted = spark.range(2000).selectExpr("string(id) AS object_key").union(spark.sql(f"SELECT '{BUSY_KEY}'"))
+    converter = Converter(None, UploadTable(partial(archive.table, "dataset_docs")), archive.config)
+    attempts = converter.attempt(wanted).select("dataset_id")
+    above_the_scan, scan = final_plan(attempts).split("FileScan")
+    steps = re.findall(r"ArrowEvalPython|SortMergeJoin|Exchange|BroadcastHashJoin", above_the_scan)
+    assert steps == ["ArrowEvalPython", "SortMergeJoin", "Exchange", "BroadcastHashJoin"]
+    assert f"LessThanOrEqual(object_key,{BUSY_KEY})" in scan and rows_of(attempts) == [("a",)]
+
+
+def test_a_search_of_the_metadata_table_filters_box_and_time_in_the_scan(spark, odd, target, monkeypatch):
+    plans, parsed = [], f"{target}/dataset_metadata"
+    QUERIES["dataset_metadata_table"](spark, odd.folder, target)
+    monkeypatch.setattr(documents, "checkpointed", lambda rows: plans.append(final_plan(rows)) or rows)
+    for name in ("item_search", "item_footprints", "missing_assets"):
+        assert_same_rows(QUERIES[name](spark, odd.folder, metadata=parsed), BRUTE_FORCE[name](odd))
+    filters, _ = scan_of(plans[0])
+    assert all(pushed in filters for pushed in ("LessThanOrEqual(west,146.0)", "GreaterThanOrEqual(center_at,2010"))
+    assert "Python" not in plans[0] and "Exchange" not in plans[0]

@@ -1,18 +1,28 @@
 """Inverse projections, by round trips through independent forward formulas."""
 
 import itertools
+import json
+from collections import Counter
 
 import pytest
 
 from terrashelf.functions import crs
-from terrashelf.functions.projections import to_lon_lat
-from terrashelf.queries.items import item_footprints_any_crs
-from tests.brute_force import datasets, geometry
-from tests.brute_force.geometry import GRS80, WGS84, albers, lambert, mercator, transverse_mercator
-from tests.support.rows import frame
+from terrashelf.functions.projections import to_lon_lat, to_wgs84
+from terrashelf.operators.evaluation import compute_once
+from terrashelf.plans.items.footprints import with_any_crs
+from terrashelf.queries.items import item_conversion_any_crs, item_documents, item_footprints_any_crs
+from terrashelf.sinks.item_store import ItemStore
+from terrashelf.sources.tables import read_output
+from tests.brute_force import common, datasets, geometry, items
+from tests.brute_force.geometry import GRS80, WGS84, albers, lambert, mercator, polar_stereographic, transverse_mercator
+from tests.support.comparison import rows_of, same_document
+from tests.support.odd_archive import BUSY_KEY, K9, PARTNER_SYSTEMS, TILE, dataset_docs
+from tests.support.rows import frame, write_archive
 
 CLARKE = (6378206.4, 294.9786982)
 FOOT = 0.3048
+# The shape of GRS 80, in the four ways to give it.
+SHAPES = ["rf=298.257222101", "f=0.003352810681182319", "es=6.694380022900787e-3", "b=6356752.314140356"]
 
 
 def wkt(method, ellipsoid=GRS80, unit=1, **parameters):
@@ -42,17 +52,28 @@ SYSTEMS = [
     ("EPSG:3395", mercator(WGS84), (-70, 60)),
     ("EPSG:3857", mercator((6378137, 0)), (100, -60)),
     ("EPSG:2193", transverse_mercator(GRS80, 173, x_0=1.6e6), (173, -41)),
-    ("EPSG:3031", geometry.polar_stereographic(WGS84, -71), (-120, -80)),
-    ("EPSG:3413", geometry.polar_stereographic(WGS84, 70, -45), (100, 75)),
+    ("EPSG:3031", polar_stereographic(WGS84, -71), (-120, -80)),
+    ("EPSG:3413", polar_stereographic(WGS84, 70, -45), (100, 75)),
     ("EPSG:3035", geometry.azimuthal_equal_area(GRS80, 52, 10, 4_321_000, 3_210_000), (10, 52)),
     ("EPSG:6931", geometry.azimuthal_equal_area(WGS84, 90), (-100, 40)),
     ("EPSG:6932", geometry.azimuthal_equal_area(WGS84, -90), (140, -60)),
     ("EPSG:6933", geometry.cylindrical_equal_area(WGS84, 30), (25, -20)),
-    (wkt("Polar_Stereographic", latitude_of_origin=-71), geometry.polar_stereographic(GRS80, -71), (60, -70)),
+    (wkt("Polar_Stereographic", latitude_of_origin=-71), polar_stereographic(GRS80, -71), (60, -70)),
     (wkt("Sinusoidal", central_meridian=130), geometry.sinusoidal(GRS80, 130), (145, -35)),
     ("+proj=sinu +R=6371007.181", geometry.sinusoidal((6371007.181, 0)), (145, -35)),
-    ("+proj=stere +lat_0=90 +k=0.994", geometry.polar_stereographic(WGS84, 90, k_0=0.994), (44, 73)),
-    ("+proj=laea +lat_0=-25 +lon_0=134", geometry.azimuthal_equal_area(WGS84, -25, 134), (115, -33)),
+    ("+proj=stere +lat_0=90 +k=0.994 +datum=WGS84", polar_stereographic(WGS84, 90, k_0=0.994), (44, 73)),
+    ("+proj=stere +lat_0=-90 +lat_ts=-71 +k=2 +ellps=GRS80", polar_stereographic(GRS80, -71), (60, -70)),
+    (
+        wkt("Polar_Stereographic", latitude_of_origin=-90, scale_factor=0.9),
+        polar_stereographic(GRS80, -90, k_0=0.9),
+        (6, -70),
+    ),
+    (wkt("Mercator_2SP", (6371000, 0), standard_parallel_1=60), mercator((6371000, 0), 0, 0.5), (10, 55)),
+    *(
+        (f"+proj=utm +zone=55 +south +a=6378137 +{shape}", transverse_mercator(GRS80, 147), (147, -35))
+        for shape in SHAPES
+    ),
+    ("+proj=laea +lat_0=-25 +lon_0=134 +datum=WGS84", geometry.azimuthal_equal_area(WGS84, -25, 134), (115, -33)),
     ("EPSG:4283", unprojected, (130, -20)),
     ('GEOGCS["G",DATUM["D",SPHEROID["S",6378137,298.25]],PRIMEM["Greenwich",0]]', unprojected, (130, -20)),
     (
@@ -78,7 +99,7 @@ SYSTEMS = [
         (-76, 17),
     ),
     ("+proj=utm +zone=53 +south +ellps=GRS80 +units=m", transverse_mercator(GRS80, 135), (135, -25)),
-    ("+proj=aea +lat_1=10 +lon_0=20 +R=6371000 +units=ft", in_feet(albers((6371000, 0), 10, 10, 0, 20)), (25, 15)),
+    ("+proj=aea +lat_1=10 +lat_2=10 +R=6371000 +units=ft", in_feet(albers((6371000, 0), 10, 10, 0, 0)), (5, 15)),
     (
         "+proj=lcc +lat_1=33 +lat_2=45 +lon_0=-96 +a=6378206.4 +rf=294.9786982",
         lambert(CLARKE, 33, 45, 0, -96),
@@ -87,27 +108,36 @@ SYSTEMS = [
     ("+proj=merc +lon_0=110 +k=0.997 +datum=WGS84", mercator(WGS84, 110, 0.997), (120, -3)),
     ("+proj=merc +lat_ts=60 +R=6371000", mercator((6371000, 0), 0, 0.5), (10, 55)),
 ]
-UNKNOWN = [
-    "EPSG:99999",
-    "LOCAL:7",
-    "",
-    wkt("Robinson"),
-    wkt("Transverse_Mercator_South_Orientated"),
-    "+proj=robin",
-    "+proj=utm",
-    "+proj=stere +lat_0=45",
-    "+proj=tmerc +ellps=unheard_of",
-    "+proj=tmerc +units=furlong",
-    "+proj=tmerc +ellps=GRS80 +pm=paris",
-    "+proj=tmerc +axis=wsu",
-    'GEOGCS["G",PRIMEM["Paris",2.3]]',
-]
+UNUSABLE = {
+    "unknown_code": ["EPSG:99999", "LOCAL:7"],
+    "unreadable_crs": [
+        *("", "+proj=utm zone", 'GEOGCS["G",PRIMEM["Paris",2.3]]'),
+        *(wkt("Mercator")[:-1], wkt("Mercator") + "]"),
+    ],
+    "unknown_projection": [
+        *(wkt("Robinson"), wkt("Transverse_Mercator_South_Orientated")),
+        *("+proj=robin", "+proj=UTM", "+R=1"),
+    ],
+    "unknown_parameter": [
+        wkt("Mercator", bend=1),
+        *(f"+proj=tmerc +ellps=GRS80 +{word}" for word in ("pm=paris", "axis=wsu", "zone=3", "K=1")),
+    ],
+    "bad_parameter": [
+        wkt("Mercator", scale_factor='"high"'),
+        wkt("Mercator", scale_factor="about 1"),
+        wkt("Polar_Stereographic"),
+        *(f"+proj={words} +ellps=GRS80" for words in ("utm", "utm +zone=1.5", "stere +lat_0=45", "aea +lat_1=10")),
+        *(f"+proj=lcc +R=1 +lat_1={value}" for value in ("about4", "95", "0", "4 +lat_2=-4", "4 +lat_1=4", "1e999")),
+        *(f"+proj=tmerc {words}" for words in ("", "+ellps=unheard_of", "+a=1", "+a=1 +b=2", "+a=1 +es=1", "+R=-1")),
+        *(f"+proj=tmerc +R=1 +{word}" for word in ("units=furlong", "k=0", "k=1 +k_0=1", "towgs84=1,2", "no_defs=1")),
+    ],
+}
 
 
 def reproject(spark, rows):
     shapes = frame(spark, "text string, rings array<array<array<double>>>", rows)
-    systems = shapes.withColumn("system", crs.any_crs("text"))
-    return [row[0] for row in systems.select(to_lon_lat("rings", "system", crs.ALL_METHODS)).collect()]
+    local = compute_once(with_any_crs(shapes, shapes["text"]), degrees=to_lon_lat("rings", "system", crs.ALL_METHODS))
+    return [row[0] for row in local.select(to_wgs84("degrees", "system")).collect()]
 
 
 def test_points_survive_a_round_trip(spark):
@@ -140,9 +170,21 @@ def test_longitudes_wrap_at_the_date_line(spark):
     assert ring[0] == pytest.approx([-179.5, -17], abs=1e-7)
 
 
-def test_unknown_systems_give_null_rather_than_a_guess(spark):
-    found = reproject(spark, [(text, [[[1.0, 2.0]]]) for text in UNKNOWN])
-    assert dict(zip(UNKNOWN, found, strict=True)) == dict.fromkeys(UNKNOWN)
+def test_unusable_systems_give_a_reason_rather_than_a_guess(spark):
+    texts = frame(spark, "text string", [(text,) for some in UNUSABLE.values() for text in some])
+    found = rows_of(with_any_crs(texts, texts["text"]))
+    assert found == [(text, None, fault) for fault, some in UNUSABLE.items() for text in some]
+
+
+@pytest.mark.parametrize(
+    ("text", "point", "place"),
+    [
+        ("+a=6378135 +rf=298.26 +towgs84=0,0,4.5,0,0,0.554,0.219", [4, 55], [4 + 0.554 / 3600, 55 + 0.090 / 3600]),
+        ("+a=6378388 +rf=297 +towgs84=-84.87,-96.49,-116.95", [2.13096583, 53.81015694], [2.12955, 53.80939444]),
+    ],
+)
+def test_datum_shifts_of_the_epsg_guidance_note(spark, text, point, place):
+    assert reproject(spark, [(f"+proj=longlat {text}", [[point]])])[0][0][0] == pytest.approx(place, abs=3e-7)
 
 
 def test_degenerate_parameters_and_wild_points_do_not_raise(spark):
@@ -151,13 +193,43 @@ def test_degenerate_parameters_and_wild_points_do_not_raise(spark):
     assert len(reproject(spark, [(text, [[[1e300, -1e300], [0.0, 0.0]]]) for text in texts])) == len(texts)
 
 
-def test_any_crs_adds_to_the_footprints_that_conversion_gives(spark, odd):
-    rows = {row.object_key: row for row in item_footprints_any_crs(spark, odd.folder).collect()}
+def test_any_crs_adds_to_the_footprints_that_conversion_gives(spark, odd, tmp_path):
+    folder = write_archive(tmp_path, {"dataset_docs": dataset_docs()})
+    rows = {row.object_key: row for row in item_footprints_any_crs(spark, folder).collect()}
     for upload in datasets.sound(odd):
         row = rows.pop(upload.key)
         assert (row.west, row.south, row.east, row.north) == pytest.approx(geometry.bounds(upload.footprint[0]))
     rescued = {row.spatial_reference: row.method for row in rows.values() if row.geometry_json}
-    assert rescued == {"EPSG:28355": "transverse_mercator", " EPSG:3577": "albers"} | {
-        text: "albers" for text in rescued if text.startswith("PROJCS")
-    }
-    assert [row.spatial_reference for row in rows.values() if row.geometry_json is None] == ["EPSG:32761"]
+    assert rescued == {"EPSG:28355": "transverse_mercator", " EPSG:3577": "albers"}
+    assert sorted(row.status for row in rows.values() if not row.geometry_json) == ["unknown_code", "unknown_parameter"]
+
+
+def test_conversion_takes_any_usable_system_from_the_pooled_uploads(spark, odd, target):
+    item_documents(spark, odd.folder, target)
+    rows = {row.object_key: row for row in item_conversion_any_crs(spark, odd.folder, target).collect()}
+    keys = {row.object_key for row in odd.dataset_docs + odd.partner_docs}
+    assert rows.keys() == {key for key in keys if not common.key_rule_fault(odd, key)}
+    for number, outcome in enumerate(PARTNER_SYSTEMS.values()):
+        row = rows[f"{K9}/x_6/y_6/{number}.yaml"]
+        assert (row.outcome, row.vertex_count) == (outcome, 10 if outcome == "written" else None)
+        if row.item_json:
+            corner = json.loads(row.item_json)["geometry"]["coordinates"][0][0]
+            assert transverse_mercator(GRS80, 147)(*corner) == pytest.approx((300_000, 6_700_000), abs=1e-3)
+
+    assert (rows[f"{TILE}/2016/c.yaml"].outcome, rows[f"{K9}/x_6/no-y.yaml"].outcome) == ("bad_yaml", "no_template")
+    own = datasets.current(odd)[f"{TILE}/2015/b.yaml"]
+    assert same_document(json.loads(rows[own.key].item_json), json.loads(items.item_json(odd, own)))
+    stored = dict(rows_of(ItemStore(spark, target).items.read().select("object_key", "dataset_id")))
+    assert rows[BUSY_KEY].dataset_id == stored[BUSY_KEY] == "wins a tie"
+    reasons = dict(rows_of(read_output(spark, f"{target}/quarantine/datasets").select("object_key", "reason")))
+    assert all(reasons.get(key, "written") == row.outcome for key, row in rows.items())
+
+
+def test_the_footprints_of_the_samples_partners_lie_in_their_rough_boxes(spark, large_sample):
+    theirs = {row.object_key for row in large_sample.partner_docs}
+    theirs -= {row.object_key for row in large_sample.dataset_docs}
+    rows = [row for row in item_conversion_any_crs(spark, large_sample.folder).collect() if row.object_key in theirs]
+    assert Counter(row.outcome for row in rows)["written"] > 0.8 * len(rows)
+    for item in (json.loads(row.item_json) for row in rows if row.item_json):
+        (west, south, east, north), (lon, lat) = item["bbox"], item["geometry"]["coordinates"][0][0]
+        assert (lon - west + 5) % 360 <= (east - west) % 360 + 10 and south - 1 <= lat <= north + 1

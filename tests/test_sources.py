@@ -13,8 +13,10 @@ import pytest
 from terrashelf.plans.inventory.objects import object_table
 from terrashelf.sinks.files import read_csv, write_csv
 from terrashelf.sources.files import read_dataset_files
+from terrashelf.sources.filesystem import latest_run
 from terrashelf.sources.inventory import read_inventory
 from terrashelf.sources.uploads import UploadBucket, UploadTable
+from tests.brute_force import datasets
 from tests.support.comparison import assert_same_rows, rows_of
 from tests.support.odd_archive import BUSY_KEY, START
 from tests.support.rows import arrow_table, frame
@@ -49,7 +51,7 @@ def test_any_key_survives_a_csv_inventory(spark, tmp_path, line_ending):
 def test_any_value_survives_a_csv_report(spark, target):
     rows = [(text, str(number), text) for number, text in enumerate([None, *AWKWARD_TEXTS])]
     write_csv(frame(spark, "first string, number string, last string", rows), target, "report")
-    assert_same_rows(read_csv(spark, target, "report", ["first", "number", "last"]), rows)
+    assert_same_rows(read_csv(spark, latest_run(spark, f"{target}/report"), ["first", "number", "last"]), rows)
 
 
 def test_the_latest_csv_report_is_read_by_its_own_columns(spark, reports):
@@ -94,10 +96,10 @@ def test_the_report_of_an_empty_bucket_has_no_rows(spark, reports, file_format):
 
 
 @pytest.mark.parametrize("max_pushed_keys", [1, 2])
-def test_a_table_gives_all_uploads_of_the_wanted_keys(spark, odd, archive, max_pushed_keys):
+def test_a_table_gives_the_current_upload_of_each_wanted_key(spark, odd, archive, max_pushed_keys):
     source = UploadTable(partial(archive.table, "dataset_docs"), max_pushed_keys)
     fetched = source.fetch(frame(spark, "object_key string, note int", [(BUSY_KEY, 1), ("absent.yaml", 2)]))
-    expected = [(row.upload_id, 1) for row in odd.dataset_docs if row.object_key == BUSY_KEY]
+    expected = [(datasets.current(odd)[BUSY_KEY].upload_id, 1)]
     assert_same_rows(fetched.select("upload_id", "note"), expected)
     assert ("In(object_key" in final_plan(fetched)) == (max_pushed_keys == 2)
 
