@@ -17,12 +17,14 @@ from pyspark.sql import functions as F
 
 from terrashelf.llm.batches import blocks, scrambled
 from terrashelf.llm.frames import column, restored, text_or_empty, whole_row
+from terrashelf.operators.joins import broadcast_if_small, lookup
 
 DIMENSIONS = 2048
 UNDETERMINED = "und"
 # The prototypes are broadcast, and this bounds their size.
 MOST_LANGUAGES = 4096
 
+_LEAST_SHARE_OF_MEDIAN, _CHANCE_DEVIATIONS = 0.4, 3
 _CODE_BITS = 21
 _SPACE = ord(" ")
 _TEXTS_PER_STEP, _TRIGRAMS_PER_STEP = 96, 512
@@ -96,6 +98,22 @@ def identify_languages(docs: DataFrame, profiles: Profiles, text_col: str = "tex
     return restored(docs.select(whole_row(), guess), {"lang_pred": F.col("guess.lang"), "score": F.col("guess.score")})
 
 
+def with_acceptance(judged: DataFrame, length_col: str = "n_chars", dimensions: int = DIMENSIONS) -> DataFrame:
+    """Add or replace ``accepted`` on results of ``identify_languages``, which are read twice and should be stored.
+
+    A text is rejected if its score could be chance, or is far below the median of all texts of its
+    language and about its length. That takes out unknown scripts and repeated-word junk, and keeps
+    short texts, whose scores are all low. A null length counts as 0.
+    """
+    length_class = F.floor(F.log2(F.greatest(column(length_col), F.lit(1)))).alias("length_class")
+    rows = judged.select(whole_row(), "lang_pred", "score", length_class)
+    # Rounding leaves each median a hundred values to count.
+    medians = rows.groupBy("lang_pred", "length_class").agg(F.median(F.round("score", 2)).alias("median"))
+    least = F.greatest(_LEAST_SHARE_OF_MEDIAN * F.col("median"), F.lit(_CHANCE_DEVIATIONS / dimensions**0.5))
+    compared = lookup(rows, broadcast_if_small(medians), ["lang_pred", "length_class"])
+    return restored(compared, {"accepted": F.col("score") >= least})
+
+
 def _nearest(texts: tuple[str, ...], prototypes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The place of each text's nearest prototype, or -1, and the cosine with it."""
     if not len(prototypes):

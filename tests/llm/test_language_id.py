@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from terrashelf.llm import queries
-from terrashelf.llm.language_id import DIMENSIONS, bound_signs, identify_languages, learn_profiles
+from terrashelf.llm.language_id import DIMENSIONS, bound_signs, identify_languages, learn_profiles, with_acceptance
 from tests.llm.support import ODD_TEXTS, documents, with_clashes
 
 # Made up for the test.
@@ -57,6 +57,14 @@ def test_a_tie_goes_to_the_first_language(spark):
     assert guesses(spark, learned(spark, [("same", "b"), ("same", "a")]), ["same"]) == [("a", 1)]
 
 
+def test_a_score_is_judged_by_texts_of_the_same_language_and_length(spark):
+    usual = [("en", 1000, 0.8), ("en", 5, 0.15), ("zh", 1000, 0.2)] * 3
+    unusual = [("en", 900, 0.2), ("de", 1, 0.05), ("und", None, 0.0)]
+    judged = spark.createDataFrame(usual + unusual, "lang_pred string, n_chars long, score double")
+    rejected = with_acceptance(with_clashes(judged, "median", "accepted")).where("NOT accepted").collect()
+    assert {row[:3] for row in rejected} == set(unusual)
+
+
 def test_empty_tables(spark):
     profiles = learned(spark, [])
     assert guesses(spark, profiles, ["words"]) == [("und", 0)]
