@@ -7,14 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from terrashelf.llm import jaccard_join, language_id, line_dedup, queries
-from terrashelf.llm.frames import restored, stored, whole_row
-
-# Three times the cosine that a text of an unknown script reaches by chance.
-MIN_LANGUAGE_SCORE = 3 / language_id.DIMENSIONS**0.5
+from terrashelf.llm.frames import ROW_KEY, keyed_texts, restored, stored, whole_row
+from terrashelf.operators.evaluation import spread
+from terrashelf.operators.joins import broadcast_if_small, lookup
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that have no letters or resemble none of the labelled languages.
+    """Drop the documents that have no letters or hardly resemble any of the labelled languages.
 
     A document without a label gets the predicted one. If no document has both a label and letters,
     there is nothing to judge by, and all that have letters stay.
@@ -22,9 +21,12 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     profiles = language_id.learn_profiles(docs)
     if not profiles.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    judged = language_id.identify_languages(docs.select(whole_row(), "text"), profiles)
-    accepted = judged.where(F.col("score") >= MIN_LANGUAGE_SCORE)
-    return restored(accepted, {"lang": F.coalesce("row.lang", "lang_pred")})
+    texts = keyed_texts(docs, "doc_id", "text", whole_row())
+    scored = language_id.identify_languages(texts.select(*ROW_KEY, "row.lang", "text"), profiles)
+    judged = language_id.with_acceptance(stored(scored.withColumn("n_chars", F.length("text")).drop("text")))
+    changes = judged.where("NOT accepted OR lang IS NULL").select(*ROW_KEY, "lang_pred", "accepted").distinct()
+    kept = lookup(texts.select("row", *ROW_KEY), broadcast_if_small(changes), ROW_KEY).where("accepted IS NOT false")
+    return restored(kept, {"lang": F.coalesce("row.lang", "lang_pred")})
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -59,5 +61,5 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's documents. Each result is written to the shared folder and read again."""
     docs = queries.read_corpus_table(spark, sf_dir)
     for _, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir))
+        docs = stored(stage(spark, spread(docs), sf_dir))
     return docs
