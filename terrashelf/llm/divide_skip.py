@@ -33,8 +33,8 @@ class InvertedIndex:
         self._members = self._entries % len(sets)
         self._starts = np.searchsorted(self._entries, np.arange(len(self._shingles) + 1) * len(sets))
 
-    def similar(self, shingles: np.ndarray, size: int, wanted: np.ndarray) -> Iterator[int]:
-        """The members marked in ``wanted`` that reach the required overlap with a set.
+    def similar(self, shingles: np.ndarray, size: int, wanted: np.ndarray) -> Iterator[tuple[int, int]]:
+        """The members marked in ``wanted`` that reach the required overlap with a set, each with its overlap.
 
         The caller may unmark more members after each hit, and the merge then skips them.
         """
@@ -56,8 +56,8 @@ class InvertedIndex:
             while heap and heap[0][0] == member:
                 popped.append(heapq.heappop(heap))
             if len(popped) >= in_short[member]:
-                if wanted[member] and len(popped) + self._occurrences(member, long) >= required[member]:
-                    yield member
+                if wanted[member] and (overlap := len(popped) + self._occurrences(member, long)) >= required[member]:
+                    yield member, overlap
                     ahead = np.flatnonzero(wanted).data
                 target = member + 1
             else:

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from terrashelf.llm.batches import blocks
 from terrashelf.llm.frames import ROW_KEY, keyed_texts, restored, stored, type_of, whole_row
-from terrashelf.llm.shard_search import ShingleSet, cut_into_shards, link_shards
+from terrashelf.llm.shard_search import ShingleSet, cut_into_shards, link_shards, pair_shards
 from terrashelf.llm.shingles import least_overlap, shingle_sets
 from terrashelf.operators.graphs import connected_components
 from terrashelf.operators.joins import lookup
@@ -74,15 +74,59 @@ def drop_near_duplicates(
     return restored(top_per_group(kept, ROW_KEY, [F.lit(0)], 1), {})
 
 
-def _labelled(texts: DataFrame, words: int, threshold: float, shard_shingles: int) -> DataFrame:
-    """Each row's id, key and ``n_shingles``, and a ``label`` that it shares with just its component."""
+def similar_pairs(
+    docs: DataFrame,
+    words: int = WORDS,
+    threshold: float = THRESHOLD,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    shard_shingles: int = SHARD_SHINGLES,
+) -> tuple[DataFrame, DataFrame]:
+    """Every link of ``near_duplicate_groups`` between different sets, and which set each row has.
+
+    Returns ``left_id, right_id, n_common, n_either`` and ``doc_id, representative_id``. A set is known
+    by the least id of its rows, so copies make no pairs; an empty set has no representative. Near copies
+    do: the pairs of a large group grow with its square, which ``near_duplicate_groups`` avoids.
+    """
+    exact = _as_fraction(words, threshold)
+    sets, members, crossing = _indexed(keyed_texts(docs, id_col, text_col), words, exact, shard_shingles)
+    members, crossing = (rows.withColumn("label", F.col("set_no")) for rows in (members, crossing))
+    met = _by_shard(members, members, _open_visits(crossing, exact))
+    pairs = met.mapInArrow(partial(pair_shards, threshold=exact), "src long, dst long, n_common long, n_either long")
+    ends = "least(src, dst) AS one", "greatest(src, dst) AS other"
+    pairs = pairs.selectExpr(*ends, "n_common", "n_either").distinct()
+
+    firsts = _first_of_each_set(sets)
+    for end in ("one", "other"):
+        pairs = lookup(pairs, firsts.selectExpr(f"set_no AS {end}", f"representative_id AS {end}_id"), end)
+    ordered = "array_sort(array(one_id, other_id))"
+    links = pairs.selectExpr(f"{ordered}[0] AS left_id", f"{ordered}[1] AS right_id", "n_common", "n_either")
+    return links, lookup(sets.drop("set_no"), firsts, "digest").select("doc_id", "representative_id")
+
+
+def _as_fraction(words: int, threshold: float) -> Fraction:
     if words < 1 or not 0 < threshold <= 1:
         raise ValueError("words must be positive, and the threshold above 0 and at most 1")
-    exact = Fraction(threshold).limit_denominator(10**6)
-    sets = stored(_sets(texts, _own_shingles(texts, words, exact), words, exact))
-    members = stored(_sharded(_shared_shingles(sets, exact), shard_shingles))
-    crossing = stored(_crossing_shingles(members, exact))
+    return Fraction(threshold).limit_denominator(10**6)
+
 
+def _indexed(texts: DataFrame, words: int, threshold: Fraction, shard_shingles: int) -> tuple[DataFrame, ...]:
+    """The ``_sets`` of all rows, the members of the shards, and their ``_crossing_shingles``."""
+    sets = stored(_sets(texts, _own_shingles(texts, words, threshold), words, threshold))
+    members = stored(_sharded(_shared_shingles(sets, threshold), shard_shingles))
+    return sets, members, stored(_crossing_shingles(members, threshold))
+
+
+def _first_of_each_set(sets: DataFrame) -> DataFrame:
+    """By ``digest``, the least number and id among the rows with that set. Empty sets stay apart."""
+    firsts = F.min("set_no").alias("set_no"), F.min("doc_id").alias("representative_id")
+    return sets.where("n_shingles > 0").groupBy("digest").agg(*firsts)
+
+
+def _labelled(texts: DataFrame, words: int, threshold: float, shard_shingles: int) -> DataFrame:
+    """Each row's id, key and ``n_shingles``, and a ``label`` that it shares with just its component."""
+    exact = _as_fraction(words, threshold)
+    sets, members, crossing = _indexed(texts, words, exact, shard_shingles)
     scouts = crossing.select(F.col("leader").alias("set_no"), "shard")
     labels = _labels(_search(members.withColumn("label", F.col("set_no")), scouts, exact, within=True))
     visits = stored(_open_visits(_with_labels(crossing, labels), exact))
@@ -91,10 +135,7 @@ def _labelled(texts: DataFrame, words: int, threshold: float, shard_shingles: in
         if not late_links.isEmpty():
             labels = _labels(late_links.union(labels))
 
-    # Equal sets are one set, known by its least number. Empty sets stay apart.
-    described = sets.drop("shingles")
-    firsts = described.where("n_shingles > 0").groupBy("digest").agg(F.min("set_no").alias("set_no"))
-    rows = lookup(described, _with_labels(firsts, labels).drop("set_no"), "digest")
+    rows = lookup(sets, _with_labels(_first_of_each_set(sets), labels).select("digest", "label"), "digest")
     return stored(rows.select("doc_id", *ROW_KEY, "n_shingles", F.coalesce("label", "set_no").alias("label")))
 
 
@@ -201,12 +242,17 @@ def _open_visits(crossing: DataFrame, threshold: Fraction) -> DataFrame:
 
 def _search(members: DataFrame, visits: DataFrame, threshold: Fraction, within: bool) -> DataFrame:
     """Links between labels, from the searches of the visitors and, with ``within``, of the members."""
+    hosts = members if within else members.join(visits.select("shard").distinct(), "shard", "left_semi")
+    link = partial(link_shards, threshold=threshold, within=within)
+    return stored(_by_shard(hosts, members, visits).mapInArrow(link, "src long, dst long"))
+
+
+def _by_shard(hosts: DataFrame, members: DataFrame, visits: DataFrame) -> DataFrame:
+    """The sets of each shard as neighbours: first its ``hosts``, then the members of other shards that visit it."""
     fetched = lookup(visits.distinct(), members.withColumnRenamed("shard", "home"), "set_no", "inner")
     visitors = fetched.where("shard != home").withColumn("is_visitor", F.lit(True)).select(*ShingleSet._fields)
-    hosts = members if within else members.join(visits.select("shard").distinct(), "shard", "left_semi")
     both = hosts.withColumn("is_visitor", F.lit(False)).select(*ShingleSet._fields).union(visitors)
-    by_shard = both.repartition("shard").sortWithinPartitions("shard", "is_visitor")
-    return stored(by_shard.mapInArrow(partial(link_shards, threshold=threshold, within=within), "src long, dst long"))
+    return both.repartition("shard").sortWithinPartitions("shard", "is_visitor")
 
 
 def _labels(links: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from collections.abc import Iterable, Iterator
 from fractions import Fraction
-from itertools import groupby
+from itertools import batched, chain, groupby
 from operator import attrgetter
 from typing import NamedTuple
 
@@ -14,6 +14,7 @@ from terrashelf.llm.divide_skip import InvertedIndex
 
 # Each set counts as this many shingles more, which also bounds how many sets a shard holds.
 _SET_OVERHEAD = 128
+_ROWS_PER_BATCH = 10_000
 
 
 class ShingleSet(NamedTuple):
@@ -26,6 +27,10 @@ class ShingleSet(NamedTuple):
     shared: np.ndarray
 
 
+# A set, and which members it is to be compared with.
+_Query = tuple[ShingleSet, np.ndarray]
+
+
 def cut_into_shards(batches: Iterator[pa.RecordBatch], shard_shingles: int) -> Iterator[pa.RecordBatch]:
     """Add ``shard`` to a partition's sets, so that neighbours of about ``shard_shingles`` shingles share one."""
     first_shard, before = TaskContext.get().partitionId() << 32, 0
@@ -39,18 +44,51 @@ def cut_into_shards(batches: Iterator[pa.RecordBatch], shard_shingles: int) -> I
 def link_shards(batches: Iterator[pa.RecordBatch], threshold: Fraction, within: bool) -> Iterator[pa.RecordBatch]:
     """``src, dst`` from each label to the least one that the searches in a shard connect it with.
 
-    The rows come shard by shard, members first. Only the members are held in memory. Visitors search
-    all members; with ``within``, the members also search each other.
+    A search skips the members that are connected with its query already.
+    """
+    for members, index, queries in _shards(batches, threshold, within):
+        forest = _Forest([member.label for member in members])
+        for query, wanted in queries:
+            wanted &= forest.apart_from(query.label)
+            for member, _ in index.similar(query.shared, query.size, wanted):
+                forest.unite(query.label, members[member].label)
+                wanted &= forest.apart_from(query.label)
+        yield from _as_batches(forest.links(), ["src", "dst"])
+
+
+def pair_shards(batches: Iterator[pa.RecordBatch], threshold: Fraction) -> Iterator[pa.RecordBatch]:
+    """``src, dst, n_common, n_either`` for all similar sets that meet in a shard."""
+    for members, index, queries in _shards(batches, threshold, within=True):
+        pairs = (
+            (query.label, members[member].label, overlap, query.size + members[member].size - overlap)
+            for query, wanted in queries
+            for member, overlap in index.similar(query.shared, query.size, wanted)
+        )
+        yield from _as_batches(pairs, ["src", "dst", "n_common", "n_either"])
+
+
+def _shards(
+    batches: Iterator[pa.RecordBatch], threshold: Fraction, within: bool
+) -> Iterator[tuple[list[ShingleSet], InvertedIndex, Iterator[_Query]]]:
+    """Each shard's members, their index, and the queries to put to it.
+
+    The rows come shard by shard, members first, and only the members are held in memory. Visitors
+    search all members; with ``within``, the members also search each other.
     """
     for _, sets in groupby(_sets_in(batches), attrgetter("shard")):
-        for is_visitor, some in groupby(sets, attrgetter("is_visitor")):
-            if is_visitor:
-                shard.link_visitors(some)
-            else:
-                shard = _Shard(some, threshold)
-                if within:
-                    shard.link_members()
-        yield shard.links()
+        kinds = groupby(sets, attrgetter("is_visitor"))
+        members = sorted(next(kinds)[1], key=lambda member: (member.size, -len(member.shared)))
+        index = InvertedIndex([member.shared for member in members], [member.size for member in members], threshold)
+        visits = ((visitor, np.ones(len(members), bool)) for _, visitors in kinds for visitor in visitors)
+        yield members, index, chain(_own_queries(members) if within else (), visits)
+
+
+def _own_queries(members: list[ShingleSet]) -> Iterator[_Query]:
+    """Each member searches those before it. The least unusual go first, as most others link to them."""
+    before = np.zeros(len(members), bool)
+    for place in np.argsort([-len(member.shared) / member.size for member in members], kind="stable"):
+        yield members[place], before.copy()
+        before[place] = True
 
 
 def _sets_in(batches: Iterator[pa.RecordBatch]) -> Iterator[ShingleSet]:
@@ -59,40 +97,28 @@ def _sets_in(batches: Iterator[pa.RecordBatch]) -> Iterator[ShingleSet]:
         yield from map(ShingleSet, *plain, batch["shared"].to_numpy(zero_copy_only=False))
 
 
-class _Shard:
-    """An index of the members, and a union-find forest of labels that spares searches within a component."""
+def _as_batches(rows: Iterable[tuple[int, ...]], names: list[str]) -> Iterator[pa.RecordBatch]:
+    for some in batched(rows, _ROWS_PER_BATCH):
+        yield pa.record_batch([pa.array(values, pa.int64()) for values in zip(*some)], names)
 
-    def __init__(self, members: Iterable[ShingleSet], threshold: Fraction) -> None:
-        self._members = sorted(members, key=lambda member: (member.size, -len(member.shared)))
-        sets, sizes = zip(*((member.shared, member.size) for member in self._members))
-        self._index = InvertedIndex(sets, sizes, threshold)
-        self._roots = np.array([member.label for member in self._members])
+
+class _Forest:
+    """Union-find over labels, which also keeps the root of each member of the shard at hand."""
+
+    def __init__(self, member_labels: list[int]) -> None:
+        self._member_roots = np.array(member_labels)
         self._parents: dict[int, int] = {}
 
-    def link_members(self) -> None:
-        """Let each member search those before it. The least unusual go first, as most others link to them."""
-        before = np.zeros(len(self._members), bool)
-        for place in np.argsort([-len(member.shared) / member.size for member in self._members], kind="stable"):
-            self._link(self._members[place], before.copy())
-            before[place] = True
-
-    def link_visitors(self, visitors: Iterable[ShingleSet]) -> None:
-        for visitor in visitors:
-            self._link(visitor, np.ones(len(self._members), bool))
-
-    def links(self) -> pa.RecordBatch:
-        labels = list(self._parents)
-        ends = {"src": labels, "dst": [self._root(label) for label in labels]}
-        return pa.record_batch(ends, pa.schema(dict.fromkeys(ends, pa.int64())))
-
-    def _link(self, query: ShingleSet, wanted: np.ndarray) -> None:
-        root = self._root(query.label)
-        wanted &= self._roots != root
-        for member in self._index.similar(query.shared, query.size, wanted):
-            root, absorbed = sorted((root, int(self._roots[member])))
-            self._parents[absorbed] = root
-            self._roots[self._roots == absorbed] = root
-            wanted &= self._roots != root
+    def apart_from(self, label: int) -> np.ndarray:
+        return self._member_roots != self._root(label)
+
+    def unite(self, one: int, other: int) -> None:
+        root, absorbed = sorted((self._root(one), self._root(other)))
+        self._parents[absorbed] = root
+        self._member_roots[self._member_roots == absorbed] = root
+
+    def links(self) -> list[tuple[int, int]]:
+        return [(label, self._root(label)) for label in self._parents]
 
     def _root(self, label: int) -> int:
         while (parent := self._parents.get(label)) is not None:

@@ -52,7 +52,10 @@ def test_odd_and_repeated_rows_with_and_without_labels(spark, lang):
     rows = [(number, text, lang) for number, text in enumerate(ODD_TEXTS)] * 2 + [(None, "many more words", lang)]
     known, _, distinct, pieces = after_each_stage(spark, table(spark, rows))
     assert all(any(map(str.isalpha, row.text)) for row in known.collect())
-    assert distinct.count() == known.distinct().count() == pieces.where("piece = 0").count() > 3
+    assert distinct.count() == known.distinct().count() == pieces.where("piece = 0").count()
+    # The long text dominates the only language. Without labels, every text with a letter stays.
+    expected = {ODD_TEXTS[-1], "many more words"} if lang else {*ODD_TEXTS[4:], "many more words"}
+    assert {row.text for row in distinct.collect()} >= expected
 
 
 def test_an_empty_table(spark, tmp_path):

@@ -13,7 +13,7 @@ from hypothesis import strategies as st
 
 from terrashelf.llm import jaccard_join, queries
 from terrashelf.llm.divide_skip import InvertedIndex
-from terrashelf.llm.jaccard_join import drop_near_duplicates, near_duplicate_groups
+from terrashelf.llm.jaccard_join import drop_near_duplicates, near_duplicate_groups, similar_pairs
 from terrashelf.llm.shingles import shingle_sets
 from tests.llm.support import ODD_TEXTS, documents, made_up_words, rows_of, sql_rows, with_clashes
 
@@ -58,20 +58,34 @@ def test_divide_skip_finds_exactly_the_similar_members(threshold, universe):
     for query in [*sets[::8], {*sets[-1], -1, universe}]:
         wanted = np.array([random.random() < 0.8 for _ in sets])
         is_similar = [len(some & query) >= threshold * len(some | query) for some in sets]
-        expected = np.flatnonzero(wanted & is_similar).tolist()
+        expected = [(member, len(sets[member] & query)) for member in np.flatnonzero(wanted & is_similar)]
         assert list(index.similar(np.array(list(query)), len(query), wanted)) == expected
 
 
-@pytest.mark.parametrize(("words", "threshold", "shard_shingles"), [(4, 0.85, 1), (5, 0.8, 2000), (1, 0.5, 600)])
-def test_groups_chains_and_boilerplate(spark, words, threshold, shard_shingles):
-    random, texts = Random(words), []
-    footer = made_up_words(random, 25)
+def groups_chains_and_boilerplate(random):
+    texts, footer = [], made_up_words(random, 25)
     for _ in range(25):
         base = drifting = made_up_words(random, random.choice([3, 30, 120])) + footer * random.randint(0, 1)
         for _ in range(random.choice([1, 4, 25])):
             drifting = edited(random, drifting, 1)
             texts += [" ".join(drifting), " ".join(edited(random, base, random.randint(0, 4)))]
     random.shuffle(texts)
+    return texts
+
+
+def test_pairs_are_all_links_between_different_sets(spark):
+    texts = [*groups_chains_and_boilerplate(Random(0)), None, ""]
+    sets = [frozenset(shingles_of(text, 3)) for text in texts]
+    firsts = {some: sets.index(some) for some in sets if some}
+    sizes = ((firsts[a], firsts[b], len(a & b), len(a | b)) for a, b in combinations(firsts, 2))
+    pairs, membership = similar_pairs(documents(spark, texts), 3, 0.8, shard_shingles=1500)
+    assert rows_of(pairs) == sorted((pair for pair in sizes if 5 * pair[2] >= 4 * pair[3]), key=repr)
+    assert dict(membership.collect()) == dict(enumerate(map(firsts.get, sets)))
+
+
+@pytest.mark.parametrize(("words", "threshold", "shard_shingles"), [(4, 0.85, 1), (5, 0.8, 2000), (1, 0.5, 600)])
+def test_components_are_those_of_all_pairs(spark, words, threshold, shard_shingles):
+    texts = groups_chains_and_boilerplate(Random(words))
     found = near_duplicate_groups(documents(spark, texts), words, threshold, shard_shingles=shard_shingles)
     assert rows_of(found) == by_comparing_all(texts, words, threshold)
 
