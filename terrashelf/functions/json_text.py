@@ -12,8 +12,9 @@ _NO_SIZE_LIMITS = dict.fromkeys(("maxNumLen", "maxStringLen", "maxNestingDepth")
 
 # The parser refuses names of over 50,000 characters and has no option for that. A member with a
 # long name is therefore read as two members of these names: one for its name and one for its value.
+# They begin with a code point that Unicode keeps out of all texts.
 _LONG = 20_000
-_LONG_NAME, _ITS_VALUE = "﷐ long name", "﷐ its value"
+_LONG_NAME, _ITS_VALUE = (f"{chr(0xFDD0)} {name}" for name in ("long name", "its value"))
 
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
 _SPELLS_JSON = (

@@ -97,9 +97,7 @@ def _send(
     if not (is_resumed and unsent.isEmpty()):
         additions = {"batch_no": F.col("batch_no") + next_batch, "body": message_body(bucket, F.col("object_key"))}
         inbox.send(assign_batches(unsent, batch_size, order, by).withColumns(additions), replay_id)
-    sent = inbox.sent(replay_id)
-    if is_resumed:
-        sent = sent.join(wanted, MESSAGE, "left_semi")
+    sent = inbox.sent(replay_id).join(wanted, MESSAGE, "left_semi") if is_resumed else inbox.written(replay_id)
     replay = Replay(sent, sent.count())
     _log.info("replay %s sent %d messages", replay_id, replay.message_count)
     return replay

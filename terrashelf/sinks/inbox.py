@@ -62,8 +62,11 @@ class Inbox:
 
     def sent(self, replay_id: str) -> DataFrame:
         """The messages of one replay, each once, with their keys, batches and places."""
-        files = self.spark.read.schema(_SENT).parquet(escape_glob(self._folder(replay_id)))
-        return top_per_group(files, MESSAGE, [F.col("sent_at")], 1).drop("place")
+        return top_per_group(self.written(replay_id), MESSAGE, [F.col("sent_at")], 1).drop("place")
+
+    def written(self, replay_id: str) -> DataFrame:
+        """All rows in a replay's files. A message is repeated there only if two attempts ran at the same time."""
+        return self.spark.read.schema(_SENT).parquet(escape_glob(self._folder(replay_id)))
 
     def _folder(self, replay_id: str) -> str:
         return f"{self.target}/{INBOX}/replay-{quote(replay_id, safe='')}"

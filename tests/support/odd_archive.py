@@ -166,12 +166,12 @@ ZONE_55 = "+proj=utm +zone=55 +south +ellps=GRS80"
 # What partners give as their reference system, and the outcome. All that are written mean ZONE_55.
 PARTNER_SYSTEMS = {
     "EPSG:28355": "written",
-    " survey:1\n": "written",
+    " local:1\n": "written",
     f"{ZONE_55}\t+no_defs ": "written",
     "+proj=utm +zone=55 +south +a=6378137 +f=0.003352810681182319": "written",
-    "SURVEY:2": "unreadable_crs",
-    "SURVEY:3": "unreadable_crs",
-    "SURVEY:4": "unknown_code",
+    "LOCAL:2": "unreadable_crs",
+    "LOCAL:3": "unreadable_crs",
+    "LOCAL:4": "unknown_code",
     "EPSG:3857": "unknown_projection",
     f"{ZONE_55} +bend=1": "unknown_parameter",
     "+proj=utm +zone=61 +ellps=GRS80": "bad_parameter",
@@ -181,8 +181,8 @@ PARTNER_SYSTEMS = {
 
 
 def crs_codes():
-    listed = [("SURVEY:1", "+proj=merc +R=1"), ("Survey:1", f" {ZONE_55}"), ("SURVEY:2", ZONE_55), ("SURVEY:2", None)]
-    listed += [("SURVEY:3", "EPSG:28355"), ("EPSG:28355", "+proj=merc +R=1"), ("EPSG:3857", "+proj=warp")]
+    listed = [("LOCAL:1", "+proj=merc +R=1"), ("Local:1", f" {ZONE_55}"), ("LOCAL:2", ZONE_55), ("LOCAL:2", None)]
+    listed += [("LOCAL:3", "EPSG:28355"), ("EPSG:28355", "+proj=merc +R=1"), ("EPSG:3857", "+proj=warp")]
     listed += [(None, ZONE_55)]
     return [(place, *row) for place, row in enumerate(listed)]
 
