@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from terrashelf.llm.frames import ROW_KEY, column, keyed_texts, restored, stored
 from terrashelf.operators.evaluation import compute_once
-from terrashelf.operators.joins import lookup
+from terrashelf.operators.joins import lookup, might_match
 
 _SPANS = "array<struct<first_line: int, n_lines: int>>"
 _CHUNK_LINES = "slice(lines, span.first_line + 1, span.n_lines)"
@@ -78,9 +78,9 @@ def _removals(texts: DataFrame, chunks: DataFrame) -> DataFrame:
     """By row key, the ``removed`` spans in order: those whose very bytes occur at an earlier place."""
     repeated = chunks.groupBy("chunk_hash").count().where(F.col("count") > 1)
     suspect_chunks = lookup(chunks, repeated, "chunk_hash", "left_semi")
-    suspects = suspect_chunks.groupBy(*ROW_KEY).agg(F.collect_set("span").alias("suspects"))
+    suspects = stored(suspect_chunks.groupBy(*ROW_KEY).agg(F.collect_set("span").alias("suspects")))
 
-    split = compute_once(texts.join(suspects, ROW_KEY), lines=F.split("text", "\n"))
+    split = compute_once(might_match(texts, suspects, ROW_KEY).join(suspects, ROW_KEY), lines=F.split("text", "\n"))
     with_bytes = f"transform(suspects, span -> struct(span, {_CHUNK} AS chunk))"
     fetched = split.selectExpr("doc_id", *ROW_KEY, f"inline({with_bytes})")
     place = F.struct(F.col("doc_id").isNull(), "doc_id", *ROW_KEY, "span")
