@@ -2,7 +2,7 @@
 
 Follows Ioffe, *Improved Consistent Sampling, Weighted Minhash and L1 Sketching* (2010). For each
 sample, a term of weight ``w`` draws ``r, c ~ Gamma(2, 1)`` and ``beta ~ Uniform(0, 1)`` from its hash,
-takes the step ``t = floor(ln(w) / r + beta)`` and scores ``ln(a) = ln(c) - r * (t - beta + 1)``. The
+takes the step ``t = floor(ln(w) / r + beta)`` and scores ``a = c / exp(r * (t - beta + 1))``. The
 least score picks the sample. Two texts pick the same one with the probability of their generalised
 Jaccard similarity: the sum of the smaller weights of all terms over the sum of the larger.
 """
@@ -63,20 +63,23 @@ def _weighted_terms(texts: DataFrame) -> DataFrame:
     run_ends = F.expr("filter(sequence(1, size(hashes)), i -> NOT hashes[i - 1] <=> get(hashes, i))")
     runs = "transform(ends, (e, i) -> struct(hashes[e - 1] AS term, e - coalesce(get(ends, i - 1), 0) AS weight))"
     counted = compute_once(compute_once(hashed, ends=run_ends), total=F.size("hashes"), runs=F.expr(runs))
-    weighted = counted.selectExpr("* EXCEPT (hashes, ends, runs)", "inline(runs)")
-    return weighted.withColumns({"log_weight": F.ln("weight"), "reach": _FAR_TAIL * F.col("weight") / F.col("total")})
+    return counted.selectExpr("* EXCEPT (hashes, ends, runs)", "inline(runs)")
 
 
 def _score(sample: int) -> Column:
-    """A term's ``ln(a)`` for one sample, or infinity where it is too far out to win."""
+    """A term's ``a`` for one sample, or infinity where it is too far out to win.
 
-    def uniform(draw: int, half: str) -> str:
-        return f"((double(xxhash64({3 * sample + draw}L, term) {half}) + 0.5D) * {2.0**-32!r}D)"
+    With uniform ``u`` and ``v``, ``r = -ln(u * v)`` is Gamma(2, 1), and ``beta = -ln(v) / r`` is uniform and
+    independent of it. Then ``a = c * u * (u * v)**t``, and the step is 0 whenever ``w * u < 1``.
+    """
+
+    def uniforms(draw: int) -> list[str]:
+        hashed = f"xxhash64({2 * sample + draw}L, term)"
+        return [f"((double({hashed} {half}) + 0.5D) * {2.0**-32!r}D)" for half in (">>> 32", "& 4294967295")]
 
-    # Minus the logarithm of a product of two uniform numbers is Gamma(2, 1).
-    for_r, for_c = (f"({uniform(draw, '>>> 32')} * {uniform(draw, '& 4294967295')})" for draw in (0, 1))
-    r, c, beta = f"(-ln({for_r}))", f"(-ln({for_c}))", uniform(2, ">>> 32")
-    # a is at least c * exp(-r) / w, and c at least 1 - exp(-c).
-    may_win = f"(1D - {for_c}) * {for_r} <= reach"
-    score = f"ln({c}) - {r} * (floor(log_weight / {r} + {beta}) - {beta} + 1D)"
+    (u, v), exp_minus_c = uniforms(0), " * ".join(uniforms(1))
+    is_first_step, step = f"weight * {u} < 1D", f"floor(ln({v} / weight) / ln({u} * {v}))"
+    # c is at least 1 - exp(-c), and (u * v)**t at least v / w.
+    may_win = f"(1D - {exp_minus_c}) * {u} * IF({is_first_step}, 1D, {v} / weight) * total <= {_FAR_TAIL}D"
+    score = f"-ln({exp_minus_c}) * {u} * IF({is_first_step}, 1D, pow({u} * {v}, {step}))"
     return F.expr(f"IF({may_win}, float({score}), float('inf'))")
