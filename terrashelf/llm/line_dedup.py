@@ -13,8 +13,8 @@ from terrashelf.operators.evaluation import compute_once
 from terrashelf.operators.joins import lookup, might_match
 
 _SPANS = "array<struct<first_line: int, n_lines: int>>"
-_CHUNK_LINES = "slice(lines, span.first_line + 1, span.n_lines)"
-_CHUNK = rf"array_join({_CHUNK_LINES}, '\n')"
+# Within a lambda, slice would copy all lines of the text for each chunk.
+_CHUNK_LINES = "transform(array_repeat(0, span.n_lines), (zero, line_no) -> lines[span.first_line + line_no])"
 
 
 def remove_repeated_chunks(
@@ -33,13 +33,15 @@ def remove_repeated_chunks(
     others = (F.lit(None).alias(name) if name in (id_col, text_col) else column(name) for name in docs.columns)
     carried = F.struct(*others).alias("row"), column(text_col).isNull().alias("absent")
     texts = keyed_texts(docs, id_col, text_col, *carried)
-    removals = _removals(texts, stored(line_chunks(texts, window, min_lines)))
+    removals = _removals(texts, window, min_lines)
 
     marked = texts.join(removals, ROW_KEY, "left")
     split = compute_once(marked, lines=F.split("text", "\n"), spans=F.coalesce("removed", F.array().cast(_SPANS)))
     # What stays are the gaps before, between and after the removed spans.
     gap_starts = "array_prepend(transform(spans, span -> span.first_line + span.n_lines), 0)"
-    gaps = f"zip_with({gap_starts}, array_append(spans.first_line, size(lines)), (a, b) -> slice(lines, a + 1, b - a))"
+    gap_ends = "array_append(spans.first_line, size(lines))"
+    gap_spans = f"zip_with({gap_starts}, {gap_ends}, (a, b) -> struct(a AS first_line, b - a AS n_lines))"
+    gaps = f"transform({gap_spans}, span -> {_CHUNK_LINES})"
     results = {
         id_col: F.col("doc_id"),
         text_col: F.expr(rf"IF(size(spans) > 0, array_join(flatten({gaps}), '\n'), IF(absent, NULL, text))"),
@@ -51,7 +53,7 @@ def remove_repeated_chunks(
 
 
 def line_chunks(texts: DataFrame, window: int = 2, min_lines: int = 2) -> DataFrame:
-    """The row key, ``span`` and ``chunk_hash`` of each chunk of keyed texts that has enough lines.
+    """Id and row key, ``span``, ``chunk`` and ``chunk_hash`` of each chunk of keyed texts that has enough lines.
 
     The rolling hash is a cyclic polynomial: the XOR of the last ``window`` line hashes, each rotated
     by its age. No cut leaves a single line, so every line of a text of several lies in a chunk of several.
@@ -70,22 +72,20 @@ def line_chunks(texts: DataFrame, window: int = 2, min_lines: int = 2) -> DataFr
     }
     for name, expression in steps.items():
         texts = compute_once(texts, **{name: F.expr(expression)})
-    chunk_hash = "xxhash64(slice(hashes, span.first_line + 1, span.n_lines))"
-    return texts.selectExpr(*ROW_KEY, f"inline(transform(spans, span -> struct(span, {chunk_hash} AS chunk_hash)))")
+    chunks = rf"transform(spans, span -> struct(span, array_join({_CHUNK_LINES}, '\n') AS chunk))"
+    return texts.selectExpr("doc_id", *ROW_KEY, f"inline({chunks})").withColumn("chunk_hash", F.xxhash64("chunk"))
 
 
-def _removals(texts: DataFrame, chunks: DataFrame) -> DataFrame:
+def _removals(texts: DataFrame, window: int, min_lines: int) -> DataFrame:
     """By row key, the ``removed`` spans in order: those whose very bytes occur at an earlier place."""
-    repeated = chunks.groupBy("chunk_hash").count().where(F.col("count") > 1)
-    suspect_chunks = lookup(chunks, repeated, "chunk_hash", "left_semi")
-    suspects = stored(suspect_chunks.groupBy(*ROW_KEY).agg(F.collect_set("span").alias("suspects")))
+    hashes = stored(line_chunks(texts, window, min_lines).drop("doc_id", "chunk"))
+    repeated = hashes.groupBy("chunk_hash").count().where(F.col("count") > 1)
+    suspects = stored(lookup(hashes, repeated, "chunk_hash", "left_semi"))
 
-    split = compute_once(might_match(texts, suspects, ROW_KEY).join(suspects, ROW_KEY), lines=F.split("text", "\n"))
-    with_bytes = f"transform(suspects, span -> struct(span, {_CHUNK} AS chunk))"
-    fetched = split.selectExpr("doc_id", *ROW_KEY, f"inline({with_bytes})")
+    # Bloom filters pick out the bytes to compare. A chunk that slips through is only the first of its kind.
+    cut_again = line_chunks(might_match(texts, suspects, ROW_KEY), window, min_lines)
+    fetched = might_match(cut_again, suspects, ["chunk_hash"])
     place = F.struct(F.col("doc_id").isNull(), "doc_id", *ROW_KEY, "span")
     firsts = fetched.groupBy("chunk").agg(F.min(place).alias("place")).select("place.*")
-    staying = firsts.groupBy(*ROW_KEY).agg(F.collect_list("span").alias("firsts"))
-
-    removed = F.sort_array(F.coalesce(F.array_except("suspects", "firsts"), "suspects"))
-    return suspects.join(staying, ROW_KEY, "left").select(*ROW_KEY, removed.alias("removed"))
+    removed = suspects.join(firsts, [*ROW_KEY, "span"], "left_anti")
+    return removed.groupBy(*ROW_KEY).agg(F.sort_array(F.collect_set("span")).alias("removed"))
