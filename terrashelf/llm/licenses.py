@@ -13,6 +13,7 @@ from terrashelf.llm.frames import column, stored, text_or_empty
 from terrashelf.llm.license_templates import RIGHTS_RESERVED, TEMPLATES
 from terrashelf.operators.evaluation import compute_once
 from terrashelf.operators.joins import broadcast_if_small, lookup
+from terrashelf.operators.ranking import top_per_group
 
 MIN_SCORE = 0.7
 
@@ -51,9 +52,9 @@ def scan_licenses(
     texts = texts.withColumn("text_hash", F.xxhash64("text"))
 
     passages = stored(_passages(texts))
-    scores = _best_templates(passages.select("passage").distinct(), templates).where(F.col("score") >= min_score)
+    scores = _template_scores(passages, templates).where(F.col("score") >= min_score)
     finding = F.struct(F.col("license") == RIGHTS_RESERVED, -F.col("score"), "license", "path", "score")
-    notices = lookup(passages, scores, "passage", "inner")
+    notices = lookup(passages, scores, "passage_hash", "inner")
     own = stored(notices.groupBy("path", "text_hash").agg(F.min(finding).alias("own")))
 
     directory = F.regexp_extract("path", r"(?s)\A(.*/)?", 0).alias("directory")
@@ -73,7 +74,8 @@ def _passages(texts: DataFrame) -> DataFrame:
     """Each text's possible notices: the whole of it and its parts of every size, if they hold a cue."""
     parts = F.concat(F.array("text"), *(F.split("text", pattern) for pattern in _BREAKS))
     notices = F.array_distinct(F.filter(parts, lambda part: part.rlike(_CUE)))
-    return texts.where(F.col("text").rlike(_CUE)).select("path", "text_hash", F.explode(notices).alias("passage"))
+    found = texts.where(F.col("text").rlike(_CUE)).select("path", "text_hash", F.explode(notices).alias("passage"))
+    return found.withColumn("passage_hash", F.xxhash64("passage"))
 
 
 def _term_frequencies(texts: DataFrame, keys: Sequence[str], text: str) -> DataFrame:
@@ -92,20 +94,20 @@ def _template_vectors(spark: SparkSession, templates: Sequence[tuple[str, str]],
     return weighted.join(norms, "template").selectExpr("template", "license", "term", "idf", "weight / norm AS weight")
 
 
-def _best_templates(passages: DataFrame, templates: Sequence[tuple[str, str]]) -> DataFrame:
-    """``passage, license, score`` for each licence that shares a term with a passage."""
+def _template_scores(passages: DataFrame, templates: Sequence[tuple[str, str]]) -> DataFrame:
+    """``passage_hash, license, score`` for each template that shares a term with a distinct passage."""
     licenses = len({name for name, _ in templates})
     vectors = stored(_template_vectors(passages.sparkSession, templates, licenses))
-    numbered = passages.withColumn("passage_hash", F.xxhash64("passage"))
-    terms = _term_frequencies(numbered, ["passage_hash"], "passage")
+    # All that follows is grouped by passage, so this shuffle is the only one and terms stay in their task.
+    distinct = top_per_group(passages.select("passage_hash", "passage"), ["passage_hash"], [F.col("passage")], 1)
+    terms = _term_frequencies(distinct, ["passage_hash"], "passage")
     # A term that no licence uses counts as one that a single licence does.
     rated = terms.join(broadcast_if_small(vectors.select("term", "idf").distinct()), "term", "left")
     weighted = rated.withColumn("own", F.col("tf") * F.coalesce("idf", F.ln(F.lit(1 + licenses)))).drop("idf")
     norms = weighted.groupBy("passage_hash").agg(F.sqrt(F.sum(F.col("own") ** 2)).alias("norm"))
     products = weighted.join(broadcast_if_small(vectors), "term").groupBy("passage_hash", "template", "license")
     dots = products.agg(F.sum(F.col("own") * F.col("weight")).alias("dot")).join(norms, "passage_hash")
-    scores = dots.select("passage_hash", "license", F.round(F.col("dot") / F.col("norm"), 6).alias("score"))
-    return scores.join(numbered, "passage_hash").drop("passage_hash")
+    return dots.select("passage_hash", "license", F.round(F.col("dot") / F.col("norm"), 6).alias("score"))
 
 
 def _nearest_above(directories: DataFrame, licensed: DataFrame) -> DataFrame:
