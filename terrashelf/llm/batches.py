@@ -24,6 +24,9 @@ def blocks(batches: Iterable[pa.RecordBatch], name: str, limit: int = BLOCK_BYTE
     for batch in batches:
         for start, stop in spans(pc.binary_length(batch[name]).fill_null(0).to_numpy(), limit):
             yield batch.slice(start, stop - start)
+    # A worker outlives its task, and would hold on to this memory while it is idle.
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
 
 
 def offsets_of(sizes: np.ndarray) -> np.ndarray:

@@ -10,6 +10,7 @@ from terrashelf.workspace import scratch_folder
 ROW_KEY = ["row_hash", "text_hash"]
 
 _FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def column(name: str) -> Column:
@@ -50,6 +51,12 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Hand Python workers 8 MB at a time in place of 64 MB, unless the session has its own setting."""
+    if spark.conf.get(_ARROW_BATCH_BYTES, None) is None:
+        spark.conf.set(_ARROW_BATCH_BYTES, 8_000_000)
+
+
 def stored(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a Parquet table in the shared folder, safe from lost executors.
 

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from terrashelf.llm.batches import blocks
-from terrashelf.llm.frames import ROW_KEY, keyed_texts, restored, stored, type_of, whole_row
+from terrashelf.llm.frames import ROW_KEY, keyed_texts, prefer_small_batches, restored, stored, type_of, whole_row
 from terrashelf.llm.shard_search import ShingleSet, cut_into_shards, link_shards, pair_shards
 from terrashelf.llm.shingles import least_overlap, shingle_sets
 from terrashelf.operators.graphs import connected_components
@@ -35,6 +35,8 @@ SHARD_SHINGLES = 2**19
 
 # The counted range holds this many times the shingles that a set may have to itself.
 _COUNTED_SLACKS = Fraction(3, 2)
+# Shingling a text takes some twenty times its size in memory.
+_BLOCK_BYTES = 2**20
 
 
 def near_duplicate_groups(
@@ -112,6 +114,7 @@ def _as_fraction(words: int, threshold: float) -> Fraction:
 
 def _indexed(texts: DataFrame, words: int, threshold: Fraction, shard_shingles: int) -> tuple[DataFrame, ...]:
     """The ``_sets`` of all rows, the members of the shards, and their ``_crossing_shingles``."""
+    prefer_small_batches(texts.sparkSession)
     sets = stored(_sets(texts, _own_shingles(texts, words, threshold), words, threshold))
     members = stored(_sharded(_shared_shingles(sets, threshold), shard_shingles))
     return sets, members, stored(_crossing_shingles(members, threshold))
@@ -144,7 +147,7 @@ def _own_shingles(texts: DataFrame, words: int, threshold: Fraction) -> DataFram
     highest = int(min(_COUNTED_SLACKS * (1 - threshold), 1) * (2**64 - 1)) - 2**63
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in blocks(batches, "text"):
+        for block in blocks(batches, "text", _BLOCK_BYTES):
             found = [shingles[shingles <= highest] for shingles in shingle_sets(block["text"], words)]
             owners = np.repeat(block["text_key"].to_numpy(), [len(shingles) for shingles in found])
             yield pa.record_batch({"shingle": np.concatenate(found), "text_key": owners})
@@ -159,7 +162,7 @@ def _sets(texts: DataFrame, own: DataFrame, words: int, threshold: Fraction) ->
     """Each row's ``set_no, n_shingles, digest``, and its ``shingles`` unless too many are its own."""
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in blocks(batches, "text"):
+        for block in blocks(batches, "text", _BLOCK_BYTES):
             found = list(shingle_sets(block["text"], words))
             sizes = np.array([len(shingles) for shingles in found])
             may_link = (sizes > 0) & (sizes - block["own"].to_numpy() >= least_overlap(sizes, threshold))

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from terrashelf.llm.batches import blocks, scrambled
-from terrashelf.llm.frames import column, restored, text_or_empty, whole_row
+from terrashelf.llm.frames import column, prefer_small_batches, restored, text_or_empty, whole_row
 from terrashelf.operators.joins import broadcast_if_small, lookup
 
 DIMENSIONS = 2048
@@ -47,6 +47,7 @@ def learn_profiles(
     """
     if dimensions % 64 or dimensions < 192:
         raise ValueError("dimensions must be a multiple of 64 and at least 192")
+    prefer_small_batches(docs.sparkSession)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches, "text"):
@@ -82,6 +83,7 @@ def identify_languages(docs: DataFrame, profiles: Profiles, text_col: str = "tex
     chance alone gives about ``1 / sqrt(dimensions)``. A text that is null or has no letter, and any
     text if no language was learned, gets ``und`` and 0.
     """
+    prefer_small_batches(docs.sparkSession)
     prototypes = docs.sparkSession.sparkContext.broadcast(profiles.prototypes)
     names = [*profiles.languages, UNDETERMINED]
 

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from terrashelf.llm.batches import binary_array, blocks, joined_by_position
-from terrashelf.llm.frames import keyed_texts, type_of
+from terrashelf.llm.frames import keyed_texts, prefer_small_batches, type_of
 from terrashelf.llm.words import PLAIN_WORD, encodes_word_by_word, split_words
 
 ID_BYTES = 4
@@ -120,6 +120,7 @@ def tokenize(
     docs: DataFrame, vocabulary: str, end_id: int | None = None, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
     """``doc_id, ids`` for every row, in place and in order. Null text is empty; ``end_id`` closes each document."""
+    prefer_small_batches(docs.sparkSession)
     shared = share_vocabulary(docs.sparkSession, vocabulary)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
