@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer, decoders
 
 from terrashelf.llm.batches import binary_array, blocks, flat_bytes, joined_by_position, offsets_of
-from terrashelf.llm.frames import ROW_KEY, column, keyed_texts, stored, text_or_empty, type_of
+from terrashelf.llm.frames import ROW_KEY, column, keyed_texts, prefer_small_batches, stored, text_or_empty, type_of
 from terrashelf.llm.tokens import BYTE_SYMBOLS, ID_BYTES, ID_TYPE, share_vocabulary, shared_encoder
 from terrashelf.llm.words import Words, split_words
 
@@ -33,6 +33,7 @@ def word_table(docs: DataFrame, vocabulary: str, text_col: str = "text") -> Data
 
     Raises ValueError for a vocabulary file whose tokens may reach across words.
     """
+    prefer_small_batches(docs.sparkSession)
     shared = share_vocabulary(docs.sparkSession, vocabulary)
     if not shared_encoder(shared).word_by_word:
         raise ValueError(f"{vocabulary} is not known to encode word by word; use tokens.tokenize")
@@ -79,7 +80,8 @@ def encode(
             joined = joined_by_position(pa.concat_arrays([ids.value, rare_ids]), places, offsets)
             yield pa.record_batch({"doc_id": block["doc_id"], "ids": joined})
 
-    rare = _rare_word_ids(texts, words, table.where(~is_frequent))
+    # As a broadcast, this join would leave one more Python worker running in each task.
+    rare = _rare_word_ids(texts, words, table.where(~is_frequent)).hint("merge")
     complete = _word_ranks(texts, words).join(rare, ROW_KEY, "left").select("doc_id", "ranks", "rare_ids")
     return complete.mapInArrow(join_by_position, f"doc_id {type_of(docs, id_col)}, ids binary")
 
@@ -90,6 +92,7 @@ def decode(rows: DataFrame, vocabulary: str, ids_col: str = "ids", text_col: str
     The id-to-piece table is as small as the vocabulary, so it is broadcast and joined inside the
     tasks. Null ids give null, unknown ids are skipped, and bytes that are no UTF-8 become U+FFFD.
     """
+    prefer_small_batches(rows.sparkSession)
     pieces = rows.sparkSession.sparkContext.broadcast(piece_table(vocabulary))
 
     @F.arrow_udf("binary")
