@@ -1,8 +1,9 @@
 """Removing runs of lines that repeat anywhere in the corpus, in SQL expressions only.
 
 Texts are cut into chunks of lines where a rolling hash over the line hashes has a local minimum.
-A cut depends only on the lines around it, so a passage is cut alike wherever it stands. Only chunks
-whose hash occurs twice are fetched, and their bytes decide whether they are the same.
+A cut depends only on the lines around it, so a passage is cut alike wherever it stands. Short passages
+and the ends of long ones fill no chunk, so the shortest run from each line on counts as a chunk too.
+Only chunks whose hash occurs twice are fetched, and their bytes decide whether they are the same.
 """
 
 from pyspark.sql import DataFrame
@@ -20,15 +21,17 @@ _CHUNK_LINES = "transform(array_repeat(0, span.n_lines), (zero, line_no) -> line
 def remove_repeated_chunks(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", window: int = 2, min_lines: int = 2
 ) -> DataFrame:
-    """Every row, with each repeated chunk left only where it first occurs.
+    """Every row, without the runs of lines whose very bytes also start at an earlier place.
 
-    First means the least id (null last), then the earliest line; rows that share an id follow a hash
-    of their text. Chunks with fewer than ``min_lines`` lines that are not blank always stay. A chunk
-    holds about three lines, and the lines of a passage before its first cut and after its last stay.
+    Earlier means a lesser id (null last), then an earlier line; rows that share an id follow a hash
+    of their text. A run needs ``min_lines`` lines that are not blank, and goes from the first of them
+    to the last. Blank lines around it go if their chunk repeats. A run may overlap its earlier self,
+    so three equal lines leave one, but no line is ever removed where it first occurs.
 
     Adds or replaces ``n_lines`` (before the removal), ``removed_lines`` and ``removed_spans``, a list
-    of ``first_line`` (from 0) and ``n_lines``. Null and empty texts have no lines and stay as they
-    are. Rows equal in both id and text count as one document, and each gets its result.
+    of ``first_line`` (from 0) and ``n_lines`` in which no two spans touch. Null and empty texts have
+    no lines and stay as they are. Rows equal in both id and text count as one document, and each
+    gets its result.
     """
     others = (F.lit(None).alias(name) if name in (id_col, text_col) else column(name) for name in docs.columns)
     carried = F.struct(*others).alias("row"), column(text_col).isNull().alias("absent")
@@ -57,22 +60,28 @@ def line_chunks(texts: DataFrame, window: int = 2, min_lines: int = 2) -> DataFr
 
     The rolling hash is a cyclic polynomial: the XOR of the last ``window`` line hashes, each rotated
     by its age. No cut leaves a single line, so every line of a text of several lies in a chunk of several.
+    Every ``min_lines`` successive lines that are not blank, with the blank ones between, are a chunk as well.
     """
     rotated = (f"(get(hashes, i - {age}) << {age} | get(hashes, i - {age}) >>> {64 - age})" for age in range(1, window))
     rolled = " ^ ".join(["hash", *(f"coalesce({older}, 0L)" for older in rotated)])
     is_cut = "i BETWEEN 2 AND size(lines) - 2 AND rolling[i] < rolling[i - 1] AND rolling[i] <= rolling[i + 1]"
     span = "struct(start AS first_line, coalesce(get(starts, i + 1), size(lines)) - start AS n_lines)"
     has_enough = rf"size(filter({_CHUNK_LINES}, line -> btrim(line, ' \t\r') != '')) >= {min_lines}"
+    run = f"struct(start AS first_line, get(filled, i + {max(min_lines, 1) - 1}) + 1 - start AS n_lines)"
+    is_run = rf"""size(filter({_CHUNK_LINES}, line -> btrim(line, ' \t\r') != '')) = {min_lines}
+        AND forall(array(0, span.n_lines - 1), edge -> btrim(lines[span.first_line + edge], ' \t\r') != '')"""
     steps = {
         "lines": r"split(text, '\n')",
+        "filled": r"filter(sequence(0, size(lines) - 1), i -> btrim(lines[i], ' \t\r') != '')",
         "hashes": "transform(lines, line -> xxhash64(line))",
         "rolling": f"transform(hashes, (hash, i) -> {rolled})",
         "starts": f"filter(sequence(0, size(lines) - 1), i -> i = 0 OR {is_cut})",
-        "spans": f"filter(transform(starts, (start, i) -> {span}), span -> {has_enough})",
+        "runs": f"filter(transform(filled, (start, i) -> {run}), run -> run.n_lines IS NOT NULL)",
+        "cut": f"filter(transform(starts, (start, i) -> {span}), span -> {has_enough} AND NOT ({is_run}))",
     }
     for name, expression in steps.items():
         texts = compute_once(texts, **{name: F.expr(expression)})
-    chunks = rf"transform(spans, span -> struct(span, array_join({_CHUNK_LINES}, '\n') AS chunk))"
+    chunks = rf"transform(concat(cut, runs), span -> struct(span, array_join({_CHUNK_LINES}, '\n') AS chunk))"
     return texts.selectExpr("doc_id", *ROW_KEY, f"inline({chunks})").withColumn("chunk_hash", F.xxhash64("chunk"))
 
 
@@ -88,4 +97,15 @@ def _removals(texts: DataFrame, window: int, min_lines: int) -> DataFrame:
     place = F.struct(F.col("doc_id").isNull(), "doc_id", *ROW_KEY, "span")
     firsts = fetched.groupBy("chunk").agg(F.min(place).alias("place")).select("place.*")
     removed = suspects.join(firsts, [*ROW_KEY, "span"], "left_anti")
-    return removed.groupBy(*ROW_KEY).agg(F.sort_array(F.collect_set("span")).alias("removed"))
+    return _merged(removed.groupBy(*ROW_KEY).agg(F.collect_set("span").alias("spans")))
+
+
+def _merged(rows: DataFrame) -> DataFrame:
+    """The row key and ``removed``: the ``spans`` in order, with those that overlap or touch made one."""
+    ends = F.expr("transform(spans, span -> span.first_line + span.n_lines)")
+    edges = compute_once(rows, starts=F.sort_array("spans.first_line"), ends=F.sort_array(ends))
+    # With starts and ends each sorted, a gap lies wherever a start comes after the end before it.
+    opening = "filter(starts, (edge, i) -> i = 0 OR edge > ends[i - 1])"
+    closing = "filter(ends, (edge, i) -> i = size(ends) - 1 OR edge < starts[i + 1])"
+    spans = f"zip_with({opening}, {closing}, (a, b) -> struct(a AS first_line, b - a AS n_lines))"
+    return edges.selectExpr(*ROW_KEY, f"{spans} AS removed")
