@@ -59,25 +59,26 @@ def line_chunks(texts: DataFrame, window: int = 2, min_lines: int = 2) -> DataFr
     """Id and row key, ``span``, ``chunk`` and ``chunk_hash`` of each chunk of keyed texts that has enough lines.
 
     The rolling hash is a cyclic polynomial: the XOR of the last ``window`` line hashes, each rotated
-    by its age. No cut leaves a single line, so every line of a text of several lies in a chunk of several.
+    by its age. It skips blank lines, which belong to the line before them, or at the top to the first
+    chunk. No cut leaves a single line, so every line of a text of several lies in a chunk of several.
     Every ``min_lines`` successive lines that are not blank, with the blank ones between, are a chunk as well.
     """
     rotated = (f"(get(hashes, i - {age}) << {age} | get(hashes, i - {age}) >>> {64 - age})" for age in range(1, window))
     rolled = " ^ ".join(["hash", *(f"coalesce({older}, 0L)" for older in rotated)])
-    is_cut = "i BETWEEN 2 AND size(lines) - 2 AND rolling[i] < rolling[i - 1] AND rolling[i] <= rolling[i + 1]"
-    span = "struct(start AS first_line, coalesce(get(starts, i + 1), size(lines)) - start AS n_lines)"
-    has_enough = rf"size(filter({_CHUNK_LINES}, line -> btrim(line, ' \t\r') != '')) >= {min_lines}"
+    is_cut = "i BETWEEN 2 AND size(filled) - 2 AND rolling[i] < rolling[i - 1] AND rolling[i] <= rolling[i + 1]"
+    first, end = "IF(i = 0, 0, filled[start])", "coalesce(get(filled, get(starts, i + 1)), size(lines))"
+    span = f"struct({first} AS first_line, {end} - {first} AS n_lines)"
+    has_enough = f"coalesce(get(starts, i + 1), size(filled)) - start >= {min_lines}"
     run = f"struct(start AS first_line, get(filled, i + {max(min_lines, 1) - 1}) + 1 - start AS n_lines)"
-    is_run = rf"""size(filter({_CHUNK_LINES}, line -> btrim(line, ' \t\r') != '')) = {min_lines}
-        AND forall(array(0, span.n_lines - 1), edge -> btrim(lines[span.first_line + edge], ' \t\r') != '')"""
+    new_span = f"IF({has_enough} AND {span} IS DISTINCT FROM get(runs, start), {span}, NULL)"
     steps = {
         "lines": r"split(text, '\n')",
         "filled": r"filter(sequence(0, size(lines) - 1), i -> btrim(lines[i], ' \t\r') != '')",
-        "hashes": "transform(lines, line -> xxhash64(line))",
+        "hashes": "transform(filled, i -> xxhash64(lines[i]))",
         "rolling": f"transform(hashes, (hash, i) -> {rolled})",
-        "starts": f"filter(sequence(0, size(lines) - 1), i -> i = 0 OR {is_cut})",
+        "starts": f"filter(transform(filled, (line_no, i) -> i), i -> i = 0 OR {is_cut})",
         "runs": f"filter(transform(filled, (start, i) -> {run}), run -> run.n_lines IS NOT NULL)",
-        "cut": f"filter(transform(starts, (start, i) -> {span}), span -> {has_enough} AND NOT ({is_run}))",
+        "cut": f"array_compact(transform(starts, (start, i) -> {new_span}))",
     }
     for name, expression in steps.items():
         texts = compute_once(texts, **{name: F.expr(expression)})
