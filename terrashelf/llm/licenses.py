@@ -1,12 +1,13 @@
 """Finding the licence of each file of a tree, in SQL expressions only.
 
-Headers and licence files are compared with templates by the cosine of sparse TF-IDF vectors. A file
+Headers and licence files are compared with templates by the cosine of sparse TF-IDF vectors. Other
+words in a passage dilute a notice, so windows of a template's length are compared with it too. A file
 that states no licence inherits that of the nearest directory above it that has a licence file.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from terrashelf.llm.frames import column, stored, text_or_empty
@@ -36,10 +37,11 @@ def scan_licenses(
 ) -> DataFrame:
     """For every row, the columns in ``keep`` and ``path, license, score, origin, stated_in``.
 
-    ``origin`` is ``own`` if a passage anywhere in the text reaches ``min_score`` with a template,
-    ``inherited`` if a file like LICENSE or COPYING in the nearest directory does, and else ``none``,
-    with nulls. ``stated_in`` is the path of the file that states the licence. The highest score wins,
-    then the first licence and path by name; "all rights reserved" yields to any licence.
+    ``origin`` is ``own`` if a passage or a window of words anywhere in the text reaches ``min_score``
+    with a template, ``inherited`` if a file like LICENSE or COPYING in the nearest directory does, and
+    else ``none``, with nulls. ``stated_in`` is the path of the file that states the licence. The highest
+    score wins, then a passage over a window, then the first licence and path by name; "all rights
+    reserved" yields to any licence.
 
     Null and empty texts state nothing. A null path lies in no directory, and a path without a slash
     in the root. Repeated rows stay repeated, and rows that share a path are judged by their own texts.
@@ -52,8 +54,10 @@ def scan_licenses(
     texts = texts.withColumn("text_hash", F.xxhash64("text"))
 
     passages = stored(_passages(texts))
-    scores = _template_scores(passages, templates).where(F.col("score") >= min_score)
-    finding = F.struct(F.col("license") == RIGHTS_RESERVED, -F.col("score"), "license", "path", "score")
+    licenses = len({name for name, _ in templates})
+    vectors = stored(_template_vectors(files.sparkSession, templates, licenses))
+    scores = _matches(passages, vectors, licenses, min_score)
+    finding = F.struct(F.col("license") == RIGHTS_RESERVED, -F.col("score"), "in_window", "license", "path", "score")
     notices = lookup(passages, scores, "passage_hash", "inner")
     own = stored(notices.groupBy("path", "text_hash").agg(F.min(finding).alias("own")))
 
@@ -73,34 +77,82 @@ def scan_licenses(
 def _passages(texts: DataFrame) -> DataFrame:
     """Each text's possible notices: the whole of it and its parts of every size, if they hold a cue."""
     parts = F.concat(F.array("text"), *(F.split("text", pattern) for pattern in _BREAKS))
-    notices = F.array_distinct(F.filter(parts, lambda part: part.rlike(_CUE)))
+    notices = _with_cue(parts)
     found = texts.where(F.col("text").rlike(_CUE)).select("path", "text_hash", F.explode(notices).alias("passage"))
     return found.withColumn("passage_hash", F.xxhash64("passage"))
 
 
+def _matches(passages: DataFrame, vectors: DataFrame, licenses: int, min_score: float) -> DataFrame:
+    """``passage_hash, license, score, in_window`` of each match. A window's is given to its whole text."""
+    is_match = F.col("score") >= min_score
+    whole = stored(_template_scores(passages, vectors, licenses).where(is_match))
+    # No window can win in a text of which a passage matches a licence perfectly.
+    perfect = whole.where((F.col("score") >= 1) & (F.col("license") != RIGHTS_RESERVED))
+    settled = lookup(passages, perfect, "passage_hash", "left_semi").select("text_hash").distinct()
+    texts = lookup(passages.where("passage_hash = text_hash"), broadcast_if_small(settled), "text_hash", "left_anti")
+    windows = stored(_windows(stored(_distinct(texts)), vectors, min_score))
+    scores = _window_scores(windows, vectors, licenses).where(is_match)
+    within = lookup(windows, scores, "passage_hash", "inner").select("text_hash", "license", "score", F.lit(True))
+    return whole.withColumn("in_window", F.lit(False)).union(within)
+
+
+def _windows(texts: DataFrame, vectors: DataFrame, min_score: float) -> DataFrame:
+    """``text_hash, passage, passage_hash`` of each run of words that holds a cue and is as long as a template.
+
+    No part of a text scores more than the norm of a template's weights on the text's terms, so the
+    templates for which that is below ``min_score`` need no windows.
+    """
+    worded = texts.select(F.col("passage_hash").alias("text_hash"), _words("passage").alias("words"))
+    terms = worded.select("text_hash", F.explode(F.array_distinct("words")).alias("term"))
+    shared = terms.join(broadcast_if_small(vectors), "term").groupBy("text_hash", "template", "length")
+    bounds = shared.agg(F.round(F.sqrt(F.sum(F.col("weight") ** 2)), 6).alias("bound"))
+    lengths = bounds.where(F.col("bound") >= min_score).groupBy("text_hash").agg(F.collect_set("length").alias("sizes"))
+
+    # Every window of n words lies in one of the stretches of 2n - 1 that start at the multiples of n.
+    stretch = "array_join(transform(sequence(block * n, block * n + 2 * n - 2), i -> get(words, i)), ' ')"
+    stretches = F.expr(f"transform(sequence(0, int(size(words) DIV n)), block -> {stretch})")
+    windows = F.expr("transform(sequence(1, size(words) - n + 1), i -> array_join(slice(words, i, n), ' '))")
+    sized = worded.join(lengths, "text_hash").select("text_hash", "words", F.explode("sizes").alias("n"))
+    near = sized.select("text_hash", "n", F.explode(_with_cue(stretches)).alias("stretch"))
+    split = compute_once(near, words=F.split("stretch", " ")).where("size(words) >= n")
+    found = split.select("text_hash", F.explode(_with_cue(windows)).alias("passage"))
+    return found.withColumn("passage_hash", F.xxhash64("passage"))
+
+
+def _with_cue(parts: Column) -> Column:
+    return F.array_distinct(F.filter(parts, lambda part: part.rlike(_CUE)))
+
+
+def _distinct(passages: DataFrame) -> DataFrame:
+    return top_per_group(passages.select("passage_hash", "passage"), ["passage_hash"], [F.col("passage")], 1)
+
+
+def _words(text: str) -> Column:
+    return F.regexp_extract_all(F.lower(text), F.lit(_TERM), 1)
+
+
 def _term_frequencies(texts: DataFrame, keys: Sequence[str], text: str) -> DataFrame:
-    terms = texts.select(*keys, F.explode(F.regexp_extract_all(F.lower(text), F.lit(_TERM), 1)).alias("term"))
+    terms = texts.select(*keys, F.explode(_words(text)).alias("term"))
     return terms.groupBy(*keys, "term").agg((1 + F.ln(F.count("*"))).alias("tf"))
 
 
 def _template_vectors(spark: SparkSession, templates: Sequence[tuple[str, str]], licenses: int) -> DataFrame:
-    """``template, license, term, idf, weight``, scaled to unit length. A term is rare if few licences use it."""
+    """``template, license, length, term, idf, weight``, as unit vectors. A term is rare if few licences use it."""
     rows = [(number, *template) for number, template in enumerate(templates)]
     listed = spark.range(1).select(F.inline(F.array(*(F.struct(*map(F.lit, row)) for row in rows))))
-    terms = _term_frequencies(listed.toDF("template", "license", "text"), ["template", "license"], "text")
+    sized = listed.toDF("template", "license", "text").withColumn("length", F.size(_words("text")))
+    keys = ["template", "license", "length"]
+    terms = _term_frequencies(sized, keys, "text")
     rarity = terms.groupBy("term").agg(F.ln(1 + licenses / F.count_distinct("license")).alias("idf"))
     weighted = terms.join(rarity, "term").withColumn("weight", F.col("tf") * F.col("idf"))
     norms = weighted.groupBy("template").agg(F.sqrt(F.sum(F.col("weight") ** 2)).alias("norm"))
-    return weighted.join(norms, "template").selectExpr("template", "license", "term", "idf", "weight / norm AS weight")
+    return weighted.join(norms, "template").selectExpr(*keys, "term", "idf", "weight / norm AS weight")
 
 
-def _template_scores(passages: DataFrame, templates: Sequence[tuple[str, str]]) -> DataFrame:
+def _template_scores(passages: DataFrame, vectors: DataFrame, licenses: int) -> DataFrame:
     """``passage_hash, license, score`` for each template that shares a term with a distinct passage."""
-    licenses = len({name for name, _ in templates})
-    vectors = stored(_template_vectors(passages.sparkSession, templates, licenses))
     # All that follows is grouped by passage, so this shuffle is the only one and terms stay in their task.
-    distinct = top_per_group(passages.select("passage_hash", "passage"), ["passage_hash"], [F.col("passage")], 1)
-    terms = _term_frequencies(distinct, ["passage_hash"], "passage")
+    terms = _term_frequencies(_distinct(passages), ["passage_hash"], "passage")
     # A term that no licence uses counts as one that a single licence does.
     rated = terms.join(broadcast_if_small(vectors.select("term", "idf").distinct()), "term", "left")
     weighted = rated.withColumn("own", F.col("tf") * F.coalesce("idf", F.ln(F.lit(1 + licenses)))).drop("idf")
@@ -110,6 +162,23 @@ def _template_scores(passages: DataFrame, templates: Sequence[tuple[str, str]])
     return dots.select("passage_hash", "license", F.round(F.col("dot") / F.col("norm"), 6).alias("score"))
 
 
+def _window_scores(windows: DataFrame, vectors: DataFrame, licenses: int) -> DataFrame:
+    """``passage_hash, license, score`` for each distinct window and the templates of its length.
+
+    Every term that the template lacks counts as a rare one. Otherwise a common word next to a part
+    of a notice would stand in for the missing word at almost no cost.
+    """
+    sized = compute_once(_distinct(windows), length=F.size(F.split("passage", " ")))
+    terms = _term_frequencies(sized, ["passage_hash", "length"], "passage")
+    squares, own = F.sum(F.col("tf") ** 2), F.col("tf") * F.col("idf")
+    totals = terms.groupBy("passage_hash").agg(squares.alias("total"))
+    pairs = terms.join(broadcast_if_small(vectors), ["length", "term"]).groupBy("passage_hash", "template", "license")
+    sums = pairs.agg(F.sum(own * F.col("weight")).alias("dot"), F.sum(own**2).alias("known"), squares.alias("shared"))
+    norm = F.sqrt(F.col("known") + (F.col("total") - F.col("shared")) * F.ln(F.lit(1 + licenses)) ** 2)
+    score = F.round(F.col("dot") / norm, 6).alias("score")
+    return sums.join(totals, "passage_hash").select("passage_hash", "license", score)
+
+
 def _nearest_above(directories: DataFrame, licensed: DataFrame) -> DataFrame:
     """For each directory, what the deepest licensed one at or above it passes down."""
     split = compute_once(directories, names=F.split("directory", "/"))

@@ -41,6 +41,30 @@ def test_headers_and_notices_are_recognised_and_other_texts_are_not(spark):
     assert [row.license for row in found] == [name for _, name in cases]
 
 
+def test_a_notice_is_found_among_other_words(spark):
+    filler = "boats leave the harbour when tides allow "
+    cases = [
+        ("This project is licensed under the MIT License - see the LICENSE.md file for details", "MIT"),
+        ("Copyright 2020 Acme Corp, licensed under the MIT License", "MIT"),
+        ("# All rights reserved.\n# Acme tide tables, licensed under\n# the MIT License since spring 2020", "MIT"),
+    ]
+    for number, (name, text) in enumerate(TEMPLATES):
+        unbroken = " ".join(word.rstrip(".") for word in text.split())
+        cases.append((f"{filler * number}{unbroken} {filler * (number % 2 * 20)}", name))
+    found = scanned(spark, [(f"{number}.py", text) for number, (text, _) in enumerate(cases)])
+    assert [(row.license, row.score) for row in found] == [(name, 1.0) for _, name in cases]
+
+
+def test_a_part_of_a_notice_among_other_words_states_nothing(spark):
+    texts = [
+        "Photos by Acme Corp, some rights reserved by the owners",
+        "The pilot was released under the terms of a harbour license last spring",
+        "Acme tide tables are licensed under the Harbour License - see the office for details",
+    ]
+    _, *found = scanned(spark, [("LICENSE", LONGEST["ISC"]), *(("x.py", text) for text in texts)])
+    assert [(row.license, row.origin) for row in found] == [("ISC", "inherited")] * len(texts)
+
+
 def test_the_nearest_licence_file_is_inherited(spark):
     files = {
         ("a/LICENSE", LONGEST["MIT"]): ("MIT", "own", "a/LICENSE"),
