@@ -9,7 +9,7 @@ from collections import deque
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from functools import partial
-from itertools import batched, chain, groupby, islice
+from itertools import chain, groupby, islice
 from operator import itemgetter
 
 import pyarrow as pa
@@ -18,6 +18,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from terrashelf.portions import each_row, portions
 from terrashelf.sources.filesystem import arrow_location, is_storable
 from terrashelf.sources.objects import CONTENT_TYPE, REQUESTS_PER_TASK, is_object_store, type_file
 
@@ -28,7 +29,6 @@ JSON_TYPE = "application/json"
 OBJECTS_PER_TASK = 20_000
 
 _RECEIPTS = pa.schema({"key": pa.string(), "size_bytes": pa.int64()})
-_RECEIPTS_PER_BATCH = 10_000
 
 
 def dealt_by_count(objects: DataFrame) -> DataFrame:
@@ -48,9 +48,8 @@ def put_json_objects(pieces: DataFrame, root: str) -> DataFrame:
     location = arrow_location(pieces.sparkSession, root)
 
     def put_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for batch in batches for row in batch.to_pylist())
-        receipts = put_concurrently(rows, partial(_put, *fs.FileSystem.from_uri(location)))
-        for some in batched(receipts, _RECEIPTS_PER_BATCH):
+        receipts = put_concurrently(each_row(batches), partial(_put, *fs.FileSystem.from_uri(location)))
+        for some in portions(receipts, lambda receipt: len(receipt[0] or "")):
             yield pa.record_batch(list(zip(*some)), _RECEIPTS)
 
     checked = pieces.select("key", "text", is_storable(F.col("key"), location).alias("is_storable"))

@@ -1,9 +1,13 @@
 """Listing and getting the objects of a bucket from within tasks, through Arrow's file systems."""
 
+import os
 import sys
-from collections.abc import Iterator
+from collections import deque
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from functools import partial, reduce
+from itertools import chain, islice
+from typing import Any
 
 import pyarrow as pa
 from pyarrow import fs
@@ -11,6 +15,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from terrashelf.portions import PORTION_ROWS, each_value, portions
 from terrashelf.sources.filesystem import arrow_location, is_storable
 from terrashelf.workspace import checkpointed
 
@@ -21,6 +26,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 REQUESTS_PER_TASK = 16
 CONTENT_TYPE = "Content-Type"
 
+# More than are under way, so that one slow answer does not leave the other threads idle.
+_ANSWERS_AHEAD = 4 * REQUESTS_PER_TASK
 _OBJECT = pa.struct({"modified_at": pa.timestamp("us", "UTC"), "content": pa.binary(), "content_type": pa.string()})
 _LISTED = pa.schema({"key": pa.string(), "is_folder": pa.bool_()})
 
@@ -42,12 +49,11 @@ def list_keys(spark: SparkSession, root: str) -> DataFrame:
 
     def list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         filesystem, base = fs.FileSystem.from_uri(location)
-        with ThreadPoolExecutor(REQUESTS_PER_TASK) as requests:
-            for batch in batches:
-                folders = (fs.FileSelector(f"{base}/{key}", allow_not_found=True) for key in batch["key"].to_pylist())
-                found = [entry for some in requests.map(filesystem.get_file_info, folders) for entry in some]
-                keys = [entry.path[len(base) + 1 :] for entry in found]
-                yield pa.record_batch([keys, [not entry.is_file for entry in found]], _LISTED)
+        folders = (f"{base}/{key}" for key in each_value(batch["key"] for batch in batches))
+        found = chain.from_iterable(_answers(partial(_list, filesystem), folders))
+        entries = ((path[len(base) + 1 :], not is_file) for path, is_file in found)
+        for some in portions(entries, lambda entry: len(entry[0])):
+            yield pa.record_batch(list(zip(*some)), _LISTED)
 
     folders, levels = spark.sql("SELECT '' AS key"), []
     while not folders.isEmpty():
@@ -67,9 +73,8 @@ def get_objects(rows: DataFrame, key: str, root: str, with_type: bool = False) -
     @F.arrow_udf("modified_at timestamp, content binary, content_type string")
     def get_all(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         get = partial(_get, *fs.FileSystem.from_uri(location), with_type)
-        with ThreadPoolExecutor(REQUESTS_PER_TASK) as requests:
-            for keys in batches:
-                yield pa.array(list(requests.map(get, keys.to_pylist())), _OBJECT)
+        for some in portions(_answers(get, each_value(batches)), lambda got: len(got["content"]) if got else 0):
+            yield pa.array(some, _OBJECT)
 
     # The work is in the number of requests and not in the bytes of the keys.
     cores = rows.sparkSession.sparkContext.defaultParallelism
@@ -78,6 +83,34 @@ def get_objects(rows: DataFrame, key: str, root: str, with_type: bool = False) -
     return found if with_type else found.drop("content_type")
 
 
+def _answers(request: Callable[[str], Any], arguments: Iterable[str]) -> Iterator[Any]:
+    """The answer to each request, in order. Unlike a pool's ``map``, it runs only a little ahead of its reader."""
+    under_way = deque()
+    with ThreadPoolExecutor(REQUESTS_PER_TASK) as requests:
+        for argument in arguments:
+            under_way.append(requests.submit(request, argument))
+            if len(under_way) >= _ANSWERS_AHEAD:
+                yield under_way.popleft().result()
+        while under_way:
+            yield under_way.popleft().result()
+
+
+def _list(filesystem: fs.FileSystem, folder: str) -> Iterator[tuple[str, bool]]:
+    """Each path in a folder and whether it is a file. The first are read now, the others when they are asked for."""
+    entries = _entries(filesystem, folder)
+    return chain(list(islice(entries, PORTION_ROWS)), entries)
+
+
+def _entries(filesystem: fs.FileSystem, folder: str) -> Iterator[tuple[str, bool]]:
+    # Arrow lists a folder only as a whole, while a local one can be read entry by entry.
+    if filesystem.type_name != "local":
+        found = filesystem.get_file_info(fs.FileSelector(folder, allow_not_found=True))
+        yield from ((entry.path, entry.is_file) for entry in found)
+    elif filesystem.get_file_info(folder).type != fs.FileType.NotFound:
+        with os.scandir(folder) as found:
+            yield from ((entry.path, entry.is_file()) for entry in found)
+
+
 def _get(filesystem: fs.FileSystem, base: str, with_type: bool, key: str) -> dict | None:
     found = filesystem.get_file_info(f"{base}/{key}")
     if not found.is_file:
