@@ -95,3 +95,11 @@ def test_a_local_folder_is_listed_like_that_of_any_other_file_system(tmp_path):
         assert sorted(objects._list(filesystem, f"{base}/")) == [(f"{base}/{key}", kind) for key, kind in expected]
         assert list(objects._list(filesystem, f"{base}/absent")) == []
         assert list(objects._list(filesystem, f"{base}/link.json/below")) == []
+
+
+def test_long_layouts_do_not_pile_up(tasks):
+    documents = [f"id: d{number}\n# note{number} {'word ' * 3800}" for number in range(1500)]
+    from_yaml("text", FIELDS)
+    rows, held = run_traced(tasks[-1], pa.array(documents * 2))
+    assert [json.loads(row)["dataset_id"] for row in rows] == [f"d{number}" for number in range(1500)] * 2
+    assert held < 20 * MB

@@ -74,3 +74,13 @@ def test_a_layout_is_parsed_once(monkeypatch):
     documents = [metadata(f"id-{n}", extent__coord__ll={"lon": n / 7, "lat": -n}) for n in range(50)]
     assert [json.loads(convert(text))["corners"]["ll"]["lon"] for text in documents] == [n / 7 for n in range(50)]
     assert len(parsed) == 1
+
+
+def test_a_common_layout_outlasts_many_rare_ones(monkeypatch):
+    load, parsed = yaml_text._load, []
+    monkeypatch.setattr(yaml_text, "_load", lambda text, mapping: parsed.append(text[0]) or load(text, mapping))
+    convert = json_converter(SMALL_FIELDS)
+    for n in range(500):
+        assert json.loads(convert(f"a: common{n}"))["text"] == f"common{n}"
+        assert json.loads(convert(f"b: [{n}]\n# note{n} {'word ' * 3800}"))["numbers"] == [n]
+    assert (parsed.count("a"), parsed.count("b")) == (1, 500)
