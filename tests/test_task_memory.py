@@ -10,10 +10,12 @@ from pyarrow import fs
 from pyspark.sql import functions as F
 
 from terrashelf.functions.yaml_text import from_yaml
-from terrashelf.plans.items.datasets import FIELDS
+from terrashelf.plans.items.datasets import FIELDS, validation_report
 from terrashelf.sinks.objects import put_json_objects
 from terrashelf.sources import objects
 from terrashelf.sources.objects import get_objects, list_keys
+from tests.support.rows import metadata
+from tests.support.settings import session_settings
 
 MB = 2**20
 
@@ -103,3 +105,23 @@ def test_long_layouts_do_not_pile_up(tasks):
     rows, held = run_traced(tasks[-1], pa.array(documents * 2))
     assert [json.loads(row)["dataset_id"] for row in rows] == [f"d{number}" for number in range(1500)] * 2
     assert held < 20 * MB
+
+
+def test_unreadable_documents_come_back_whole_a_few_at_a_time(tasks):
+    # Made up for the test: long documents whose list is never closed.
+    documents = [f"id: [{number}, {'x' * 30_000}" for number in range(700)]
+    from_yaml("text", FIELDS)
+    rows, held = run_traced(tasks[-1], pa.array(documents))
+    assert [json.loads(row)["unparsed_text"] for row in rows] == documents
+    assert held < 8 * MB
+
+
+def test_each_upload_keeps_its_status_where_portions_and_batches_end(spark):
+    # Made up for the test: a sound document among faulty ones.
+    kinds = [(metadata(), "ok"), ("id: [", "bad_yaml"), (None, "bad_yaml"), ("id: a", "missing_field")] * 600
+    kinds.insert(900, (metadata("x" * MB), "ok"))
+    rows = [(number, f"{number}.yaml", text) for number, (text, _) in enumerate(kinds)]
+    uploads = spark.createDataFrame(rows, "upload_id bigint, object_key string, yaml_text string").coalesce(1)
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "333"}):
+        report = validation_report(uploads.withColumn("uploaded_at", F.timestamp_seconds("upload_id"))).collect()
+    assert sorted((row.upload_id, row.status) for row in report) == list(enumerate(status for _, status in kinds))
