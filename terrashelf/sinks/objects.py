item_publish_stream: cut the overhead around bucket requests

Symptom: Putting, listing and reading back the objects took about as much task time as converting the datasets.
Evidence: Listing ran a Spark pass for each folder level, 46 in all, and every request to a local disk went through a pool of 16 threads. For 64,645 objects the job ran 214 stages and took 200.6 task seconds, 75.3 s of JVM CPU and 4.6 s of GC.
Fix: A task now makes its own requests where handing them on gains nothing. It walks into up to 1,000 subfolders on each level, and starts no threads for the machine's own disk. Object stores and network mounts keep 16 requests under way.
Effect: at 1 GB of input CPU 1467 -> 1152 s, shuffle 1.43 -> 1.42 GB, spill 0.00 -> 0.00 GB, read 0.93 -> 0.93 GB, longest task 31 -> 33 s, peak JVM execution memory of a task 174 -> 174 MB; at 6 GB of input CPU 7130 -> 5562 s, shuffle 8.59 -> 8.58 GB, spill 0.00 -> 0.00 GB, read 5.58 -> 5.58 GB, longest task 185 -> 282 s, peak JVM execution memory of a task 350 -> 350 MB; with hot keys, at 1 GB of input CPU 1458 -> 1180 s, shuffle 1.43 -> 1.42 GB, spill 0.00 -> 0.00 GB, read 0.93 -> 0.93 GB, longest task 30 -> 43 s, peak JVM execution memory of a task 174 -> 174 MB.

@@ -7,7 +7,6 @@ import sys
 import uuid
 from collections import deque
 from collections.abc import Callable, Iterable, Iterator
-from concurrent.futures import ThreadPoolExecutor
 from functools import partial
 from itertools import chain, groupby, islice
 from operator import itemgetter
@@ -20,7 +19,14 @@ from pyspark.sql import functions as F
 
 from terrashelf.portions import each_row, portions
 from terrashelf.sources.filesystem import arrow_location, is_storable
-from terrashelf.sources.objects import CONTENT_TYPE, REQUESTS_PER_TASK, is_object_store, type_file
+from terrashelf.sources.objects import (
+    CONTENT_TYPE,
+    REQUESTS_PER_TASK,
+    is_object_store,
+    request_pool,
+    requests_at_once,
+    type_file,
+)
 
 # Executors get this module's code with the task and need nothing installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -48,7 +54,9 @@ def put_json_objects(pieces: DataFrame, root: str) -> DataFrame:
     location = arrow_location(pieces.sparkSession, root)
 
     def put_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        receipts = put_concurrently(each_row(batches), partial(_put, *fs.FileSystem.from_uri(location)))
+        filesystem, base = fs.FileSystem.from_uri(location)
+        put = partial(_put, filesystem, base)
+        receipts = put_concurrently(each_row(batches), put, requests_at_once(filesystem, base))
         for some in portions(receipts, lambda receipt: len(receipt[0] or "")):
             yield pa.record_batch(list(zip(*some)), _RECEIPTS)
 
@@ -57,9 +65,9 @@ def put_json_objects(pieces: DataFrame, root: str) -> DataFrame:
 
 
 def put_concurrently(
-    rows: Iterator[dict], put: Callable[[str, Iterable[str]], int | None]
+    rows: Iterator[dict], put: Callable[[str, Iterable[str]], int | None], at_once: int = REQUESTS_PER_TASK
 ) -> Iterator[tuple[str, int | None]]:
-    """Each object's key and what ``put`` made of it, in order, with a bounded number of puts under way."""
+    """Each object's key and what ``put`` made of it, in order, with ``at_once`` puts under way."""
     under_way = deque()
 
     def finish(down_to: int) -> Iterator[tuple[str, int | None]]:
@@ -67,11 +75,11 @@ def put_concurrently(
             key, request = under_way.popleft()
             yield key, request and request.result()
 
-    with ThreadPoolExecutor(REQUESTS_PER_TASK) as requests:
+    with request_pool(at_once) as requests:
         for (key, storable), own in groupby(rows, itemgetter("key", "is_storable")):
             # Of two keys that a file system cannot both hold, the earlier one wins.
             clashes = any(key.startswith(f"{other}/") or other.startswith(f"{key}/") for other, _ in under_way)
-            yield from finish(0 if clashes else REQUESTS_PER_TASK)
+            yield from finish(0 if clashes else at_once)
             texts = map(itemgetter("text"), own)
             ahead = list(islice(texts, 2))
             is_streamed = len(ahead) > 1

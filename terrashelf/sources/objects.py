@@ -4,9 +4,10 @@ import os
 import sys
 from collections import deque
 from collections.abc import Callable, Iterable, Iterator
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import Executor, Future, ThreadPoolExecutor
 from functools import partial, reduce
 from itertools import chain, islice
+from pathlib import Path
 from typing import Any
 
 import pyarrow as pa
@@ -26,8 +27,12 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 REQUESTS_PER_TASK = 16
 CONTENT_TYPE = "Content-Type"
 
-# More than are under way, so that one slow answer does not leave the other threads idle.
-_ANSWERS_AHEAD = 4 * REQUESTS_PER_TASK
+# More than one, so that a slow answer does not leave the other threads idle.
+_ANSWERS_PER_THREAD = 4
+# A task itself goes on into this many of the subfolders that it finds on a level.
+_SUBFOLDERS_KEPT = 1000
+_MOUNT_TABLE = "/proc/mounts"
+_OWN_DISK_TYPES = ("ext3", "ext4", "xfs", "btrfs", "zfs", "tmpfs", "overlay")
 _OBJECT = pa.struct({"modified_at": pa.timestamp("us", "UTC"), "content": pa.binary(), "content_type": pa.string()})
 _LISTED = pa.schema({"key": pa.string(), "is_folder": pa.bool_()})
 
@@ -43,24 +48,41 @@ def type_file(path: str) -> str:
     return f"{folder}/.{name.encode()[-200:].decode(errors='ignore')}.content-type"
 
 
+def requests_at_once(filesystem: fs.FileSystem, base: str) -> int:
+    """How many requests a task should have under way below ``base``.
+
+    Unlike a store or a network mount, the machine's own disk leaves little waiting to overlap. Threads
+    would spend several times the CPU of the requests on handing the interpreter to each other.
+    """
+    return 1 if filesystem.type_name == "local" and _mount_type(base) in _OWN_DISK_TYPES else REQUESTS_PER_TASK
+
+
+def request_pool(at_once: int) -> Executor:
+    """Runs that many requests at a time. For one it starts no thread."""
+    return ThreadPoolExecutor(at_once) if at_once > 1 else _CallingThread()
+
+
 def list_keys(spark: SparkSession, root: str) -> DataFrame:
-    """The ``key`` of every object below ``root``. Tasks list the folders, one level in each pass."""
+    """The ``key`` of every object below ``root``.
+
+    Tasks walk the folders to any depth. Where the tree gets wide, another pass deals the rest out to all tasks.
+    """
     location = arrow_location(spark, root)
 
     def list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         filesystem, base = fs.FileSystem.from_uri(location)
         folders = (f"{base}/{key}" for key in each_value(batch["key"] for batch in batches))
-        found = chain.from_iterable(_answers(partial(_list, filesystem), folders))
+        found = _walk(filesystem, folders, requests_at_once(filesystem, base))
         entries = ((path[len(base) + 1 :], not is_file) for path, is_file in found)
         for some in portions(entries, lambda entry: len(entry[0])):
             yield pa.record_batch(list(zip(*some)), _LISTED)
 
-    folders, levels = spark.sql("SELECT '' AS key"), []
+    folders, passes = spark.sql("SELECT '' AS key"), []
     while not folders.isEmpty():
         dealt = folders.repartition(spark.sparkContext.defaultParallelism, "key")
-        levels.append(checkpointed(dealt.mapInArrow(list_folders, "key string, is_folder boolean")))
-        folders = levels[-1].where("is_folder")
-    return reduce(DataFrame.union, levels).where("NOT is_folder").select("key")
+        passes.append(checkpointed(dealt.mapInArrow(list_folders, "key string, is_folder boolean")))
+        folders = passes[-1].where("is_folder")
+    return reduce(DataFrame.union, passes).where("NOT is_folder").select("key")
 
 
 def get_objects(rows: DataFrame, key: str, root: str, with_type: bool = False) -> DataFrame:
@@ -72,8 +94,10 @@ def get_objects(rows: DataFrame, key: str, root: str, with_type: bool = False) -
 
     @F.arrow_udf("modified_at timestamp, content binary, content_type string")
     def get_all(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        get = partial(_get, *fs.FileSystem.from_uri(location), with_type)
-        for some in portions(_answers(get, each_value(batches)), lambda got: len(got["content"]) if got else 0):
+        filesystem, base = fs.FileSystem.from_uri(location)
+        get = partial(_get, filesystem, base, with_type)
+        answers = _answers(get, each_value(batches), requests_at_once(filesystem, base))
+        for some in portions(answers, lambda got: len(got["content"]) if got else 0):
             yield pa.array(some, _OBJECT)
 
     # The work is in the number of requests and not in the bytes of the keys.
@@ -83,18 +107,50 @@ def get_objects(rows: DataFrame, key: str, root: str, with_type: bool = False) -
     return found if with_type else found.drop("content_type")
 
 
-def _answers(request: Callable[[str], Any], arguments: Iterable[str]) -> Iterator[Any]:
+class _CallingThread(Executor):
+    """Runs each request as it is submitted."""
+
+    def submit(self, request: Callable[..., Any], /, *arguments: Any, **options: Any) -> Future:
+        answer = Future()
+        answer.set_result(request(*arguments, **options))
+        return answer
+
+
+def _mount_type(path: str) -> str | None:
+    """The type of the file system that holds a local path, if the system tells."""
+    try:
+        mounts = Path(_MOUNT_TABLE).read_bytes().splitlines()
+    except OSError:
+        return None
+    types = {point.replace(rb"\040", b" "): kind.decode() for _, point, kind, *_ in (row.split(b" ") for row in mounts)}
+    real = Path(path).resolve()
+    return next((types[folder] for folder in map(bytes, (real, *real.parents)) if folder in types), None)
+
+
+def _answers(request: Callable[[str], Any], arguments: Iterable[str], at_once: int) -> Iterator[Any]:
     """The answer to each request, in order. Unlike a pool's ``map``, it runs only a little ahead of its reader."""
     under_way = deque()
-    with ThreadPoolExecutor(REQUESTS_PER_TASK) as requests:
+    with request_pool(at_once) as requests:
         for argument in arguments:
             under_way.append(requests.submit(request, argument))
-            if len(under_way) >= _ANSWERS_AHEAD:
+            if len(under_way) >= _ANSWERS_PER_THREAD * at_once:
                 yield under_way.popleft().result()
         while under_way:
             yield under_way.popleft().result()
 
 
+def _walk(filesystem: fs.FileSystem, folders: Iterable[str], at_once: int) -> Iterator[tuple[str, bool]]:
+    """Paths at any depth below the folders, and whether each is a file. The others are folders yet to be listed."""
+    while folders:
+        kept = []
+        for path, is_file in chain.from_iterable(_answers(partial(_list, filesystem), folders, at_once)):
+            if is_file or len(kept) >= _SUBFOLDERS_KEPT:
+                yield path, is_file
+            else:
+                kept.append(path)
+        folders = kept
+
+
 def _list(filesystem: fs.FileSystem, folder: str) -> Iterator[tuple[str, bool]]:
     """Each path in a folder and whether it is a file. The first are read now, the others when they are asked for."""
     entries = _entries(filesystem, folder)
