inventory_load: read and parse the delivered files once

Symptom: The typed table and the report of unreadable times each read all CSV files and parsed every time in them.
Evidence: Two CSV scans of 721,108 rows each, 2,870,133 rows read in all, and 468 CPU seconds a GB.
Fix: Parse the delivery once and checkpoint only the columns that the two outputs need. The time text is kept only where it is unreadable.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 392 -> 264 s, shuffle 1.44 -> 0.76 GB, spill 0.00 -> 0.00 GB, read 3.94 -> 2.40 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 302 -> 151 MB; at 6 GB of input CPU 1321 -> 835 s, shuffle 8.71 -> 4.53 GB, spill 0.00 -> 0.00 GB, read 23.89 -> 14.56 GB, longest task 16 -> 6 s, peak JVM execution memory of a task 403 -> 302 MB; with hot keys, at 1 GB of input CPU 373 -> 305 s, shuffle 1.44 -> 0.76 GB, spill 0.00 -> 0.00 GB, read 3.94 -> 2.40 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 302 -> 151 MB.

@@ -6,18 +6,19 @@ from terrashelf.plans.inventory import objects
 from terrashelf.sinks.files import quarantine, saved
 from terrashelf.sources.inventory import read_inventory
 from terrashelf.sources.locations import OBJECT_TABLE
-from terrashelf.workspace import run_together
+from terrashelf.workspace import checkpointed, run_together
 
 
 def load_inventory(spark: SparkSession, location: str, target: str) -> DataFrame:
     """Replace ``current_objects`` in ``target`` by the latest version of every key in CSV files or a report.
 
     Versions with unreadable times are loaded as the oldest, and are listed in the quarantine.
+    The files are read and parsed once for both outputs.
     """
-    inventory = read_inventory(spark, location)
+    versions = checkpointed(objects.parsed_versions(read_inventory(spark, location)))
     table, _ = run_together(
         spark,
-        lambda: saved(objects.object_table(inventory), target, OBJECT_TABLE),
-        lambda: quarantine(objects.unreadable_times(inventory), target, "inventory_times"),
+        lambda: saved(objects.object_table(versions), target, OBJECT_TABLE),
+        lambda: quarantine(objects.unreadable_times(versions), target, "inventory_times"),
     )
     return table

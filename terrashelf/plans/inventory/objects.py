@@ -29,9 +29,20 @@ def current_images(inventory: DataFrame) -> DataFrame:
     return current_objects(inventory.where(keys.is_image(F.col("object_key"))))
 
 
+def parsed_versions(inventory: DataFrame) -> DataFrame:
+    """What ``object_table`` and ``unreadable_times`` need of each row. ``last_modified`` stays only if unreadable.
+
+    Rows that were parsed before pass through, so that both can share one parse.
+    """
+    if "modified_at" in inventory.columns:
+        return inventory
+    unreadable = F.when(F.col("modified_at").isNull(), F.col("last_modified")).alias("last_modified")
+    return with_modified_at(inventory).select("object_key", *NEWEST_VERSION, "size_bytes", "etag", unreadable)
+
+
 def object_table(inventory: DataFrame) -> DataFrame:
     """Each key's latest version with the number of its versions."""
-    versions = with_modified_at(inventory).select("object_key", *NEWEST_VERSION, "size_bytes", "etag").distinct()
+    versions = parsed_versions(inventory).select("object_key", *NEWEST_VERSION, "size_bytes", "etag").distinct()
     return (
         versions.groupBy("object_key")
         .agg(
@@ -45,7 +56,7 @@ def object_table(inventory: DataFrame) -> DataFrame:
 
 def unreadable_times(inventory: DataFrame) -> DataFrame:
     """The versions whose ``last_modified`` is missing or is no readable time."""
-    rows = inventory.where(instant(F.col("last_modified")).isNull())
+    rows = parsed_versions(inventory).where(F.col("modified_at").isNull())
     return rows.select("object_key", "version_id", "last_modified").distinct()
 
 
