notification_delay_stream: shuffle ordinary keys once

Symptom: The job shuffled about six times the bytes that it read.
Evidence: On 0.03 GB of input it wrote 190 MB of shuffle and read 223 MB. Every event was deduplicated, doubled and sent with its full key through the running-total sweep, which only crowded keys need: 8 exchanges in all.
Fix: Count events by key hash first. A key with up to 250 events takes one window that ignores repeats, and the others are deduplicated and swept as before. Only the hash slots of crowded keys are broadcast, at most 262,144 at any data size. Later batches find their logged neighbours without shuffling the new events' keys.
Effect: at 1 GB of input CPU 511 -> 314 s, shuffle 2.03 -> 0.15 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.11 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 189 -> 42 MB; at 6 GB of input CPU 1334 -> 664 s, shuffle 12.26 -> 0.91 GB, spill 0.00 -> 0.00 GB, read 0.73 -> 0.66 GB, longest task 17 -> 16 s, peak JVM execution memory of a task 336 -> 201 MB; with hot keys, at 1 GB of input CPU 492 -> 357 s, shuffle 2.03 -> 0.15 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.11 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 189 -> 42 MB.

@@ -2,14 +2,15 @@
 
 A stream-stream join needs a watermark to report uploads without a partner, which would drop late
 rows, and it pairs every upload of a key with every message of the same hour. Here both streams go
-into one log, and each batch sweeps the keys and hours that it touches.
+into one log, and each batch recounts the keys and hours that it touches.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from terrashelf.config import ArchiveConfig
 from terrashelf.functions.times import MICROS_PER_SECOND, floor_div, millis_between
+from terrashelf.operators.crowding import split_crowded
 from terrashelf.operators.evaluation import spread
 from terrashelf.operators.joins import lookup
 from terrashelf.operators.sequences import totals_as_of
@@ -21,6 +22,9 @@ from terrashelf.workspace import checkpointed, run_together
 
 # A message announces an upload if it was sent at most this long after it.
 HOUR = 3600 * MICROS_PER_SECOND
+# A window reads the hour after each event anew, and all in one task. A key with more events is swept instead.
+MAX_WINDOW_EVENTS = 250
+_EVENTS_PER_FILE = 100_000
 
 # "at" is the time of an upload, or the time at which a message was sent, in microseconds.
 _EVENTS = "object_key string, at bigint, upload_id bigint, message_id bigint, received_at timestamp"
@@ -34,9 +38,13 @@ def track_notifications(uploads: DataFrame, deliveries: DataFrame, config: Archi
     delays = KeyedTable(spark, f"{target}/notification_delays", _DELAYS, ["upload_id"])
 
     def update(batch: DataFrame, _: int) -> None:
-        new = checkpointed(events(spread(batch), config).distinct())
+        new = checkpointed(events(spread(batch), config))
         relevant = _around(new, log.read()) if log.commits() else new
-        run_together(spark, lambda: log.append(new), lambda: delays.upsert(notification_delays(relevant)))
+        run_together(
+            spark,
+            lambda: log.append(new.coalesce(1 + new.count() // _EVENTS_PER_FILE)),
+            lambda: delays.upsert(notification_delays(relevant)),
+        )
 
     both = uploads.selectExpr("upload_id", "object_key AS uploaded_key", "uploaded_at").unionByName(
         deliveries.select("message_id", "sent_at", "received_at", "body"), allowMissingColumns=True
@@ -64,18 +72,45 @@ def _upload_hours() -> Column:
 
 
 def _around(new: DataFrame, logged: DataFrame) -> DataFrame:
-    """The uploads of the keys and hours that ``new`` events bear on, and all messages about those."""
+    """The uploads of the keys and hours that ``new`` events bear on, and all messages about those. Rows may repeat."""
     first, last = new.agg(F.min("at"), F.max("at")).first()
     if first is None:
         return new
-    nearby = logged.where(F.col("at").between(first - 2 * HOUR, last + 2 * HOUR)).unionByName(new)
-    touched = new.select("object_key", _upload_hours().alias("hour")).distinct()
-    bearing = lookup(nearby.withColumn("hour", _upload_hours()), touched, ["object_key", "hour"], "left_semi")
-    return checkpointed(bearing.drop("hour").distinct())
+    placed = new.dropna(subset=["object_key", "at"])
+    # A key that only shares its hash with a touched one has that hour recounted, to the same result.
+    places = F.xxhash64("object_key").alias("key_hash"), _upload_hours().alias("hour")
+    nearby = logged.where(F.col("at").between(first - 2 * HOUR, last + 2 * HOUR)).select("*", *places)
+    bearing = lookup(nearby, placed.select(*places).distinct(), ["key_hash", "hour"], "left_semi")
+    return checkpointed(bearing.drop("key_hash", "hour")).unionByName(placed)
+
+
+def notification_delays(all_events: DataFrame) -> DataFrame:
+    """Each upload with the number of messages that announce it and their first arrival. Events may repeat."""
+    ordinary, crowded = split_crowded(all_events, ["object_key"], MAX_WINDOW_EVENTS)
+    announced = _by_window(ordinary).unionByName(_by_sweep(checkpointed(crowded.distinct())))
+    return announced.withColumn("delay_ms", millis_between(F.timestamp_micros("at"), "first_received_at")).drop("at")
+
+
+def _by_window(few_per_key: DataFrame) -> DataFrame:
+    """Each upload's announcements, in one shuffle and one sort."""
+    by_key, upload_id = Window.partitionBy("object_key"), F.col("upload_id")
+    hour_after = by_key.orderBy("at").rangeBetween(Window.currentRow, HOUR)
+    # In a struct, a missing id counts as one message too.
+    message = F.when(upload_id.isNull() & F.col("at").isNotNull(), F.struct("message_id"))
+    totals = {
+        "message_count": F.size(F.collect_set(message).over(hour_after)).cast("bigint"),
+        "first_received_at": F.min("received_at").over(hour_after),
+    }
+    return (
+        few_per_key.withColumn("previous_id", F.lag(upload_id).over(by_key.orderBy("at", upload_id)))
+        .withColumns(totals)
+        .where(upload_id.isNotNull() & ~upload_id.eqNullSafe(F.col("previous_id")))
+        .select("upload_id", "object_key", "at", *totals)
+    )
 
 
-def notification_delays(distinct_events: DataFrame) -> DataFrame:
-    """Each upload with the number of messages that announce it and their first arrival.
+def _by_sweep(distinct_events: DataFrame) -> DataFrame:
+    """Each upload's announcements, with the work spread over all tasks however many events a key has.
 
     The hour after an upload is the rest of its own clock hour and the start of the next one. Swept
     outwards from the turn of the hour, each of these two sides is a running total. A message that
@@ -106,12 +141,7 @@ def notification_delays(distinct_events: DataFrame) -> DataFrame:
     sides = totals_as_of(
         probes, facts, ["object_key", "hour", "later"], "reach", {"message_count": F.sum, "received_at": F.min}
     )
-    return (
-        sides.groupBy("upload_id", "object_key", "at")
-        .agg(
-            F.coalesce(F.sum("message_count"), F.lit(0)).alias("message_count"),
-            F.min("received_at").alias("first_received_at"),
-        )
-        .withColumn("delay_ms", millis_between(F.timestamp_micros("at"), "first_received_at"))
-        .drop("at")
+    return sides.groupBy("upload_id", "object_key", "at").agg(
+        F.coalesce(F.sum("message_count"), F.lit(0)).alias("message_count"),
+        F.min("received_at").alias("first_received_at"),
     )
