inventory_load: group the versions of ordinary keys once

Symptom: Every row was shuffled and grouped twice, first to drop repeats and then to find its key's latest version.
Evidence: Two exchanges of 713,968 and 713,395 rows for 721,108 delivered, 134 MB written and read, and 36 MB of peak task memory.
Fix: Count the rows by key hash first. A key with up to 1,000 rows gets its latest version and its version count from one window. Crowded keys keep the two steps, so they never gather in one task.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 392 -> 264 s, shuffle 1.44 -> 0.76 GB, spill 0.00 -> 0.00 GB, read 3.94 -> 2.40 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 302 -> 151 MB; at 6 GB of input CPU 1321 -> 835 s, shuffle 8.71 -> 4.53 GB, spill 0.00 -> 0.00 GB, read 23.89 -> 14.56 GB, longest task 16 -> 6 s, peak JVM execution memory of a task 403 -> 302 MB; with hot keys, at 1 GB of input CPU 373 -> 305 s, shuffle 1.44 -> 0.76 GB, spill 0.00 -> 0.00 GB, read 3.94 -> 2.40 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 302 -> 151 MB.

@@ -2,16 +2,19 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from terrashelf.config import ArchiveConfig
 from terrashelf.functions import keys, products
 from terrashelf.functions.times import instant
+from terrashelf.operators.crowding import split_crowded
 from terrashelf.operators.evaluation import compute_once
 from terrashelf.operators.ranking import latest_per_key
 
 NEWEST_VERSION = ("modified_at", "version_id")
+# A window holds all rows of a key in one task. Those of a key with more are combined across tasks.
+MAX_WINDOW_ROWS = 1000
 
 
 def with_modified_at(inventory: DataFrame) -> DataFrame:
@@ -41,17 +44,26 @@ def parsed_versions(inventory: DataFrame) -> DataFrame:
 
 
 def object_table(inventory: DataFrame) -> DataFrame:
-    """Each key's latest version with the number of its versions."""
-    versions = parsed_versions(inventory).select("object_key", *NEWEST_VERSION, "size_bytes", "etag").distinct()
-    return (
-        versions.groupBy("object_key")
-        .agg(
-            F.max(F.struct(*NEWEST_VERSION, "size_bytes", "etag")).alias("latest"), F.count("*").alias("version_count")
-        )
-        .select(
-            "object_key", "latest.version_id", "latest.size_bytes", "latest.etag", "latest.modified_at", "version_count"
-        )
+    """Each key's latest version with the number of its versions. Only crowded keys are shuffled twice.
+
+    The rows are counted first, so checkpoint ``parsed_versions`` if they are costly to read.
+    """
+    version = (*NEWEST_VERSION, "size_bytes", "etag")
+    versions = parsed_versions(inventory).select("object_key", *version)
+    ordinary, crowded = split_crowded(versions, ["object_key"], MAX_WINDOW_ROWS)
+
+    # Repeated rows share a rank, so that of a key's last row is the number of its versions.
+    oldest_first = Window.partitionBy("object_key").orderBy(*version)
+    is_latest = F.lead(F.lit(False), default=True).over(oldest_first)
+    ranked = ordinary.withColumns({"version_count": F.dense_rank().over(oldest_first), "is_latest": is_latest})
+    combined = (
+        crowded.distinct()
+        .groupBy("object_key")
+        .agg(F.max(F.struct(*version)).alias("latest"), F.count("*").alias("version_count"))
+        .select("object_key", "latest.*", "version_count")
     )
+    latest = ranked.where("is_latest").drop("is_latest").unionByName(combined)
+    return latest.select("object_key", "version_id", "size_bytes", "etag", "modified_at", "version_count")
 
 
 def unreadable_times(inventory: DataFrame) -> DataFrame:

@@ -1,15 +1,18 @@
 """Loading an inventory reads it once, and odd rows keep their place in both outputs."""
 
 import csv
+import re
 
 import pytest
 from pyspark.sql import functions as F
 
 from terrashelf.jobs import inventory
+from terrashelf.plans.inventory import objects
 from terrashelf.sources.inventory import read_inventory
 from terrashelf.sources.tables import read_output
 from tests.support.comparison import assert_same_rows
 from tests.support.rows import at
+from tests.support.settings import AS_IF_LARGE, final_plan, session_settings
 
 # Made up for the test: repeated, nameless and damaged rows among sound ones.
 DELIVERED = [
@@ -53,3 +56,18 @@ def test_odd_and_empty_deliveries_give_both_outputs(spark, tmp_path, target, del
     assert_same_rows(inventory.load_inventory(spark, deliver(tmp_path, delivered), target), current)
     assert_same_rows(read_output(spark, f"{target}/current_objects"), current)
     assert_same_rows(read_output(spark, f"{target}/quarantine/inventory_times"), unreadable)
+
+
+def test_ordinary_keys_are_shuffled_and_sorted_once(spark, tmp_path):
+    with session_settings(spark, AS_IF_LARGE):
+        plan = final_plan(objects.object_table(read_inventory(spark, deliver(tmp_path, DELIVERED))))
+    assert re.findall(r"\b(?:Exchange|Sort)\b", plan) == ["Sort", "Exchange"]
+
+
+@pytest.mark.parametrize("most_rows", [0, 3, 100])
+def test_crowded_and_ordinary_keys_give_the_same_rows(spark, tmp_path, monkeypatch, most_rows):
+    monkeypatch.setattr(objects, "MAX_WINDOW_ROWS", most_rows)
+    rows = read_inventory(spark, deliver(tmp_path, DELIVERED))
+    table = objects.object_table(rows.withColumn("object_key", F.nullif("object_key", F.lit(""))))
+    assert_same_rows(table, [(key or None, *others) for key, *others in CURRENT])
+    assert dict(table.dtypes)["version_count"] == "bigint"
